@@ -43,7 +43,8 @@ def parse_grouped_amount(text: ColumnOrName) -> Column:
 
 def parse_whole_number(text: ColumnOrName) -> Column:
     """The number in the text, truncated toward zero; null if it is unreadable or too large."""
-    return _parse_decimal(text, "decimal(38,28)").try_cast("int")
+    # A direct cast to int goes through a double, which would round 4.999... up first.
+    return _parse_decimal(text, "decimal(38,28)").cast("bigint").try_cast("int")
 
 
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

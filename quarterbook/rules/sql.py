@@ -19,9 +19,10 @@ TRIAL_BALANCES = f"""(
     FROM {ACCOUNT_LINES} {sql.first_per("reg_ans, ano, trimestre, account", "line_id")})"""
 
 IDENTITIES = f"""(
-    SELECT {sql.registration("registro_ans")} AS reg_ans, {sql.fitted_cnpj("cnpj")} AS cnpj,
+    SELECT reg_ans, {sql.fitted_cnpj("cnpj")} AS cnpj,
            coalesce({sql.trimmed("razao_social")}, '') AS razao_social
-    FROM registry_rows {sql.first_per("reg_ans", "row_id")})"""
+    FROM (SELECT *, {sql.registration("registro_ans")} AS reg_ans FROM registry_rows)
+    {sql.first_per("reg_ans", "row_id")})"""
 
 CONSOLIDATED = f"""(
     SELECT cnpj, razao_social, trimestre, ano, closing AS valor_despesas, line_id

@@ -3,7 +3,9 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from quarterbook.sources.tables import INPUT_TABLES
+from quarterbook.storage.journal import Journal
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -94,3 +97,19 @@ def settings(spark, values: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+def stop_before_publishing(table: str, after: int = 0):
+    """Let a table publish ``after`` versions, then stop between writing and publishing the next."""
+    record, published = Journal.record, count()
+
+    def record_or_stop(journal, *arguments, **options):
+        if journal.folder.path.endswith(f"/{table}/_versions") and next(published) == after:
+            raise Stopped(table)
+        record(journal, *arguments, **options)
+
+    return mock.patch.object(Journal, "record", record_or_stop)
