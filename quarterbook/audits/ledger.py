@@ -10,6 +10,7 @@ from quarterbook.operators.projection import computed_once
 from quarterbook.rules.ledger import FILING, trial_balances
 from quarterbook.schemas import AMOUNT, QUARTER, TOTAL
 from quarterbook.sources.tables import read_table
+from quarterbook.storage.workspace import checkpointed
 
 
 def ledger_date_audit(ledger: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
     """
     key = [*FILING, "account"]
     closing = F.coalesce("closing", F.lit(0)).cast(AMOUNT).alias("closing")
-    accounts = trial_balances(ledger).select(*key, closing)
+    accounts = checkpointed(trial_balances(ledger).select(*key, closing))
     prefixes = accounts.select(
         *FILING,
         F.col("account").alias("child"),

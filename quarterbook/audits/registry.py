@@ -82,10 +82,9 @@ def link_operator_identities(*tables: DataFrame) -> DataFrame:
     """
     rows = reduce(DataFrame.union, (table.select("registro_ans", "cnpj") for table in tables))
     links = materialized(
-        _keys(rows)
-        .where(F.isnotnull("registro_ans") & is_valid_cnpj("cnpj"))
-        .where(F.col("cnpj") != PLACEHOLDER_CNPJ)
-        .distinct()
+        computed_once(_keys(rows).dropna().distinct(), is_valid=is_valid_cnpj("cnpj"))
+        .where(F.col("is_valid") & (F.col("cnpj") != PLACEHOLDER_CNPJ))
+        .drop("is_valid")
     )
     # Tying a registration's tax ids to the least of them connects them without listing all pairs.
     anchors = links.groupBy("registro_ans").agg(F.min("cnpj").alias("anchor"))

@@ -8,6 +8,7 @@ from quarterbook.functions.numbers import divide_up
 from quarterbook.functions.periods import period_key, period_key_at
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.joins import lookup
+from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sampling import stratified_sample
 from quarterbook.rules.registry import with_profile
 from quarterbook.rules.screening import first_failure
@@ -85,13 +86,14 @@ def report_coverage(expenses: DataFrame, operators: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.sum("valor_despesas").alias("total")
     )
     status = F.coalesce(
-        first_failure(bad_cnpj=is_valid_cnpj("cnpj")),
+        first_failure(bad_cnpj=F.col("is_valid")),
         "fault",
         first_failure(unregistered=F.isnotnull("registro_ans"), no_state=F.col("uf") != ""),
         F.lit("covered"),
     )
     return (
-        per_operator.join(operators, "cnpj", "left")
+        computed_once(per_operator, is_valid=is_valid_cnpj("cnpj"))
+        .join(operators, "cnpj", "left")
         .groupBy(*QUARTER, status.alias("status"))
         .agg(
             F.sum("rows").alias("row_count"),

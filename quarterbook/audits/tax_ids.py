@@ -16,7 +16,9 @@ from quarterbook.functions.cnpj import (
 )
 from quarterbook.functions.text import cleaned, digits_of
 from quarterbook.operators.projection import computed_once
+from quarterbook.operators.sizing import spread
 from quarterbook.sources.tables import read_table
+from quarterbook.storage.workspace import checkpointed
 
 
 def audit_cnpj(*tables: DataFrame) -> DataFrame:
@@ -48,12 +50,15 @@ def _one_slip_away(bad_ids: DataFrame) -> DataFrame:
     substitutes = F.when(length == CNPJ_LENGTH, F.lit(list("0123456789"))).when(
         length == CNPJ_LENGTH + 1, F.lit([""])
     )
-    edits = bad_ids.withColumn("substitute", F.explode(substitutes)).withColumn(
-        "at", F.explode(F.sequence(F.lit(1), length))
+    variants = (
+        spread(bad_ids, "bad_cnpj")
+        .withColumn("substitute", F.explode(substitutes))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), length)))
+        .withColumn("candidate_cnpj", F.overlay("bad_cnpj", "substitute", "at", 1))
     )
     return (
-        computed_once(edits, candidate_cnpj=F.overlay("bad_cnpj", "substitute", "at", 1))
-        .where(is_valid_cnpj("candidate_cnpj"))
+        computed_once(variants, is_valid=is_valid_cnpj("candidate_cnpj"))
+        .where("is_valid")
         .select("bad_cnpj", "candidate_cnpj", "row_count")
         .distinct()
     )
@@ -65,9 +70,10 @@ def suggest_cnpj_repairs(imports: DataFrame, operators: DataFrame) -> DataFrame:
     An id has at most 140 such variants, of which the check digits leave about one, and only those
     are looked up.
     """
-    misspelled = (
-        computed_once(imports, bad_cnpj=padded_cnpj("cnpj"))
-        .where(F.isnotnull("bad_cnpj") & ~is_valid_cnpj("bad_cnpj"))
+    padded = imports.withColumn("bad_cnpj", padded_cnpj("cnpj"))
+    misspelled = checkpointed(
+        computed_once(padded, is_bad=F.isnotnull("bad_cnpj") & ~is_valid_cnpj("bad_cnpj"))
+        .where("is_bad")
         .groupBy("bad_cnpj", _comparable_name())
         .agg(F.count("*").alias("named_rows"))
     )

@@ -14,8 +14,9 @@ strict      null                the first 14
 Text without any digit is null under all three.
 """
 
+from collections.abc import Iterable
 from functools import reduce
-from itertools import cycle
+from itertools import chain, cycle, pairwise
 from operator import add
 
 from pyspark.sql import Column
@@ -53,28 +54,37 @@ def strict_cnpj(text: ColumnOrName) -> Column:
     return null_if_empty(F.regexp_extract(digits_of(text), "^[0-9]{14}", 0))
 
 
-def _check_digit(digits: list[Column]) -> Column:
-    weighted = reduce(add, (digit * weight for digit, weight in zip(digits[::-1], cycle(_WEIGHTS))))
-    # 11 less the remainder, where the two-digit results 10 and 11 both become 0.
-    return F.pmod(-weighted, 11) % 10
+def _weighted_sum(quotients: list[Column], weights: Iterable[int]) -> Column:
+    """The weighted sum of a number's digits, from its quotients by 1, 10, 100 and so on.
+
+    A digit is its quotient less ten times the next, so the quotients can be weighed instead. That
+    is many times faster than cutting a text into characters.
+    """
+    factors = (weight - 10 * previous for previous, weight in pairwise(chain([0], weights)))
+    return reduce(add, (quotient * factor for quotient, factor in zip(quotients, factors)))
+
+
+def _check_digit(weighted_sum: Column) -> Column:
+    """11 less the sum's remainder, where the two-digit results 10 and 11 both become 0."""
+    return F.pmod(-weighted_sum, 11) % 10
 
 
 def check_digits(cnpj: ColumnOrName) -> Column:
     """The two digits that a tax id should end in; null unless it is exactly 14 bare digits.
 
-    The argument is read once per digit, so pass a column rather than a costly expression.
+    Use it in a projection, where Spark reads the number once. A filter reads it once per digit.
     """
-    base = [F.ascii(F.substring(cnpj, at + 1, 1)) - ord("0") for at in range(BASE_LENGTH)]
-    first = _check_digit(base)
-    second = _check_digit([*base, first])
-    return F.when(
-        as_column(cnpj).rlike(r"^[0-9]{14}\z"),
-        F.concat(first.cast("string"), second.cast("string")),
-    )
+    is_bare = as_column(cnpj).rlike(r"^[0-9]{14}\z")
+    base = F.substring(F.when(is_bare, as_column(cnpj)), 1, BASE_LENGTH).cast("bigint")
+    quotients = [F.call_function("div", base, F.lit(10**place)) for place in range(BASE_LENGTH)]
+    first = _check_digit(_weighted_sum(quotients, cycle(_WEIGHTS)))
+    weights = cycle(_WEIGHTS)
+    second = _check_digit(first * next(weights) + _weighted_sum(quotients, weights))
+    return F.concat(first.cast("string"), second.cast("string"))
 
 
 def is_valid_cnpj(cnpj: ColumnOrName) -> Column:
-    """Whether the tax id is exactly 14 digits and ends in the right check digits. Never null."""
+    """Whether the tax id is exactly 14 digits and ends in its :func:`check_digits`. Never null."""
     return F.coalesce(check_digits(cnpj) == F.substring(cnpj, BASE_LENGTH + 1, 2), F.lit(False))
 
 

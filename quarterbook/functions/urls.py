@@ -7,6 +7,8 @@ from quarterbook.functions.text import ColumnOrName, as_column
 
 # Scheme, authority, path, and the query and fragment after it; each keeps its delimiters.
 _PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)"
+# A file or folder of the listed folder itself, as most links are. It only has to be appended.
+_PLAIN_NAME = r"^[^.:/?#][^:/?#]*+/?\z"
 
 
 def _parts(url: Column) -> list[Column]:
@@ -28,10 +30,7 @@ def _without_dot_segments(path: Column) -> Column:
     return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
 
 
-def resolve_link(folder_url: ColumnOrName, link: ColumnOrName) -> Column:
-    """The absolute address of ``link`` on a folder's page; its final slash may be missing."""
-    folder_url, link = as_column(folder_url), as_column(link)
-    base = F.when(folder_url.endswith("/"), folder_url).otherwise(F.concat(folder_url, F.lit("/")))
+def _resolve(base: Column, link: Column) -> Column:
     base_scheme, base_authority, base_path, base_rest = _parts(base)
     scheme, authority, path, rest = _parts(link)
 
@@ -47,3 +46,11 @@ def resolve_link(folder_url: ColumnOrName, link: ColumnOrName) -> Column:
     return F.when(
         is_relative & (path == ""), F.concat(origin, base_path, base_query, rest)
     ).otherwise(F.concat(origin, _without_dot_segments(full_path), rest))
+
+
+def resolve_link(folder_url: ColumnOrName, link: ColumnOrName) -> Column:
+    """The absolute address of ``link`` on a folder's page; its final slash may be missing."""
+    folder_url, link = as_column(folder_url), as_column(link)
+    base = F.when(folder_url.endswith("/"), folder_url).otherwise(F.concat(folder_url, F.lit("/")))
+    is_plain = link.rlike(_PLAIN_NAME) & ~base.rlike(r"[?#]|\./")
+    return F.when(is_plain, F.concat(base, link)).otherwise(_resolve(base, link))

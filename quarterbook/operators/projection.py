@@ -10,6 +10,5 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
     for each mention. That multiplies the cost of parsing, and no filter passes a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     others = (name for name in rows.columns if name not in columns)
-    return rows.select(*others, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))

@@ -21,23 +21,26 @@ from quarterbook.storage.workspace import materialized
 
 BUCKET_MEMBERS = 1_024
 
-_BITMAP_WORDS = ("bits_0", "bits_1")
+# 512 bits still tell sets of many hundred tokens apart.
+_BITMAP_WORDS = tuple(f"bits_{number}" for number in range(8))
 _MEMBER = ("id", "size", *_BITMAP_WORDS)
 
 
 def _rarest_first(items: DataFrame, item: str, tokens: Column) -> DataFrame:
-    """Each item with an ``id``, its sorted ``tokens``, their number, and a bitmap of their hashes."""
+    """Each item with an ``id``, its ``tokens`` as sorted codes, their number, and their bitmap."""
     occurrences = spread(items, item).select(item, F.explode(tokens).alias("token"))
-    frequencies = materialized(occurrences.groupBy("token").count())
+    vocabulary = materialized(
+        occurrences.groupBy("token").count().withColumn("code", F.monotonically_increasing_id())
+    )
     slot = F.pmod(F.hash("token"), 64 * len(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
     bitmap = (
-        F.bit_or(F.when(F.shiftright(slot, 6) == number, bit).otherwise(0)).alias(word)
+        F.bit_xor(F.when(F.shiftright(slot, 6) == number, bit).otherwise(0)).alias(word)
         for number, word in enumerate(_BITMAP_WORDS)
     )
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "code")))["code"]
     return materialized(
-        lookup(occurrences, frequencies, ["token"], "inner")
+        lookup(occurrences, vocabulary, ["token"], "inner")
         .groupBy(item)
         .agg(by_rarity.alias("tokens"), F.count("*").cast("int").alias("size"), *bitmap)
         .withColumn("id", F.monotonically_increasing_id())

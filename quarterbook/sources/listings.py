@@ -12,6 +12,7 @@ from quarterbook.functions.periods import (
 from quarterbook.functions.text import trimmed
 from quarterbook.functions.urls import resolve_link
 from quarterbook.operators.projection import computed_once
+from quarterbook.operators.sizing import spread
 from quarterbook.rules.quarters import NEWEST_QUARTERS, keep_newest_quarters
 from quarterbook.storage.workspace import checkpointed
 
@@ -25,7 +26,8 @@ def extract_links(pages: DataFrame) -> DataFrame:
     """Every entry of every page as an absolute ``link_url``, with its ``position`` on the page."""
     values = F.transform(F.regexp_extract_all("html", F.lit(LINK_PATTERN), 1), trimmed)
     entries = F.filter(values, lambda link: ~link.isin(*NAVIGATION_LINKS) & ~link.startswith("?"))
-    links = pages.select("page_id", "url", F.posexplode(entries).alias("offset", "link"))
+    numbered = F.posexplode(entries).alias("offset", "link")
+    links = spread(pages, "page_id").select("page_id", "url", numbered)
     return computed_once(links, link_url=resolve_link("url", "link")).select(
         "page_id", (F.col("offset") + 1).alias("position"), "link_url"
     )

@@ -102,5 +102,10 @@ def stream_table(
 
 def input_signature(spark: SparkSession, data_dir: str, *names: str, **parameters: object) -> str:
     """A text that changes with the named tables' files or with the parameters."""
-    fingerprints = [_location(spark, data_dir, name).fingerprint() for name in names]
+    fingerprints = []
+    for name in names:
+        location = _location(spark, data_dir, name)
+        if not location.exists():
+            raise MissingInputError(f"{data_dir} has no table {name}")
+        fingerprints.append(location.fingerprint())
     return repr((fingerprints, sorted(parameters.items())))
