@@ -1,6 +1,6 @@
 """What consolidation leaves out, and why: no ledger line should vanish unexplained."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import parse_amount
@@ -8,13 +8,33 @@ from quarterbook.functions.periods import names_quarter, period_key, quarter_in_
 from quarterbook.functions.text import empty_if_null, registration_key
 from quarterbook.operators.projection import computed_once
 from quarterbook.rules.ledger import FILING, claims_lines, is_account
-from quarterbook.rules.quarters import NEWEST_QUARTERS, periods_in, with_named_quarter
+from quarterbook.rules.quarters import NEWEST_QUARTERS, filed_periods
 from quarterbook.rules.registry import identities
 from quarterbook.rules.screening import first_failure
 from quarterbook.schemas import CLAIMS_ACCOUNT, TOTAL
 from quarterbook.sources.tables import read_table
 
 
+def _judge_on_sight(ledger: DataFrame, account: str, quarters: int) -> DataFrame:
+    """Add each line's ``amount``, and its ``outcome`` if that follows from the line alone."""
+    oldest_wanted = min(filed_periods(ledger)[-quarters:], default=0)
+    parsed = computed_once(ledger, amount=parse_amount("vl_saldo_final"))
+    return computed_once(
+        parsed.withColumns(quarter_in_name("archive_path")),
+        outcome=first_failure(
+            no_quarter=names_quarter("archive_path"),
+            old_quarter=period_key() >= oldest_wanted,
+            other_account=is_account(account),
+            unreadable=F.col("amount").isNotNull(),
+            not_positive=F.col("amount") > 0,
+        ),
+    )
+
+
+def _tally(outcome: Column, lines: Column, total: Column) -> Column:
+    return F.struct(outcome.alias("outcome"), lines.alias("lines"), total.alias("total"))
+
+
 def consolidation_funnel(
     ledger: DataFrame,
     registry: DataFrame,
@@ -26,18 +46,7 @@ def consolidation_funnel(
     Lines that a rule drops on sight are summed where they lie. Only one row per filing goes on to
     the registry and to the search for duplicates.
     """
-    oldest_wanted = min(periods_in(with_named_quarter(ledger))[-quarters:], default=0)
-    parsed = computed_once(ledger, amount=parse_amount("vl_saldo_final"))
-    judged = computed_once(
-        parsed.withColumns(quarter_in_name("archive_path")),
-        outcome=first_failure(
-            no_quarter=names_quarter("archive_path"),
-            old_quarter=period_key() >= oldest_wanted,
-            other_account=is_account(account),
-            unreadable=F.col("amount").isNotNull(),
-            not_positive=F.col("amount") > 0,
-        ),
-    )
+    judged = _judge_on_sight(ledger, account, quarters)
     undecided = F.col("outcome").isNull()
     first_line = (F.min("line_id").alias("line_id"), F.min_by("amount", "line_id").alias("amount"))
     per_filing = judged.groupBy(
@@ -53,17 +62,10 @@ def consolidation_funnel(
     )
 
     lines, total, amount = F.col("lines"), F.col("total"), F.col("amount")
-
-    def part(outcome: object, line_count: object, valor_total: object):
-        return F.struct(
-            F.lit(outcome).alias("outcome"),
-            F.lit(line_count).alias("lines"),
-            F.lit(valor_total).alias("total"),
-        )
-
-    parts = F.when(
-        undecided, F.array(part("kept", 1, amount), part("duplicate", lines - 1, total - amount))
-    ).otherwise(F.array(part(F.col("outcome"), lines, total)))
+    kept = _tally(F.lit("kept"), F.lit(1), amount)
+    duplicates = _tally(F.lit("duplicate"), lines - 1, total - amount)
+    dropped = _tally(F.col("outcome"), lines, total)
+    parts = F.when(undecided, F.array(kept, duplicates)).otherwise(F.array(dropped))
     return (
         per_operator.select(F.inline(parts))
         .where(lines > 0)
@@ -78,7 +80,7 @@ def consolidation_funnel(
 def unmatched_registrations(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """The claims of each filer that can't be identified: ``blank``, ``unknown`` or ``no_cnpj``."""
     per_filer = (
-        claims_lines(with_named_quarter(ledger))
+        claims_lines(ledger)
         .groupBy(empty_if_null("reg_ans").alias("reg_ans"))
         .agg(
             F.count("*").alias("line_count"),
@@ -104,7 +106,7 @@ def duplicate_filings(ledger: DataFrame) -> DataFrame:
     amount = F.col("valor_despesas")
     kept = F.min_by(amount, "line_id")
     return (
-        claims_lines(with_named_quarter(ledger))
+        claims_lines(ledger)
         .dropna(subset="reg_ans")
         .groupBy(*FILING)
         .agg(

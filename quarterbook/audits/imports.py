@@ -35,7 +35,7 @@ _UNREADABLE = -1
 
 def _raw_violations(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Judge text that is only trimmed and parsed by the constraints of the columns it has."""
-    constraints = [constraint for constraint in spec.constraints if constraint.column in raw.columns]
+    constraints = [rule for rule in spec.constraints if rule.column in raw.columns]
     values = {}
     for name in dict.fromkeys(constraint.column for constraint in constraints):
         values[name] = cleaned(name)

@@ -36,9 +36,10 @@ def registry_conflicts(registry: DataFrame) -> DataFrame:
             F.col(other_kind).alias("partner"),
         )
 
+    both_keys = F.array(key("registro_ans", "cnpj"), key("cnpj", "registro_ans"))
     return (
         _keys(registry)
-        .select("row_id", F.inline(F.array(key("registro_ans", "cnpj"), key("cnpj", "registro_ans"))))
+        .select("row_id", F.inline(both_keys))
         .dropna(subset="key_value")
         .groupBy("key_kind", "key_value")
         .agg(

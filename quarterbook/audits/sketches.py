@@ -33,7 +33,9 @@ def approx_filer_counts(ledger: DataFrame) -> DataFrame:
     quarterly = (
         account_lines(ledger)
         .groupBy("account", *QUARTER)
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("reg_ans", _HLL_PRECISION).alias("filers"))
+        .agg(
+            F.count("*").alias("lines"), F.hll_sketch_agg("reg_ans", _HLL_PRECISION).alias("filers")
+        )
     )
     all_years, all_quarters = (F.lit(0).alias(name) for name in QUARTER)
     levels = F.array(

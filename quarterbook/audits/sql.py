@@ -48,7 +48,7 @@ AMOUNT_FORMAT_AUDIT_SQL = rf"""
         SELECT {sql.named_quarter("archive_path")}, {sql.cleaned("vl_saldo_final")} AS spelled,
                {sql.amount("vl_saldo_final")} AS plain,
                CASE WHEN spelled ISNULL THEN 'blank' WHEN plain NOTNULL THEN 'readable'
-                    WHEN regexp_full_match(spelled, '-?\d{{1,3}}(\.\d\d\d){{1,4}},\d\d') THEN 'grouped'
+                    WHEN spelled SIMILAR TO '-?\d{{1,3}}(\.\d\d\d){{1,4}},\d\d' THEN 'grouped'
                     ELSE 'unreadable' END AS amount_form
         FROM ledger_lines)
     SELECT ano, trimestre, amount_form, count(*) AS line_count,
@@ -127,7 +127,8 @@ LINK_OPERATOR_IDENTITIES_SQL = f"""
     reach(origin, cnpj) AS (
         SELECT cnpj, cnpj FROM links
         UNION
-        SELECT origin, b.cnpj FROM reach JOIN links a USING (cnpj) JOIN links b USING (registration))
+        SELECT origin, b.cnpj
+        FROM reach JOIN links a USING (cnpj) JOIN links b USING (registration))
     SELECT origin AS cnpj, min(links.cnpj) AS group_cnpj, count(DISTINCT links.cnpj) AS cnpj_count,
            count(DISTINCT registration) AS registration_count
     FROM reach JOIN links ON links.cnpj = reach.cnpj GROUP BY origin"""
@@ -142,7 +143,8 @@ AUDIT_CNPJ_SQL = f"""
           WHERE cnpj NOTNULL GROUP BY ALL)"""
 
 SUGGEST_CNPJ_REPAIRS_SQL = f"""
-    WITH bad AS (FROM {rules.PARSED_IMPORTS} WHERE cnpj NOTNULL AND NOT {sql.is_valid_cnpj("cnpj")}),
+    WITH bad AS (
+        FROM {rules.PARSED_IMPORTS} WHERE cnpj NOTNULL AND NOT {sql.is_valid_cnpj("cnpj")}),
     good AS (FROM stored_operators WHERE {sql.is_valid_cnpj("cnpj")})
     SELECT bad.cnpj AS bad_cnpj, good.cnpj AS candidate_cnpj, count(*) AS row_count,
            coalesce(bool_or(lower({sql.cleaned("bad.razao_social")})

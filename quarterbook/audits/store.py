@@ -37,7 +37,8 @@ def name_conflicts(expenses: DataFrame) -> DataFrame:
         .where(F.col("name_count") > 1)
     )
     is_listed = (F.col("razao_social") == F.col("listed_name")).alias("is_listed")
-    return lookup(names, conflicts, ["cnpj"], "inner").select(*names.columns, "name_count", is_listed)
+    in_conflict = lookup(names, conflicts, ["cnpj"], "inner")
+    return in_conflict.select(*names.columns, "name_count", is_listed)
 
 
 def filing_gaps(expenses: DataFrame) -> DataFrame:
@@ -138,6 +139,6 @@ def run_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audit_sample(
     spark: SparkSession, data_dir: str, one_in: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Draw a repeatable sample of stored expenses from every state and quarter, for manual audit."""
+    """Draw a repeatable sample of stored expenses from every state and quarter, for auditors."""
     expenses = read_table(spark, data_dir, "stored_expenses")
     return audit_sample(expenses, read_table(spark, data_dir, "stored_operators"), one_in, seed)

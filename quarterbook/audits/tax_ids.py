@@ -83,7 +83,8 @@ def suggest_cnpj_repairs(imports: DataFrame, operators: DataFrame) -> DataFrame:
         _one_slip_away(bad_ids)
         .join(registered, "candidate_cnpj")
         .join(misspelled, ["bad_cnpj", "name"], "left")
-        .select("bad_cnpj", "candidate_cnpj", "row_count", F.isnotnull("named_rows").alias("same_name"))
+        .withColumn("same_name", F.isnotnull("named_rows"))
+        .select("bad_cnpj", "candidate_cnpj", "row_count", "same_name")
     )
 
 

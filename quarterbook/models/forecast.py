@@ -90,7 +90,7 @@ def run_forecast_expenses(
         with publishing(output / "forecast_model") as draft:
             model.save(draft.path)
 
-    actual = totals.where(index == target).select("cnpj", F.col("valor_total").alias("actual_total"))
+    actual = totals.where(index == target).selectExpr("cnpj", "valor_total AS actual_total")
     forecasts = (
         with_forecast(examples.where(index == target - 1), model)
         .join(actual, "cnpj", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.plans.load import replace_quarters, seeded
 from quarterbook.rules.consolidation import consolidate_claims
 from quarterbook.rules.ledger import claims_lines
-from quarterbook.rules.quarters import in_periods, periods_in, with_named_quarter
+from quarterbook.rules.quarters import in_periods, periods_in
 from quarterbook.rules.registry import identities
 from quarterbook.rules.screening import cut_to_width
 from quarterbook.rules.totals import by_quarter
@@ -21,8 +21,8 @@ _CONSOLIDATED = TableSpec("backfill_expenses", {**EXPENSES, "line_id": "bigint"}
 
 
 def _consolidate_all_quarters(spark: SparkSession, data_dir: str, account: str) -> DataFrame:
-    lines = with_named_quarter(read_table(spark, data_dir, "ledger_lines"))
-    claims = claims_lines(lines.where(F.col("ano").between(FIRST_YEAR, LAST_YEAR)), account)
+    ledger = read_table(spark, data_dir, "ledger_lines")
+    claims = claims_lines(ledger, account).where(F.col("ano").between(FIRST_YEAR, LAST_YEAR))
     expenses = consolidate_claims(claims, identities(read_table(spark, data_dir, "registry_rows")))
     return expenses.withColumns(cut_to_width("razao_social"))
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from quarterbook.errors import MissingInputError
 from quarterbook.rules.consolidation import consolidate_claims, consolidate_records, in_file_order
 from quarterbook.rules.ledger import claims_lines
-from quarterbook.rules.quarters import NEWEST_QUARTERS, keep_newest_quarters, with_named_quarter
+from quarterbook.rules.quarters import (
+    NEWEST_QUARTERS,
+    among_newest,
+    filed_periods,
+    with_named_quarter,
+)
 from quarterbook.rules.registry import identities
 from quarterbook.schemas import CLAIMS_ACCOUNT
 from quarterbook.sinks.folders import publish_csv, set_aside
@@ -35,7 +40,7 @@ def consolidate_ledger(
 ) -> DataFrame:
     """Write ``expenses_csv`` from ledger lines, and return it as read back."""
     _require_registry(registry)
-    claims = claims_lines(keep_newest_quarters(with_named_quarter(ledger), quarters), account)
+    claims = claims_lines(ledger, account).where(among_newest(filed_periods(ledger), quarters))
     if claims.isEmpty():
         raise MissingInputError(f"the newest quarters have no line of account {account} above 0")
     expenses = in_file_order(consolidate_claims(claims, identities(registry)))
@@ -54,7 +59,7 @@ def consolidate_archives(
     Older quarters' archives are never opened. ``skipped_files`` lists the corrupt archives and
     the unusable members.
     """
-    newest = keep_newest_quarters(with_named_quarter(archives), quarters)
+    newest = with_named_quarter(archives).where(among_newest(filed_periods(archives), quarters))
     entries = checkpointed(read_archives(newest, account))
     found = Counter(dict(entries.groupBy(F.coalesce("problem", "layout")).count().collect()))
     if found["ledger"]:

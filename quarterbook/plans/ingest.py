@@ -57,7 +57,9 @@ def run_unpack_archives(
     return members.select("archive_id", "member_no", status, "member_name", "size_bytes", "sha256")
 
 
-def run_decode_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_decode_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the landed text files to ``texts`` as UTF-8, and describe each written text."""
     output = output_folder(spark, output_dir, "decode_files")
     decoded = filings.decode_files(read_table(spark, data_dir, "landed_files"))

@@ -18,7 +18,8 @@ from quarterbook.storage.workspace import output_folder
 
 def _numbered_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     """The files at any depth below ``path``, with a ``number`` in the order of their paths."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.option("pathGlobFilter", name_pattern).load(path)
     # Only the listing is sorted; the contents are read after it.
     return files.join(with_serial(files.select("path"), ["path"], "number"), "path")
 

@@ -134,7 +134,9 @@ def run_append_expenses(
     return table.read()
 
 
-def run_load_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_load_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the summary file and store it as the typed, numbered summary table."""
     warehouse = Warehouse(output_folder(spark, output_dir, "load_summary"))
     rows_loaded = store_summary(warehouse, read_table(spark, data_dir, "summary_imports"))

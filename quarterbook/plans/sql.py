@@ -36,7 +36,8 @@ ENRICH_EXPENSES_SQL = f"""
     FROM {rules.PARSED_IMPORTS} LEFT JOIN {rules.REGISTRY_BY_CNPJ} USING (cnpj)"""
 
 LOAD_WAREHOUSE_SQL = f"""
-    SELECT table_name, rows_read, rows_stored, rows_read - rows_stored AS rows_rejected, amount_total
+    SELECT table_name, rows_read, rows_stored, rows_read - rows_stored AS rows_rejected,
+           amount_total
     FROM (SELECT 'operators', (SELECT count(*) FROM registry_rows), count(*), NULL
           FROM {rules.STORABLE_OPERATORS}
           UNION ALL
@@ -87,7 +88,8 @@ REGISTRY_HISTORY_SQL = f"""
     SELECT cnpj, valid_from,
            lead(valid_from) OVER (PARTITION BY cnpj ORDER BY valid_from) AS valid_to, profile.*
     FROM (FROM editions
-          QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY cnpj ORDER BY valid_from))"""
+          QUALIFY profile IS DISTINCT FROM
+                    lag(profile) OVER (PARTITION BY cnpj ORDER BY valid_from))"""
 
 BACKFILL_QUARTERS_SQL = f"""
     WITH filed AS {rules.CONSOLIDATED}

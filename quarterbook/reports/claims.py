@@ -9,7 +9,6 @@ from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.joins import value_as_of
 from quarterbook.operators.projection import computed_once
 from quarterbook.rules.ledger import FILING, account_lines, claims_lines, is_account
-from quarterbook.rules.quarters import with_named_quarter
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER, REVENUE_ACCOUNT, TOTAL
 from quarterbook.sources.tables import read_table
 
@@ -44,7 +43,7 @@ def quarterly_claims_ratio(ledger: DataFrame) -> DataFrame:
 
 def claims_by_state_as_of(ledger: DataFrame, editions: DataFrame) -> DataFrame:
     """Each quarter's claims per state, by what the registry said when each filing arrived."""
-    claims = claims_lines(with_named_quarter(ledger)).select(
+    claims = claims_lines(ledger).select(
         *FILING, "line_id", "valor_despesas", F.col("received_at").alias("time")
     )
     states = editions.select(

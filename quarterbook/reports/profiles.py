@@ -1,5 +1,7 @@
 """What is known about single operators: their details, expense histories and documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,13 +116,24 @@ def _read_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return operators, read_table(spark, data_dir, "stored_expenses")
 
 
+def _read_requests(
+    spark: SparkSession, data_dir: str, kind: str, cnpjs: Sequence[str]
+) -> DataFrame:
+    """One request for each of the given tax ids; without any, the logged requests of the kind."""
+    if cnpjs:
+        typed = [(number, kind, cnpj) for number, cnpj in enumerate(cnpjs, start=1)]
+        requests = spark.createDataFrame(typed, "request_id bigint, kind string, cnpj string")
+    else:
+        requests = read_table(spark, data_dir, "lookup_requests")
+    return requests_of_kind(requests, kind).select("request_id", "cnpj")
+
+
 def run_operator_details(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cnpjs: Sequence[str] = ()
 ) -> DataFrame:
-    """Answer all detail requests, and keep those that find no operator in ``unanswered``."""
+    """Answer all logged detail requests, or look up ``cnpjs``; keep the ``unanswered`` ones."""
     output = output_folder(spark, output_dir, "operator_details")
-    requests = requests_of_kind(read_table(spark, data_dir, "lookup_requests"), "detail")
-    asked = requests.select("request_id", "cnpj").distinct()
+    asked = _read_requests(spark, data_dir, "detail", cnpjs).distinct()
     answers = checkpointed(operator_details(asked, *_read_store(spark, data_dir)))
     unanswered = answers.where(F.isnull("found_in")).select(*asked.columns)
     report_figures(
@@ -129,9 +142,11 @@ def run_operator_details(
     return answers.dropna(subset="found_in").select("request_id", *OPERATORS, "found_in")
 
 
-def run_operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expenses, oldest first, of every operator whose history was requested."""
-    asked = requests_of_kind(read_table(spark, data_dir, "lookup_requests"), "history")
+def run_operator_history(
+    spark: SparkSession, data_dir: str, cnpjs: Sequence[str] = ()
+) -> DataFrame:
+    """List the expenses, oldest first, of all operators in logged requests, or of ``cnpjs``."""
+    asked = _read_requests(spark, data_dir, "history", cnpjs)
     return operator_history(asked, read_table(spark, data_dir, "stored_expenses"))
 
 

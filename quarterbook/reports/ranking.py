@@ -94,6 +94,13 @@ def run_operator_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return operator_ranking(read_table(spark, data_dir, "stored_expenses"))
 
 
+def run_operator_page(
+    spark: SparkSession, data_dir: str, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """Show one page of the operator list."""
+    return operator_page(read_table(spark, data_dir, "stored_expenses"), page_no, page_size)
+
+
 def run_list_operator_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -154,6 +154,9 @@ OPERATOR_RANKING_SQL = f"""
            sum(valor_total) OVER ranking / nullif(sum(valor_total) OVER (), 0) AS running_share
     FROM {rules.OPERATOR_TOTALS} WINDOW ranking AS (ORDER BY valor_total DESC, cnpj)"""
 
+OPERATOR_PAGE_SQL = f"""
+    SELECT * FROM {rules.OPERATOR_TOTALS} ORDER BY valor_total DESC, cnpj LIMIT 10"""
+
 LIST_OPERATOR_PAGES_SQL = f"""
     WITH ranked AS (SELECT *, count(*) OVER () AS total FROM ({OPERATOR_RANKING_SQL})),
     asked AS (

@@ -14,7 +14,7 @@ from quarterbook.storage.workspace import output_folder
 
 
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary; where there is none, the rows that loading the summary file would store."""
+    """The stored summary; without one, the rows that loading the summary file would store."""
     stored = find_table(spark, data_dir, "stored_summary")
     if stored is not None:
         return stored
@@ -22,7 +22,9 @@ def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_totals(summary: DataFrame) -> DataFrame:
-    return summary.groupBy("uf").agg(F.sum("valor_total").alias("total"), F.count("*").alias("rows"))
+    return summary.groupBy("uf").agg(
+        F.sum("valor_total").alias("total"), F.count("*").alias("rows")
+    )
 
 
 def top_states(summary: DataFrame, k: int = 5) -> DataFrame:

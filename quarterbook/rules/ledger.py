@@ -21,13 +21,13 @@ def is_account(account: str) -> Column:
     return code.contains(account) & (trimmed(code) == account)
 
 
-def claims_lines(lines: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    """Of lines that have their quarter, those of the account with a closing balance above 0.
+def claims_lines(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
+    """The lines of the account that have a quarter and a closing balance above 0.
 
     That balance is ``valor_despesas``. ``reg_ans`` becomes a join key, null if it is blank.
     """
     return computed_once(
-        lines.where(is_account(account)),
+        with_named_quarter(ledger.where(is_account(account))),
         reg_ans=registration_key("reg_ans"),
         valor_despesas=parse_amount("vl_saldo_final"),
     ).where(F.col("valor_despesas") > 0)

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
-from quarterbook.functions.periods import names_quarter, period_key, quarter_in_name
+from quarterbook.functions.periods import (
+    names_quarter,
+    period_key,
+    quarter_in_name,
+    quarter_or_zero,
+)
+from quarterbook.operators.projection import computed_once
 
 # How many quarters a run covers unless told otherwise.
 NEWEST_QUARTERS = 3
@@ -28,14 +34,20 @@ def in_periods(periods: Iterable[int]) -> Column:
     return F.col("ano").isin(sorted({key // 10 for key in periods})) & period_key().isin(periods)
 
 
-def keep_newest_quarters(rows: DataFrame, quarters: int = NEWEST_QUARTERS) -> DataFrame:
-    """The rows of the newest distinct quarters, which needn't be consecutive.
+def filed_periods(rows: DataFrame) -> list[int]:
+    """The period keys that ``archive_path`` names, oldest first. Each path is read only once."""
+    paths = rows.select("archive_path").distinct()
+    periods = periods_in(computed_once(paths, **quarter_or_zero("archive_path")))
+    return [period for period in periods if period != 0]
 
-    Raises :class:`MissingInputError` if there is no quarter at all.
+
+def among_newest(periods: list[int], quarters: int = NEWEST_QUARTERS) -> Column:
+    """Whether a row lies in the newest few of the sorted periods, which needn't be consecutive.
+
+    Raises :class:`MissingInputError` if there is no period at all.
     """
     if quarters < 1:
         raise ValueError(f"quarters must be at least 1, not {quarters}")
-    newest = periods_in(rows)[-quarters:]
-    if not newest:
+    if not periods:
         raise MissingInputError("no archive names a quarter")
-    return rows.where(period_key() >= newest[0])
+    return period_key() >= periods[-quarters:][0]

@@ -57,7 +57,7 @@ def storable_operators(registry: DataFrame) -> DataFrame:
 
 
 def with_registration_holder(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``held_by``: the other tax id under which the store has the row's registration, if any."""
+    """Add ``held_by``: any other tax id under which the store has the row's registration."""
     holders = stored.select("registro_ans", F.col("cnpj").alias("held_by"))
     return incoming.join(holders, "registro_ans", "left").withColumn(
         "held_by", F.nullif("held_by", "cnpj")

@@ -9,7 +9,8 @@ LINES = f"""(
     FROM ledger_lines)"""
 
 NEWEST_PERIODS = f"""(
-    SELECT DISTINCT ano * 10 + trimestre FROM {LINES} WHERE trimestre > 0 ORDER BY 1 DESC LIMIT 3)"""
+    SELECT DISTINCT ano * 10 + trimestre FROM {LINES}
+    WHERE trimestre > 0 ORDER BY 1 DESC LIMIT 3)"""
 
 CLAIMS = f"(FROM {LINES} WHERE trimestre > 0 AND account = '41' AND closing > 0)"
 
@@ -30,7 +31,8 @@ CONSOLIDATED = f"""(
     WHERE cnpj NOTNULL {sql.first_per("cnpj, ano, trimestre", "line_id")})"""
 
 NEWEST_CONSOLIDATED = f"""(
-    SELECT * EXCLUDE (line_id) FROM {CONSOLIDATED} WHERE ano * 10 + trimestre IN {NEWEST_PERIODS})"""
+    SELECT * EXCLUDE (line_id) FROM {CONSOLIDATED}
+    WHERE ano * 10 + trimestre IN {NEWEST_PERIODS})"""
 
 REGISTRY_BY_CNPJ = f"""(
     FROM (SELECT row_id AS registry_row, {sql.padded_cnpj("cnpj")} AS cnpj,
@@ -61,7 +63,8 @@ SCREENED_EXPENSES = f"""(
                  {sql.amount("valor_despesas")} AS valor_despesas
           FROM expense_imports))"""
 
-ACCEPTED_EXPENSES = f"(SELECT * EXCLUDE (outcome) FROM {SCREENED_EXPENSES} WHERE outcome = 'stored')"
+ACCEPTED_EXPENSES = f"""(
+    SELECT * EXCLUDE (outcome) FROM {SCREENED_EXPENSES} WHERE outcome = 'stored')"""
 
 ACCEPTED_SUMMARY = f"""(
     FROM (SELECT row_id, {sql.cleaned("razao_social", 500)} AS razao_social,

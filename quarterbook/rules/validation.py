@@ -1,6 +1,6 @@
 """The stricter test that an expense must pass to count in the summary."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.cnpj import is_valid_cnpj, padded_cnpj
@@ -13,7 +13,7 @@ FAULTS = ("bad_cnpj", "bad_amount", "blank_name")
 
 
 def flag_faults(expenses: DataFrame) -> DataFrame:
-    """Add the three :data:`FAULTS` and ``is_valid`` to typed expenses. None of them is ever null."""
+    """Add the three :data:`FAULTS` and ``is_valid`` to typed expenses. None is ever null."""
     return computed_once(
         expenses,
         bad_cnpj=~is_valid_cnpj("cnpj"),

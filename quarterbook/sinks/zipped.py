@@ -32,7 +32,7 @@ def _csv_field(name: str) -> Column:
 def _archive_writer(handoff: HandoffFormat, attempts: Location, archives: Location):
     """The task function that deflates a partition's lines into one archive."""
     header, member_name = f"{handoff.header}\n".encode(), f"{handoff.name}.csv"
-    attempts_uri, archives_uri = (re.sub("^s3[an]:", "s3:", at.uri()) for at in (attempts, archives))
+    attempts_uri, archives_uri = _arrow_uri(attempts), _arrow_uri(archives)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)

@@ -3,17 +3,17 @@
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.functions.delimited import field_at
-from quarterbook.functions.periods import quarter_or_zero
+from quarterbook.functions.periods import period_key, quarter_or_zero
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_serial
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
-from quarterbook.rules.quarters import NEWEST_QUARTERS, with_named_quarter
+from quarterbook.rules.quarters import NEWEST_QUARTERS, filed_periods, with_named_quarter
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 from quarterbook.sources import unzip
 from quarterbook.sources.filings import describe_layouts, parse_filings
@@ -39,15 +39,13 @@ cloudpickle.register_pickle_by_value(unzip)
 
 def quarter_manifest(archives: DataFrame, quarters: int = NEWEST_QUARTERS) -> DataFrame:
     """Each archive that names a quarter, with that quarter's ``recency`` from 1 for the newest."""
-    named = with_named_quarter(archives)
-    newest_first = Window.orderBy(F.desc("ano"), F.desc("trimestre"))
-    calendar = named.select(*QUARTER).distinct()
-    recency = calendar.withColumn("recency", F.row_number().over(newest_first))
-    return named.join(F.broadcast(recency), list(QUARTER)).select(
+    newest_first = F.lit(filed_periods(archives)[::-1]).cast("array<int>")
+    recency = F.array_position(newest_first, period_key()).cast("int")
+    return with_named_quarter(archives).select(
         "archive_id",
         *QUARTER,
-        "recency",
-        (F.col("recency") <= quarters).alias("selected"),
+        recency.alias("recency"),
+        (recency <= quarters).alias("selected"),
         F.octet_length("zip_bytes").cast("bigint").alias("size_bytes"),
     )
 
@@ -105,7 +103,7 @@ def read_archives(
 
 
 def read_ledger_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every record of the usable ledger members, split but not cleaned, numbered in reading order."""
+    """Every record of the usable ledger members, split but not cleaned, numbered in order."""
     ledgers = describe_layouts(unpack(archives, block_bytes)).where(
         F.col("usable") & (F.col("layout") == "ledger")
     )
@@ -119,6 +117,6 @@ def read_ledger_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
         _reading_order().alias("reading_order"),
         *(field_at("fields", name).alias(name) for name in LEDGER_LINE_HEADERS),
     )
-    origins = archives.select("archive_id", "archive_path", F.col("fetched_at").alias("received_at"))
+    origins = archives.drop("zip_bytes").withColumnRenamed("fetched_at", "received_at")
     lines = lookup(with_serial(records, ["reading_order"], "line_id"), origins, ["archive_id"])
     return lines.select("line_id", "archive_path", "received_at", *LEDGER_LINE_HEADERS)

@@ -110,7 +110,7 @@ def find_expense_files(files: DataFrame) -> DataFrame:
 
 
 def describe_layouts(blocks: DataFrame) -> DataFrame:
-    """Add ``layout``, ``separator``, the :data:`POSITIONS` of the needed columns, and ``usable``."""
+    """Add ``layout``, ``separator``, the needed columns' :data:`POSITIONS`, and ``usable``."""
     opening = F.upper(F.substring("header", 1, LEDGER_HEADER_CHARS))
     is_ledger = reduce(and_, map(opening.contains, LEDGER_COLUMNS.values()))
     separator = F.when(_is_ledger() | F.col("header").contains(";"), ";").otherwise(",")

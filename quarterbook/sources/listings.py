@@ -13,7 +13,7 @@ from quarterbook.functions.text import trimmed
 from quarterbook.functions.urls import resolve_link
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
-from quarterbook.rules.quarters import NEWEST_QUARTERS, keep_newest_quarters
+from quarterbook.rules.quarters import NEWEST_QUARTERS, among_newest, periods_in
 from quarterbook.storage.workspace import checkpointed
 
 # A generated listing writes href first and in double quotes; other anchors aren't its entries.
@@ -36,14 +36,14 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def discover_latest_quarters(pages: DataFrame, quarters: int = NEWEST_QUARTERS) -> DataFrame:
     """The distinct archive links of the newest quarters that the year folders' pages list."""
     year_pages = pages.where(F.col("url").rlike(rf"(?:^|/){YEAR_PATTERN}/*\z"))
-    archives = (
+    archives = checkpointed(
         extract_links(year_pages)
         .where(F.col("link_url").rlike(rf"(?:^|/){ARCHIVE_NAME_PATTERN}/*\z"))
         .select(F.col("link_url").alias("archive_url"))
         .distinct()
         .withColumns(quarter_in_name(F.rtrim("archive_url", F.lit("/"))))
     )
-    return keep_newest_quarters(checkpointed(archives), quarters)
+    return archives.where(among_newest(periods_in(archives), quarters))
 
 
 def _archive_key(path: str) -> Column:

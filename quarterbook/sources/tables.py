@@ -59,6 +59,13 @@ def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
+def _existing_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    location = _location(spark, data_dir, name)
+    if not location.exists():
+        raise MissingInputError(f"{data_dir} has no table {location.name}")
+    return location
+
+
 def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table, or None if the folder has none. The ``stored_*`` ones may be a warehouse's."""
     location = _location(spark, data_dir, name)
@@ -90,22 +97,16 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table as a stream of the Parquet files that are added to it."""
+    location = _existing_location(spark, data_dir, name)
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a lone file only as a glob; the braces make one that matches just it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{location.name}}}")
 
 
 def input_signature(spark: SparkSession, data_dir: str, *names: str, **parameters: object) -> str:
     """A text that changes with the named tables' files or with the parameters."""
-    fingerprints = []
-    for name in names:
-        location = _location(spark, data_dir, name)
-        if not location.exists():
-            raise MissingInputError(f"{data_dir} has no table {name}")
-        fingerprints.append(location.fingerprint())
+    fingerprints = [_existing_location(spark, data_dir, name).fingerprint() for name in names]
     return repr((fingerprints, sorted(parameters.items())))

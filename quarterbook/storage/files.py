@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -36,43 +37,45 @@ class Location:
         """The folder that holds it."""
         return Location(self.spark, self.qualified().rpartition("/")[0])
 
-    def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _hadoop(self):
+        """Hadoop's file system and path objects."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         return file_system.makeQualified(path).toString()
 
     def uri(self) -> str:
         """The absolute path as a percent-encoded URI, for clients other than Hadoop's."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         return file_system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         return file_system.exists(path)
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths below this folder that match a glob pattern."""
         literal = "".join("\\" + char if char in "\\*?[]{}" else char for char in self.path)
-        file_system, path = Location(self.spark, f"{literal}/{pattern}")._open()
+        file_system, path = Location(self.spark, f"{literal}/{pattern}")._hadoop
         depth = pattern.count("/") + 1
         found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or replaced."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         content = file_system.getContentSummary(path)
         modified = file_system.getFileStatus(path).getModificationTime()
         return f"{self.qualified()}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -81,7 +84,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file. Fails if it exists."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
@@ -90,15 +93,15 @@ class Location:
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
-        file_system, path = self._open()
+        file_system, path = self._hadoop
         file_system.mkdirs(path)
 
     def move_to(self, target: "Location") -> None:
         """Rename to ``target``. Raises :class:`FileExistsError` if something is there."""
         if target.exists():
             raise FileExistsError(target.path)
-        file_system, path = self._open()
-        target_path = target._open()[1]
+        file_system, path = self._hadoop
+        target_path = target._hadoop[1]
         file_system.mkdirs(target_path.getParent())
         if not file_system.rename(path, target_path):
             raise OSError(f"could not move {self} to {target}")
@@ -111,5 +114,5 @@ class Location:
         try:
             yield scratch
         finally:
-            file_system, path = scratch._open()
+            file_system, path = scratch._hadoop
             file_system.delete(path, True)

@@ -98,8 +98,8 @@ def run_stream_consolidate_ledger(
     def consolidate(claims: DataFrame, batch_id: int) -> None:
         merge_once(table, consolidate_claims(claims, known), first_of_both, batch_id)
 
-    lines = with_named_quarter(stream_table(spark, data_dir, "ledger_lines", files_per_batch))
-    claims = claims_lines(lines, account).select("line_id", "reg_ans", *QUARTER, "valor_despesas")
+    ledger = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
+    claims = claims_lines(ledger, account).select("line_id", "reg_ans", *QUARTER, "valor_despesas")
     process_available(claims, output, "stream_consolidate_ledger", consolidate)
     return table.read().select(*OPERATOR_QUARTER, "razao_social", "valor_despesas", "line_id")
 

@@ -108,7 +108,8 @@ def run_stream_registry_upsert(
     def upsert(editions: DataFrame, batch_id: int) -> None:
         reason = F.when(F.isnull("published_at"), "undated").otherwise(F.col("reason"))
         screened = screen_operators(editions).withColumn("reason", reason)
-        merge_once(current, accepted(screened).withColumn("bucket", bucket), newest_of_both, batch_id)
+        updates = _newest_edition(accepted(screened)).withColumn("bucket", bucket)
+        merge_once(current, updates, newest_of_both, batch_id)
         refused = rejected(screened).distinct().join(unusable.read(), "row_id", "left_anti")
         append_once(unusable, refused, batch_id)
 

@@ -54,7 +54,8 @@ REGISTRY_HEADERS = [
     "Registro;CNPJ;Denominacao;UF_Sede",
     "Codigo;CNPJ;Razao_Social",
 ]
-FILE_NAMES = ["a.csv", "B.CSV", "0.txt", "sub/Despesas.csv", "eventos/z.txt", "sinistro.xlsx", "x.pdf"]
+FILE_NAMES = "a.csv B.CSV 0.txt sub/Despesas.csv eventos/z.txt sinistro.xlsx x.pdf".split()
+ANCHORS = ['<a href="{}">', '<A\n HREF="{}" class="z">', "<a href='{}'>", '<a id=1 href="{}">']
 
 
 def zip_of(members: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -137,15 +138,15 @@ class _Maker(random.Random):
         return whole if self.random() < 0.75 else self.choice(damaged)
 
     def page(self) -> dict:
-        anchors = ('<a href="{}">', '<A\n HREF="{}" class="z">', "<a href='{}'>", '<a id=1 href="{}">')
-        html = "".join(self.choice(anchors).format(self.choice(LINKS)) for _ in range(14))
+        html = "".join(self.choice(ANCHORS).format(self.choice(LINKS)) for _ in range(14))
         folder = self.choice(["2025/", "2025", "2024/", "1999/", "drafts"])
         url = f"https://files.example/lote/{folder}"
         return {"url": url, "html": html if self.random() < 0.9 else None}
 
     def stored_expense(self) -> dict:
         name = self.choice(NAMES)
-        cnpj = CNPJS[self.operator()] if self.random() < 0.9 else self.choice(["1.23", "1" * 14, ""])
+        odd = ["1.23", "1" * 14, ""]
+        cnpj = CNPJS[self.operator()] if self.random() < 0.9 else self.choice(odd)
         cents = self.choice([0, 1, 10_000, 10_000, *(self.randrange(10**7) for _ in range(6))])
         return {
             "cnpj": cnpj,

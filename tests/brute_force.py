@@ -122,7 +122,9 @@ def expense_records(content, account="41"):
     """The records of the account in a ledger file, or those with a tax id in a generic one."""
     found = layout(content)
     positions = {role: at for role, at in found.items() if role.endswith("_column")}
-    for number, values in records(content, found["separator"], positions) if found["usable"] else ():
+    if not found["usable"]:
+        return
+    for number, values in records(content, found["separator"], positions):
         record = {"record_no": number, "valor_despesas": amount(values["value_column"]) or 0}
         if found["layout"] == "ledger" and trim(values["account_column"]) == account:
             yield record | {"reg_ans": registration(values["id_column"])}
@@ -149,7 +151,8 @@ def registry_records(content):
     }
     if positions["registro_ans"] and positions["cnpj"]:
         for number, values in records(content, ";", positions):
-            yield {"record_no": number} | {name: trim(text) or None for name, text in values.items()}
+            cleaned = {name: trim(text) or None for name, text in values.items()}
+            yield {"record_no": number} | cleaned
 
 
 def text_members(zip_bytes):

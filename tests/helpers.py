@@ -54,15 +54,14 @@ def query_duckdb(data_dir: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def _in_utc(value: object) -> object:
+    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def rows_of(table: DataFrame) -> list[dict]:
     """The table's rows as dictionaries, with timestamps as UTC clock time."""
-    return [
-        {
-            name: value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
-            for name, value in row.asDict(recursive=True).items()
-        }
-        for row in table.collect()
-    ]
+    rows = (row.asDict(recursive=True) for row in table.collect())
+    return [{name: _in_utc(value) for name, value in row.items()} for row in rows]
 
 
 def _exact_part(row: dict) -> list:

@@ -57,7 +57,8 @@ def csv_records(content: bytes):
 
 def stored_as_text(data_dir):
     rows = read_rows(data_dir, "stored_expenses")
-    return sorted([str(row[name] if row[name] is not None else "") for name in EXPENSES_CSV.schema] for row in rows)
+    values = ([row[name] for name in EXPENSES_CSV.schema] for row in rows)
+    return sorted(["" if value is None else str(value) for value in row] for row in values)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +69,9 @@ def stored_as_text(data_dir):
         ({}, [], "no registry"),
     ],
 )
-def test_ledger_consolidation_fails_without_its_inputs(spark, tmp_path, output, change, registry, message):
+def test_ledger_consolidation_fails_without_its_inputs(
+    spark, tmp_path, output, change, registry, message
+):
     data_dir = write_tables(tmp_path, ledger_lines=[LINE | change], registry_rows=registry)
     with pytest.raises(MissingInputError, match=message):
         consolidate.run_consolidate_ledger(spark, data_dir, output.path)
@@ -84,7 +87,9 @@ def test_ledger_consolidation_fails_without_its_inputs(spark, tmp_path, output,
     ],
     ids=["no quarter", "no record", "no registry"],
 )
-def test_archive_consolidation_fails_without_its_inputs(spark, tmp_path, output, path, zip_bytes, message):
+def test_archive_consolidation_fails_without_its_inputs(
+    spark, tmp_path, output, path, zip_bytes, message
+):
     archive = {"archive_id": 1, "archive_path": path, "zip_bytes": zip_bytes}
     data_dir = write_tables(tmp_path, filing_archives=[archive])
     with pytest.raises(MissingInputError, match=message):
@@ -97,12 +102,13 @@ def test_a_rerun_with_other_parameters_replaces_the_expense_file(spark, tmp_path
     revenue = LINE | {"line_id": 3, "cd_conta_contabil": "31", "vl_saldo_final": "9"}
     data_dir = write_tables(tmp_path, ledger_lines=[LINE, older, revenue], registry_rows=REGISTRY)
     consolidate.run_consolidate_ledger(spark, data_dir, output.path)
-    again = consolidate.run_consolidate_ledger(spark, data_dir, output.path, account="31", quarters=1)
+    again = consolidate.run_consolidate_ledger(spark, data_dir, output.path, "31", quarters=1)
     assert again.collect() == [(CNPJS[0], "A", 1, 2025, 9)]
 
 
 def test_summarizing_goes_on_without_a_registry(spark, tmp_path):
-    summary = summarize.run_summarize_expenses(spark, write_tables(tmp_path, expense_imports=[IMPORT]))
+    data_dir = write_tables(tmp_path, expense_imports=[IMPORT])
+    summary = summarize.run_summarize_expenses(spark, data_dir)
     assert summary.collect() == [("A", "", 5, 5, 0.0)]
 
 
@@ -133,7 +139,8 @@ def test_valid_and_invalid_rows_add_up_to_the_input(spark, awkward_dir, output):
 def test_loading_the_warehouse_twice_leaves_the_same_rows(spark, awkward_dir, output):
     def loaded():
         load.run_load_warehouse(spark, awkward_dir, output.path)
-        tables = (spark.table(name).drop("load_id") for name in ("operators", "expenses", "summary"))
+        names = ("operators", "expenses", "summary")
+        tables = (spark.table(name).drop("load_id") for name in names)
         return [Counter(table.collect()) for table in tables]
 
     first = loaded()
@@ -141,7 +148,9 @@ def test_loading_the_warehouse_twice_leaves_the_same_rows(spark, awkward_dir, ou
     assert loaded() == first
 
 
-def test_a_stopped_expense_load_changes_nothing_and_a_repeated_one_adds_nothing(spark, awkward_dir, output):
+def test_a_stopped_expense_load_changes_nothing_and_a_repeated_one_adds_nothing(
+    spark, awkward_dir, output
+):
     table = Warehouse(output).expenses
     with stop_before_publishing("stored_expenses", after=1), pytest.raises(Stopped):
         load.run_load_expenses(spark, awkward_dir, output.path)
@@ -161,12 +170,15 @@ def test_a_stopped_expense_load_changes_nothing_and_a_repeated_one_adds_nothing(
 
 def test_the_upsert_overwrites_with_nulls_and_explains_each_refusal(spark, tmp_path, output):
     stored = [{"cnpj": CNPJS[n], "registro_ans": str(n), "uf": "SP"} for n in range(2)]
-    keys = [(CNPJS[0], "0"), (CNPJS[0], "5"), (CNPJS[2], "1"), ("12", "6"), (CNPJS[3], " "), (CNPJS[4], "4")]
-    registry = [{"row_id": n, "cnpj": cnpj, "registro_ans": key} for n, (cnpj, key) in enumerate(keys)]
+    keys = zip([CNPJS[0], CNPJS[0], CNPJS[2], "12", CNPJS[3], CNPJS[4]], "0516 4")
+    registry = [
+        {"row_id": n, "cnpj": cnpj, "registro_ans": key} for n, (cnpj, key) in enumerate(keys)
+    ]
     data_dir = write_tables(tmp_path, stored_operators=stored, registry_rows=registry)
     for _ in range(2):
         merged = load.run_upsert_registry(spark, data_dir, output.path)
-        assert sorted(merged.select("registro_ans", "uf").collect()) == [("0", None), ("1", "SP"), ("4", None)]
+        states = sorted(merged.select("registro_ans", "uf").collect())
+        assert states == [("0", None), ("1", "SP"), ("4", None)]
     refused = {row["row_id"]: row["reason"] for row in read_rows(output / "refused_operators")}
     assert refused == {1: "repeat", 2: "taken", 3: "bad_cnpj", 4: "bad_registration"}
 
@@ -231,7 +243,8 @@ def test_the_zip_export_holds_each_row_once_also_after_a_rerun(spark, awkward_di
         with zipfile.ZipFile(path) as archive:
             (member,) = archive.namelist()
             contents[path] = csv_records(archive.read(member))
-    manifest = {row["archive_name"]: row["row_count"] for row in read_rows(output / "expenses_zip/manifest")}
+    listed = read_rows(output / "expenses_zip/manifest")
+    manifest = {row["archive_name"]: row["row_count"] for row in listed}
     assert manifest == {path.name: len(records) for path, records in contents.items()}
     assert sorted(sum(contents.values(), [])) == stored_as_text(awkward_dir)
 
@@ -272,20 +285,25 @@ def test_every_valid_page_gets_an_answer_and_every_other_a_reason(spark, tmp_pat
 
 
 def test_each_detail_request_is_answered_or_reported(spark, awkward_dir, output):
-    answered = [row.request_id for row in run_operator_details(spark, awkward_dir, output.path).collect()]
+    answers = run_operator_details(spark, awkward_dir, output.path)
+    answered = [row.request_id for row in answers.collect()]
     unanswered = [row["request_id"] for row in read_rows(output / "unanswered")]
     requests = read_rows(awkward_dir, "lookup_requests")
-    assert sorted(answered + unanswered) == sorted({r["request_id"] for r in requests if r["kind"] == "detail"})
+    asked = {request["request_id"] for request in requests if request["kind"] == "detail"}
+    assert sorted(answered + unanswered) == sorted(asked)
 
 
 def test_documents_keep_their_null_fields(spark, awkward_dir, output):
     run_operator_documents(spark, awkward_dir, output.path)
     idle = dict.fromkeys(("razao_social", "modalidade", "uf"))
-    assert {"cnpj": "77", "registro_ans": "idle", "despesas": []} | idle in json_documents(output / "documents")
+    idle |= {"cnpj": "77", "registro_ans": "idle", "despesas": []}
+    assert idle in json_documents(output / "documents")
 
 
 def test_the_constraint_check_tells_which_inputs_could_be_stored(spark, tmp_path, output):
-    data_dir = write_tables(tmp_path, registry_rows=REGISTRY, expense_imports=[IMPORT], summary_imports=[])
+    data_dir = write_tables(
+        tmp_path, registry_rows=REGISTRY, expense_imports=[IMPORT], summary_imports=[]
+    )
     assert run_check_constraints(spark, data_dir, output.path).count() == 23
     storable = {"registry_rows": True, "expense_imports": False, "summary_imports": True}
     assert reported_figures(output, "check_constraints") == {"storable": storable}

@@ -61,10 +61,12 @@ def test_trigrams_are_whole_characters(check):
 
 
 def test_amounts(check):
-    readable = {"12,5": "12.5", " -12.5\xa0": "-12.5", "1e3": "1000", "0,005": "0.01", "-,005": "-0.01"}
-    extreme = {"9" * 16 + ",994": "9" * 16 + ".99", "1e-99999999": "0", "0e50": "0", "1E+0002": "100"}
-    unreadable = ["1.234,56", "NaN", "12d", "١٢", "\x0112", "1e", ",", "", None, "1e99999999", "1e16"]
-    check(numbers.parse_amount, {key: Decimal(value) for key, value in (readable | extreme).items()})
+    readable = {"12,5": "12.5", " -12.5\xa0": "-12.5", "1e3": "1000", "1E+0002": "100"}
+    readable |= {"0,005": "0.01", "-,005": "-0.01"}
+    readable |= {"9" * 16 + ",994": "9" * 16 + ".99", "1e-99999999": "0", "0e50": "0"}
+    unreadable = ["1.234,56", "NaN", "12d", "١٢", "\x0112", "1e", ",", "", None]
+    unreadable += ["1e99999999", "1e16"]
+    check(numbers.parse_amount, {key: Decimal(value) for key, value in readable.items()})
     check(numbers.parse_amount, dict.fromkeys([*unreadable, "9" * 16 + ",995"]))
 
 
@@ -98,7 +100,8 @@ def test_ratios_are_rounded_once(spark, pairs):
 
 
 def test_currency_text(check):
-    cases = {"1234567.5": "R$\xa01.234.567,50", "-0.125": "-R$\xa00,13", "0": "R$\xa00,00", None: "-"}
+    cases = {"1234567.5": "R$\xa01.234.567,50", "-0.125": "-R$\xa00,13", "0": "R$\xa00,00"}
+    cases[None] = "-"
     cases["12345678901234567.89"] = "R$\xa012.345.678.901.234.567,89"
     check(lambda value: numbers.format_brl(value.cast("decimal(28,3)")), cases)
 
@@ -138,8 +141,8 @@ def test_paths_that_name_a_quarter(check):
 
 def test_dates(check):
     real = {" 2025-04-01 10:00": date(2025, 4, 1), "2024-2-29": date(2024, 2, 29)}
-    others = ["1999-12-31", "01/04/2025", "2025-13-01", "2025-02-29", "2025-4-1 10:00", "2025", None]
-    check(periods.parse_date, real | dict.fromkeys(others))
+    others = ["1999-12-31", "01/04/2025", "2025-13-01", "2025-02-29", "2025-4-1 10:00", "2025"]
+    check(periods.parse_date, real | dict.fromkeys([*others, None]))
 
 
 def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
@@ -185,4 +188,5 @@ def test_delimited_text_round_trips(evaluate, records, line_end):
 def test_stray_quotes_empty_lines_and_huge_fields(check):
     huge = 'x"\n' * 100_000
     quoted = '"' + huge.replace('"', '""') + '";b'
-    check(_parsed, {'5" disk;a\n\r\n \nb;': [['5" disk', "a"], [" "], ["b", ""]], quoted: [[huge, "b"]]})
+    check(_parsed, {'5" disk;a\n\r\n \nb;': [['5" disk', "a"], [" "], ["b", ""]]})
+    check(_parsed, {quoted: [[huge, "b"]]})

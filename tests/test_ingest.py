@@ -65,7 +65,8 @@ def test_missing_archives(spark, data_dir):
 
     archives = read_rows(data_dir, "filing_archives")
     present = {key(archive["archive_path"]) for archive in archives if archive["zip_bytes"]}
-    links = [link for page in read_rows(data_dir, "index_pages") for link in brute_force.links(page)]
+    pages = read_rows(data_dir, "index_pages")
+    links = [link for page in pages for link in brute_force.links(page)]
     expected = {
         key(link): {"archive_key": key(link), "archive_url": link} | quarter_of(link)
         for link in sorted(links, reverse=True)
@@ -81,7 +82,8 @@ def test_unpacking(spark, data_dir, output):
         if members is None:
             expected.append((number, 0, "corrupt", None, None, None))
         for member_no, (name, content) in enumerate(members or [], 1):
-            expected.append((number, member_no, "ok", name, len(content), sha256(content).hexdigest()))
+            digest = sha256(content).hexdigest()
+            expected.append((number, member_no, "ok", name, len(content), digest))
             contents[number, member_no] = content
     result = ingest.run_unpack_archives(spark, data_dir, output.path)
     assert sorted(result.collect()) == sorted(expected)
@@ -96,7 +98,8 @@ def test_block_size_changes_neither_the_bytes_nor_the_records(spark, awkward_dir
     archives = read_table(spark, awkward_dir, "filing_archives")
     members = {}
     for block in unpack(archives, block_bytes=7).orderBy("block_no").collect():
-        members.setdefault((block.archive_id, block.member_no, block.sha256), []).append(block.content)
+        member = (block.archive_id, block.member_no, block.sha256)
+        members.setdefault(member, []).append(block.content)
     assert max(map(len, members.values())) > 10
     for (_, _, digest), blocks in members.items():
         assert digest is None or sha256(b"".join(blocks)).hexdigest() == digest
@@ -114,7 +117,8 @@ def test_decoding(spark, data_dir):
         if (content := file["file_bytes"]) is not None:
             encoding, text = brute_force.decode(content)
             digest = sha256(text.encode()).hexdigest()
-            expected.append((file["file_id"], encoding, len(text), brute_force.header(content), digest))
+            header = brute_force.header(content)
+            expected.append((file["file_id"], encoding, len(text), header, digest))
     assert sorted(ingest.run_decode_files(spark, data_dir).collect()) == sorted(expected)
 
 
@@ -130,7 +134,9 @@ def test_finding_expense_files(spark, data_dir):
         elif "cnpj" in header[:1500] and "valor" in header[:1500]:
             hits.append(file | {"reason": "columns"})
     served = {hit["archive_path"] for hit in hits if hit["reason"] == "keyword"}
-    expected = [hit for hit in hits if hit["reason"] == "keyword" or hit["archive_path"] not in served]
+    expected = [
+        hit for hit in hits if hit["reason"] == "keyword" or hit["archive_path"] not in served
+    ]
     assert {hit["reason"] for hit in expected} == {"keyword", "columns"}
     assert_same_rows(ingest.run_find_expense_files(spark, data_dir), expected)
 
@@ -150,7 +156,8 @@ def test_reading_filings(spark, data_dir, output, layout):
         found = brute_force.layout(file["file_bytes"])
         if found["layout"] == layout:
             origin = {"file_id": file["file_id"]} | quarter_of(file["archive_path"])
-            expected += [origin | record for record in brute_force.expense_records(file["file_bytes"])]
+            records = brute_force.expense_records(file["file_bytes"])
+            expected += [origin | record for record in records]
             unusable |= set() if found["usable"] else {file["file_id"]}
     assert_same_rows(getattr(ingest, f"run_{job}")(spark, data_dir, output.path), expected)
     assert {row["file_id"] for row in read_rows(output / "unusable_files" / job)} == unusable

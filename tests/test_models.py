@@ -71,7 +71,8 @@ def test_imputation_needs_a_chain_from_the_operator_to_the_quarter(spark, tmp_pa
 
 def test_peer_groups_are_tight_ordered_and_repeatable(spark, sample_dir):
     rows = sorted(run_cluster_operators(spark, sample_dir).collect())
-    totals = {cnpj: [*seen.values()] for cnpj, seen in observed_totals(sample_dir).items() if len(seen) > 2}
+    histories = observed_totals(sample_dir)
+    totals = {cnpj: [*seen.values()] for cnpj, seen in histories.items() if len(seen) > 2}
     assert [row.cnpj for row in rows] == sorted(totals)
     features = np.array([[np.log(np.mean(v)), min(v) / max(v)] for _, v in sorted(totals.items())])
     np.testing.assert_allclose([row[1:3] for row in rows], features, rtol=1e-9)
@@ -104,14 +105,19 @@ def test_the_forecast_beats_repeating_and_its_saved_model_scores_alike(spark, sa
     )
     assert len(tested) >= 200 and model_error <= 0.95 * naive_error
     assert reported_figures(output, "forecast_expenses") == pytest.approx(
-        {"operators_tested": len(tested), "model_error": model_error, "previous_total_error": naive_error}
+        {
+            "operators_tested": len(tested),
+            "model_error": model_error,
+            "previous_total_error": naive_error,
+        }
     )
 
     expenses = read_table(spark, sample_dir, "stored_expenses")
     examples = forecast.forecast_examples(quarter_totals(expenses))
     model = LinearRegressionModel.load((output / "forecast_model").path)
     scored = forecast.with_forecast(examples.where(f"index = {latest_index(expenses) - 1}"), model)
-    assert dict(scored.select("cnpj", "forecast").collect()) == {row.cnpj: row.forecast for row in rows}
+    forecasts = {row.cnpj: row.forecast for row in rows}
+    assert dict(scored.select("cnpj", "forecast").collect()) == forecasts
 
 
 def test_the_target_quarter_has_no_influence_on_its_forecast(spark, awkward_dir, tmp_path):
@@ -120,10 +126,12 @@ def test_the_target_quarter_has_no_influence_on_its_forecast(spark, awkward_dir,
         if (row["ano"], row["trimestre"]) == (2024, 2):
             row["valor_despesas"] *= 3
     forecasts = []
-    for name, rows in {"before": read_rows(awkward_dir, "stored_expenses"), "after": stored}.items():
+    versions = {"before": read_rows(awkward_dir, "stored_expenses"), "after": stored}
+    for name, rows in versions.items():
         until_target = [row for row in rows if (row["ano"], row["trimestre"]) <= (2024, 2)]
         data_dir = write_tables(tmp_path / name, stored_expenses=until_target)
-        forecasts.append(sorted(forecast.run_forecast_expenses(spark, data_dir).drop("actual_total").collect()))
+        result = forecast.run_forecast_expenses(spark, data_dir)
+        forecasts.append(sorted(result.drop("actual_total").collect()))
     assert forecasts[0] == forecasts[1]
     assert forecasts[0] and all(0 < row.forecast < math.inf for row in forecasts[0])
 
@@ -145,18 +153,21 @@ def test_categories_beat_the_commonest_and_the_saved_model_scores_alike(spark, s
         {"operators_tested": len(tested), "accuracy": accuracy, "commonest_accuracy": baseline}
     )
 
-    store = (read_table(spark, sample_dir, name) for name in ("stored_operators", "stored_expenses"))
+    tables = ("stored_operators", "stored_expenses")
+    store = (read_table(spark, sample_dir, name) for name in tables)
     model = PipelineModel.load((output / "category_model").path)
     assert Counter(with_prediction(category_examples(*store), model).collect()) == Counter(rows)
 
 
 def test_categories_are_learned_from_training_rows_only(spark, tmp_path):
-    held_out = {"cnpj": "99999990", "registro_ans": "1", "razao_social": "A", "modalidade": "secret"}
+    held_out = {"cnpj": "99999990", "registro_ans": "1", "modalidade": "secret"}
     unlabelled = {"cnpj": "99999991", "registro_ans": "2", "modalidade": " \xa0"}
     data_dir = write_tables(tmp_path, stored_operators=[held_out, unlabelled], stored_expenses=[])
-    assert {row.predicted for row in run_classify_operator_category(spark, data_dir).collect()} == {None}
+    untrained = run_classify_operator_category(spark, data_dir)
+    assert {row.predicted for row in untrained.collect()} == {None}
 
-    write_tables(tmp_path, stored_operators=[{"cnpj": "9", "registro_ans": "3", "modalidade": " x"}])
+    labelled = {"cnpj": "9", "registro_ans": "3", "modalidade": " x"}
+    write_tables(tmp_path, stored_operators=[labelled])
     assert sorted(run_classify_operator_category(spark, data_dir).collect()) == [
         ("9", "train", "x", "x"),
         ("99999990", "test", "secret", "x"),
@@ -174,7 +185,7 @@ def test_account_codes_do_as_well_as_the_commonest_per_wording(spark, data_dir,
                 counts[key][account] += 1
         else:
             expected.append((line["line_id"], "test" if account else "unlabelled", account))
-    commonest = {key: min(seen, key=lambda code: (-seen[code], code)) for key, seen in counts.items()}
+    commonest = {key: max(sorted(seen), key=seen.get) for key, seen in counts.items()}
 
     rows = sorted(run_recover_account_codes(spark, data_dir, output.path).collect())
     assert [row[:3] for row in rows] == sorted(expected)
@@ -183,7 +194,9 @@ def test_account_codes_do_as_well_as_the_commonest_per_wording(spark, data_dir,
     assert {row.predicted for row in rows} <= counts[None].keys()
     tested = [row for row in rows if row.split == "test"]
     accuracy = np.mean([row.predicted == row.account for row in tested])
-    yardstick = [commonest.get(wordings[row.line_id], commonest[None]) == row.account for row in tested]
+    yardstick = [
+        commonest.get(wordings[row.line_id], commonest[None]) == row.account for row in tested
+    ]
     assert accuracy >= np.mean(yardstick) - 0.02
     assert reported_figures(output, "recover_account_codes")["accuracy"] == pytest.approx(accuracy)
 

@@ -30,14 +30,15 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
-    dimension = spark.range(700).select(F.col("id").cast("int").alias("key"), F.hash("id").alias("v"))
+    dimension = spark.range(700).selectExpr("int(id) AS key", "hash(id) AS value")
     salted = lookup(skewed, dimension, ["key"], how)
     assert Counter(salted.collect()) == Counter(skewed.join(dimension, "key", how).collect())
 
 
 def test_salted_lookup_spreads_the_hot_key_over_all_tasks(spark, skewed):
     joined = lookup(skewed, spark.range(1000).toDF("key"), ["key"], "inner")
-    tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if not key)
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    tasks = Counter(task for key, task in placed if key == 0)
     assert len(tasks) > 1 and max(tasks.values()) <= 15_000 * 0.6
 
 
@@ -60,7 +61,8 @@ def test_serial_numbers_follow_the_order_across_ranges(skewed):
 
 
 def test_running_sums_carry_a_hot_group_across_ranges(skewed):
-    summed = with_running_sums(skewed.dropna(), ["id"], ["key"], position=F.lit(1), total=F.col("id"))
+    terms = {"position": F.lit(1), "total": F.col("id")}
+    summed = with_running_sums(skewed.dropna(), ["id"], ["key"], **terms)
     groups = {}
     for row in sorted(summed.withColumn("task", F.spark_partition_id()).collect()):
         groups.setdefault(row.key, []).append(row)
@@ -89,7 +91,8 @@ def test_a_stratified_sample_is_exact_even_and_independent_of_layout(skewed):
     rows = skewed.dropna()
     sample = stratified_sample(rows, ["key"], "id", 20, seed=42).collect()
     sizes = dict(rows.groupBy("key").count().collect())
-    assert Counter(row.key for row in sample) == {key: -(-size // 20) for key, size in sizes.items()}
+    quotas = {key: -(-size // 20) for key, size in sizes.items()}
+    assert Counter(row.key for row in sample) == quotas
     assert sum(row.weight for row in sample) == pytest.approx(sum(sizes.values()))
     mean_place = sum(row.id for row in sample) / len(sample) / 30_000
     assert abs(mean_place - 0.5) < 1.5 / len(sample) ** 0.5
@@ -103,7 +106,8 @@ def test_every_contained_needle_is_found_once(spark):
     draw = random.Random(2)
 
     def words(count, longest):
-        return ["".join(draw.choices("ab%\N{TOOTH}", k=draw.randint(0, longest))) for _ in range(count)]
+        lengths = (draw.randint(0, longest) for _ in range(count))
+        return ["".join(draw.choices("ab%\N{TOOTH}", k=length)) for length in lengths]
 
     texts, needles = [*words(60, 30), None], [*words(200, 7), None]
     found = find_needles(

@@ -34,7 +34,8 @@ def ingested(archive):
     status = "corrupt" if members is None else "loaded"
     if brute_force.quarter(archive["archive_path"]) == (0, 0):
         status, members = "no_quarter", None
-    records = (record for _, content in members or [] for record in brute_force.expense_records(content))
+    contents = (content for _, content in members or [])
+    records = (record for content in contents for record in brute_force.expense_records(content))
     amounts = [record["valor_despesas"] for record in records if record["valor_despesas"] > 0]
     figures = {"record_count": len(amounts), "valor_total": sum(amounts)}
     return {"archive_id": archive["archive_id"], "status": status} | figures

@@ -93,7 +93,8 @@ def test_what_was_left_out_is_reported(spark, warehouse):
         "rows_rejected_for_cnpj": 2,
     }
     invalid = read_rows(output / "invalid_expenses")
-    assert [(row["razao_social"], row["reasons"]) for row in invalid] == [("DELTA", ["bad_cnpj"])] * 2
+    reasons = [(row["razao_social"], row["reasons"]) for row in invalid]
+    assert reasons == [("DELTA", ["bad_cnpj"])] * 2
 
 
 def test_the_stored_summary(spark, warehouse):
@@ -125,23 +126,23 @@ def test_the_statistics(root):
 
 
 def test_one_page_of_the_list(spark, warehouse):
-    expenses = read_table(spark, warehouse, "stored_expenses")
-    page = ranking.operator_page(expenses, page_no=2, page_size=2)
+    page = ranking.run_operator_page(spark, warehouse, page_no=2, page_size=2)
     assert page.drop("cnpj").collect() == [("GAMA", 140), ("EPSILON", 90)]
     with pytest.raises(ValueError):
-        ranking.operator_page(expenses, page_size=101)
+        ranking.run_operator_page(spark, warehouse, page_size=101)
 
 
 def test_details_and_history(spark, warehouse):
     operators = read_table(spark, warehouse, "stored_operators")
     expenses = read_table(spark, warehouse, "stored_expenses")
     asked = spark.createDataFrame([(ALFA,)], "cnpj string")
-    registered = profiles.operator_details(asked, operators, expenses)
-    assert registered.collect() == [(ALFA, "100001", "ALFA", "Medicina de Grupo", "SP", "registry")]
+    details = profiles.run_operator_details(spark, warehouse, cnpjs=["9", "14000105"])
+    (registered,) = details.collect()
+    assert registered == (2, ALFA, "100001", "ALFA", "Medicina de Grupo", "SP", "registry")
     unregistered = profiles.operator_details(asked, operators.limit(0), expenses)
     assert unregistered.collect() == [(ALFA, None, "ALFA", None, None, "expenses")]
-    history = profiles.operator_history(asked, expenses).select("position", "valor_despesas")
-    assert sorted(history.collect()) == [(1, 100), (2, 150), (3, 250)]
+    history = profiles.run_operator_history(spark, warehouse, ["00.000.014/0001-05"]).collect()
+    assert {row.position: row.valor_despesas for row in history} == {1: 100, 2: 150, 3: 250}
 
 
 def test_search(spark, warehouse):
