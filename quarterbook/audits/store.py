@@ -15,13 +15,14 @@ from quarterbook.rules.screening import first_failure
 from quarterbook.rules.totals import by_quarter, latest_index, operator_timeline, quarter_totals
 from quarterbook.schemas import EXPENSES, QUARTER, TOTAL, conform
 from quarterbook.sources.tables import read_table
+from quarterbook.storage.workspace import checkpointed
 
 OUTLIER_FACTOR = 3
 
 
 def name_conflicts(expenses: DataFrame) -> DataFrame:
     """Each name of the tax ids that have several; ``is_listed`` marks the one that lists show."""
-    names = (
+    names = checkpointed(
         expenses.dropna(subset="razao_social")
         .groupBy("cnpj", "razao_social")
         .agg(

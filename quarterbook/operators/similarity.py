@@ -103,7 +103,8 @@ def _candidates(entries: DataFrame, threshold: Fraction, bucket_members: int) ->
     own, so no task compares more than about ``bucket_members`` squared entries for one key.
     """
     tiles = divide_up("members", bucket_members)
-    tiled = spread(entries, "id").withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    # The optimizer can't see how far the entries have multiplied, and might broadcast them.
+    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)).hint("merge")
     first = tiled.withColumn("other", F.explode(F.sequence("tile", tiles - 1))).alias("a")
     second = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), "tile"))).alias("b")
 

@@ -41,10 +41,10 @@ def consolidate_ledger(
     """Write ``expenses_csv`` from ledger lines, and return it as read back."""
     _require_registry(registry)
     claims = claims_lines(ledger, account).where(among_newest(filed_periods(ledger), quarters))
-    if claims.isEmpty():
+    expenses = checkpointed(consolidate_claims(claims, identities(registry)))
+    if expenses.isEmpty() and claims.isEmpty():
         raise MissingInputError(f"the newest quarters have no line of account {account} above 0")
-    expenses = in_file_order(consolidate_claims(claims, identities(registry)))
-    return publish_csv(expenses, output, EXPENSES_CSV).fillna("", "razao_social")
+    return publish_csv(in_file_order(expenses), output, EXPENSES_CSV).fillna("", "razao_social")
 
 
 def consolidate_archives(

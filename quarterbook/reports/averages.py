@@ -13,7 +13,7 @@ from quarterbook.operators.quantiles import lower_medians
 from quarterbook.rules.totals import by_quarter, operator_timeline, quarter_totals
 from quarterbook.schemas import AMOUNT, QUARTER
 from quarterbook.sources.tables import read_table
-from quarterbook.storage.workspace import materialized
+from quarterbook.storage.workspace import checkpointed, materialized
 
 
 def _quarter_sums(expenses: DataFrame, *more) -> DataFrame:
@@ -56,7 +56,7 @@ def period_statistics(expenses: DataFrame) -> DataFrame:
 
 def above_peer_average(expenses: DataFrame, operators: DataFrame, at_least: int = 2) -> DataFrame:
     """Operators above their category's mean in ``at_least`` quarters, with their longest streak."""
-    totals = (
+    totals = checkpointed(
         quarter_totals(expenses)
         .join(operators.select("cnpj", "modalidade"), "cnpj", "left")
         .fillna("", "modalidade")

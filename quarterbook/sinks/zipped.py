@@ -2,7 +2,7 @@
 
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -29,7 +29,12 @@ def _csv_field(name: str) -> Column:
     return F.when(text.rlike(f'[{SEPARATOR}"\r\n]'), quoted).otherwise(text)
 
 
-def _archive_writer(handoff: HandoffFormat, attempts: Location, archives: Location):
+def _arrow_uri(location: Location) -> str:
+    """The location as PyArrow spells it, which knows S3 under one scheme only."""
+    return re.sub("^s3[an]:", "s3:", location.uri())
+
+
+def _archive_writer(handoff: HandoffFormat, attempts: Location, archives: Location) -> Callable:
     """The task function that deflates a partition's lines into one archive."""
     header, member_name = f"{handoff.header}\n".encode(), f"{handoff.name}.csv"
     attempts_uri, archives_uri = _arrow_uri(attempts), _arrow_uri(archives)

@@ -8,7 +8,7 @@ entry then lists the folders that make up the table::
     stored_expenses/_versions/0000000003.json
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -23,7 +23,11 @@ from quarterbook.storage.journal import Journal
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. Files are sorted by ``sort_by``, so that look-ups skip row groups."""
+    """What a table holds.
+
+    Partition columns are numbers or dates, and never null. Files are sorted by ``sort_by``, so
+    that look-ups skip row groups.
+    """
 
     name: str
     schema: Schema
@@ -60,9 +64,16 @@ class Table:
     def _folders(self) -> list[str]:
         return self._versions.latest()[1].get("folders", [])
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Later writes don't change the returned DataFrame."""
-        paths = [(self._data / folder).path for folder in self._folders()]
+    def read(self, **only: Iterable[object]) -> DataFrame:
+        """The rows of the current version. Later writes don't change the returned DataFrame.
+
+        ``only`` gives the wanted values of partition columns; other partitions aren't even listed.
+        """
+        folders = self._folders()
+        for column, values in only.items():
+            wanted = {f"{column}={value}" for value in values}
+            folders = [folder for folder in folders if wanted.intersection(folder.split("/"))]
+        paths = [(self._data / folder).path for folder in folders]
         if not paths:
             return empty_table(self.spark, self.spec.schema)
         reader = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self._data.path)

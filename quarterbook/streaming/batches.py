@@ -7,8 +7,6 @@ the same step as that batch's rows, and so ignores one that Spark replays after
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +47,10 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 def touched_rows(table: Table, updates: DataFrame) -> DataFrame:
     """The stored rows of whole partitions, among them all that ``updates`` falls into."""
-    stored, columns = table.read(), table.spec.partition_by
     if not table.exists():
-        return stored
-    values = updates.agg(*map(F.collect_set, columns)).first()
-    return stored.where(reduce(and_, (F.col(name).isin(at) for name, at in zip(columns, values))))
+        return table.read()
+    touched = updates.agg(*(F.collect_set(name).alias(name) for name in table.spec.partition_by))
+    return table.read(**touched.first().asDict())
 
 
 def merge_once(

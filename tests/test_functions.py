@@ -1,4 +1,4 @@
-"""The column functions, on chosen edge cases and on generated text."""
+"""The column functions, on chosen edge cases and on generated text. The tax ids are made up."""
 
 import csv
 import io
@@ -107,9 +107,9 @@ def test_currency_text(check):
 
 
 def test_tax_id_length_policies(check):
-    short, long, none = "6037000127", "112223330001819", {"abc": None, None: None}
-    check(cnpj.padded_cnpj, {short: "00006037000127", long: long} | none)
-    check(cnpj.fitted_cnpj, {short: "00006037000127", long: long[:14]} | none)
+    short, long, none = "14000105", "112223330001819", {"abc": None, None: None}
+    check(cnpj.padded_cnpj, {short: "00000014000105", long: long} | none)
+    check(cnpj.fitted_cnpj, {short: "00000014000105", long: long[:14]} | none)
     check(cnpj.strict_cnpj, {short: None, long: long[:14], "11.222.333/0001-81": long[:14]} | none)
 
 

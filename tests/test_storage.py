@@ -44,6 +44,7 @@ def test_appending_and_replacing_partitions(table, facts):
     assert table.replace_partitions(facts((4, None, 2023), (5, "BA", 2025))) == 2
     assert table.replace_partitions(facts()) == 0
     assert sorted(row.id for row in table.read().collect()) == [2, 3, 4, 5]
+    assert sorted(row.id for row in table.read(ano=[2024, 2030]).collect()) == [2, 3]
     assert table.marks() == {"source": "first", "batch_id": 0}
     assert sorted(row.id for row in earlier.collect()) == [1, 2]
 
