@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.cnpj import PLACEHOLDER_CNPJ, is_valid_cnpj, padded_cnpj
+from quarterbook.functions.cnpj import PLACEHOLDER_CNPJ, padded_cnpj
 from quarterbook.functions.text import folded, registration_key, trigrams
 from quarterbook.operators.components import least_connected
 from quarterbook.operators.dedup import keep_first
@@ -13,6 +13,7 @@ from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.similarity import similar_pairs
 from quarterbook.rules.screening import screen_operators
+from quarterbook.rules.validation import with_cnpj_check
 from quarterbook.schemas import OPERATORS, PROFILE
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import materialized
@@ -83,9 +84,9 @@ def link_operator_identities(*tables: DataFrame) -> DataFrame:
     """
     rows = reduce(DataFrame.union, (table.select("registro_ans", "cnpj") for table in tables))
     links = materialized(
-        computed_once(_keys(rows).dropna().distinct(), is_valid=is_valid_cnpj("cnpj"))
-        .where(F.col("is_valid") & (F.col("cnpj") != PLACEHOLDER_CNPJ))
-        .drop("is_valid")
+        with_cnpj_check(_keys(rows).dropna().distinct())
+        .where(F.col("valid_cnpj") & (F.col("cnpj") != PLACEHOLDER_CNPJ))
+        .select(*rows.columns)
     )
     # Tying a registration's tax ids to the least of them connects them without listing all pairs.
     anchors = links.groupBy("registro_ans").agg(F.min("cnpj").alias("anchor"))

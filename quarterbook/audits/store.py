@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.cnpj import is_valid_cnpj
-from quarterbook.functions.numbers import divide_up
 from quarterbook.functions.periods import period_key, period_key_at
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.joins import lookup
-from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sampling import stratified_sample
 from quarterbook.rules.registry import with_profile
 from quarterbook.rules.screening import first_failure
 from quarterbook.rules.totals import by_quarter, latest_index, operator_timeline, quarter_totals
+from quarterbook.rules.validation import with_cnpj_check
 from quarterbook.schemas import EXPENSES, QUARTER, TOTAL, conform
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import checkpointed
@@ -65,15 +63,17 @@ def expense_outliers(
     expenses: DataFrame, factor: int = OUTLIER_FACTOR, min_quarters: int = 4
 ) -> DataFrame:
     """Quarter totals more than ``factor`` times above or below their operator's lower median."""
-    history = F.sort_array(F.collect_list("valor_total").over(Window.partitionBy("cnpj")))
-    middle = divide_up(F.size("history"), 2).cast("int")
     total, median = F.col("valor_total"), F.col("median_total")
+    by_size = Window.partitionBy("cnpj").orderBy(total)
+    history = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_upper_half = F.col("place") * 2 >= F.col("quarters")
     direction = F.when(total > median * factor, "high").when(total * factor < median, "low")
     return (
         quarter_totals(expenses)
-        .withColumn("history", history)
-        .where(F.size("history") >= min_quarters)
-        .withColumn("median_total", F.element_at("history", middle))
+        .withColumn("place", F.row_number().over(by_size))
+        .withColumn("quarters", F.count("*").over(history))
+        .where(F.col("quarters") >= min_quarters)
+        .withColumn("median_total", F.min(F.when(in_upper_half, total)).over(history))
         .select("cnpj", *QUARTER, total, median, direction.alias("direction"))
         .dropna(subset="direction")
     )
@@ -88,13 +88,13 @@ def report_coverage(expenses: DataFrame, operators: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.sum("valor_despesas").alias("total")
     )
     status = F.coalesce(
-        first_failure(bad_cnpj=F.col("is_valid")),
+        first_failure(bad_cnpj=F.col("valid_cnpj")),
         "fault",
         first_failure(unregistered=F.isnotnull("registro_ans"), no_state=F.col("uf") != ""),
         F.lit("covered"),
     )
     return (
-        computed_once(per_operator, is_valid=is_valid_cnpj("cnpj"))
+        with_cnpj_check(per_operator)
         .join(operators, "cnpj", "left")
         .groupBy(*QUARTER, status.alias("status"))
         .agg(
@@ -110,7 +110,7 @@ def audit_sample(
 ) -> DataFrame:
     """A repeatable random sample from every quarter and state, weighted for estimates."""
     rows = with_profile(conform(expenses, {"id": "bigint", **EXPENSES}), operators, "uf")
-    frame = rows.select("id", "cnpj", *QUARTER, "uf", "valor_despesas")
+    frame = checkpointed(rows.select("id", "cnpj", *QUARTER, "uf", "valor_despesas"))
     return stratified_sample(frame, [*QUARTER, "uf"], "id", one_in, seed)
 
 

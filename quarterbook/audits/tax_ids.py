@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.cnpj import (
     CNPJ_LENGTH,
-    check_digits,
     fitted_cnpj,
     format_cnpj,
-    is_valid_cnpj,
     padded_cnpj,
     strict_cnpj,
 )
 from quarterbook.functions.text import cleaned, digits_of
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
+from quarterbook.rules.validation import with_cnpj_check
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import checkpointed
 
@@ -29,14 +28,14 @@ def audit_cnpj(*tables: DataFrame) -> DataFrame:
         .groupBy("raw_cnpj")
         .agg(F.count("*").alias("occurrences"))
     )
-    return computed_once(spellings, digits=digits_of("raw_cnpj")).select(
+    return with_cnpj_check(spellings, digits_of("raw_cnpj")).select(
         *spellings.columns,
-        padded_cnpj("digits").alias("padded_cnpj"),
-        fitted_cnpj("digits").alias("fitted_cnpj"),
-        strict_cnpj("digits").alias("strict_cnpj"),
-        check_digits("digits").alias("expected_digits"),
-        is_valid_cnpj("digits").alias("is_valid"),
-        format_cnpj("digits").alias("display_cnpj"),
+        padded_cnpj("raw_cnpj").alias("padded_cnpj"),
+        fitted_cnpj("raw_cnpj").alias("fitted_cnpj"),
+        strict_cnpj("raw_cnpj").alias("strict_cnpj"),
+        "expected_digits",
+        F.col("valid_cnpj").alias("is_valid"),
+        format_cnpj("raw_cnpj").alias("display_cnpj"),
     )
 
 
@@ -57,8 +56,8 @@ def _one_slip_away(bad_ids: DataFrame) -> DataFrame:
         .withColumn("candidate_cnpj", F.overlay("bad_cnpj", "substitute", "at", 1))
     )
     return (
-        computed_once(variants, is_valid=is_valid_cnpj("candidate_cnpj"))
-        .where("is_valid")
+        with_cnpj_check(variants, "candidate_cnpj")
+        .where("valid_cnpj")
         .select("bad_cnpj", "candidate_cnpj", "row_count")
         .distinct()
     )
@@ -70,10 +69,10 @@ def suggest_cnpj_repairs(imports: DataFrame, operators: DataFrame) -> DataFrame:
     An id has at most 140 such variants, of which the check digits leave about one, and only those
     are looked up.
     """
-    padded = imports.withColumn("bad_cnpj", padded_cnpj("cnpj"))
+    padded = computed_once(imports, bad_cnpj=padded_cnpj("cnpj")).dropna(subset="bad_cnpj")
     misspelled = checkpointed(
-        computed_once(padded, is_bad=F.isnotnull("bad_cnpj") & ~is_valid_cnpj("bad_cnpj"))
-        .where("is_bad")
+        with_cnpj_check(padded, "bad_cnpj")
+        .where(~F.col("valid_cnpj"))
         .groupBy("bad_cnpj", _comparable_name())
         .agg(F.count("*").alias("named_rows"))
     )

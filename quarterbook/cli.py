@@ -72,11 +72,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         result = job(spark, **options)
+        if save:
+            result = publish_parquet(result, Location(spark, save))
     except QuarterbookError as error:
         log.error("%s", error)
         return 1
-    if save:
-        result = publish_parquet(result, Location(spark, save))
     if show:
         result.show(show, truncate=60)
     return 0

@@ -31,7 +31,6 @@ from quarterbook.functions.text import (
 )
 
 CNPJ_LENGTH = 14
-BASE_LENGTH = 12
 PLACEHOLDER_CNPJ = "0" * CNPJ_LENGTH
 
 # The modulo-11 weights, from the rightmost digit on; they repeat after the last.
@@ -69,23 +68,22 @@ def _check_digit(weighted_sum: Column) -> Column:
     return F.pmod(-weighted_sum, 11) % 10
 
 
-def check_digits(cnpj: ColumnOrName) -> Column:
-    """The two digits that a tax id should end in; null unless it is exactly 14 bare digits.
+def cnpj_number(cnpj: ColumnOrName) -> Column:
+    """The tax id as a number; null unless it is exactly 14 bare digits."""
+    cnpj = as_column(cnpj)
+    return F.when(cnpj.rlike(r"^[0-9]{14}\z"), cnpj.cast("bigint"))
 
-    Use it in a projection, where Spark reads the number once. A filter reads it once per digit.
+
+def check_digits(number: ColumnOrName) -> Column:
+    """The two digits, as 0..99, that a :func:`cnpj_number` should end in.
+
+    The number is read once per digit, so on a large table it should be a column of its own.
     """
-    is_bare = as_column(cnpj).rlike(r"^[0-9]{14}\z")
-    base = F.substring(F.when(is_bare, as_column(cnpj)), 1, BASE_LENGTH).cast("bigint")
-    quotients = [F.call_function("div", base, F.lit(10**place)) for place in range(BASE_LENGTH)]
+    quotients = [F.call_function("div", number, F.lit(10**at)) for at in range(2, CNPJ_LENGTH)]
     first = _check_digit(_weighted_sum(quotients, cycle(_WEIGHTS)))
     weights = cycle(_WEIGHTS)
     second = _check_digit(first * next(weights) + _weighted_sum(quotients, weights))
-    return F.concat(first.cast("string"), second.cast("string"))
-
-
-def is_valid_cnpj(cnpj: ColumnOrName) -> Column:
-    """Whether the tax id is exactly 14 digits and ends in its :func:`check_digits`. Never null."""
-    return F.coalesce(check_digits(cnpj) == F.substring(cnpj, BASE_LENGTH + 1, 2), F.lit(False))
+    return first * 10 + second
 
 
 def format_cnpj(text: ColumnOrName) -> Column:

@@ -33,7 +33,7 @@ _ACCURACY = 1_000
 
 def _signed_log(balance: str) -> Column:
     """Like a logarithm for large balances, but defined for zero and for negative ones."""
-    return F.asinh(F.col(balance).cast("double"))
+    return F.signum(balance) * F.log1p(F.abs(balance))
 
 
 def _categories(registry: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def run_forecast_expenses(
             model.save(draft.path)
 
     actual = totals.where(index == target).selectExpr("cnpj", "valor_total AS actual_total")
-    forecasts = (
+    forecasts = checkpointed(
         with_forecast(examples.where(index == target - 1), model)
         .join(actual, "cnpj", "left")
         .select("cnpj", F.col("valor_total").alias("previous_total"), "actual_total", "forecast")

@@ -1,6 +1,7 @@
 """Decisions that depend on how large a table is, taken from the optimizer's estimate."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -22,11 +23,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that each take much work over all cores, if their scan alone would leave some idle.
+    """Deal rows that each take much work over all cores, if their scan alone would leave most idle.
 
-    An input with a full file split for every core isn't shuffled.
+    An input with a full file split for every fourth core isn't worth the shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes():
+    if _estimated_bytes(rows) * 4 >= cores * _settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, key)
+    # By the bare key, Spark could reuse an earlier shuffle whose partitions it has since merged.
+    return rows.repartition(cores, F.xxhash64(key))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from quarterbook.errors import MissingInputError
 from quarterbook.rules.consolidation import consolidate_claims, consolidate_records, in_file_order
 from quarterbook.rules.ledger import claims_lines
-from quarterbook.rules.quarters import (
-    NEWEST_QUARTERS,
-    among_newest,
-    filed_periods,
-    with_named_quarter,
-)
+from quarterbook.rules.quarters import NEWEST_QUARTERS, newest_filings
 from quarterbook.rules.registry import identities
 from quarterbook.schemas import CLAIMS_ACCOUNT
-from quarterbook.sinks.folders import publish_csv, set_aside
+from quarterbook.sinks.folders import (
+    publish_csv,
+    publishing_together,
+    read_published_csv,
+    set_aside,
+)
 from quarterbook.sinks.zipped import publish_zipped_csv
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.handoff import EXPENSES_CSV
@@ -31,6 +31,10 @@ def _require_registry(registry: DataFrame) -> None:
         raise MissingInputError("there is no registry to identify the filers of ledger records")
 
 
+def _read_back(output: Location) -> DataFrame:
+    return read_published_csv(output, EXPENSES_CSV).fillna("", "razao_social")
+
+
 def consolidate_ledger(
     ledger: DataFrame,
     registry: DataFrame,
@@ -40,11 +44,12 @@ def consolidate_ledger(
 ) -> DataFrame:
     """Write ``expenses_csv`` from ledger lines, and return it as read back."""
     _require_registry(registry)
-    claims = claims_lines(ledger, account).where(among_newest(filed_periods(ledger), quarters))
+    claims = claims_lines(newest_filings(ledger, quarters), account)
     expenses = checkpointed(consolidate_claims(claims, identities(registry)))
     if expenses.isEmpty() and claims.isEmpty():
         raise MissingInputError(f"the newest quarters have no line of account {account} above 0")
-    return publish_csv(in_file_order(expenses), output, EXPENSES_CSV).fillna("", "razao_social")
+    publish_csv(in_file_order(expenses), output, EXPENSES_CSV)
+    return _read_back(output)
 
 
 def consolidate_archives(
@@ -56,11 +61,10 @@ def consolidate_archives(
 ) -> DataFrame:
     """Write ``expenses_csv`` and ``expenses_zip`` from ZIP archives; return the CSV as read back.
 
-    Older quarters' archives are never opened. ``skipped_files`` lists the corrupt archives and
+    Older quarters' archives are never unpacked. ``skipped_files`` lists the corrupt archives and
     the unusable members.
     """
-    newest = with_named_quarter(archives).where(among_newest(filed_periods(archives), quarters))
-    entries = checkpointed(read_archives(newest, account))
+    entries = checkpointed(read_archives(newest_filings(archives, quarters), account))
     found = Counter(dict(entries.groupBy(F.coalesce("problem", "layout")).count().collect()))
     if found["ledger"]:
         _require_registry(registry)
@@ -72,11 +76,11 @@ def consolidate_archives(
 
     records = entries.where(F.col("problem").isNull())
     expenses = in_file_order(checkpointed(consolidate_records(records, identities(registry))))
-    written = publish_csv(expenses, output, EXPENSES_CSV)
-    publish_zipped_csv(expenses, output, EXPENSES_CSV)
-
     skipped = entries.select("archive_id", "archive_path", "member_name", "problem", "error")
-    set_aside(skipped.dropna(subset="problem"), output / "skipped_files")
+    with publishing_together(output) as drafts:
+        publish_csv(expenses, drafts, EXPENSES_CSV)
+        publish_zipped_csv(expenses, drafts, EXPENSES_CSV)
+        set_aside(skipped.dropna(subset="problem"), drafts / "skipped_files")
     report_figures(
         output,
         "consolidate_archives",
@@ -85,7 +89,7 @@ def consolidate_archives(
         corrupt_archives=found["corrupt"],
         unusable_files=found["unusable"],
     )
-    return written.fillna("", "razao_social")
+    return _read_back(output)
 
 
 def run_consolidate_ledger(

@@ -16,7 +16,8 @@ from quarterbook.reports.growth import top_growth
 from quarterbook.reports.states import expense_statistics, top_states
 from quarterbook.rules.quarters import NEWEST_QUARTERS
 from quarterbook.schemas import AMOUNT, CLAIMS_ACCOUNT, QUARTER, SUMMARY, TOTAL, conform
-from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV, HandoffFormat, read_handoff
+from quarterbook.sinks.folders import read_published_csv
+from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV, HandoffFormat
 from quarterbook.sources.tables import input_signature, read_table
 from quarterbook.storage.journal import Stages
 from quarterbook.storage.warehouse import Warehouse
@@ -49,7 +50,7 @@ def build_warehouse(
 
     def handed_over(handoff: HandoffFormat) -> DataFrame:
         """An earlier stage's file, checked against its schema, as the text that the rules take."""
-        rows = read_handoff(spark, output / handoff.csv_folder, handoff)
+        rows = read_published_csv(output, handoff)
         return conform(rows, dict.fromkeys(handoff.schema, "string"))
 
     def consolidate() -> None:

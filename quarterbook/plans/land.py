@@ -13,7 +13,7 @@ from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV, HandoffFormat
 from quarterbook.sources.registry_files import read_registry_files
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.files import Location
-from quarterbook.storage.workspace import output_folder
+from quarterbook.storage.workspace import materialized, output_folder
 
 
 def _numbered_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _numbered_files(spark: SparkSession, path: str, name_pattern: str) -> DataFr
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.option("pathGlobFilter", name_pattern).load(path)
     # Only the listing is sorted; the contents are read after it.
-    return files.join(with_serial(files.select("path"), ["path"], "number"), "path")
+    return files.join(materialized(with_serial(files.select("path"), ["path"], "number")), "path")
 
 
 def land_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from quarterbook.rules.registry import enrich
 from quarterbook.rules.summary import by_descending_total, summarize
 from quarterbook.rules.validation import FAULTS, invalid_rows, valid_rows, validate
-from quarterbook.sinks.folders import publish_csv, publish_parquet
+from quarterbook.sinks.folders import (
+    publish_csv,
+    publish_parquet,
+    publishing_together,
+    read_published_csv,
+)
 from quarterbook.sources.handoff import SUMMARY_CSV
 from quarterbook.sources.tables import read_table, read_table_or_empty
 from quarterbook.storage.files import Location
@@ -14,30 +19,30 @@ from quarterbook.storage.journal import report_figures
 from quarterbook.storage.workspace import output_folder
 
 
-def _quarantine(imports: DataFrame, validated: DataFrame, output: Location, job: str) -> None:
-    """Keep the invalid rows in ``invalid_expenses``, and report how the rows fared."""
+def _quarantine(imports: DataFrame, validated: DataFrame, output: Location) -> dict[str, int]:
+    """Keep the invalid rows in ``invalid_expenses``, and count how the rows fared."""
     invalid = publish_parquet(invalid_rows(validated), output / "invalid_expenses")
     rejected, bad_cnpj = invalid.agg(
         F.count("*"), F.count_if(F.array_contains("reasons", "bad_cnpj"))
     ).first()
     rows_read = imports.count()
-    report_figures(
-        output,
-        job,
-        rows_read=rows_read,
-        rows_valid=rows_read - rejected,
-        rows_rejected=rejected,
-        rows_rejected_for_cnpj=bad_cnpj,
-    )
+    return {
+        "rows_read": rows_read,
+        "rows_valid": rows_read - rejected,
+        "rows_rejected": rejected,
+        "rows_rejected_for_cnpj": bad_cnpj,
+    }
 
 
 def summarize_expenses(imports: DataFrame, registry: DataFrame, output: Location) -> DataFrame:
     """Write ``summary_csv`` and ``invalid_expenses``, and return the summary as read back."""
     validated = validate(imports)
     summary = summarize(enrich(valid_rows(validated), registry))
-    written = publish_csv(by_descending_total(summary), output, SUMMARY_CSV)
-    _quarantine(imports, validated, output, "summarize_expenses")
-    return written.fillna("", "uf")
+    with publishing_together(output) as drafts:
+        publish_csv(by_descending_total(summary), drafts, SUMMARY_CSV)
+        figures = _quarantine(imports, validated, drafts)
+    report_figures(output, "summarize_expenses", **figures)
+    return read_published_csv(output, SUMMARY_CSV).fillna("", "uf")
 
 
 def run_summarize_expenses(
@@ -58,8 +63,10 @@ def run_validate_expenses(
     output = output_folder(spark, output_dir, "validate_expenses")
     imports = read_table(spark, data_dir, "expense_imports")
     validated = validate(imports)
-    publish_parquet(valid_rows(validated), output / "valid_expenses")
-    _quarantine(imports, validated, output, "validate_expenses")
+    with publishing_together(output) as drafts:
+        publish_parquet(valid_rows(validated), drafts / "valid_expenses")
+        figures = _quarantine(imports, validated, drafts)
+    report_figures(output, "validate_expenses", **figures)
     return validated.select("row_id", "cnpj", "valor_despesas", *FAULTS, "is_valid")
 
 

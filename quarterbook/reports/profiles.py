@@ -116,6 +116,12 @@ def _read_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return operators, read_table(spark, data_dir, "stored_expenses")
 
 
+def _narrowed_to(cnpjs: Sequence[str], table: DataFrame) -> DataFrame:
+    """Only these tax ids' rows, if any are given. The filter lets the scan skip row groups."""
+    wanted = [padded_cnpj(F.lit(cnpj)) for cnpj in cnpjs]
+    return table.where(F.col("cnpj").isin(wanted)) if wanted else table
+
+
 def _read_requests(
     spark: SparkSession, data_dir: str, kind: str, cnpjs: Sequence[str]
 ) -> DataFrame:
@@ -134,7 +140,8 @@ def run_operator_details(
     """Answer all logged detail requests, or look up ``cnpjs``; keep the ``unanswered`` ones."""
     output = output_folder(spark, output_dir, "operator_details")
     asked = _read_requests(spark, data_dir, "detail", cnpjs).distinct()
-    answers = checkpointed(operator_details(asked, *_read_store(spark, data_dir)))
+    store = (_narrowed_to(cnpjs, table) for table in _read_store(spark, data_dir))
+    answers = checkpointed(operator_details(asked, *store))
     unanswered = answers.where(F.isnull("found_in")).select(*asked.columns)
     report_figures(
         output, "operator_details", requests_unanswered=set_aside(unanswered, output / "unanswered")
@@ -147,7 +154,8 @@ def run_operator_history(
 ) -> DataFrame:
     """List the expenses, oldest first, of all operators in logged requests, or of ``cnpjs``."""
     asked = _read_requests(spark, data_dir, "history", cnpjs)
-    return operator_history(asked, read_table(spark, data_dir, "stored_expenses"))
+    expenses = read_table(spark, data_dir, "stored_expenses")
+    return operator_history(asked, _narrowed_to(cnpjs, expenses))
 
 
 def run_operator_documents(

@@ -1,6 +1,8 @@
 """Which quarter a filing belongs to: the one in its archive's name, never the dates inside."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +43,8 @@ def filed_periods(rows: DataFrame) -> list[int]:
     return [period for period in periods if period != 0]
 
 
-def among_newest(periods: list[int], quarters: int = NEWEST_QUARTERS) -> Column:
-    """Whether a row lies in the newest few of the sorted periods, which needn't be consecutive.
+def newest_periods(periods: list[int], quarters: int = NEWEST_QUARTERS) -> list[int]:
+    """The last few of the sorted periods, which needn't be consecutive.
 
     Raises :class:`MissingInputError` if there is no period at all.
     """
@@ -50,4 +52,13 @@ def among_newest(periods: list[int], quarters: int = NEWEST_QUARTERS) -> Column:
         raise ValueError(f"quarters must be at least 1, not {quarters}")
     if not periods:
         raise MissingInputError("no archive names a quarter")
-    return period_key() >= periods[-quarters:][0]
+    return periods[-quarters:]
+
+
+def newest_filings(rows: DataFrame, quarters: int = NEWEST_QUARTERS) -> DataFrame:
+    """The rows whose ``archive_path`` names one of the newest quarters that any path names."""
+    newest = newest_periods(filed_periods(rows), quarters)
+    stems = [f"{period % 10}{letter}{period // 10:04d}." for period in newest for letter in "Tt"]
+    # This looser test reaches the Parquet scan, which then skips the row groups of older quarters.
+    mentioned = rows.where(reduce(or_, map(F.col("archive_path").contains, stems)))
+    return with_named_quarter(mentioned).where(period_key() >= newest[0])

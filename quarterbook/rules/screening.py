@@ -19,9 +19,13 @@ def first_failure(**conditions: Column) -> Column:
     return F.coalesce(*(F.when(holds, None).otherwise(name) for name, holds in conditions.items()))
 
 
-def _screen(rows: DataFrame, values: dict[str, Column], **conditions: Column) -> DataFrame:
-    with_raw = rows.withColumn("raw", F.struct(*values))
-    return computed_once(with_raw, **values).withColumn("reason", first_failure(**conditions))
+def _screen(
+    rows: DataFrame, judged: dict[str, Column], others: dict[str, Column], **conditions: Column
+) -> DataFrame:
+    """The conditions read the ``judged`` columns. The ``others`` are only computed if used."""
+    with_raw = rows.withColumn("raw", F.struct(*judged, *others))
+    reason = first_failure(**conditions)
+    return computed_once(with_raw, **judged).withColumns({**others, "reason": reason})
 
 
 def cut_to_width(*names: str) -> dict[str, Column]:
@@ -33,11 +37,8 @@ def screen_operators(registry: DataFrame) -> DataFrame:
     """An operator needs 14 digits of a tax id, unchecked, and a registration that fits."""
     return _screen(
         registry,
-        {
-            "cnpj": strict_cnpj("cnpj"),
-            "registro_ans": cleaned("registro_ans"),
-            **cut_to_width("razao_social", "modalidade", "uf"),
-        },
+        {"cnpj": strict_cnpj("cnpj"), "registro_ans": cleaned("registro_ans")},
+        cut_to_width("razao_social", "modalidade", "uf"),
         bad_cnpj=F.col("cnpj").isNotNull(),
         bad_registration=F.length("registro_ans") <= WIDTHS["registro_ans"],
     )
@@ -49,11 +50,11 @@ def screen_expenses(imports: DataFrame) -> DataFrame:
         imports,
         {
             "cnpj": strict_cnpj("cnpj"),
-            **cut_to_width("razao_social"),
             "trimestre": parse_whole_number("trimestre"),
             "ano": parse_whole_number("ano"),
             "valor_despesas": parse_amount("valor_despesas"),
         },
+        cut_to_width("razao_social"),
         bad_cnpj=F.col("cnpj").isNotNull(),
         bad_period=F.col("trimestre").between(1, 4) & F.col("ano").between(FIRST_YEAR, LAST_YEAR),
         bad_amount=F.col("valor_despesas") >= 0,
@@ -62,10 +63,11 @@ def screen_expenses(imports: DataFrame) -> DataFrame:
 
 def screen_summary(imports: DataFrame) -> DataFrame:
     """A summary row needs a name and a total from 0 up. Its mean and deviation may be missing."""
-    amounts = ("valor_total", "media_por_trimestre", "desvio_padrao_despesas")
+    optional = ("media_por_trimestre", "desvio_padrao_despesas")
     return _screen(
         imports,
-        {**cut_to_width("razao_social", "uf"), **{name: parse_amount(name) for name in amounts}},
+        cut_to_width("razao_social") | {"valor_total": parse_amount("valor_total")},
+        cut_to_width("uf") | {name: parse_amount(name) for name in optional},
         blank_name=F.col("razao_social").isNotNull(),
         bad_amount=F.col("valor_total") >= 0,
     )

@@ -3,23 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.cnpj import is_valid_cnpj, padded_cnpj
+from quarterbook.functions.cnpj import check_digits, cnpj_number, padded_cnpj
 from quarterbook.functions.numbers import parse_amount
-from quarterbook.functions.text import is_blank
+from quarterbook.functions.text import ColumnOrName, is_blank
 from quarterbook.operators.projection import computed_once
 from quarterbook.schemas import require_columns
 
 FAULTS = ("bad_cnpj", "bad_amount", "blank_name")
 
 
+def with_cnpj_check(rows: DataFrame, cnpj: ColumnOrName = "cnpj") -> DataFrame:
+    """Add ``valid_cnpj``, which is never null, and the ``expected_digits`` that decide it.
+
+    A tax id is valid if it is exactly 14 bare digits and ends in the check digits of its first 12.
+    """
+    numbered = computed_once(rows, _number=cnpj_number(cnpj))
+    expected = F.col("expected_digits")
+    verdict = {
+        "valid_cnpj": F.coalesce(F.col("_number") % 100 == expected, F.lit(False)),
+        "expected_digits": F.lpad(expected, 2, "0"),
+    }
+    checked = computed_once(numbered, expected_digits=check_digits("_number"))
+    return checked.withColumns(verdict).drop("_number")
+
+
 def flag_faults(expenses: DataFrame) -> DataFrame:
     """Add the three :data:`FAULTS` and ``is_valid`` to typed expenses. None is ever null."""
-    return computed_once(
-        expenses,
-        bad_cnpj=~is_valid_cnpj("cnpj"),
+    flagged = computed_once(
+        with_cnpj_check(expenses),
+        bad_cnpj=~F.col("valid_cnpj"),
         bad_amount=F.coalesce(F.col("valor_despesas") <= 0, F.lit(True)),
         blank_name=is_blank("razao_social"),
-    ).withColumn("is_valid", ~F.greatest(*FAULTS))
+    )
+    return flagged.select(*expenses.columns, *FAULTS, (~F.greatest(*FAULTS)).alias("is_valid"))
 
 
 def validate(imports: DataFrame) -> DataFrame:

@@ -6,28 +6,47 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quarterbook.errors import QuarterbookError
 from quarterbook.schemas import conform
 from quarterbook.sources.handoff import SEPARATOR, HandoffFormat, read_handoff
 from quarterbook.storage.files import Location, unique_name
 
 # Quoted line breaks make a CSV file unsplittable, so no file may be too much for one task.
 _ROWS_PER_CSV_FILE = 2_000_000
+# Marks a folder as a job's output, which a rerun may replace. Readers skip such names.
+_MARKER = "_PUBLISHED"
+
+
+def _require_replaceable(target: Location) -> None:
+    if target.exists() and not (target / _MARKER).exists():
+        raise QuarterbookError(f"{target} exists and is no job's output, so it is left alone")
 
 
 @contextmanager
-def publishing(target: Location) -> Iterator[Location]:
-    """Give a draft folder to write, and move it to ``target`` if the block succeeds.
+def publishing_together(output: Location) -> Iterator[Location]:
+    """Give a stand-in for ``output``; what is published there moves over if the block succeeds.
 
-    A failure leaves an earlier ``target`` as it was. After a success that earlier output lies in
-    ``_replaced`` beside the target, for its owner to keep or delete.
+    A failure leaves ``output`` as it was. After a success, earlier folders of the same names are
+    kept in its ``_replaced``.
     """
-    parent = target.parent
-    with parent.scratch_folder() as scratch:
-        draft = scratch / target.name
-        yield draft
-        if target.exists():
-            target.move_to(parent / "_replaced" / f"{target.name}-{unique_name()}")
-        draft.move_to(target)
+    with output.scratch_folder() as drafts:
+        yield drafts
+        names = drafts.glob("*")
+        for name in names:
+            _require_replaceable(output / name)
+        for name in names:
+            if (output / name).exists():
+                (output / name).move_to(output / "_replaced" / f"{name}-{unique_name()}")
+            (drafts / name).move_to(output / name)
+
+
+@contextmanager
+def publishing(target: Location) -> Iterator[Location]:
+    """Give a draft folder to write, which becomes ``target`` if the block succeeds."""
+    _require_replaceable(target)
+    with publishing_together(target.parent) as drafts:
+        yield drafts / target.name
+        (drafts / target.name / _MARKER).write_text("")
 
 
 def publish_parquet(rows: DataFrame, target: Location) -> DataFrame:
@@ -52,13 +71,9 @@ def publish_json(rows: DataFrame, target: Location) -> DataFrame:
     return rows.sparkSession.read.json(target.path, schema=rows.schema, mode="FAILFAST")
 
 
-def publish_csv(rows: DataFrame, output: Location, handoff: HandoffFormat) -> DataFrame:
-    """Write a hand-off file as its CSV folder in ``output``, and return it as read back.
-
-    Taken by name, the folder's files keep the order of the rows.
-    """
-    target = output / handoff.csv_folder
-    with publishing(target) as draft:
+def publish_csv(rows: DataFrame, output: Location, handoff: HandoffFormat) -> None:
+    """Write a hand-off file as a CSV folder in ``output``. By name, its files keep the order."""
+    with publishing(output / handoff.csv_folder) as draft:
         writer = conform(rows, handoff.schema).toDF(*handoff.headers).write
         writer.option("maxRecordsPerFile", _ROWS_PER_CSV_FILE).csv(
             draft.path,
@@ -70,4 +85,8 @@ def publish_csv(rows: DataFrame, output: Location, handoff: HandoffFormat) -> Da
             ignoreTrailingWhiteSpace=False,
             lineSep="\n",
         )
-    return read_handoff(rows.sparkSession, target, handoff)
+
+
+def read_published_csv(output: Location, handoff: HandoffFormat) -> DataFrame:
+    """The rows that :func:`publish_csv` wrote, read with the file's declared schema."""
+    return read_handoff(output.spark, output / handoff.csv_folder, handoff)

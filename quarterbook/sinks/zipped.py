@@ -15,7 +15,7 @@ from quarterbook.functions.delimited import field_at
 from quarterbook.functions.text import empty_if_null, null_if_empty
 from quarterbook.schemas import conform
 from quarterbook.sinks.folders import publishing
-from quarterbook.sources.archives import unpack
+from quarterbook.sources.archives import unpack_for_parsing
 from quarterbook.sources.handoff import SEPARATOR, HandoffFormat
 from quarterbook.sources.text_blocks import explode_records
 from quarterbook.storage.files import Location
@@ -89,7 +89,7 @@ def read_zipped_csv(output: Location, handoff: HandoffFormat) -> DataFrame:
         F.col("content").alias("zip_bytes"),
     )
     damage = F.raise_error(F.concat_ws(": ", "archive_path", "error"))
-    blocks = unpack(archives).withColumns(
+    blocks = unpack_for_parsing(archives).withColumns(
         {
             "separator": F.lit(SEPARATOR),
             "usable": F.when(F.col("error").isNull(), True).otherwise(damage),
@@ -99,4 +99,4 @@ def read_zipped_csv(output: Location, handoff: HandoffFormat) -> DataFrame:
         null_if_empty(field_at("fields", F.lit(position))).cast(kind).alias(name)
         for position, (name, kind) in enumerate(handoff.schema.items(), start=1)
     )
-    return explode_records(blocks, ["archive_id"]).select(*values)
+    return explode_records(blocks).select(*values)

@@ -31,8 +31,6 @@ LEDGER_LINE_HEADERS = {
     "vl_saldo_final": "VL_SALDO_FINAL",
 }
 
-_MEMBER = ("archive_id", "member_no")
-
 # The task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -63,6 +61,12 @@ def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     )
 
 
+def unpack_for_parsing(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The blocks of :func:`unpack`, dealt out so that all tasks share a large archive's records."""
+    blocks = unpack(archives, block_bytes).drop("size_bytes", "sha256")
+    return blocks.hint("rebalance", "archive_id", "member_no", "block_no")
+
+
 def _reading_order() -> Column:
     """Sorts records by archive, ``.csv`` before ``.txt``, member path and position."""
     is_txt = F.lower("member_name").endswith(".txt").alias("is_txt")
@@ -77,8 +81,7 @@ def read_archives(
     ``problem`` is null for a record. It is ``corrupt`` in the one row of a damaged archive, and
     ``unusable`` in the one row of a member that lacks a required column.
     """
-    members = unpack(archives, block_bytes).drop("size_bytes", "sha256")
-    entries = parse_filings(describe_layouts(members), _MEMBER, account)
+    entries = parse_filings(describe_layouts(unpack_for_parsing(archives, block_bytes)), account)
     problem = F.when(F.col("error").isNotNull(), "corrupt").when(
         ~F.col("usable") & (F.col("block_no") == 0), "unusable"
     )
@@ -104,7 +107,7 @@ def read_archives(
 
 def read_ledger_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every record of the usable ledger members, split but not cleaned, numbered in order."""
-    ledgers = describe_layouts(unpack(archives, block_bytes)).where(
+    ledgers = describe_layouts(unpack_for_parsing(archives, block_bytes)).where(
         F.col("usable") & (F.col("layout") == "ledger")
     )
     positions = {
@@ -112,7 +115,7 @@ def read_ledger_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
         for name, header in LEDGER_LINE_HEADERS.items()
     }
     named = ledgers.withColumn("names", column_names("header", "separator"))
-    records = explode_records(computed_once(named, **positions), _MEMBER).select(
+    records = explode_records(computed_once(named, **positions)).select(
         "archive_id",
         _reading_order().alias("reading_order"),
         *(field_at("fields", name).alias(name) for name in LEDGER_LINE_HEADERS),

@@ -4,7 +4,6 @@ A *ledger* file is a trial balance, with one record per registration and account
 is *generic*: it may still list expenses by tax id, under headers of its filer's own choosing.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -143,7 +142,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
 
 
 def parse_filings(
-    blocks: DataFrame, file_key: Sequence[str], account: str = CLAIMS_ACCOUNT
+    blocks: DataFrame, account: str = CLAIMS_ACCOUNT, file_key: str | None = None
 ) -> DataFrame:
     """Read described blocks of both layouts as records.
 
@@ -151,7 +150,7 @@ def parse_filings(
     ``valor_despesas`` is null unless the record is an expense: one of ``account``, or with a tax
     id. It is 0 where the amount is unreadable. An unusable block stays as one row of nulls.
     """
-    records = explode_records(blocks, file_key, F.when(_is_ledger(), account).otherwise(""))
+    records = explode_records(blocks, F.when(_is_ledger(), account).otherwise(""), file_key)
     values = computed_once(records, **{role: field_at("fields", role) for role in POSITIONS})
     cnpj = F.when(~_is_ledger(), fitted_cnpj("id_column"))
     is_expense = (trimmed("account_column") == account) | cnpj.isNotNull()
@@ -167,7 +166,7 @@ def parse_filings(
 def _read_layout(files: DataFrame, layout: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     blocks = file_layouts(files).where(F.col("usable") & (F.col("layout") == layout))
     return (
-        parse_filings(blocks, ["file_id"], account)
+        parse_filings(blocks, account, file_key="file_id")
         .where(F.col("valor_despesas").isNotNull())
         .withColumns(quarter_or_zero("archive_path"))
     )

@@ -13,7 +13,7 @@ from quarterbook.functions.text import trimmed
 from quarterbook.functions.urls import resolve_link
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
-from quarterbook.rules.quarters import NEWEST_QUARTERS, among_newest, periods_in
+from quarterbook.rules.quarters import NEWEST_QUARTERS, in_periods, newest_periods, periods_in
 from quarterbook.storage.workspace import checkpointed
 
 # A generated listing writes href first and in double quotes; other anchors aren't its entries.
@@ -43,7 +43,7 @@ def discover_latest_quarters(pages: DataFrame, quarters: int = NEWEST_QUARTERS)
         .distinct()
         .withColumns(quarter_in_name(F.rtrim("archive_url", F.lit("/"))))
     )
-    return archives.where(among_newest(periods_in(archives), quarters))
+    return archives.where(in_periods(newest_periods(periods_in(archives), quarters)))
 
 
 def _archive_key(path: str) -> Column:

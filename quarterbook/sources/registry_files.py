@@ -39,7 +39,7 @@ def _with_positions(files: DataFrame) -> DataFrame:
 
 def read_registry_files(files: DataFrame) -> DataFrame:
     """Every record of the extracts in one schema, values trimmed and blank ones null."""
-    records = explode_records(_with_positions(files).where("usable"), ["file_id"])
+    records = explode_records(_with_positions(files).where("usable"), file_key="file_id")
     values = (cleaned(field_at("fields", name)).alias(name) for name in REGISTRY_COLUMNS)
     return records.select("file_id", "record_no", *values)
 

@@ -5,8 +5,6 @@ from 0, and the file's ``first_line`` and ``is_utf8``, so any task can parse it
 of the file. Block 0 starts with the first line.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +54,27 @@ def find_column(names: ColumnOrName, *patterns: str) -> Column:
     return F.coalesce(*map(leftmost, patterns))
 
 
+def _dealt_out_in_slices(blocks: DataFrame, file_key: str) -> DataFrame:
+    """Cut each block's ``records`` into slices, and deal those out to all tasks."""
+    last_record = F.greatest(F.size("records"), F.lit(1))
+    slices = F.transform(
+        F.sequence(F.lit(1), last_record, F.lit(_RECORDS_PER_SLICE)),
+        lambda start: F.struct(
+            start.alias("first_no"), F.slice("records", start, _RECORDS_PER_SLICE).alias("records")
+        ),
+    )
+    others = blocks.drop("first_no", "records").columns
+    return blocks.select(*others, F.inline(slices)).hint("rebalance", file_key, "first_no")
+
+
 def explode_records(
-    blocks: DataFrame, file_key: Sequence[str], containing: Column | None = None
+    blocks: DataFrame, containing: Column | None = None, file_key: str | None = None
 ) -> DataFrame:
     """One row per record of the ``usable`` blocks, split by their ``separator`` into ``fields``.
 
     ``record_no`` counts a block's records from 1. Records without the text ``containing`` are
-    counted, but dropped before they are shuffled or split. A block that isn't usable stays as one
-    row without fields. The records are dealt out in slices, so that all tasks share a large file.
+    counted, but dropped before they are split. A block that isn't usable stays as one row without
+    fields. Where blocks are whole files, give their ``file_key``, and all tasks share a large one.
     """
     body = F.when(
         F.col("block_no") == 0, F.substr("content", F.octet_length("first_line") + 2)
@@ -72,22 +83,18 @@ def explode_records(
     if containing is not None:
         records = F.transform(records, lambda record: F.when(record.contains(containing), record))
 
-    last_record = F.greatest(F.size("records"), F.lit(1))
-    slices = F.transform(
-        F.sequence(F.lit(1), last_record, F.lit(_RECORDS_PER_SLICE)),
-        lambda start: F.slice("records", start, _RECORDS_PER_SLICE),
-    )
     carried = blocks.drop("content", "first_line", "is_utf8", "header").columns
-    record_no = F.col("slice_no").cast("bigint") * _RECORDS_PER_SLICE + F.col("offset") + 1
+    listed = blocks.select(
+        *carried, F.lit(1).alias("first_no"), F.when(F.col("usable"), records).alias("records")
+    )
+    if file_key:
+        listed = _dealt_out_in_slices(listed, file_key)
     return (
-        blocks.select(*carried, F.when(F.col("usable"), records).alias("records"))
-        .select(*carried, F.posexplode(slices).alias("slice_no", "slice"))
-        .hint("rebalance", *file_key, "block_no", "slice_no")
-        .select(*carried, "slice_no", F.posexplode_outer("slice").alias("offset", "record"))
+        listed.select(*carried, "first_no", F.posexplode_outer("records").alias("offset", "record"))
         .where(F.col("record").isNotNull() | ~F.col("usable"))
         .select(
             *carried,
-            record_no.alias("record_no"),
+            (F.col("first_no") + F.col("offset")).cast("bigint").alias("record_no"),
             delimited.split_fields("record", "separator").alias("fields"),
         )
     )

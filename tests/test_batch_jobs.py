@@ -7,6 +7,7 @@ import zipfile
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -106,6 +107,12 @@ def test_a_rerun_with_other_parameters_replaces_the_expense_file(spark, tmp_path
     assert again.collect() == [(CNPJS[0], "A", 1, 2025, 9)]
 
 
+def test_a_stage_that_fails_on_its_last_output_publishes_none(spark, awkward_dir, output):
+    with mock.patch.object(consolidate, "set_aside", side_effect=Stopped), pytest.raises(Stopped):
+        consolidate.run_consolidate_archives(spark, awkward_dir, output.path)
+    assert output.glob("*") == []
+
+
 def test_summarizing_goes_on_without_a_registry(spark, tmp_path):
     data_dir = write_tables(tmp_path, expense_imports=[IMPORT])
     summary = summarize.run_summarize_expenses(spark, data_dir)

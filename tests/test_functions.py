@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import cnpj, delimited, numbers, periods, text
 from quarterbook.functions.urls import resolve_link
+from quarterbook.rules.validation import with_cnpj_check
 from tests import brute_force
 
 # Each example is a whole table, so a few are enough.
@@ -113,17 +114,20 @@ def test_tax_id_length_policies(check):
     check(cnpj.strict_cnpj, {short: None, long: long[:14], "11.222.333/0001-81": long[:14]} | none)
 
 
-def test_valid_tax_ids(check):
+def test_valid_tax_ids(spark):
     valid = ["11222333000181", "00000009000100", "00000014000105", "0" * 14]
     invalid = ["11222333000180", "1" * 14, "112223330001810", "11222333000181\n", "", None]
-    check(cnpj.is_valid_cnpj, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
+    checked = with_cnpj_check(spark.createDataFrame(zip(valid + invalid), "cnpj string"))
+    verdicts = dict(checked.select("cnpj", "valid_cnpj").collect())
+    assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
 
 @few_tables
 @given(tables_of(st.integers(0, 10**12 - 1).map("{:012d}".format)))
 def test_check_digits(evaluate, bases):
-    expected = [brute_force.with_check_digits(base)[12:] for base in bases]
-    assert evaluate(cnpj.check_digits, [base + "00" for base in bases]) == expected
+    expected = [int(brute_force.with_check_digits(base)[12:]) for base in bases]
+    ids = [base + "00" for base in bases]
+    assert evaluate(lambda value: cnpj.check_digits(cnpj.cnpj_number(value)), ids) == expected
 
 
 def test_tax_id_display(check):

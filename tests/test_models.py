@@ -221,6 +221,17 @@ def test_planted_anomalies_rank_first_and_large_filers_do_not(spark, tmp_path):
     assert ranked[1].score > 10 * ranked[2].score
 
 
+def test_a_huge_negative_balance_gets_a_finite_anomaly_score(spark, tmp_path):
+    line = {"archive_path": "2025/1T2025.zip", "cd_conta_contabil": "41", "vl_saldo_inicial": "5"}
+    lines = [
+        line | {"line_id": at, "reg_ans": closing, "vl_saldo_final": closing}
+        for at, closing in enumerate(["7", "8", "9", "10", "-9e15"])
+    ]
+    data_dir = write_tables(tmp_path, ledger_lines=lines, registry_rows=[])
+    worst = min(run_score_filing_anomalies(spark, data_dir).collect())
+    assert worst.reg_ans == "-9e15" and math.isfinite(worst.score)
+
+
 def test_every_readable_filing_gets_one_finite_anomaly_score(spark, awkward_dir):
     ranked = sorted(run_score_filing_anomalies(spark, awkward_dir).collect())
     assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))

@@ -12,6 +12,7 @@ from quarterbook.cli import find_jobs
 from quarterbook.operators.ordering import with_serial
 from quarterbook.reports.growth import top_growth
 from quarterbook.rules.ledger import claims_lines
+from quarterbook.rules.quarters import newest_filings
 from quarterbook.schemas import EXPENSES
 from quarterbook.sinks.zipped import publish_zipped_csv, read_zipped_csv
 from quarterbook.sources.handoff import EXPENSES_CSV
@@ -51,10 +52,11 @@ def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_the_claims_scan_filters_the_account_and_skips_descriptions(spark, awkward_dir):
-    claims = claims_lines(read_table(spark, awkward_dir, "ledger_lines"))
+def test_the_claims_scan_filters_account_and_quarter_and_skips_descriptions(spark, awkward_dir):
+    claims = claims_lines(newest_filings(read_table(spark, awkward_dir, "ledger_lines")))
     plan = plan_of(claims.select("reg_ans", "valor_despesas"))
     assert "StringContains(cd_conta_contabil,41)" in plan
+    assert "StringContains(archive_path,2T2025.)" in plan
     assert "descricao" not in plan
 
 

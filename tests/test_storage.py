@@ -100,6 +100,13 @@ def test_a_published_folder_is_replaced_only_by_a_complete_one(output, facts):
     assert [row["id"] for row in read_rows(earlier)] == [1]
 
 
+def test_a_folder_that_no_job_published_is_never_replaced(output, facts):
+    (output / "notes.txt").write_text("mine")
+    with pytest.raises(QuarterbookError, match="left alone"):
+        publish_parquet(facts(), output)
+    assert (output / "notes.txt").read_text() == "mine"
+
+
 def test_a_journal_finds_its_last_entry_and_refuses_a_stale_writer(output):
     journal = Journal(output)
     for number in range(1, 12):
