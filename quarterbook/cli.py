@@ -74,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(spark, **options)
         if save:
             result = publish_parquet(result, Location(spark, save))
-    except QuarterbookError as error:
+    except (QuarterbookError, ValueError) as error:
         log.error("%s", error)
         return 1
     if show:

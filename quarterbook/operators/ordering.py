@@ -17,19 +17,39 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows, with their ``position`` from 1. Each task passes on at most ``k``."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
+def highest_first(value: str, *ties: str) -> Order:
+    """The order of a ranking: by descending ``value``, then by ascending ``ties``, nulls last."""
+    return [F.desc(value), *map(F.asc_nulls_last, ties)]
 
 
-def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``position`` from 1.
+def ranked_list(entry: Column, value: str, *ties: str) -> Column:
+    """Aggregate the non-null entries of a few rows into a list, :func:`highest_first`."""
+    keys = (key for tie in ties for key in (F.isnull(tie), F.col(tie)))
+    ranked = F.when(entry.isNotNull(), F.struct(-F.col(value), *keys, entry.alias("entry")))
+    return F.sort_array(F.collect_list(ranked))["entry"]
+
+
+def top_list(rows: DataFrame, k: int, value: str, *ties: str) -> DataFrame:
+    """One row, whose ``top`` lists the ``k`` highest rows. Each task passes on at most ``k``."""
+    highest = rows.orderBy(*highest_first(value, *ties)).limit(k)
+    return highest.agg(ranked_list(F.struct(*rows.columns), value, *ties).alias("top"))
+
+
+def top_k(rows: DataFrame, k: int, value: str, *ties: str) -> DataFrame:
+    """The ``k`` highest rows, with their ``position`` from 1."""
+    listed = top_list(rows, k, value, *ties).select(F.posexplode("top").alias("offset", "row"))
+    return listed.select((F.col("offset") + 1).alias("position"), "row.*")
+
+
+def top_k_per_group(
+    rows: DataFrame, groups: Sequence[str], k: int, value: str, *ties: str
+) -> DataFrame:
+    """The ``k`` highest rows of each group, with their ``position`` from 1.
 
     Spark applies the limit before the shuffle too, so a large group is cut down where it lies.
     """
-    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    ranking = Window.partitionBy(*groups).orderBy(*highest_first(value, *ties))
+    return rows.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= k)
 
 
 def with_serial(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:

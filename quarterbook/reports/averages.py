@@ -3,20 +3,21 @@
 "Above the mean" is tested as ``amount * count > total``, so no rounded mean decides a close case.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import rounded_ratio
 from quarterbook.functions.periods import period_key
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.quantiles import lower_medians
+from quarterbook.rules.quarters import in_periods, periods_in
 from quarterbook.rules.totals import by_quarter, operator_timeline, quarter_totals
 from quarterbook.schemas import AMOUNT, QUARTER
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import checkpointed, materialized
 
 
-def _quarter_sums(expenses: DataFrame, *more) -> DataFrame:
+def _quarter_sums(expenses: DataFrame, *more: Column) -> DataFrame:
     return by_quarter(expenses).agg(
         F.count("*").alias("row_count"), F.sum("valor_despesas").alias("valor_total"), *more
     )
@@ -40,17 +41,16 @@ def period_statistics(expenses: DataFrame) -> DataFrame:
     """Per quarter: rows, operators, total, mean and exact lower median of the amounts."""
     sums = _quarter_sums(expenses, F.count_distinct("cnpj").alias("operator_count"))
     medians = lower_medians(expenses, QUARTER, "valor_despesas", "median_amount")
-    calendar, key = Window.partitionBy(), period_key()
-    is_endpoint = key.isin(F.min(key).over(calendar), F.max(key).over(calendar))
+    periods = periods_in(expenses)
     return sums.join(medians, list(QUARTER)).select(
         *QUARTER,
-        key.alias("period_key"),
+        period_key().alias("period_key"),
         "row_count",
         "operator_count",
         "valor_total",
         rounded_ratio("valor_total", "row_count").cast(AMOUNT).alias("mean_amount"),
         "median_amount",
-        is_endpoint.alias("is_endpoint"),
+        in_periods(periods[:1] + periods[-1:]).alias("is_endpoint"),
     )
 
 

@@ -41,14 +41,14 @@ def endpoint_growth(expenses: DataFrame, *keys: str) -> DataFrame:
 
 def top_growth(expenses: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` fastest-growing pairs of tax id and name; a renamed operator drops out."""
-    order = [F.desc("crescimento_pct"), "cnpj", F.asc_nulls_last("razao_social")]
-    return top_k(endpoint_growth(expenses, "cnpj", "razao_social"), order, k)
+    keys = ("cnpj", "razao_social")
+    return top_k(endpoint_growth(expenses, *keys), k, "crescimento_pct", *keys)
 
 
 def top_growth_by_state(expenses: DataFrame, operators: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` fastest-growing tax ids of each state, whatever their names."""
     growth = with_known_state(endpoint_growth(expenses, "cnpj"), operators)
-    ranked = top_k_per_group(growth, ["uf"], [F.desc("crescimento_pct"), "cnpj"], k)
+    ranked = top_k_per_group(growth, ["uf"], k, "crescimento_pct", "cnpj")
     return ranked.select("uf", "position", "cnpj", *_GROWTH)
 
 

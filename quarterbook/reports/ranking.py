@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import divide_up, share_of
-from quarterbook.operators.ordering import Order, with_running_sums, with_serial
+from quarterbook.operators.ordering import (
+    Order,
+    highest_first,
+    ranked_list,
+    with_running_sums,
+    with_serial,
+)
 from quarterbook.rules.screening import first_failure
 from quarterbook.rules.totals import operator_totals
 from quarterbook.schemas import TOTAL
@@ -17,10 +23,11 @@ DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 
 _ENTRY = ("cnpj", "razao_social", "valor_total")
+_RANKED_BY = ("valor_total", "cnpj")
 
 
 def _ranking_order() -> Order:
-    return [F.desc("valor_total"), "cnpj"]
+    return highest_first(*_RANKED_BY)
 
 
 def operator_ranking(expenses: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -80,11 +87,11 @@ def page_answers(pages: DataFrame, expenses: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("position", F.explode(positions))
     )
-    filled = F.when(F.isnotnull("cnpj"), F.struct("position", F.struct(*_ENTRY).alias("entry")))
+    filled = F.when(F.isnotnull("cnpj"), F.struct(*_ENTRY))
     return (
         slots.join(ranked, "position", "left")
         .groupBy("page", "limit")
-        .agg(F.sort_array(F.collect_list(filled))["entry"].alias("data"))
+        .agg(ranked_list(filled, *_RANKED_BY).alias("data"))
         .select("data", F.lit(ranked.count()).cast("bigint").alias("total"), "page", "limit")
     )
 

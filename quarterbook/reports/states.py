@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import rounded_ratio, share_of
-from quarterbook.operators.ordering import top_k, top_k_per_group
+from quarterbook.operators.ordering import ranked_list, top_k, top_k_per_group, top_list
 from quarterbook.rules.screening import accepted, screen_summary
 from quarterbook.rules.totals import quarter_totals, with_known_state
 from quarterbook.schemas import AMOUNT, QUARTER, TOTAL
@@ -34,7 +34,7 @@ def top_states(summary: DataFrame, k: int = 5) -> DataFrame:
         F.col("total").alias("despesa_total"),
         rounded_ratio("total", "rows").cast(AMOUNT).alias("media_por_operadora"),
     )
-    return top_k(states, [F.desc("despesa_total"), "uf"], k)
+    return top_k(states, k, "despesa_total", "uf")
 
 
 def expense_statistics(summary: DataFrame) -> DataFrame:
@@ -42,21 +42,18 @@ def expense_statistics(summary: DataFrame) -> DataFrame:
 
     The overall figures include rows without a state.
     """
-    order = [F.desc("valor_total"), "razao_social", F.asc_nulls_last("uf")]
-    largest = top_k(summary.select("razao_social", "uf", "valor_total"), order, 5)
-    operator = F.struct("position", F.struct("razao_social", "uf", "valor_total").alias("entry"))
-    top_list = largest.agg(F.sort_array(F.collect_list(operator))["entry"])
-
-    state = F.struct(-F.col("total"), F.struct("uf", "total").alias("entry"))
+    operators = summary.select("razao_social", "uf", "valor_total")
+    largest = top_list(operators, 5, "valor_total", "razao_social", "uf")
+    state = F.when(F.col("uf") != "", F.struct("uf", "total"))
     overall = _state_totals(summary).agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast(TOTAL).alias("total_despesas"),
         F.coalesce(F.sum("rows"), F.lit(1)).alias("rows"),
-        F.sort_array(F.collect_list(F.when(F.col("uf") != "", state)))["entry"].alias("states"),
+        ranked_list(state, "total", "uf").alias("states"),
     )
     return overall.select(
         "total_despesas",
         rounded_ratio("total_despesas", "rows").cast(AMOUNT).alias("media_despesas"),
-        top_list.scalar().alias("top_5_operadoras"),
+        largest.scalar().alias("top_5_operadoras"),
         F.col("states").alias("despesas_por_uf"),
     )
 
@@ -106,7 +103,7 @@ def market_concentration(expenses: DataFrame, operators: DataFrame) -> DataFrame
         F.sum(as_double * as_double).alias("squares"),
     )
     leaders = (
-        top_k_per_group(totals, market, [F.desc("valor_total"), "cnpj"], 5)
+        top_k_per_group(totals, market, 5, "valor_total", "cnpj")
         .groupBy(*market)
         .agg(F.sum("valor_total").alias("top5"), F.min_by("cnpj", "position").alias("leader_cnpj"))
     )

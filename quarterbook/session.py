@@ -3,7 +3,7 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,8 +23,11 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    """Start or reuse a session with :data:`SETTINGS`, overridden by the caller's ``settings``.
+
+    Leave ``master`` out under ``spark-submit``.
+    """
+    conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("quarterbook").config(conf=conf).getOrCreate()

@@ -18,7 +18,7 @@ from quarterbook.sinks.zipped import publish_zipped_csv, read_zipped_csv
 from quarterbook.sources.handoff import EXPENSES_CSV
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.warehouse import Warehouse
-from tests.helpers import settings
+from tests.helpers import read_rows, settings
 
 
 def plan_of(rows) -> str:
@@ -67,6 +67,15 @@ def test_the_growth_report_opens_only_the_first_and_last_quarter(spark, awkward_
     assert re.search(r"PartitionFilters: \[.* IN \(20221,20244\)", plan)
 
 
+def test_stored_files_are_sorted_by_tax_id_and_a_look_up_reaches_them(spark, awkward_dir, output):
+    table = Warehouse(output).expenses
+    table.replace(read_table(spark, awkward_dir, "stored_expenses"))
+    for file in Path(output.path).rglob("*.parquet"):
+        tax_ids = [row["cnpj"] for row in read_rows(file)]
+        assert tax_ids == sorted(tax_ids)
+    assert "EqualTo(cnpj,7)" in plan_of(table.read().where(F.col("cnpj") == "7"))
+
+
 @pytest.fixture
 def expenses(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, "stored_expenses")
