@@ -75,14 +75,13 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
     key = [*FILING, "account"]
     closing = F.coalesce("closing", F.lit(0)).cast(AMOUNT).alias("closing")
     accounts = checkpointed(trial_balances(ledger).select(*key, closing))
-    prefixes = accounts.select(
-        *FILING,
-        F.col("account").alias("child"),
-        F.col("closing").alias("child_closing"),
-        F.explode(F.sequence(F.lit(0), F.length("account") - 1)).alias("width"),
-    ).withColumn("account", F.left("child", "width"))
+    # A chart of accounts has a few levels, and only prefixes of their widths can be codes.
+    (widths,) = accounts.agg(F.collect_set(F.length("account"))).first()
     with_parent = (
-        prefixes.where(F.col("width") > 0)
+        accounts.withColumnsRenamed({"account": "child", "closing": "child_closing"})
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .where(F.col("width") < F.length("child"))
+        .withColumn("account", F.left("child", "width"))
         .join(accounts, key)
         .groupBy(*FILING, "child", "child_closing")
         .agg(F.max("width").alias("width"), F.max_by("closing", "width").alias("closing"))

@@ -31,6 +31,20 @@ def land_archives(spark: SparkSession, path: str) -> DataFrame:
     return columns.toDF("archive_id", "archive_path", "fetched_at", "zip_bytes")
 
 
+def land_unpacked(spark: SparkSession, path: str) -> DataFrame:
+    """Archives that arrived as folders ``<year>/<quarter>T<year>/``, as ``landed_files``.
+
+    A file outside such a folder counts its own folder as its archive.
+    """
+    files = _numbered_files(spark, path, "*")
+    in_quarter = r"(?is)^(.*/[1-4]T[0-9]{4})(?:\.zip)?/(.+)"
+    has_quarter = F.col("path").rlike(in_quarter)
+    pattern = F.when(has_quarter, in_quarter).otherwise("(?s)^(.*)/(.+)")
+    archive = F.regexp_replace("path", pattern, F.when(has_quarter, "$1.zip").otherwise("$1"))
+    columns = files.select("number", archive, F.regexp_replace("path", pattern, "$2"), "content")
+    return columns.toDF("file_id", "archive_path", "file_name", "file_bytes")
+
+
 def land_registry(spark: SparkSession, path: str) -> DataFrame:
     """A registry file, or a folder of extracts, as ``registry_rows``."""
     files = _numbered_files(spark, path, "*").select("number", "path", "content")
@@ -49,14 +63,17 @@ def run_land_files(
     spark: SparkSession,
     data_dir: str,
     archives: str | None = None,
+    unpacked: str | None = None,
     registry: str | None = None,
     expenses: str | None = None,
     summary: str | None = None,
 ) -> DataFrame:
-    """Write ZIP archives, a registry file and hand-off CSV files to the data folder as tables."""
+    """Write filings, a registry file and hand-off CSV files to the data folder as tables."""
     tables = {}
     if archives:
         tables["filing_archives"] = land_archives(spark, archives)
+    if unpacked:
+        tables["landed_files"] = land_unpacked(spark, unpacked)
     if registry:
         tables["registry_rows"] = land_registry(spark, registry)
     if expenses:
@@ -64,7 +81,7 @@ def run_land_files(
     if summary:
         tables["summary_imports"] = land_handoff(spark, summary, SUMMARY_CSV)
     if not tables:
-        raise MissingInputError("name at least one of archives, registry, expenses and summary")
+        raise MissingInputError("name at least one kind of file to land")
     counts = (
         publish_parquet(rows, Location(spark, data_dir) / f"{name}.parquet").agg(
             F.lit(name).alias("table_name"), F.count("*").alias("row_count")

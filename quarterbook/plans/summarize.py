@@ -59,7 +59,7 @@ def run_summarize_expenses(
 def run_validate_expenses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the expense file into ``valid_expenses`` and ``invalid_expenses``; judge every row."""
+    """Split the expense file into ``valid_expenses`` and ``invalid_expenses``; flag every row."""
     output = output_folder(spark, output_dir, "validate_expenses")
     imports = read_table(spark, data_dir, "expense_imports")
     validated = validate(imports)

@@ -60,7 +60,7 @@ def run_stream_requested_operators(
     operators = read_table(spark, data_dir, "stored_operators")
     is_registered = F.isnotnull("registro_ans").alias("registered")
     return (
-        top_k_per_group(daily.read(), ["request_day"], [F.desc("request_count"), "cnpj"], k)
+        top_k_per_group(daily.read(), ["request_day"], k, "request_count", "cnpj")
         .join(operators, "cnpj", "left")
         .select("request_day", "position", "cnpj", "request_count", is_registered)
     )

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from quarterbook.cli import find_jobs, main
+from quarterbook.plans.ingest import run_read_generic_files
 from quarterbook.plans.load import run_load_warehouse
 from quarterbook.reports import averages, growth, profiles, ranking, search, states
 from quarterbook.sources.tables import read_table
@@ -163,6 +164,18 @@ def test_the_hand_off_files_load_into_another_warehouse(spark, warehouse, tmp_pa
     ]
 
 
+def test_filings_that_arrive_unpacked(spark, tmp_path):
+    for path in ("2025/1T2025/sub/a.csv", "2025/2t2025.ZIP/b.txt", "loose/c.csv"):
+        (tmp_path / "files" / path).parent.mkdir(parents=True)
+        (tmp_path / "files" / path).write_text(f"cnpj,valor\n{ALFA},5")
+    data_dir = str(tmp_path / "data")
+    assert main(["land_files", data_dir, "--unpacked", str(tmp_path / "files")]) == 0
+    names = {file["file_id"]: file["file_name"] for file in read_rows(data_dir, "landed_files")}
+    assert names == {1: "sub/a.csv", 2: "b.txt", 3: "c.csv"}
+    records = run_read_generic_files(spark, data_dir).select("file_id", "ano", "trimestre")
+    assert sorted(records.collect()) == [(1, 2025, 1), (2, 2025, 2), (3, 0, 0)]
+
+
 def test_the_command_line_reports_a_missing_input(spark, tmp_path, caplog):
     assert main(["top_growth", str(tmp_path), "--k", "3"]) == 1
     assert "no table stored_expenses" in caplog.text
