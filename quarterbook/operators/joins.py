@@ -26,6 +26,7 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    # The probe only decides which keys are salted. Every fact is joined, whatever it finds.
     probe = facts.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0)
     is_hot = key_hash.isin(probe.freqItems(["key"], HOT_KEY_SHARE).first()[0])
 

@@ -15,8 +15,9 @@ from quarterbook.plans.summarize import summarize_expenses
 from quarterbook.reports.growth import top_growth
 from quarterbook.reports.states import expense_statistics, top_states
 from quarterbook.rules.quarters import NEWEST_QUARTERS
+from quarterbook.rules.screening import rejected, screen_expenses, screen_summary
 from quarterbook.schemas import AMOUNT, CLAIMS_ACCOUNT, QUARTER, SUMMARY, TOTAL, conform
-from quarterbook.sinks.folders import read_published_csv
+from quarterbook.sinks.folders import publishing_together, read_published_csv, set_aside
 from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV, HandoffFormat
 from quarterbook.sources.tables import input_signature, read_table
 from quarterbook.storage.journal import Stages
@@ -63,10 +64,16 @@ def build_warehouse(
         store_operators(warehouse, registry)
 
     def load_expenses() -> None:
-        store_expenses(warehouse, handed_over(EXPENSES_CSV), [*QUARTER, "cnpj"])
+        rows = handed_over(EXPENSES_CSV)
+        with publishing_together(output) as drafts:
+            set_aside(rejected(screen_expenses(rows)), drafts / "rejected_expenses")
+            store_expenses(warehouse, rows, [*QUARTER, "cnpj"])
 
     def load_summary() -> None:
-        store_summary(warehouse, handed_over(SUMMARY_CSV), [F.desc("valor_total"), *SUMMARY])
+        rows = handed_over(SUMMARY_CSV)
+        with publishing_together(output) as drafts:
+            set_aside(rejected(screen_summary(rows)), drafts / "rejected_summary")
+            store_summary(warehouse, rows, [F.desc("valor_total"), *SUMMARY])
 
     every_stage = (consolidate, summarize, load_operators, load_expenses, load_summary)
     for stage in (consolidate, load_expenses) if expenses_only else every_stage:

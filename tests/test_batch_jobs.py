@@ -221,9 +221,12 @@ def test_the_whole_run_starts_over_when_new_filings_come(spark, tmp_path, output
     growth = end_to_end.run_filings_to_top_growth(spark, data_dir, output.path)
     assert growth.first().crescimento_pct == 0
     later = LINE | {"line_id": 2, "archive_path": "2025/2T2025.zip", "vl_saldo_final": "4"}
-    write_tables(tmp_path, ledger_lines=[later])
+    too_late = LINE | {"line_id": 3, "archive_path": "2025/1T2205.zip"}
+    write_tables(tmp_path, ledger_lines=[later, too_late])
     growth = end_to_end.run_filings_to_top_growth(spark, data_dir, output.path)
     assert growth.first().crescimento_pct == -20
+    (rejected,) = read_rows(output / "rejected_expenses")
+    assert (rejected["ano"], rejected["reason"]) == ("2205", "bad_period")
 
 
 @pytest.mark.usefixtures("large_table_plans")

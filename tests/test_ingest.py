@@ -1,14 +1,18 @@
 """The readers of listings, archives and text files against the standard library's parsers."""
 
+import random
 import re
+import zipfile
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from quarterbook.errors import MissingInputError
 from quarterbook.plans import ingest
 from quarterbook.plans.consolidate import run_consolidate_archives
 from quarterbook.plans.land import run_extract_ledger_lines
+from quarterbook.sources import unzip
 from quarterbook.sources.archives import read_archives, unpack
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import reported_figures
@@ -94,6 +98,21 @@ def test_unpacking(spark, data_dir, output):
     assert reported_figures(output, "unpack_archives") == {"corrupt_archives": corrupt}
 
 
+@pytest.mark.parametrize(
+    "compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+)
+def test_no_damage_to_an_archive_fails_the_task_or_garbles_a_member(compression):
+    content, draw, archives = b"cnpj;valor\n1;5\n" * 9, random.Random(compression), []
+    # Copies of one made-up archive, each with a few bytes overwritten on purpose.
+    for _ in range(1_000):
+        damaged = bytearray(zip_of({"é.csv": content}, compression))
+        for _ in range(draw.randint(1, 3)):
+            damaged[draw.randrange(len(damaged))] = draw.choice([0, 255, draw.randrange(256)])
+        archives.append({"archive_id": 1, "archive_path": "", "zip_bytes": bytes(damaged)})
+    batches = unzip.unpack_batches([pa.RecordBatch.from_pylist(archives)], block_bytes=1_000)
+    assert set(pa.Table.from_batches(batches)["content"].to_pylist()) == {content, None}
+
+
 def test_block_size_changes_neither_the_bytes_nor_the_records(spark, awkward_dir):
     archives = read_table(spark, awkward_dir, "filing_archives")
     members = {}
