@@ -91,6 +91,10 @@ class Table:
         """Replace the partitions in which ``rows`` has any row, and leave the others alone."""
         return self._publish(rows, marks, lambda partition, written: partition not in written)
 
+    def compact(self) -> int:
+        """Rewrite the many small loads that a stream leaves as one, keeping rows and marks."""
+        return self.replace_partitions(self.read().hint("rebalance", *self.spec.partition_by))
+
     def _publish(
         self, rows: DataFrame, marks: dict, survives: Callable[[str, set[str]], bool] | None
     ) -> int:

@@ -175,6 +175,17 @@ def test_a_stopped_expense_load_changes_nothing_and_a_repeated_one_adds_nothing(
     assert rows_loaded + len(rejected) == len(read_rows(awkward_dir, "expense_imports"))
 
 
+def test_an_append_adds_all_rows_or_none(spark, tmp_path, output):
+    row = IMPORT | {"trimestre": "1", "ano": "2025"}
+    imports = [row, row | {"row_id": 9, "ano": "2024"}]
+    data_dir = write_tables(tmp_path, stored_expenses=[], expense_imports=imports)
+    with stop_before_publishing("stored_expenses", after=1), pytest.raises(Stopped):
+        load.run_append_expenses(spark, data_dir, output.path)
+    stored = load.run_append_expenses(spark, data_dir, output.path)
+    assert sorted(stored.select("id", "ano").collect()) == [(1, 2025), (2, 2024)]
+    assert reported_figures(output, "append_expenses") == {"rows_appended": 2}
+
+
 def test_the_upsert_overwrites_with_nulls_and_explains_each_refusal(spark, tmp_path, output):
     stored = [{"cnpj": CNPJS[n], "registro_ans": str(n), "uf": "SP"} for n in range(2)]
     keys = zip([CNPJS[0], CNPJS[0], CNPJS[2], "12", CNPJS[3], CNPJS[4]], "0516 4")

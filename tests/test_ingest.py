@@ -200,6 +200,14 @@ def test_reading_registry_files(spark, data_dir):
     assert_same_rows(ingest.run_read_registry_files(spark, data_dir), expected)
 
 
+def test_registry_files_without_their_keys_are_reported(spark, tmp_path, output):
+    contents = [b"Registro;CNPJ\n1;2", b"Codigo;CNPJ\n1;2", b"", None]
+    files = [{"file_id": at, "file_name": "a", "file_bytes": it} for at, it in enumerate(contents)]
+    ingest.run_read_registry_files(spark, write_tables(tmp_path, registry_files=files), output.path)
+    reported = read_rows(output / "unusable_files/read_registry_files")
+    assert sorted(file["file_id"] for file in reported) == [1, 2, 3]
+
+
 def test_consolidating_archives(spark, data_dir):
     expected = brute_force.consolidate_archives(
         read_rows(data_dir, "filing_archives"), read_rows(data_dir, "registry_rows")

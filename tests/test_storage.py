@@ -57,6 +57,15 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table):
     assert len(read_rows(superseded)) == 2
 
 
+def test_compacting_keeps_rows_and_marks(table, facts):
+    table.append(facts((3, "MG", 2024)), batch_id=4)
+    before = sorted(table.read().collect())
+    assert table.compact() == 3
+    assert sorted(table.read().collect()) == before
+    assert len(table.read().inputFiles()) == 2
+    assert table.marks() == {"source": "first", "batch_id": 4}
+
+
 def test_broken_constraints_stop_the_write(table, facts):
     with pytest.raises(ConstraintError, match="id required.*id unique.*uf width.*ano range"):
         table.replace(facts((None, "SP", 2023), (7, "SPX", 2023), (7, "SP", 2101)))

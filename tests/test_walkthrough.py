@@ -1,5 +1,6 @@
 """A hand-checked case from raw downloads to every report. Operators and figures are made up."""
 
+import json
 import zipfile
 from decimal import Decimal
 from pathlib import Path
@@ -83,6 +84,20 @@ def test_the_expense_file_as_csv_and_as_zip(root):
         assert archive.read("expenses.csv").decode() == EXPENSE_FILE
 
 
+def test_the_summary_file(root):
+    (csv_file,) = root.glob("warehouse/summary_csv/*.csv")
+    header, first, *_, last = csv_file.read_text().splitlines()
+    assert header == "RazaoSocial;UF;ValorTotal;MediaPorTrimestre;DesvioPadraoDespesas"
+    assert (first, last) == ("BETA;SP;600.00;200.00;100.0", "EPSILON;;90.00;90.00;0.0")
+
+
+def test_the_statistics_are_one_json_document_with_its_nulls(spark, warehouse, tmp_path):
+    states.run_expense_statistics(spark, warehouse, str(tmp_path))
+    (document,) = tmp_path.glob("statistics/*.json")
+    smallest = json.loads(document.read_text())["top_5_operadoras"][-1]
+    assert smallest == {"razao_social": "EPSILON", "uf": None, "valor_total": 90}
+
+
 def test_what_was_left_out_is_reported(spark, warehouse):
     output = Location(spark, warehouse)
     figures = reported_figures(output, "consolidate_archives")
