@@ -74,7 +74,8 @@ def approx_balance_quantiles(ledger: DataFrame) -> DataFrame:
     inexact = estimates.where(F.greatest(*map(F.abs, doubles)) >= _BEYOND_DOUBLES)
     if not inexact.isEmpty():
         filed = (F.min(F.when(as_double == estimate, F.col("amount"))) for estimate in doubles)
-        matches = lookup(lines, inexact, groups, "inner").groupBy(*groups)
+        in_doubt = lookup(lines.select(*groups, "amount"), inexact, groups, "inner")
+        matches = in_doubt.groupBy(*groups)
         estimates = estimates.join(matches.agg(F.array(*filed).alias("filed")), groups, "left")
         amounts = F.coalesce("filed", amounts)
     quantiles = (amounts[at].alias(name) for at, name in enumerate(QUANTILES))

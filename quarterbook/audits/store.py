@@ -11,7 +11,7 @@ from quarterbook.rules.registry import with_profile
 from quarterbook.rules.screening import first_failure
 from quarterbook.rules.totals import by_quarter, latest_index, operator_timeline, quarter_totals
 from quarterbook.rules.validation import with_cnpj_check
-from quarterbook.schemas import EXPENSES, QUARTER, TOTAL, conform
+from quarterbook.schemas import EXPENSE_AMOUNTS, QUARTER, TOTAL, conform
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import checkpointed
 
@@ -109,7 +109,7 @@ def audit_sample(
     expenses: DataFrame, operators: DataFrame, one_in: int = 20, seed: int = 42
 ) -> DataFrame:
     """A repeatable random sample from every quarter and state, weighted for estimates."""
-    rows = with_profile(conform(expenses, {"id": "bigint", **EXPENSES}), operators, "uf")
+    rows = with_profile(conform(expenses, EXPENSE_AMOUNTS), operators, "uf")
     frame = checkpointed(rows.select("id", "cnpj", *QUARTER, "uf", "valor_despesas"))
     return stratified_sample(frame, [*QUARTER, "uf"], "id", one_in, seed)
 

@@ -83,7 +83,8 @@ def run_recover_account_codes(
         .otherwise("train")
     )
     ledger = read_table(spark, data_dir, "ledger_lines")
-    lines = computed_once(ledger, account=cleaned("cd_conta_contabil")).withColumn("split", split)
+    coded = computed_once(ledger, account=cleaned("cd_conta_contabil"))
+    lines = coded.select("line_id", "descricao", "account", split.alias("split"))
     counts = materialized(lines.groupBy("split", "descricao", "account").count())
     is_training = F.col("split") == "train"
 

@@ -19,7 +19,8 @@ def lookup(
     A dimension that is small enough is broadcast. Otherwise a probe of the facts finds the keys
     above :data:`HOT_KEY_SHARE`, of which there are at most 200. Their facts are salted, and only
     their dimension rows are copied for each salt. The salt also gives the dimension a shuffle of
-    its own, without which adaptive execution couldn't split what skew is left.
+    its own, without which adaptive execution couldn't split what skew is left. It is made from
+    all columns of the facts, so select the needed ones first.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
@@ -31,8 +32,9 @@ def lookup(
     is_hot = key_hash.isin(probe.freqItems(["key"], HOT_KEY_SHARE).first()[0])
 
     salts = shuffle_partitions(facts)
-    # A retried task has the same partition id, so it sends each row where the first attempt did.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # The partition id parts even identical rows, and like their content it is the same on a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.operators.sizing import partition_count
 from quarterbook.storage.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -105,4 +106,7 @@ def with_running_sums(
         for name, term in terms.items()
     )
     # Only one group can continue across each bound, so there are fewer carries than ranges.
-    return ranges.join(F.broadcast(carried), piece, "left").select(*rows.columns, *sums)
+    started = ranges.join(F.broadcast(carried), piece, "left")
+    # Left to hash the range numbers, the window would give some tasks several ranges.
+    one_range_each = started.repartitionById(partition_count(ranges), "_range")
+    return one_range_each.select(*rows.columns, *sums)

@@ -17,6 +17,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions of a checkpointed table; at least 1."""
+    return max(rows.rdd.getNumPartitions(), 1)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()

@@ -37,7 +37,8 @@ def _quarantine(imports: DataFrame, validated: DataFrame, output: Location) -> d
 def summarize_expenses(imports: DataFrame, registry: DataFrame, output: Location) -> DataFrame:
     """Write ``summary_csv`` and ``invalid_expenses``, and return the summary as read back."""
     validated = validate(imports)
-    summary = summarize(enrich(valid_rows(validated), registry))
+    valid = valid_rows(validated).select("cnpj", "razao_social", "valor_despesas")
+    summary = summarize(enrich(valid, registry))
     with publishing_together(output) as drafts:
         publish_csv(by_descending_total(summary), drafts, SUMMARY_CSV)
         figures = _quarantine(imports, validated, drafts)

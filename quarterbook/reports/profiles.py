@@ -10,7 +10,7 @@ from quarterbook.functions.numbers import divide_up, format_brl
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_running_sums
 from quarterbook.rules.totals import operator_totals
-from quarterbook.schemas import EXPENSES, OPERATORS, QUARTER, conform
+from quarterbook.schemas import EXPENSE_AMOUNTS, OPERATORS, QUARTER, conform
 from quarterbook.sinks.folders import publish_json, set_aside
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
@@ -60,7 +60,7 @@ def operator_details(asked: DataFrame, operators: DataFrame, expenses: DataFrame
 
 def numbered_history(expenses: DataFrame) -> DataFrame:
     """The expenses with their ``position`` in their operator's history, oldest first."""
-    rows = conform(expenses, {"id": "bigint", **EXPENSES}).drop("razao_social")
+    rows = conform(expenses, EXPENSE_AMOUNTS)
     numbered = with_running_sums(rows, _HISTORY_ORDER, ["cnpj"], position=F.lit(1))
     return numbered.select("id", "cnpj", "position", *QUARTER, "valor_despesas")
 
@@ -68,7 +68,8 @@ def numbered_history(expenses: DataFrame) -> DataFrame:
 def operator_history(asked: DataFrame, expenses: DataFrame) -> DataFrame:
     """The numbered history of each ``cnpj`` in ``asked``, once however often it occurs there."""
     wanted = asked.select("cnpj").dropna().distinct()
-    return numbered_history(lookup(expenses, wanted, ["cnpj"], "left_semi"))
+    amounts = expenses.select(*EXPENSE_AMOUNTS)
+    return numbered_history(lookup(amounts, wanted, ["cnpj"], "left_semi"))
 
 
 def _history_list() -> Column:

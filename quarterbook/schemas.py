@@ -51,6 +51,15 @@ SUMMARY: Schema = {
 
 STORED_EXPENSES: Schema = {"id": "bigint", **EXPENSES, "trimestre": "smallint", "ano": "smallint"}
 
+# A stored expense without its name, as histories and samples list it.
+EXPENSE_AMOUNTS: Schema = {
+    "id": "bigint",
+    "cnpj": "string",
+    "ano": "int",
+    "trimestre": "int",
+    "valor_despesas": AMOUNT,
+}
+
 STORED_SUMMARY: Schema = {
     "id": "bigint",
     **SUMMARY,

@@ -35,8 +35,10 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert Counter(salted.collect()) == Counter(skewed.join(dimension, "key", how).collect())
 
 
-def test_salted_lookup_spreads_the_hot_key_over_all_tasks(spark, skewed):
-    joined = lookup(skewed, spark.range(1000).toDF("key"), ["key"], "inner")
+@pytest.mark.parametrize("input_partitions", [1, 10])
+def test_salted_lookup_spreads_the_hot_key_over_all_tasks(spark, skewed, input_partitions):
+    facts = skewed.repartition(input_partitions, "id")
+    joined = lookup(facts, spark.range(1000).toDF("key"), ["key"], "inner")
     placed = joined.select("key", F.spark_partition_id()).collect()
     tasks = Counter(task for key, task in placed if key == 0)
     assert len(tasks) > 1 and max(tasks.values()) <= 15_000 * 0.6
@@ -69,7 +71,9 @@ def test_running_sums_carry_a_hot_group_across_ranges(skewed):
     for rows in groups.values():
         assert [row.position for row in rows] == list(range(1, len(rows) + 1))
         assert [row.total for row in rows] == list(accumulate(row.id for row in rows))
-    assert len({row.task for row in groups[0]}) > 1
+    assert len({row.task for row in groups[0]}) >= 3
+    per_task = Counter(row.task for rows in groups.values() for row in rows)
+    assert max(per_task.values()) < 0.3 * per_task.total()
 
 
 def test_lower_medians_are_exact(spark):
