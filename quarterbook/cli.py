@@ -24,10 +24,10 @@ log = logging.getLogger(__name__)
 _JOB_PACKAGES = ("plans", "reports", "audits", "models", "streaming")
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def find_jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of the given subpackages, by name."""
     jobs = {}
-    for package_name in _JOB_PACKAGES:
+    for package_name in packages:
         package = importlib.import_module(f"quarterbook.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
@@ -48,10 +48,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterbook", description=quarterbook.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -63,9 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _JOB_PACKAGES) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(packages).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(quarterbook.__name__).setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is, taken from the optimizer's estimate."""
+"""Choices of plan that depend on how large a table is. None of them changes a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,26 @@ def partition_count(rows: DataFrame) -> int:
     return max(rows.rdd.getNumPartitions(), 1)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def _unpacked_bytes(rows: DataFrame) -> int:
+    """Measure the table as it lies in memory: eight bytes a field, and all variable parts."""
+    width = F.lit(8 * len(rows.columns)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            width += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            width += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
+    return rows.agg(F.sum(width)).first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table is within ``limit`` bytes, by default the session's broadcast threshold.
+
+    The optimizer only knows the size of compressed files, so a table that it takes to be small is
+    measured as well. Nothing fits if the session has turned broadcasts off.
+    """
+    threshold = _settings(rows).autoBroadcastJoinThreshold()
+    limit = threshold if limit is None or threshold < 0 else limit
+    return _estimated_bytes(rows) <= limit and _unpacked_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
