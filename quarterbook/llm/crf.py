@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from quarterbook.llm.batches import Words, as_numpy, hash_texts, scramble
 from quarterbook.llm.fitting import FEATURE_SLOTS, minimize
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 _SCORE_LIMIT = 50
 
 
@@ -93,7 +93,7 @@ class Tagger:
 
     @classmethod
     def fit(cls, words: Words, tags: np.ndarray, ridge: float = 0.1) -> "Tagger":
-        """Maximize the likelihood of the words' ``tags``. If none is set, none will be predicted."""
+        """Maximize the likelihood of the words' ``tags``. If none is set, none is predicted."""
         weights = np.zeros(FEATURE_SLOTS, np.float32)
         if not tags.any():
             return cls(weights, -_SCORE_LIMIT, 0.0)

@@ -2,11 +2,13 @@
 
 A conditional random field learns from labelled words. Where only whole documents are labelled,
 :func:`label_words` derives the word labels: a spelling or stem is a cue if it turns up in many
-different places in toxic documents, and hardly ever in clean ones.
+different places in toxic documents, and seldom in clean ones. A document's marginals add up to its
+expected number of toxic words, and a small logistic model turns that number into its score.
 """
 
 import math
 import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.batches import Words, as_numpy, per_text
 from quarterbook.llm.crf import STEM_LENGTHS, Tagger
+from quarterbook.llm.fitting import minimize, sigmoid
 from quarterbook.llm.frames import sample_rows, side_table, with_fields
 from quarterbook.llm.inputs import read_corpus
 from quarterbook.operators.joins import lookup
@@ -23,9 +26,12 @@ from quarterbook.storage.workspace import materialized
 
 THRESHOLD = 0.3
 PASSAGE_WORDS = 24
+MAX_PASSAGES = 16_000
 # A cue has at least this share of its uses in toxic documents, and no more than this chance of
 # having come by that share at random.
-_CUE_PRECISION, _CUE_CHANCE = 0.9, 1e-6
+_CUE_PRECISION, _CUE_CHANCE = 0.6, 1e-6
+# The weights of _evidence before any document is seen: one certain toxic word makes even odds.
+_UNCALIBRATED = (-4.0, 2.0, 2.0, 0.0, 0.0)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -57,7 +63,7 @@ def _toxic_words(examples: DataFrame) -> DataFrame:
             F.count_if(~F.col("toxic")).alias("clean"),
         )
     )
-    in_toxic, in_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    in_toxic, in_clean = counts.agg(F.sum("toxic"), F.sum("clean")).fillna(0).first()
     usual = (in_toxic + 1) / (in_toxic + in_clean + 2)
 
     stems = (F.concat(F.lit(f"{size} "), F.substring("word", 1, size)) for size in STEM_LENGTHS)
@@ -91,7 +97,7 @@ def label_words(labelled: DataFrame) -> DataFrame:
     return clean.union(tagged.select("uses.word", "uses.tag"))
 
 
-def fit_tagger(tagged: DataFrame, max_passages: int = 16_000) -> Tagger:
+def fit_tagger(tagged: DataFrame, max_passages: int = MAX_PASSAGES) -> Tagger:
     """Fit the field to rows of lower-case ``words`` and their boolean ``tags``.
 
     At most ``max_passages`` distinct rows are collected, up to half of them with a tagged word.
@@ -106,33 +112,79 @@ def fit_tagger(tagged: DataFrame, max_passages: int = 16_000) -> Tagger:
     return Tagger.fit(Words.of_lists(table["words"].combine_chunks()), tags)
 
 
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Per text: 1, its expected toxic words counted up to 1, 2 and 4, and their log density."""
+    expected = words.totals(marginals)
+    density = np.log1p(100 * expected / np.maximum(words.counts, 1))
+    counts = (np.minimum(expected, most) for most in (1, 2, 4))
+    return np.column_stack([np.ones(len(expected)), *counts, density])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger of words, and the weights that turn its marginals into a document's log odds."""
+
+    tagger: Tagger
+    weights: tuple[float, ...] = _UNCALIBRATED
+
+
+def calibrate(tagger: Tagger, labelled: DataFrame) -> ToxicityModel:
+    """Learn from documents with ``text`` and ``toxic`` how much toxic wording makes one toxic.
+
+    Only a histogram of the rounded evidence is collected, which has a few thousand cells at most.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(tagger)
+
+    def rounded_evidence(texts: pa.Array) -> list[np.ndarray]:
+        words = _plain_words(texts)
+        return list(_evidence(words, shared.value.marginals(words)).round(1))
+
+    cell = per_text(rounded_evidence, "array<double>")("text").alias("cell")
+    cells = labelled.select("toxic", cell).dropna().groupBy("toxic", "cell").count().toArrow()
+    evidence = as_numpy(pc.list_flatten(cells["cell"])).reshape(-1, len(_UNCALIBRATED))
+    toxic, counts = as_numpy(cells["toxic"]), as_numpy(cells["count"])
+
+    def cross_entropy(shift: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = evidence @ (_UNCALIBRATED + shift)
+        loss = counts @ (np.logaddexp(0, odds) - toxic * odds)
+        return loss, (counts * (sigmoid(odds) - toxic)) @ evidence
+
+    shift = minimize(cross_entropy, len(_UNCALIBRATED), ridge=1.0)
+    return ToxicityModel(tagger, tuple(_UNCALIBRATED + shift))
+
+
+def fit_toxicity_model(labelled: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
+    """All three steps of learning, from documents with ``text`` and a boolean ``toxic``."""
+    labelled = materialized(labelled.select("text", "toxic"))
+    return calibrate(fit_tagger(label_words(labelled), max_passages), labelled)
+
+
 def _spans(text: pa.Scalar, marginals: np.ndarray) -> list[tuple[int, int, float]]:
     runs = np.flatnonzero(np.diff(marginals >= 0.5, prepend=False, append=False)).reshape(-1, 2)
     if not len(runs):
         return []
     places = [word.span() for word in _WORD.finditer(text.as_py())]
-    return [(places[a][0], places[b - 1][1], marginals[a:b].max()) for a, b in runs]
+    return [(places[a][0], places[b - 1][1], marginals[a:b].max().round(10)) for a, b in runs]
 
 
-def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score``, from 0 to 1, and its toxic ``spans``.
 
     A span is a run of words that are each more likely toxic than not. It has a ``start`` and an
-    exclusive ``end`` in code points, and its highest ``probability``. The score is a noisy-or of
-    the squared marginals; squaring keeps thousands of harmless words from adding up.
+    exclusive ``end`` in code points, and its highest ``probability``.
 
     Each row is scored by its text alone, so repeated rows and null ids are scored like any other. A
     text that is null or has no words scores 0. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> dict[str, object]:
         words = _plain_words(texts)
-        marginals = shared.value.marginals(words)
-        log_clean = words.totals(np.log1p(-np.minimum(marginals**2, 1 - 1e-15)))
+        marginals = shared.value.tagger.marginals(words)
+        scores = sigmoid(_evidence(words, marginals) @ shared.value.weights) * (words.counts > 0)
         spans = list(map(_spans, texts, words.by_text(marginals)))
         # The last digits depend on a text's place in its batch.
-        return {"score": np.round(1 - np.exp(log_clean), 10), "spans": spans}
+        return {"score": scores.round(10), "spans": spans}
 
     returns = "score double, spans array<struct<start: int, end: int, probability: double>>"
     return with_fields(docs, per_text(score, returns)("text"))
@@ -153,8 +205,8 @@ def run_score_toxicity(
     is_toxic = F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")
     labels = usable.where(~held_out).groupBy("doc_id").agg(is_toxic)
     chosen = side_table(materialized(sample_rows(labels, max_training_rows, "doc_id")))
-    tagger = fit_tagger(label_words(docs.join(chosen, "doc_id")))
-    return score_toxicity(docs, tagger).select(
+    model = fit_toxicity_model(docs.join(chosen, "doc_id"))
+    return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
