@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup
-from quarterbook.storage.workspace import materialized
+from quarterbook.storage.workspace import discard, materialized
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -45,5 +45,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     current = materialized(downward.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(current):
-        current = materialized(_small_star(materialized(_large_star(current))))
+        before, halfway = current, materialized(_large_star(current))
+        current = materialized(_small_star(halfway))
+        discard(before, halfway)
     return current.withColumnRenamed("parent", "root")

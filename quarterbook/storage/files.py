@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def unique_name() -> str:
@@ -67,11 +68,11 @@ class Location:
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
     def fingerprint(self) -> str:
-        """A text that changes when files here are added, removed or replaced."""
-        file_system, path = self._hadoop
-        content = file_system.getContentSummary(path)
-        modified = file_system.getFileStatus(path).getModificationTime()
-        return f"{self.qualified()}:{content.getFileCount()}:{content.getLength()}:{modified}"
+        """A text that changes with the path, length or modification time of any data file here."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        each_file = F.xxhash64("path", "length", "modificationTime")
+        files, combined = reader.load(self.path).agg(F.count("*"), F.bit_xor(each_file)).first()
+        return f"{self.qualified()}:{files}:{combined}"
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -109,10 +110,21 @@ class Location:
     @contextmanager
     def scratch_folder(self) -> Iterator["Location"]:
         """Make a new folder inside this one, and remove that new folder again afterwards."""
-        scratch = self / f"_scratch-{unique_name()}"
+        scratch = ScratchFolder(self, "_scratch")
         scratch.make_folder()
         try:
             yield scratch
         finally:
-            file_system, path = scratch._hadoop
-            file_system.delete(path, True)
+            scratch.remove()
+
+
+class ScratchFolder(Location):
+    """A folder under a new name, which is therefore this run's own to remove."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{unique_name()}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        file_system, path = self._hadoop
+        file_system.delete(path, True)

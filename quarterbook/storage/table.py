@@ -52,6 +52,7 @@ class Table:
         self.spec = spec
         self._data = root / spec.name / "data"
         self._versions = Journal(root / spec.name / "_versions")
+        self._names = Journal(root / spec.name / "_names")
 
     def exists(self) -> bool:
         """Whether any version has been published, be it an empty one."""
@@ -105,6 +106,8 @@ class Table:
             folders += [old for old in current["folders"] if survives(_partition_of(old), written)]
             marks = {**current["marks"], **marks}
         self._versions.record({"folders": folders, "marks": marks}, after=number)
+        for name in filter(self._is_registered_as, self._known_names()):
+            self.register(name)
         return row_count
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
@@ -131,8 +134,17 @@ class Table:
         loads = self._data.glob("load_id=*")
         return [(self._data / load).path for load in loads if load not in used]
 
+    def _known_names(self) -> list[str]:
+        return self._names.latest()[1].get("names", [])
+
+    def _is_registered_as(self, name: str) -> bool:
+        """Whether the catalog has the name, and hasn't given it to another folder since."""
+        catalog = self.spark.catalog
+        is_known = catalog.tableExists(name)
+        return is_known and catalog.getTable(name).description == self._data.qualified()
+
     def register(self, name: str) -> None:
-        """Drop and recreate the external catalog table ``name`` over the current version.
+        """Drop and recreate the external catalog table ``name``, which then follows each write.
 
         It has one more column, ``load_id``, which tells the load that wrote each row.
         """
@@ -143,8 +155,11 @@ class Table:
         spark.sql(
             f"CREATE TABLE {name} ({ddl(spec.schema)}, load_id string) USING parquet "
             f"PARTITIONED BY ({', '.join(('load_id', *spec.partition_by))}) "
-            f"LOCATION {self._data.qualified()!r}"
+            f"LOCATION {self._data.qualified()!r} COMMENT {self._data.qualified()!r}"
         )
+        full_name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+        if full_name not in (names := self._known_names()):
+            self._names.record({"names": [*names, full_name]})
         partitions = [
             ", ".join("{} = {!r}".format(*level.split("=")) for level in folder.split("/"))
             for folder in self._folders()

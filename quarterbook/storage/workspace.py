@@ -1,13 +1,18 @@
 """The shared folder that holds a job's checkpoints and, unless told otherwise, its output."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import QuarterbookError
-from quarterbook.storage.files import Location, unique_name
+from quarterbook.storage.files import Location, ScratchFolder, unique_name
 
 _SETTING = "spark.checkpoint.dir"
+_written_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_by_products: ContextVar[list[ScratchFolder]] = ContextVar("by_products")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -50,10 +55,34 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, which also tells the optimizer the true size.
 
     A checkpoint inherits the estimate of the plan behind it, which joins inflate without bound.
-    The files lie in this application's checkpoint folder, and go when that does.
+    The files lie in this application's checkpoint folder, and go when that does, or earlier
+    through :func:`discard`.
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/table-{unique_name()}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(Location(spark, spark.sparkContext.getCheckpointDir()), "table")
+    _by_products.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    written = spark.read.schema(rows.schema).parquet(folder.path)
+    _written_folders[written] = folder
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of results of :func:`materialized` that nothing will read again."""
+    for table in tables:
+        _written_folders.pop(table).remove()
+
+
+def materialized_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove the tables that it wrote on the way."""
+    folders: list[ScratchFolder] = []
+    outer = _by_products.set(folders)
+    try:
+        rows = build()
+    finally:
+        _by_products.reset(outer)
+    result = materialized(rows)
+    for folder in folders:
+        folder.remove()
+    return result
