@@ -9,7 +9,7 @@ from quarterbook.sinks.folders import publish_parquet, set_aside
 from quarterbook.sources import archives, filings, listings, registry_files
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import output_folder
+from quarterbook.storage.workspace import materialized, output_folder
 
 
 def run_extract_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,13 @@ def run_detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.select("file_id", "layout", "separator", *filings.POSITIONS, "usable")
 
 
-def _report_unusable(files: DataFrame, output_dir: str | None, job: str) -> None:
-    output = output_folder(files.sparkSession, output_dir, job)
+def _without_unusable(entries: DataFrame, output_dir: str | None, job: str) -> DataFrame:
+    """Report the unusable files and return the records, from one reading of the files' bytes."""
+    output = output_folder(entries.sparkSession, output_dir, job)
+    entries = materialized(entries)
+    files = entries.where(F.isnotnull("unusable")).select("unusable.*")
     report_figures(output, job, unusable_files=set_aside(files, output / "unusable_files" / job))
+    return entries.where(F.isnull("unusable")).drop("unusable")
 
 
 def run_read_ledger_files(
@@ -95,25 +99,21 @@ def run_read_ledger_files(
     account: str = CLAIMS_ACCOUNT,
 ) -> DataFrame:
     """Read one account's records from the ledger files, and report files that lack a column."""
-    files = read_table(spark, data_dir, "landed_files")
-    _report_unusable(filings.unusable_files(files, "ledger"), output_dir, "read_ledger_files")
-    return filings.read_ledger_files(files, account)
+    entries = filings.read_ledger_files(read_table(spark, data_dir, "landed_files"), account)
+    return _without_unusable(entries, output_dir, "read_ledger_files")
 
 
 def run_read_generic_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the expenses in files of the generic layout, and report files that lack a column."""
-    files = read_table(spark, data_dir, "landed_files")
-    _report_unusable(filings.unusable_files(files, "generic"), output_dir, "read_generic_files")
-    return filings.read_generic_files(files)
+    entries = filings.read_generic_files(read_table(spark, data_dir, "landed_files"))
+    return _without_unusable(entries, output_dir, "read_generic_files")
 
 
 def run_read_registry_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the registry extracts into one schema, and report files that lack a column."""
-    files = read_table(spark, data_dir, "registry_files")
-    unusable = registry_files.unusable_registry_files(files)
-    _report_unusable(unusable, output_dir, "read_registry_files")
-    return registry_files.read_registry_files(files)
+    entries = registry_files.read_registry_files(read_table(spark, data_dir, "registry_files"))
+    return _without_unusable(entries, output_dir, "read_registry_files")

@@ -1,7 +1,5 @@
 """Getting started from raw files: turning downloads into the input tables that the jobs read."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,16 @@ from quarterbook.errors import MissingInputError
 from quarterbook.operators.ordering import with_serial
 from quarterbook.sinks.folders import publish_parquet
 from quarterbook.sources.archives import read_ledger_lines
-from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV, HandoffFormat, read_handoff
+from quarterbook.sources.handoff import (
+    EXPENSES_CSV,
+    SUMMARY_CSV,
+    HandoffFormat,
+    read_foreign_handoff,
+)
 from quarterbook.sources.registry_files import read_registry_files
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.files import Location
+from quarterbook.storage.journal import report_figures
 from quarterbook.storage.workspace import materialized, output_folder
 
 
@@ -45,18 +49,27 @@ def land_unpacked(spark: SparkSession, path: str) -> DataFrame:
     return columns.toDF("file_id", "archive_path", "file_name", "file_bytes")
 
 
-def land_registry(spark: SparkSession, path: str) -> DataFrame:
-    """A registry file, or a folder of extracts, as ``registry_rows``."""
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
     files = _numbered_files(spark, path, "*").select("number", "path", "content")
-    records = read_registry_files(files.toDF("file_id", "file_name", "file_bytes"))
+    return files.toDF("file_id", "file_name", "file_bytes")
+
+
+def _with_row_id(records: DataFrame) -> DataFrame:
     return with_serial(records, ["file_id", "record_no"], "row_id").drop("file_id", "record_no")
 
 
+def land_registry(spark: SparkSession, path: str) -> DataFrame:
+    """A registry file, or a folder of extracts, as ``registry_rows``."""
+    entries = read_registry_files(_text_files(spark, path))
+    return _with_row_id(materialized(entries.where(F.isnull("unusable")).drop("unusable")))
+
+
 def land_handoff(spark: SparkSession, path: str, handoff: HandoffFormat) -> DataFrame:
-    """A hand-off file, or a folder of them, as ``expense_imports`` or ``summary_imports``."""
-    order = {"file": F.input_file_name(), "row": F.monotonically_increasing_id()}
-    rows = read_handoff(spark, path, handoff, as_text=True).withColumns(order)
-    return with_serial(rows, list(order), "row_id").drop(*order)
+    """A hand-off file, or a folder of them, as ``expense_imports`` or ``summary_imports``.
+
+    The files may have been made elsewhere, in another encoding and with other columns beside.
+    """
+    return _with_row_id(read_foreign_handoff(_text_files(spark, path), handoff))
 
 
 def run_land_files(
@@ -82,13 +95,13 @@ def run_land_files(
         tables["summary_imports"] = land_handoff(spark, summary, SUMMARY_CSV)
     if not tables:
         raise MissingInputError("name at least one kind of file to land")
-    counts = (
-        publish_parquet(rows, Location(spark, data_dir) / f"{name}.parquet").agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count")
-        )
+    folder = Location(spark, data_dir)
+    counts = {
+        name: publish_parquet(rows, folder / f"{name}.parquet").count()
         for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    }
+    report_figures(folder, "land_files", **counts)
+    return spark.createDataFrame(counts.items(), "table_name string, row_count bigint")
 
 
 def run_extract_ledger_lines(

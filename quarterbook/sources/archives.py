@@ -20,6 +20,7 @@ from quarterbook.sources.filings import describe_layouts, parse_filings
 from quarterbook.sources.text_blocks import column_names, explode_records, find_column
 
 BLOCK_BYTES = 1 << 20
+_BLOCK_KEY = ("archive_id", "member_no", "block_no")
 
 # The header of each field of a ledger line.
 LEDGER_LINE_HEADERS = {
@@ -48,23 +49,27 @@ def quarter_manifest(archives: DataFrame, quarters: int = NEWEST_QUARTERS) -> Da
     )
 
 
-def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES, digests: bool = True) -> DataFrame:
     """The archives' ``.csv`` and ``.txt`` members, as text blocks of about ``block_bytes``.
 
     ``member_no`` counts an archive's text members from 1. An archive that can't be read to its
-    last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``.
+    last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``. Without
+    ``digests``, the members' ``sha256`` is null.
     """
     inputs = spread(archives.select("archive_id", "archive_path", "zip_bytes"), "archive_id")
     return inputs.mapInArrow(
-        partial(unzip.unpack_batches, block_bytes=block_bytes),
+        partial(unzip.unpack_batches, block_bytes=block_bytes, digests=digests),
         from_arrow_schema(unzip.BLOCK_SCHEMA),
     )
 
 
+def _bare_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
+    return unpack(archives, block_bytes, digests=False).drop("size_bytes", "sha256")
+
+
 def unpack_for_parsing(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of :func:`unpack`, dealt out so that all tasks share a large archive's records."""
-    blocks = unpack(archives, block_bytes).drop("size_bytes", "sha256")
-    return blocks.hint("rebalance", "archive_id", "member_no", "block_no")
+    """The blocks of :func:`unpack`, dealt out to all tasks, for jobs that want every record."""
+    return _bare_blocks(archives, block_bytes).hint("rebalance", *_BLOCK_KEY)
 
 
 def _reading_order() -> Column:
@@ -81,7 +86,8 @@ def read_archives(
     ``problem`` is null for a record. It is ``corrupt`` in the one row of a damaged archive, and
     ``unusable`` in the one row of a member that lacks a required column.
     """
-    entries = parse_filings(describe_layouts(unpack_for_parsing(archives, block_bytes)), account)
+    blocks = describe_layouts(_bare_blocks(archives, block_bytes))
+    entries = parse_filings(blocks, account, _BLOCK_KEY)
     problem = F.when(F.col("error").isNotNull(), "corrupt").when(
         ~F.col("usable") & (F.col("block_no") == 0), "unusable"
     )

@@ -4,6 +4,7 @@ A *ledger* file is a trial balance, with one record per registration and account
 is *generic*: it may still list expenses by tax id, under headers of its filer's own choosing.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.cnpj import fitted_cnpj
-from quarterbook.functions.delimited import decode_text, field_at, without_byte_order_mark
+from quarterbook.functions.delimited import (
+    decode_text,
+    field_at,
+    split_fields,
+    without_byte_order_mark,
+)
 from quarterbook.functions.numbers import parse_amount
 from quarterbook.functions.periods import quarter_or_zero
 from quarterbook.functions.text import empty_if_null, registration_key, trimmed
@@ -22,6 +28,7 @@ from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 from quarterbook.sources.text_blocks import (
     as_blocks,
     column_names,
+    encoding_name,
     explode_records,
     find_column,
     with_header,
@@ -66,7 +73,7 @@ def decode_files(files: DataFrame) -> DataFrame:
         "file_id",
         "archive_path",
         "file_name",
-        F.when(F.col("is_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
+        encoding_name().alias("encoding"),
         "header",
         without_byte_order_mark(decode_text("content", "is_utf8")).alias("text"),
     )
@@ -142,15 +149,21 @@ def file_layouts(files: DataFrame) -> DataFrame:
 
 
 def parse_filings(
-    blocks: DataFrame, account: str = CLAIMS_ACCOUNT, file_key: str | None = None
+    blocks: DataFrame, account: str = CLAIMS_ACCOUNT, block_key: Sequence[str] = ()
 ) -> DataFrame:
     """Read described blocks of both layouts as records.
 
     Ledger records have ``reg_ans``; generic ones have ``cnpj`` and ``razao_social``.
     ``valor_despesas`` is null unless the record is an expense: one of ``account``, or with a tax
     id. It is 0 where the amount is unreadable. An unusable block stays as one row of nulls.
+    Ledger records of other accounts are dropped before any are dealt out by ``block_key``.
     """
-    records = explode_records(blocks, F.when(_is_ledger(), account).otherwise(""), file_key)
+
+    def is_wanted(record: Column) -> Column:
+        code = field_at(split_fields(record, "separator"), "account_column")
+        return ~_is_ledger() | (record.contains(account) & (trimmed(code) == account))
+
+    records = explode_records(blocks, is_wanted, block_key)
     values = computed_once(records, **{role: field_at("fields", role) for role in POSITIONS})
     cnpj = F.when(~_is_ledger(), fitted_cnpj("id_column"))
     is_expense = (trimmed("account_column") == account) | cnpj.isNotNull()
@@ -164,33 +177,32 @@ def parse_filings(
 
 
 def _read_layout(files: DataFrame, layout: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    blocks = file_layouts(files).where(F.col("usable") & (F.col("layout") == layout))
+    report = F.struct("file_id", "archive_path", "file_name", "header", *POSITIONS)
+    blocks = file_layouts(files).where(F.col("layout") == layout)
+    marked = blocks.withColumn("unusable", F.when(~F.col("usable"), report))
     return (
-        parse_filings(blocks, account, file_key="file_id")
-        .where(F.col("valor_despesas").isNotNull())
+        parse_filings(marked, account, ["file_id"])
+        .where(F.isnotnull("valor_despesas") | ~F.col("usable"))
         .withColumns(quarter_or_zero("archive_path"))
     )
 
 
 def read_ledger_files(files: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    """The closing balances of one account in the ledger files, with their archive's quarter."""
+    """The closing balances of one account in the ledger files, with their archive's quarter.
+
+    A file that lacks a required column has one row instead, which describes it in ``unusable``.
+    """
     reg_ans = empty_if_null("reg_ans").alias("reg_ans")
     return _read_layout(files, "ledger", account).select(
-        "file_id", "record_no", reg_ans, *QUARTER, "valor_despesas"
+        "file_id", "record_no", reg_ans, *QUARTER, "valor_despesas", "unusable"
     )
 
 
 def read_generic_files(files: DataFrame) -> DataFrame:
-    """The records with a tax id in the generic files, with their archive's quarter."""
-    return _read_layout(files, "generic").select(
-        "file_id", "record_no", "cnpj", "razao_social", *QUARTER, "valor_despesas"
-    )
-
+    """The records with a tax id in the generic files, with their archive's quarter.
 
-def unusable_files(files: DataFrame, layout: str) -> DataFrame:
-    """The files of one layout that lack a required column, with the columns that were found."""
-    return (
-        file_layouts(files)
-        .where(~F.col("usable") & (F.col("layout") == layout))
-        .select("file_id", "archive_path", "file_name", "header", *POSITIONS)
+    A file that lacks a required column has one row instead, which describes it in ``unusable``.
+    """
+    return _read_layout(files, "generic").select(
+        "file_id", "record_no", "cnpj", "razao_social", *QUARTER, "valor_despesas", "unusable"
     )

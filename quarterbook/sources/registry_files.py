@@ -38,12 +38,13 @@ def _with_positions(files: DataFrame) -> DataFrame:
 
 
 def read_registry_files(files: DataFrame) -> DataFrame:
-    """Every record of the extracts in one schema, values trimmed and blank ones null."""
-    records = explode_records(_with_positions(files).where("usable"), file_key="file_id")
-    values = (cleaned(field_at("fields", name)).alias(name) for name in REGISTRY_COLUMNS)
-    return records.select("file_id", "record_no", *values)
-
+    """Every record of the extracts in one schema, values trimmed and blank ones null.
 
-def unusable_registry_files(files: DataFrame) -> DataFrame:
-    """The extracts without a registration or tax id column, which give no records."""
-    return _with_positions(files).where(~F.col("usable")).select("file_id", "file_name", "header")
+    An extract without a registration or tax id column has one row instead, which describes it in
+    ``unusable``.
+    """
+    report = F.when(~F.col("usable"), F.struct("file_id", "file_name", "header"))
+    blocks = _with_positions(files).withColumn("unusable", report)
+    values = (cleaned(field_at("fields", name)).alias(name) for name in REGISTRY_COLUMNS)
+    records = explode_records(blocks, block_key=["file_id"])
+    return records.select("file_id", "record_no", *values, "unusable")

@@ -5,6 +5,8 @@ from 0, and the file's ``first_line`` and ``is_utf8``, so any task can parse it
 of the file. Block 0 starts with the first line.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def as_blocks(files: DataFrame) -> DataFrame:
     ).drop("file_bytes")
 
 
+def encoding_name() -> Column:
+    """The name of the encoding in which a block is read."""
+    return F.when(F.col("is_utf8"), "utf-8").otherwise("latin-1")
+
+
 def with_header(blocks: DataFrame) -> DataFrame:
     """Add the file's decoded ``header``."""
     return computed_once(blocks, header=delimited.decode_header("first_line", "is_utf8"))
@@ -54,47 +61,49 @@ def find_column(names: ColumnOrName, *patterns: str) -> Column:
     return F.coalesce(*map(leftmost, patterns))
 
 
-def _dealt_out_in_slices(blocks: DataFrame, file_key: str) -> DataFrame:
+def _dealt_out_in_slices(blocks: DataFrame, block_key: Sequence[str]) -> DataFrame:
     """Cut each block's ``records`` into slices, and deal those out to all tasks."""
     last_record = F.greatest(F.size("records"), F.lit(1))
     slices = F.transform(
         F.sequence(F.lit(1), last_record, F.lit(_RECORDS_PER_SLICE)),
-        lambda start: F.struct(
-            start.alias("first_no"), F.slice("records", start, _RECORDS_PER_SLICE).alias("records")
-        ),
+        lambda start: F.slice("records", start, _RECORDS_PER_SLICE),
     )
-    others = blocks.drop("first_no", "records").columns
-    return blocks.select(*others, F.inline(slices)).hint("rebalance", file_key, "first_no")
+    others = blocks.drop("records").columns
+    sliced = blocks.select(*others, F.posexplode(slices).alias("slice_no", "records"))
+    return sliced.hint("rebalance", *block_key, "slice_no")
 
 
 def explode_records(
-    blocks: DataFrame, containing: Column | None = None, file_key: str | None = None
+    blocks: DataFrame,
+    wanted: Callable[[Column], Column] | None = None,
+    block_key: Sequence[str] = (),
 ) -> DataFrame:
     """One row per record of the ``usable`` blocks, split by their ``separator`` into ``fields``.
 
-    ``record_no`` counts a block's records from 1. Records without the text ``containing`` are
-    counted, but dropped before they are split. A block that isn't usable stays as one row without
-    fields. Where blocks are whole files, give their ``file_key``, and all tasks share a large one.
+    ``record_no`` counts a block's records from 1. Records whose text isn't ``wanted`` are counted,
+    but dropped where the block lies. A block that isn't usable stays as one row without fields.
+    Given the columns that tell blocks apart, all tasks share the remaining records of a large file.
     """
     body = F.when(
         F.col("block_no") == 0, F.substr("content", F.octet_length("first_line") + 2)
     ).otherwise(F.col("content"))
-    records = delimited.split_records(delimited.decode_text(body, "is_utf8"), "separator")
-    if containing is not None:
-        records = F.transform(records, lambda record: F.when(record.contains(containing), record))
+    records = F.transform(
+        delimited.split_records(delimited.decode_text(body, "is_utf8"), "separator"),
+        lambda text, offset: F.struct((offset + 1).alias("record_no"), text.alias("record")),
+    )
+    if wanted:
+        records = F.filter(records, lambda numbered: wanted(numbered["record"]))
 
     carried = blocks.drop("content", "first_line", "is_utf8", "header").columns
-    listed = blocks.select(
-        *carried, F.lit(1).alias("first_no"), F.when(F.col("usable"), records).alias("records")
-    )
-    if file_key:
-        listed = _dealt_out_in_slices(listed, file_key)
+    listed = blocks.select(*carried, F.when(F.col("usable"), records).alias("records"))
+    if block_key:
+        listed = _dealt_out_in_slices(listed, block_key)
     return (
-        listed.select(*carried, "first_no", F.posexplode_outer("records").alias("offset", "record"))
+        listed.select(*carried, F.inline_outer("records"))
         .where(F.col("record").isNotNull() | ~F.col("usable"))
         .select(
             *carried,
-            (F.col("first_no") + F.col("offset")).cast("bigint").alias("record_no"),
+            F.col("record_no").cast("bigint"),
             delimited.split_fields("record", "separator").alias("fields"),
         )
     )

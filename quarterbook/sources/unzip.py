@@ -12,7 +12,9 @@ import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
+from typing import IO
 
 import pyarrow as pa
 
@@ -36,8 +38,11 @@ BLOCK_SCHEMA = pa.schema(
 
 _READ_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
-# A quote that is still open after this much text is taken to be a stray one.
-_LONGEST_RECORD_BYTES = 64 << 20
+# Members that together fit in this many bytes are kept from the checksum test, not inflated again.
+_KEPT_BYTES = 16 << 20
+# A block must fit in one Spark value, also as decoded text. An archive with a record too long for
+# that is reported like a damaged one.
+_LARGEST_BLOCK_BYTES = 512 << 20
 
 # What the standard library raises on cut, garbled, encrypted or unsupported archives.
 _DAMAGE = (
@@ -56,70 +61,85 @@ _FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^SEP\n]*+'
 _WHOLE_RECORDS = rb"(?:%b(?:SEP%b)*+\n)*+" % (_FIELD, _FIELD)
 
 
-def _verify(member: zipfile.ZipExtFile) -> dict:
+def _verify(member: IO[bytes], digests: bool) -> dict:
     """Read a member to its end, which tests its checksum, and describe its bytes."""
     digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
     size, is_utf8 = 0, True
     while True:
         chunk = member.read(_READ_BYTES)
         size += len(chunk)
-        digest.update(chunk)
+        if digests:
+            digest.update(chunk)
         try:
             if is_utf8:
                 decoder.decode(chunk, final=not chunk)
         except UnicodeDecodeError:
             is_utf8 = False
         if not chunk:
-            return {"size_bytes": size, "sha256": digest.hexdigest(), "is_utf8": is_utf8}
+            sha256 = digest.hexdigest() if digests else None
+            return {"size_bytes": size, "sha256": sha256, "is_utf8": is_utf8}
 
 
-def _blocks(member: zipfile.ZipExtFile, block_bytes: int) -> Iterator[dict]:
-    """Cut a member between records. Joined again, the blocks are exactly its bytes."""
+def _blocks(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
+    """Cut a member between records, never within quotes. Joined again, the blocks are its bytes."""
     header = member.readline()
     first_line = header.removesuffix(b"\n")
     whole_records = re.compile(_WHOLE_RECORDS.replace(b"SEP", b";" if b";" in header else b","))
-    pending = b""
+    pending = member.read(block_bytes)
     while True:
+        end = whole_records.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1
+        unfinished = len(pending) - end
+        if unfinished >= _LARGEST_BLOCK_BYTES:
+            raise ValueError(f"a record or unclosed quote exceeds {_LARGEST_BLOCK_BYTES} bytes")
         # Doubling the read while no record ends keeps the rescans of a long record linear.
-        pending += member.read(max(block_bytes, len(pending)))
-        if not member.peek(1):
+        more = member.read(min(max(block_bytes, unfinished), _LARGEST_BLOCK_BYTES - unfinished))
+        if not more:
             yield {"first_line": first_line, "content": header + pending}
             return
-        if b'"' in pending and len(pending) < _LONGEST_RECORD_BYTES:
-            end = whole_records.match(pending).end()
-        else:
-            end = pending.rfind(b"\n") + 1
         if end:
             yield {"first_line": first_line, "content": header + pending[:end]}
-            header, pending = b"", pending[end:]
+            header = b""
+        pending = pending[end:] + more
 
 
-def _unpack(zip_bytes: bytes | None, block_bytes: int) -> Iterator[dict]:
+def _unpack(zip_bytes: bytes | None, block_bytes: int, digests: bool) -> Iterator[dict]:
     """The blocks of an archive's text members; or one error, if any member is damaged."""
-    members = []
+    members, kept, room = [], {}, _KEPT_BYTES
+
+    def opened(info: zipfile.ZipInfo) -> IO[bytes]:
+        return io.BytesIO(kept[info]) if info in kept else archive.open(info)
+
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
         for info in archive.infolist():
-            with archive.open(info) as member:
-                facts = _verify(member)
-            if info.filename.lower().endswith(TEXT_EXTENSIONS):
+            is_text = info.filename.lower().endswith(TEXT_EXTENSIONS)
+            if is_text and info.file_size <= room:
+                kept[info], room = archive.read(info), room - info.file_size
+            with opened(info) as member:
+                facts = _verify(member, digests and is_text)
+            if is_text and info.file_size >= _LARGEST_BLOCK_BYTES:
+                with opened(info) as member:
+                    deque(_blocks(member, block_bytes), maxlen=0)
+            if is_text:
                 members.append((info, {"member_name": info.filename, **facts}))
     except _DAMAGE as error:
         yield {"error": f"{type(error).__name__}: {error}", "member_no": 0, "block_no": 0}
         return
     for member_no, (info, facts) in enumerate(members, start=1):
-        with archive.open(info) as member:
+        with opened(info) as member:
             for block_no, block in enumerate(_blocks(member, block_bytes)):
                 yield {"member_no": member_no, "block_no": block_no, **facts, **block}
 
 
-def unpack_batches(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def unpack_batches(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, digests: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``archive_id, archive_path, zip_bytes`` into batches of blocks."""
     for batch in batches:
         rows, held = [], 0
         for archive_id, archive_path, zip_bytes in zip(*batch.columns):
             origin = {"archive_id": archive_id.as_py(), "archive_path": archive_path.as_py()}
-            for block in _unpack(zip_bytes.as_py(), block_bytes):
+            for block in _unpack(zip_bytes.as_py(), block_bytes, digests):
                 rows.append(origin | block)
                 held += len(block.get("content", b""))
                 if held >= _BATCH_BYTES:
