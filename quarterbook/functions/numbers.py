@@ -14,25 +14,23 @@ _MANTISSA = r"[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)"
 _NUMBER = rf"(?U)^\s*+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?)\s*+\z"
 # Numbers with such an exponent that are zero, or next to it, all the same.
 _VANISHING = rf"(?U)^\s*+(?:{_MANTISSA}[eE]-0*+[0-9]{{4,}}|[+-]?0++[.,]?0*+[eE][+-]?[0-9]++)\s*+\z"
+# The sign, whole part, fraction and exponent of any number.
+_PARTS = r"(?U)^\s*+([+-]?)(?=[.,]?[0-9])([0-9]*+)[.,]?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*+\z"
 # An amount with points between its thousands, such as 1.234,56.
 _GROUPED = r"^-?[0-9]{1,3}(?:\.[0-9]{3}){1,4},[0-9]{2}\z"
 
 
-def _parse_decimal(text: ColumnOrName, decimal_type: str) -> Column:
-    number = null_if_empty(F.regexp_extract(text, _NUMBER, 1))
-    return F.coalesce(
-        F.replace(number, F.lit(","), F.lit(".")).try_cast(decimal_type),
-        F.when(as_column(text).rlike(_VANISHING), F.lit(0).cast(decimal_type)),
-    )
-
-
-def parse_amount(text: ColumnOrName) -> Column:
+def parse_amount(text: ColumnOrName, decimal_type: str = AMOUNT) -> Column:
     """The number in the text, half-up to cents; null if it is unreadable or too large.
 
     A decimal comma or point is accepted, but no thousands separator: ``1.234`` alone can't tell
     one from the other.
     """
-    return _parse_decimal(text, AMOUNT)
+    number = null_if_empty(F.regexp_extract(text, _NUMBER, 1))
+    return F.coalesce(
+        F.replace(number, F.lit(","), F.lit(".")).try_cast(decimal_type),
+        F.when(as_column(text).rlike(_VANISHING), F.lit(0).cast(decimal_type)),
+    )
 
 
 def parse_grouped_amount(text: ColumnOrName) -> Column:
@@ -42,9 +40,20 @@ def parse_grouped_amount(text: ColumnOrName) -> Column:
 
 
 def parse_whole_number(text: ColumnOrName) -> Column:
-    """The number in the text, truncated toward zero; null if it is unreadable or too large."""
-    # A direct cast to int goes through a double, which would round 4.999... up first.
-    return _parse_decimal(text, "decimal(38,28)").cast("bigint").try_cast("int")
+    """The number in the text, truncated toward zero; null if it is unreadable or too large.
+
+    The fraction is cut off as text, since any numeric type would round 4.999... up first.
+    """
+    text = as_column(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in range(1, 5))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    width = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    return (
+        F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int"))
+        .when(~text.rlike(_PARTS), None)
+        .when((digits == "") | (width <= 0), 0)
+        .when(width <= 10, F.concat(sign, F.rpad(digits, width.cast("int"), "0")).try_cast("int"))
+    )
 
 
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.plans.consolidate import consolidate_archives, consolidate_ledger
-from quarterbook.plans.load import store_expenses, store_operators, store_summary
+from quarterbook.plans.load import store_accepted, store_operators
 from quarterbook.plans.summarize import summarize_expenses
 from quarterbook.reports.growth import top_growth
 from quarterbook.reports.states import expense_statistics, top_states
@@ -64,16 +64,17 @@ def build_warehouse(
         store_operators(warehouse, registry)
 
     def load_expenses() -> None:
-        rows = handed_over(EXPENSES_CSV)
+        screened = screen_expenses(handed_over(EXPENSES_CSV))
         with publishing_together(output) as drafts:
-            set_aside(rejected(screen_expenses(rows)), drafts / "rejected_expenses")
-            store_expenses(warehouse, rows, [*QUARTER, "cnpj"])
+            set_aside(rejected(screened), drafts / "rejected_expenses")
+            store_accepted(warehouse.expenses, screened, [*QUARTER, "cnpj"])
 
     def load_summary() -> None:
-        rows = handed_over(SUMMARY_CSV)
+        # A sum of valid amounts may be larger than any single amount.
+        screened = screen_summary(handed_over(SUMMARY_CSV), TOTAL)
         with publishing_together(output) as drafts:
-            set_aside(rejected(screen_summary(rows)), drafts / "rejected_summary")
-            store_summary(warehouse, rows, [F.desc("valor_total"), *SUMMARY])
+            set_aside(rejected(screened), drafts / "rejected_summary")
+            store_accepted(warehouse.summary, screened, [F.desc("valor_total"), *SUMMARY])
 
     every_stage = (consolidate, summarize, load_operators, load_expenses, load_summary)
     for stage in (consolidate, load_expenses) if expenses_only else every_stage:
@@ -106,8 +107,7 @@ def run_filings_to_top_states(
 ) -> DataFrame:
     """Take the newest ledger lines through every stage, and report the states that spend most."""
     warehouse = build_warehouse(spark, data_dir, output_dir, "ledger_lines", account, quarters)
-    mean = F.col("media_por_operadora").cast(TOTAL)
-    return top_states(warehouse.summary.read()).withColumn("media_por_operadora", mean)
+    return top_states(warehouse.summary.read())
 
 
 def run_archives_to_statistics(

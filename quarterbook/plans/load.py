@@ -56,14 +56,10 @@ def store_operators(warehouse: Warehouse, registry: DataFrame) -> int:
     return warehouse.operators.replace(checkpointed(registry_rules.storable_operators(registry)))
 
 
-def store_expenses(warehouse: Warehouse, imports: DataFrame, order: Order = FILE_ORDER) -> int:
-    """Replace all expenses with the acceptable rows of an expense file; return their number."""
-    return warehouse.expenses.replace(with_serial(accepted(screen_expenses(imports)), order, "id"))
-
-
-def store_summary(warehouse: Warehouse, imports: DataFrame, order: Order = FILE_ORDER) -> int:
-    """Replace the summary with the acceptable rows of a summary file; return their number."""
-    return warehouse.summary.replace(with_serial(accepted(screen_summary(imports)), order, "id"))
+def store_accepted(table: Table, screened: DataFrame, order: Order = FILE_ORDER) -> int:
+    """Replace the table with the screened rows that pass, numbered in order; count them."""
+    # Sorting reads its input twice, and the text should be parsed only once.
+    return table.replace(with_serial(checkpointed(accepted(screened)), order, "id"))
 
 
 def _load_counts(name: str, source: DataFrame, table: Table, amount: str | None) -> DataFrame:
@@ -94,8 +90,8 @@ def run_load_warehouse(
         warehouse.root,
         "load_warehouse",
         operators=store_operators(warehouse, registry),
-        expenses=store_expenses(warehouse, expenses),
-        summary=store_summary(warehouse, summary),
+        expenses=store_accepted(warehouse.expenses, screen_expenses(expenses)),
+        summary=store_accepted(warehouse.summary, screen_summary(summary)),
     )
     warehouse.register(database)
     counts = (
@@ -139,7 +135,8 @@ def run_load_summary(
 ) -> DataFrame:
     """Clean the summary file and store it as the typed, numbered summary table."""
     warehouse = Warehouse(output_folder(spark, output_dir, "load_summary"))
-    rows_loaded = store_summary(warehouse, read_table(spark, data_dir, "summary_imports"))
+    screened = screen_summary(read_table(spark, data_dir, "summary_imports"))
+    rows_loaded = store_accepted(warehouse.summary, screened)
     report_figures(warehouse.root, "load_summary", rows_loaded=rows_loaded)
     return warehouse.summary.read()
 

@@ -1,6 +1,6 @@
 """Stage two: validate the expense file, add states, and summarize it per name and state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.rules.registry import enrich
@@ -16,32 +16,31 @@ from quarterbook.sources.handoff import SUMMARY_CSV
 from quarterbook.sources.tables import read_table, read_table_or_empty
 from quarterbook.storage.files import Location
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import output_folder
+from quarterbook.storage.workspace import materialized, output_folder
 
 
-def _quarantine(imports: DataFrame, validated: DataFrame, output: Location) -> dict[str, int]:
-    """Keep the invalid rows in ``invalid_expenses``, and count how the rows fared."""
-    invalid = publish_parquet(invalid_rows(validated), output / "invalid_expenses")
-    rejected, bad_cnpj = invalid.agg(
-        F.count("*"), F.count_if(F.array_contains("reasons", "bad_cnpj"))
-    ).first()
-    rows_read = imports.count()
-    return {
-        "rows_read": rows_read,
-        "rows_valid": rows_read - rejected,
-        "rows_rejected": rejected,
-        "rows_rejected_for_cnpj": bad_cnpj,
-    }
+def _validate_once(imports: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The validated rows, kept for all their uses, and the counts of how they fared."""
+    figures = Observation()
+    counted = validate(imports).observe(
+        figures,
+        F.count("*").alias("rows_read"),
+        F.count_if("is_valid").alias("rows_valid"),
+        F.count_if(~F.col("is_valid")).alias("rows_rejected"),
+        F.count_if("bad_cnpj").alias("rows_rejected_for_cnpj"),
+    )
+    raw_if_needed = F.when(~F.col("is_valid"), F.col("raw"))
+    return materialized(counted.withColumn("raw", raw_if_needed)), figures.get
 
 
 def summarize_expenses(imports: DataFrame, registry: DataFrame, output: Location) -> DataFrame:
     """Write ``summary_csv`` and ``invalid_expenses``, and return the summary as read back."""
-    validated = validate(imports)
+    validated, figures = _validate_once(imports)
     valid = valid_rows(validated).select("cnpj", "razao_social", "valor_despesas")
     summary = summarize(enrich(valid, registry))
     with publishing_together(output) as drafts:
         publish_csv(by_descending_total(summary), drafts, SUMMARY_CSV)
-        figures = _quarantine(imports, validated, drafts)
+        publish_parquet(invalid_rows(validated), drafts / "invalid_expenses")
     report_figures(output, "summarize_expenses", **figures)
     return read_published_csv(output, SUMMARY_CSV).fillna("", "uf")
 
@@ -62,11 +61,10 @@ def run_validate_expenses(
 ) -> DataFrame:
     """Split the expense file into ``valid_expenses`` and ``invalid_expenses``; flag every row."""
     output = output_folder(spark, output_dir, "validate_expenses")
-    imports = read_table(spark, data_dir, "expense_imports")
-    validated = validate(imports)
+    validated, figures = _validate_once(read_table(spark, data_dir, "expense_imports"))
     with publishing_together(output) as drafts:
         publish_parquet(valid_rows(validated), drafts / "valid_expenses")
-        figures = _quarantine(imports, validated, drafts)
+        publish_parquet(invalid_rows(validated), drafts / "invalid_expenses")
     report_figures(output, "validate_expenses", **figures)
     return validated.select("row_id", "cnpj", "valor_despesas", *FAULTS, "is_valid")
 

@@ -1,38 +1,43 @@
 """Where the money is spent: totals, leaders and concentration by state and category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import rounded_ratio, share_of
 from quarterbook.operators.ordering import ranked_list, top_k, top_k_per_group, top_list
 from quarterbook.rules.screening import accepted, screen_summary
 from quarterbook.rules.totals import quarter_totals, with_known_state
-from quarterbook.schemas import AMOUNT, QUARTER, TOTAL
+from quarterbook.schemas import QUARTER, TOTAL
 from quarterbook.sinks.folders import publish_json
 from quarterbook.sources.tables import find_table, read_table
 from quarterbook.storage.workspace import output_folder
 
 
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary; without one, the rows that loading the summary file would store."""
-    stored = find_table(spark, data_dir, "stored_summary")
-    if stored is not None:
-        return stored
-    return accepted(screen_summary(read_table(spark, data_dir, "summary_imports")))
+    """The rows that loading the summary file would store; in a warehouse, its stored summary."""
+    imports = find_table(spark, data_dir, "summary_imports")
+    if imports is None:
+        return read_table(spark, data_dir, "stored_summary")
+    return accepted(screen_summary(imports))
 
 
 def _state_totals(summary: DataFrame) -> DataFrame:
     return summary.groupBy("uf").agg(
-        F.sum("valor_total").alias("total"), F.count("*").alias("rows")
+        F.sum("valor_total").cast(TOTAL).alias("total"), F.count("*").alias("rows")
     )
 
 
+def _mean(total: str, summary: DataFrame) -> Column:
+    """The mean over ``rows``, in the type of the summary's own totals, which it can't exceed."""
+    return rounded_ratio(total, "rows").cast(summary.schema["valor_total"].dataType)
+
+
 def top_states(summary: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` states with the highest total, with their mean per summary row."""
     states = _state_totals(summary.where(F.col("uf") != "")).select(
         "uf",
         F.col("total").alias("despesa_total"),
-        rounded_ratio("total", "rows").cast(AMOUNT).alias("media_por_operadora"),
+        _mean("total", summary).alias("media_por_operadora"),
     )
     return top_k(states, k, "despesa_total", "uf")
 
@@ -52,7 +57,7 @@ def expense_statistics(summary: DataFrame) -> DataFrame:
     )
     return overall.select(
         "total_despesas",
-        rounded_ratio("total_despesas", "rows").cast(AMOUNT).alias("media_despesas"),
+        _mean("total_despesas", summary).alias("media_despesas"),
         largest.scalar().alias("top_5_operadoras"),
         F.col("states").alias("despesas_por_uf"),
     )

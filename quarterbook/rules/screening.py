@@ -11,7 +11,7 @@ from quarterbook.functions.cnpj import strict_cnpj
 from quarterbook.functions.numbers import parse_amount, parse_whole_number
 from quarterbook.functions.text import cleaned
 from quarterbook.operators.projection import computed_once
-from quarterbook.schemas import FIRST_YEAR, LAST_YEAR, WIDTHS
+from quarterbook.schemas import AMOUNT, FIRST_YEAR, LAST_YEAR, WIDTHS
 
 
 def first_failure(**conditions: Column) -> Column:
@@ -61,12 +61,12 @@ def screen_expenses(imports: DataFrame) -> DataFrame:
     )
 
 
-def screen_summary(imports: DataFrame) -> DataFrame:
+def screen_summary(imports: DataFrame, total_type: str = AMOUNT) -> DataFrame:
     """A summary row needs a name and a total from 0 up. Its mean and deviation may be missing."""
     optional = ("media_por_trimestre", "desvio_padrao_despesas")
     return _screen(
         imports,
-        cut_to_width("razao_social") | {"valor_total": parse_amount("valor_total")},
+        cut_to_width("razao_social") | {"valor_total": parse_amount("valor_total", total_type)},
         cut_to_width("uf") | {name: parse_amount(name) for name in optional},
         blank_name=F.col("razao_social").isNotNull(),
         bad_amount=F.col("valor_total") >= 0,

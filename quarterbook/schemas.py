@@ -60,12 +60,7 @@ EXPENSE_AMOUNTS: Schema = {
     "valor_despesas": AMOUNT,
 }
 
-STORED_SUMMARY: Schema = {
-    "id": "bigint",
-    **SUMMARY,
-    "valor_total": AMOUNT,
-    "desvio_padrao_despesas": AMOUNT,
-}
+STORED_SUMMARY: Schema = {"id": "bigint", **SUMMARY, "desvio_padrao_despesas": AMOUNT}
 
 
 def ddl(schema: Schema) -> str:

@@ -87,6 +87,12 @@ def test_whole_numbers_are_truncated_toward_zero(check):
     check(numbers.parse_whole_number, cases | dict.fromkeys(["x", "3T", "202320232023", None]))
 
 
+def test_whole_numbers_are_read_alike_however_many_digits_they_have(check):
+    cases = {"4." + "9" * 60: 4, "4" + "9" * 60 + "e-60": 4, "0." + "0" * 1999 + "3e2000": 3}
+    cases |= {" -007,5 ": -7, ".5e1": 5, "1e-99999999999999999999": 0, "0e99999": 0}
+    check(numbers.parse_whole_number, cases | dict.fromkeys(["1e99999", "2147483648", ".", "e1"]))
+
+
 @few_tables
 @given(tables_of(st.tuples(st.integers(-(10**24), 10**24), st.integers(1, 10**24))))
 def test_ratios_are_rounded_once(spark, pairs):
