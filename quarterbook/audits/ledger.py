@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import parse_amount, parse_grouped_amount
 from quarterbook.functions.periods import parse_date, quarter_or_zero
 from quarterbook.functions.text import is_blank
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
 from quarterbook.rules.ledger import FILING, trial_balances
 from quarterbook.schemas import AMOUNT, QUARTER, TOTAL
@@ -75,11 +76,12 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
     key = [*FILING, "account"]
     closing = F.coalesce("closing", F.lit(0)).cast(AMOUNT).alias("closing")
     accounts = checkpointed(trial_balances(ledger).select(*key, closing))
-    # A chart of accounts has a few levels, and only prefixes of their widths can be codes.
-    (widths,) = accounts.agg(F.collect_set(F.length("account"))).first()
+    # Only a prefix as long as one of the filing's own codes can be such a code.
+    widths = accounts.groupBy(*FILING).agg(F.collect_set(F.length("account")).alias("width"))
     with_parent = (
-        accounts.withColumnsRenamed({"account": "child", "closing": "child_closing"})
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        lookup(accounts, widths, FILING, "inner")
+        .withColumnsRenamed({"account": "child", "closing": "child_closing"})
+        .withColumn("width", F.explode("width"))
         .where(F.col("width") < F.length("child"))
         .withColumn("account", F.left("child", "width"))
         .join(accounts, key)

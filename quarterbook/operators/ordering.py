@@ -54,7 +54,14 @@ def top_k_per_group(
 
 
 def with_serial(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2``, ... in the given order, without gaps.
+    """Number the rows ``after + 1``, ``after + 2``, ... in the given order, without gaps."""
+    return numbered_and_counted(rows, order, name, after)[0]
+
+
+def numbered_and_counted(
+    rows: DataFrame, order: Order, name: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """The rows as :func:`with_serial` numbers them, and how many there are.
 
     The rows are sorted into ranges, and each range starts where the ones before it end. The
     checkpoint pins the ranges, whose bounds Spark would otherwise draw anew for every use.
@@ -68,7 +75,8 @@ def with_serial(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     sizes = dict(ranges.groupBy("_range").count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
-    return ranges.withColumn(name, F.expr(f"array({starts})[_range] + _row")).drop("_range", "_row")
+    numbered = ranges.withColumn(name, F.expr(f"array({starts})[_range] + _row"))
+    return numbered.drop("_range", "_row"), sum(sizes.values())
 
 
 def with_running_sums(

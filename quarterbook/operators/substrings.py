@@ -1,46 +1,53 @@
 """Finding many needles in many texts with equi-joins, never by trying each needle on each text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import lookup
+from quarterbook.storage.workspace import materialized
 
 # A needle is filed under its first few characters: the greatest of these widths that it has.
 _ANCHOR_WIDTHS = (1, 4)
 
 
-def find_needles(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame:
-    """Each row once for every needle that its ``text`` contains.
+def _runs(text: str, width: int) -> Column:
+    """Every run of ``width`` consecutive characters, in order."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
+
+
+def _pieces(text: str, width: int) -> Column:
+    """At each position, the pieces as long as the needles that ``_lengths`` files under it."""
+
+    def starting_at(anchor: Column, offset: Column) -> Column:
+        lengths = F.coalesce(F.try_element_at("_lengths", anchor), F.array())
+        return F.transform(lengths, lambda length: F.substr(text, offset + 1, length))
+
+    return F.flatten(F.transform(_runs(text, width), starting_at))
+
+
+def find_needles(rows: DataFrame, key: str, text: str, needles: DataFrame) -> DataFrame:
+    """Each row, which has a unique ``key``, once for every needle that its ``text`` contains.
 
     ``needles`` has one column, which is added to the rows. Null and empty needles match nothing.
 
-    Every position of a text looks up the lengths of the needles that start as the text does there.
-    The pieces of just those lengths are then looked up whole. A piece equals at most one needle,
-    so the work grows with the texts and the matches, but not with the number of needles.
+    A text's distinct anchors look up the lengths of the needles that start with them. The pieces of
+    just those lengths are then looked up whole. Both look-ups carry the key alone, not the text. A
+    piece equals at most one needle, so the work doesn't grow with the number of needles.
     """
     (needle,) = needles.columns
-    needles = needles.where(F.length(needle) > 0).distinct()
-    widths = F.lit(list(_ANCHOR_WIDTHS))
-    width = F.array_max(F.filter(widths, lambda candidate: candidate <= F.length(needle)))
-    anchors = needles.groupBy(F.left(needle, width).alias("_anchor")).agg(
-        F.collect_set(F.length(needle)).alias("_lengths")
-    )
-
-    characters_left = F.length(text) - F.col("_start") + 1
-    positions = (
-        rows.where(F.length(text) > 0)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .withColumn("_width", F.explode(widths))
-        .where(F.col("_width") <= characters_left)
-        .withColumn("_anchor", F.substr(text, "_start", "_width"))
-    )
-    pieces = (
-        lookup(positions, anchors, ["_anchor"], "inner")
-        .withColumn("_length", F.explode("_lengths"))
-        .where(F.col("_length") <= characters_left)
-        .withColumn(needle, F.substr(text, "_start", "_length"))
-        # Only a piece's first occurrence goes on, which saves a shuffle to remove repeats.
-        .where(F.instr(text, F.col(needle)) == F.col("_start"))
-        .select(*rows.columns, needle)
+    # As written tables both have a shuffle of their own, so a common anchor's join can be split.
+    needles = materialized(needles.where(F.length(needle) > 0).distinct())
+    width = F.array_max(F.filter(F.lit(list(_ANCHOR_WIDTHS)), lambda n: n <= F.length(needle)))
+    by_anchor = needles.groupBy(F.left(needle, width).alias("_anchor"))
+    anchors = materialized(by_anchor.agg(F.collect_set(F.length(needle)).alias("_lengths")))
+
+    own_anchors = F.array_distinct(F.concat(*(_runs(text, n) for n in _ANCHOR_WIDTHS)))
+    leads = (
+        rows.select(key, F.explode(own_anchors).alias("_anchor"))
+        .join(anchors, "_anchor")
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_anchor", "_lengths"))).alias("_lengths"))
     )
-    return lookup(pieces, needles, [needle], "left_semi")
+    pieces = F.array_distinct(F.concat(*(_pieces(text, n) for n in _ANCHOR_WIDTHS)))
+    candidates = rows.join(leads, key).select(key, F.explode(pieces).alias(needle))
+    found = candidates.join(needles, needle, "left_semi")
+    return rows.join(found, key).select(*rows.columns, needle)

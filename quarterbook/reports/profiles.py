@@ -14,11 +14,13 @@ from quarterbook.schemas import EXPENSE_AMOUNTS, OPERATORS, QUARTER, conform
 from quarterbook.sinks.folders import publish_json, set_aside
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import checkpointed, materialized, output_folder
+from quarterbook.storage.workspace import checkpointed, output_folder
 
 HISTORY_PAGE_SIZE = 1_000
 
 _HISTORY_ORDER = (*QUARTER, "id")
+# Ids are unique, so those that differ only in so many low bits make a stretch of bounded length.
+_STRETCH_BITS = 16
 
 
 def _with_profile(per_operator: DataFrame, operators: DataFrame) -> DataFrame:
@@ -53,9 +55,20 @@ def requests_of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
 
 
 def operator_details(asked: DataFrame, operators: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Add the profile to each row of ``asked``; ``found_in`` is null for an unknown ``cnpj``."""
-    profiles = operator_profiles(operators, expenses).drop("valor_total")
-    return lookup(asked, materialized(profiles), ["cnpj"])
+    """Add the profile to each row of ``asked``; ``found_in`` is null for an unknown ``cnpj``.
+
+    Expenses are aggregated only for the tax ids that are asked for and not registered.
+    """
+    unregistered = asked.select("cnpj").distinct().join(operators, "cnpj", "left_anti")
+    names = expenses.select("cnpj", "razao_social")
+    filed = (
+        lookup(names, checkpointed(unregistered), ["cnpj"], "left_semi")
+        .groupBy("cnpj")
+        .agg(F.max("razao_social").alias("razao_social"), F.lit("expenses").alias("found_in"))
+    )
+    registered = operators.withColumn("found_in", F.lit("registry"))
+    profiles = registered.unionByName(checkpointed(filed), allowMissingColumns=True)
+    return lookup(asked, profiles, ["cnpj"])
 
 
 def numbered_history(expenses: DataFrame) -> DataFrame:
@@ -83,11 +96,14 @@ def _history_list() -> Column:
 def operator_documents(operators: DataFrame, expenses: DataFrame) -> DataFrame:
     """One row per operator: its profile and its whole history as ``despesas``.
 
-    A document is as large as its history. Where that can outgrow a row, use :func:`history_pages`.
+    A history is sorted in stretches by many tasks, and the last step only joins these up. Still, a
+    document is as large as its history. Where that can outgrow a row, use :func:`history_pages`.
     """
-    histories = expenses.groupBy("cnpj").agg(
-        F.max("razao_social").alias("razao_social"), _history_list().alias("despesas")
-    )
+    name = F.max("razao_social").alias("razao_social")
+    stretch = F.shiftright("id", _STRETCH_BITS).alias("stretch")
+    stretches = expenses.groupBy("cnpj", *QUARTER, stretch).agg(name, _history_list().alias("rows"))
+    in_order = F.sort_array(F.collect_list(F.struct(*QUARTER, "stretch", "rows")))
+    histories = stretches.groupBy("cnpj").agg(name, F.flatten(in_order["rows"]).alias("despesas"))
     return _with_profile(histories, operators).select(
         *OPERATORS, F.coalesce("despesas", F.array()).alias("despesas")
     )

@@ -7,9 +7,9 @@ from quarterbook.functions.numbers import divide_up, share_of
 from quarterbook.operators.ordering import (
     Order,
     highest_first,
+    numbered_and_counted,
     ranked_list,
     with_running_sums,
-    with_serial,
 )
 from quarterbook.rules.screening import first_failure
 from quarterbook.rules.totals import operator_totals
@@ -48,11 +48,21 @@ def operator_ranking(expenses: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) ->
 def operator_page(
     expenses: DataFrame, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """One page of the list. For the first few this is cheaper than ranking every operator."""
+    """One page of the list, with each operator's ``position``, the ``total`` and ``page_count``.
+
+    Every page costs the same, and one past the end is empty.
+    """
     if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} operators")
-    ranked = operator_totals(expenses).orderBy(*_ranking_order())
-    return ranked.offset((page_no - 1) * page_size).limit(page_size)
+    ranked, total = numbered_and_counted(operator_totals(expenses), _ranking_order(), "position")
+    before = min((page_no - 1) * page_size, total)
+    page = ranked.where(F.col("position").between(before + 1, before + page_size)).select(
+        *_ENTRY,
+        "position",
+        F.lit(total).cast("bigint").alias("total"),
+        divide_up(F.lit(total), page_size).alias("page_count"),
+    )
+    return page.orderBy("position").limit(page_size)
 
 
 def screen_page_requests(requests: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def page_answers(pages: DataFrame, expenses: DataFrame) -> DataFrame:
 
     The operators are ranked once. Each page then asks for its own positions, at most a hundred.
     """
-    ranked = with_serial(operator_totals(expenses), _ranking_order(), "position")
+    ranked, total = numbered_and_counted(operator_totals(expenses), _ranking_order(), "position")
     positions = F.sequence(_positions_before() + 1, _positions_before() + F.col("limit"))
     slots = (
         pages.select(F.col("page_no").alias("page"), F.col("page_size").alias("limit"))
@@ -92,7 +102,7 @@ def page_answers(pages: DataFrame, expenses: DataFrame) -> DataFrame:
         slots.join(ranked, "position", "left")
         .groupBy("page", "limit")
         .agg(ranked_list(filled, *_RANKED_BY).alias("data"))
-        .select("data", F.lit(ranked.count()).cast("bigint").alias("total"), "page", "limit")
+        .select("data", F.lit(total).cast("bigint").alias("total"), "page", "limit")
     )
 
 
@@ -104,7 +114,7 @@ def run_operator_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_operator_page(
     spark: SparkSession, data_dir: str, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """Show one page of the operator list."""
+    """Show one page of the operator list, with the paging figures."""
     return operator_page(read_table(spark, data_dir, "stored_expenses"), page_no, page_size)
 
 

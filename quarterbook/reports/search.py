@@ -63,11 +63,11 @@ def match_counts(searches: DataFrame, expenses: DataFrame) -> DataFrame:
     tally = (F.count("*").alias("found"), F.min(F.struct("rank", "cnpj")).alias("best"))
     texts = searches.select("search_text", digits_of("search_text").alias("digits"))
 
-    per_digits = find_needles(operators, "cnpj_digits", texts.select("digits"))
+    per_digits = find_needles(operators, "cnpj", "cnpj_digits", texts.select("digits"))
     per_digits = materialized(per_digits.groupBy("digits").agg(*tally))
     by_digits = lookup(texts, per_digits, ["digits"], "inner").drop("digits")
     by_name = (
-        find_needles(operators, "name", texts.select("search_text"))
+        find_needles(operators, "cnpj", "name", texts.select("search_text"))
         .where(~_found_by_digits())
         .unionByName(operators.withColumn("search_text", F.lit("")))
         .groupBy("search_text")

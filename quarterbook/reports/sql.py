@@ -155,7 +155,9 @@ OPERATOR_RANKING_SQL = f"""
     FROM {rules.OPERATOR_TOTALS} WINDOW ranking AS (ORDER BY valor_total DESC, cnpj)"""
 
 OPERATOR_PAGE_SQL = f"""
-    SELECT * FROM {rules.OPERATOR_TOTALS} ORDER BY valor_total DESC, cnpj LIMIT 10"""
+    SELECT cnpj, razao_social, valor_total, position, count(*) OVER () AS total,
+           (count(*) OVER () + 9) // 10 AS page_count
+    FROM ({OPERATOR_RANKING_SQL}) QUALIFY page_no = 1"""
 
 LIST_OPERATOR_PAGES_SQL = f"""
     WITH ranked AS (SELECT *, count(*) OVER () AS total FROM ({OPERATOR_RANKING_SQL})),

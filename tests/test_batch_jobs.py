@@ -16,7 +16,11 @@ from quarterbook.errors import MissingInputError
 from quarterbook.plans import consolidate, end_to_end, export, load, sql, summarize
 from quarterbook.plans.backfill import run_backfill_quarters
 from quarterbook.reports.profiles import run_operator_details, run_operator_documents
-from quarterbook.reports.ranking import run_list_operator_pages
+from quarterbook.reports.ranking import (
+    run_list_operator_pages,
+    run_operator_page,
+    run_operator_ranking,
+)
 from quarterbook.sinks.database import Database, embedded_database_url
 from quarterbook.sinks.zipped import read_zipped_csv
 from quarterbook.sources.handoff import EXPENSES_CSV, read_handoff
@@ -328,3 +332,48 @@ def test_the_constraint_check_tells_which_inputs_could_be_stored(spark, tmp_path
     assert run_check_constraints(spark, data_dir, output.path).count() == 23
     storable = {"registry_rows": True, "expense_imports": False, "summary_imports": True}
     assert reported_figures(output, "check_constraints") == {"storable": storable}
+
+
+def test_a_total_beyond_the_largest_amount_still_leads_the_states(spark, tmp_path):
+    large = [
+        LINE | {"line_id": n, "archive_path": f"2025/{n}T2025.zip", "vl_saldo_final": "6e15"}
+        for n in (1, 2)
+    ]
+    other = {"row_id": 2, "registro_ans": "8", "cnpj": CNPJS[1], "razao_social": "B", "uf": "RJ"}
+    lines = [*large, LINE | {"line_id": 3, "reg_ans": "8"}]
+    data_dir = write_tables(tmp_path, ledger_lines=lines, registry_rows=[*REGISTRY, other])
+    states = end_to_end.run_filings_to_top_states(spark, data_dir)
+    assert sorted(states.collect()) == [(1, "SP", 12 * 10**15, 12 * 10**15), (2, "RJ", 5, 5)]
+    assert [kind for _, kind in states.dtypes[2:]] == ["decimal(28,2)"] * 2
+
+
+def test_a_correction_of_equal_size_restarts_the_stages(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "data", ledger_lines=[LINE], registry_rows=REGISTRY)
+    end_to_end.run_filings_to_top_growth(spark, data_dir, output.path)
+    corrected = write_tables(tmp_path / "new", ledger_lines=[LINE | {"vl_saldo_final": "8"}])
+    old, new = (Path(top, "ledger_lines.parquet/part-0.parquet") for top in (data_dir, corrected))
+    assert old.stat().st_size == new.stat().st_size
+    old.write_bytes(new.read_bytes())
+    rerun = end_to_end.run_filings_to_top_growth(spark, data_dir, output.path)
+    assert rerun.first().valor_ultimo == 8
+
+
+def test_sql_names_follow_later_loads_of_their_own_warehouse(spark, tmp_path):
+    row = IMPORT | {"trimestre": "1", "ano": "2025"}
+    data_dir = write_tables(tmp_path / "data", expense_imports=[row])
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    load.run_load_warehouse(spark, data_dir, first)
+    load.run_append_expenses(spark, data_dir, first)
+    assert spark.table("expenses").count() == 2
+    load.run_load_warehouse(spark, data_dir, second)
+    load.run_append_expenses(spark, data_dir, first)
+    assert spark.table("expenses").count() == 1
+
+
+def test_pages_join_up_to_the_ranking_and_those_past_the_end_are_empty(spark, sample_dir):
+    ranking = run_operator_ranking(spark, sample_dir).orderBy("position").collect()
+    count = -(-len(ranking) // 100)
+    pages = [run_operator_page(spark, sample_dir, n + 1, 100).collect() for n in range(count)]
+    assert sum(pages, []) == [(*row[:4], len(ranking), count) for row in ranking]
+    for page_no in (5_000_000, 10**30):
+        assert run_operator_page(spark, sample_dir, page_no, 100).collect() == []

@@ -116,6 +116,7 @@ def test_every_contained_needle_is_found_once(spark):
     texts, needles = [*words(60, 30), None], [*words(200, 7), None]
     found = find_needles(
         spark.createDataFrame(enumerate(texts), "id int, text string"),
+        "id",
         "text",
         spark.createDataFrame(zip(needles), "needle string"),
     )

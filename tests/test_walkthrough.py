@@ -143,7 +143,7 @@ def test_the_statistics(root):
 
 def test_one_page_of_the_list(spark, warehouse):
     page = ranking.run_operator_page(spark, warehouse, page_no=2, page_size=2)
-    assert page.drop("cnpj").collect() == [("GAMA", 140), ("EPSILON", 90)]
+    assert page.drop("cnpj").collect() == [("GAMA", 140, 3, 5, 3), ("EPSILON", 90, 4, 5, 3)]
     with pytest.raises(ValueError):
         ranking.run_operator_page(spark, warehouse, page_size=101)
 
