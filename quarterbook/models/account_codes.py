@@ -7,12 +7,11 @@ the lines; only the final look-up touches lines again.
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import cleaned, empty_if_null, folded, trigrams
-from quarterbook.models.token_classifier import fit_token_classifier, with_prediction
+from quarterbook.models.token_classifier import TokenClassifier
 from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
@@ -35,7 +34,7 @@ class AccountModel:
     """The ``usual`` account of each known wording, and the classifier for the others."""
 
     known: DataFrame
-    classifier: PipelineModel | None
+    classifier: TokenClassifier
 
     @classmethod
     def fit(cls, counts: DataFrame) -> "AccountModel":
@@ -44,24 +43,24 @@ class AccountModel:
         usual = keep_first(counts.dropna(subset="descricao"), ["descricao"], commonest_first)
         examples = _with_tokens(counts).withColumnsRenamed({"account": "label", "count": "weight"})
         known = usual.select("descricao", F.col("account").alias("usual"))
-        return cls(known, fit_token_classifier(examples))
+        return cls(known, TokenClassifier.fit(examples))
 
     @classmethod
     def load(cls, folder: Location) -> "AccountModel":
         """The model that :meth:`save` wrote."""
         known = folder.spark.read.parquet((folder / "known_wordings").path)
-        return cls(known, PipelineModel.load((folder / "classifier").path))
+        return cls(known, TokenClassifier.load(folder / "classifier"))
 
     def save(self, folder: Location) -> None:
         """Write both parts, replacing an earlier model."""
         with publishing(folder) as draft:
             self.known.write.parquet((draft / "known_wordings").path)
-            self.classifier.save((draft / "classifier").path)
+            self.classifier.save(draft / "classifier")
 
     def predict(self, wordings: DataFrame) -> DataFrame:
         """Each distinct ``descricao``, a null one too, with its ``predicted`` account."""
         distinct = _with_tokens(wordings.select("descricao").distinct())
-        guessed = with_prediction(distinct, self.classifier).join(self.known, "descricao", "left")
+        guessed = self.classifier.predict(distinct).join(self.known, "descricao", "left")
         return guessed.select("descricao", F.coalesce("usual", "predicted").alias("predicted"))
 
 
@@ -89,8 +88,7 @@ def run_recover_account_codes(
     is_training = F.col("split") == "train"
 
     model = AccountModel.fit(counts.where(is_training))
-    if model.classifier:
-        model.save(output / "account_model")
+    model.save(output / "account_model")
     predictions = materialized(model.predict(counts.where(~is_training)))
 
     right = F.when(F.col("predicted") == F.col("account"), F.col("count")).otherwise(0)

@@ -1,9 +1,13 @@
 """Ranking filings by how far their trial balances lie from those of comparable filers.
 
 Each line is measured twice, in logarithms. Its ``proportion`` is its balance relative to the size
-of its filing, and its ``movement`` is its closing over its opening balance. What is usual is
-learned per account, quarter of the year and operator category, as a median and a spread between
-quartiles, which the anomalies themselves can't drag along.
+of its filing, and its ``movement`` is its closing over its opening balance. A filing as a whole is
+measured three times, under the account ``*``: by the share of the usual accounts that are
+``missing``, the share of its own that are ``unreadable``, and the ``size_jump`` from the closest in
+size of its filer's other quarters.
+
+What is usual is learned per account, quarter of the year and operator category, as a median and a
+spread between quartiles, which the anomalies themselves can't drag along.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,11 +18,14 @@ from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_serial
 from quarterbook.rules.ledger import FILING, trial_balances
+from quarterbook.rules.quarters import with_named_quarter
+from quarterbook.schemas import QUARTER
 from quarterbook.sinks.folders import publish_parquet
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import checkpointed, materialized, output_folder
 
-MEASURES = ("proportion", "movement")
+LINE_MEASURES = ("proportion", "movement")
+FILING_MEASURES = ("missing", "unreadable", "size_jump")
 
 _SEASONAL_ACCOUNT = ("account", "trimestre")
 _PEERS = (*_SEASONAL_ACCOUNT, "measure", "modalidade")
@@ -45,28 +52,60 @@ def _categories(registry: DataFrame) -> DataFrame:
     return keep_first(rows.dropna(subset="reg_ans"), ["reg_ans"], "row_id").drop("row_id")
 
 
-def measure_lines(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """One ``value`` per filing, account and ``measure``, with the filer's category."""
-    balances = checkpointed(trial_balances(ledger).dropna(subset="closing").drop("line_id"))
+def _describe_filings(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trial balances, and per filing its ``size`` and its missing and unreadable shares."""
+    balances = checkpointed(trial_balances(ledger).drop("line_id"))
     level = _signed_log("closing")
-    usual_levels = balances.groupBy(*_SEASONAL_ACCOUNT).agg(
-        F.percentile_approx(level, 0.5, _ACCURACY).alias("usual_level")
+    chart = materialized(
+        balances.groupBy(*_SEASONAL_ACCOUNT).agg(
+            F.percentile_approx(level, 0.5, _ACCURACY).alias("usual_level"),
+            F.count("*").alias("filings"),
+        )
     )
-    # A filing's size is how far its accounts typically exceed their usual levels. The window holds
-    # one line per account of the chart.
-    size = F.median(level - F.col("usual_level")).over(Window.partitionBy(*FILING))
-    measured = lookup(balances, materialized(usual_levels), _SEASONAL_ACCOUNT, "inner").select(
-        *FILING,
-        "account",
-        (level - size).alias("proportion"),
-        F.when(F.col("opening") != 0, level - _signed_log("opening")).alias("movement"),
+    described = lookup(balances, chart, _SEASONAL_ACCOUNT, "inner")
+    # A filing's size is how far its accounts typically exceed their usual levels.
+    filings = materialized(
+        described.groupBy(*FILING).agg(
+            F.percentile_approx(level - F.col("usual_level"), 0.5, _ACCURACY).alias("size"),
+            F.sum("filings").alias("covered"),
+            F.avg(F.isnull("closing").cast("int")).alias("unreadable"),
+        )
     )
+    expected = chart.groupBy("trimestre").agg(F.sum("filings").alias("expected"))
+    missing = 1 - F.col("covered") / F.col("expected")
+    return balances, filings.join(F.broadcast(expected), "trimestre").withColumn("missing", missing)
+
+
+def _measure_wholes(ledger: DataFrame, filings: DataFrame) -> DataFrame:
+    """The :data:`FILING_MEASURES` of every filing, also of one without a single account code."""
+    named = with_named_quarter(ledger).select(*FILING).distinct()
+    everyone = named.withColumn("reg_ans", registration_key("reg_ans")).dropna().distinct()
+    # The window holds at most one row per calendar quarter.
+    by_size = Window.partitionBy("reg_ans").orderBy("size", *QUARTER)
+    above, below = (F.col("size") - other("size").over(by_size) for other in (F.lag, F.lead))
+    jump = F.when(above <= -below, above).otherwise(F.coalesce(below, above))
     return (
-        checkpointed(measured.join(_categories(registry), "reg_ans", "left"))
-        .withColumn("modalidade", empty_if_null("modalidade"))
-        .unpivot([*FILING, "modalidade", "account"], list(MEASURES), "measure", "value")
-        .dropna(subset="value")
+        everyone.join(filings, list(FILING), "left")
+        .fillna(1.0, "missing")
+        .withColumns({"size_jump": jump, "account": F.lit("*")})
+        .unpivot([*FILING, "account"], list(FILING_MEASURES), "measure", "value")
+    )
+
+
+def measure_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """One ``value`` per filing, account and ``measure``, with the filer's category."""
+    balances, filings = _describe_filings(ledger)
+    level = _signed_log("closing")
+    sized = lookup(balances, filings.select(*FILING, "size"), FILING, "inner").withColumns(
+        {
+            "proportion": level - F.col("size"),
+            "movement": F.when(F.col("opening") != 0, level - _signed_log("opening")),
+        }
     )
+    lines = sized.unpivot([*FILING, "account"], list(LINE_MEASURES), "measure", "value")
+    measured = lines.unionByName(_measure_wholes(ledger, filings)).dropna(subset="value")
+    categorized = measured.join(materialized(_categories(registry)), "reg_ans", "left")
+    return checkpointed(categorized.withColumn("modalidade", empty_if_null("modalidade")))
 
 
 def learn_norms(measured: DataFrame) -> DataFrame:
@@ -84,11 +123,15 @@ def learn_norms(measured: DataFrame) -> DataFrame:
 
 
 def score_filings(measured: DataFrame, norms: DataFrame) -> DataFrame:
-    """Rank filings by ``score``, the root mean square of their deviations in spreads.
+    """Rank filings by ``score``, in spreads.
 
+    Its square is the mean squared deviation of the lines, plus those of the filing as a whole.
     ``top_account``, ``top_measure`` and ``top_deviation`` tell an auditor where to look first.
     """
     deviation = (F.col("value") - F.col("usual")) / F.col("spread")
+    is_whole = F.col("measure").isin(*FILING_MEASURES)
+    of_lines = F.zeroifnull(F.avg(F.when(~is_whole, deviation * deviation)))
+    of_whole = F.sum(F.when(is_whole, deviation * deviation))
     worst = F.struct(
         F.abs(deviation).alias("distance"),
         F.col("account").alias("top_account"),
@@ -100,7 +143,7 @@ def score_filings(measured: DataFrame, norms: DataFrame) -> DataFrame:
         .groupBy(*FILING, "modalidade")
         .agg(
             F.count_if(F.col("measure") == "proportion").alias("account_count"),
-            F.round(F.sqrt(F.avg(deviation * deviation)), 4).alias("score"),
+            F.round(F.sqrt(of_lines + of_whole), 4).alias("score"),
             F.max(worst).alias("worst"),
         )
         .select("*", "worst.*")
@@ -116,5 +159,5 @@ def run_score_filing_anomalies(
     """Rank all filings by how unusual their balances are, and save the learned ``norms``."""
     output = output_folder(spark, output_dir, "score_filing_anomalies")
     ledger = read_table(spark, data_dir, "ledger_lines")
-    measured = measure_lines(ledger, read_table(spark, data_dir, "registry_rows"))
+    measured = measure_filings(ledger, read_table(spark, data_dir, "registry_rows"))
     return score_filings(measured, publish_parquet(learn_norms(measured), output / "norms"))

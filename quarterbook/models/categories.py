@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import cleaned, empty_if_null
-from quarterbook.models.token_classifier import fit_token_classifier, with_prediction
+from quarterbook.models.token_classifier import TokenClassifier
 from quarterbook.sinks.folders import publishing
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
@@ -37,11 +37,12 @@ def category_examples(operators: DataFrame, expenses: DataFrame) -> DataFrame:
 
 
 def run_classify_operator_category(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_count: int = 3
 ) -> DataFrame:
     """Predict every stored operator's category, and save ``category_model``.
 
-    It reports the accuracy on the held-out operators, and that of the commonest category.
+    It reports the accuracy on the held-out operators, and that of the commonest category. A word
+    in fewer than ``min_count`` names counts as a proper name, which says nothing about others.
     """
     output = output_folder(spark, output_dir, "classify_operator_category")
     operators = read_table(spark, data_dir, "stored_operators")
@@ -50,15 +51,11 @@ def run_classify_operator_category(
     training = examples.where(F.col("split") == "train").select(
         "tokens", F.col("modalidade").alias("label"), F.lit(1).alias("weight")
     )
-    # A word in only one or two names is a proper name, which says nothing about other operators.
-    model = fit_token_classifier(training, min_count=3)
-    predictions = with_prediction(examples, model)
-    if model is None:
-        return predictions
-
+    model = TokenClassifier.fit(training, min_count)
     with publishing(output / "category_model") as draft:
-        model.save(draft.path)
-    commonest = model.stages[-1].getLabels()[0]
+        model.save(draft)
+
+    predictions, commonest = model.predict(examples), model.commonest_label()
     accuracy = predictions.where(F.col("split") == "test").agg(
         F.count("*").alias("operators_tested"),
         F.avg((F.col("modalidade") == F.col("predicted")).cast("int")).alias("accuracy"),

@@ -1,45 +1,97 @@
-"""A naive Bayes classifier over arrays of tokens. It learns by counting, so it is repeatable."""
+"""A naive Bayes classifier over arrays of tokens, whose model is two tables of any size.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+It learns by counting and scores by joining. Logarithms are kept as whole millionths, so that their
+sums don't depend on the order of the rows, and the same input always gives the same predictions.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model is a matrix of labels by tokens that every task holds, so both have a ceiling.
-MAX_LABELS = 1_000
-MAX_TOKENS = 8_192
+from quarterbook.operators.joins import lookup
+from quarterbook.storage.files import Location
+from quarterbook.storage.workspace import materialized
+
+_SMOOTHING = 0.1
 
 
-def _commonest(values: DataFrame, limit: int) -> list[tuple[str, int]]:
-    counts = values.groupBy("value").agg(F.sum("weight").alias("weight"))
-    return counts.orderBy(F.desc("weight"), "value").limit(limit).collect()
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) * 1e6).cast("bigint")
 
 
-def fit_token_classifier(examples: DataFrame, min_count: int = 1) -> PipelineModel | None:
-    """Learn ``label`` from ``tokens``, each example counting ``weight`` times; None without any.
+@dataclass(frozen=True)
+class TokenClassifier:
+    """A label scores its ``prior``, its ``per_token`` for each known token, and their ``lift``.
 
-    The model adds ``predicted`` to a table with ``tokens``. It ignores tokens seen fewer than
-    ``min_count`` times, and answers the commonest label where it knows no token.
+    ``lifts`` has a row only for the tokens and labels that were seen together.
     """
-    labels = _commonest(examples.select(F.col("label").alias("value"), "weight"), MAX_LABELS)
-    if not labels:
-        return None
-    labels = [label for label, _ in labels]
-    tokens = _commonest(examples.select(F.explode("tokens").alias("value"), "weight"), MAX_TOKENS)
-    vocabulary = [token for token, count in tokens if count >= min_count] or [""]
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    indexer = StringIndexerModel.from_labels(labels, "label", "label_index", "skip")
-    bayes = NaiveBayes(labelCol="label_index", weightCol="weight", smoothing=0.1)
-    fitted = bayes.fit(indexer.transform(vectorizer.transform(examples)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([vectorizer, fitted, namer])
-
-
-def with_prediction(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace ``tokens`` by the ``predicted`` label, which is null without a model."""
-    kept = rows.drop("tokens")
-    if model is None:
-        return kept.withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(rows).select(*kept.columns, "predicted")
+
+    labels: DataFrame
+    lifts: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, min_count: int = 1) -> "TokenClassifier":
+        """Learn ``label`` from ``tokens``, each example counting ``weight`` times.
+
+        Tokens seen fewer than ``min_count`` times stay unknown.
+        """
+        weight = F.sum("weight").alias("weight")
+        uses = examples.select("label", "weight", F.explode("tokens").alias("token"))
+        counts = materialized(uses.groupBy("token", "label").agg(weight))
+        vocabulary = counts.groupBy("token").agg(weight).where(F.col("weight") >= min_count)
+        vocabulary = materialized(vocabulary.select("token"))
+        known = lookup(counts, vocabulary, ["token"], "left_semi")
+
+        smoothed = F.zeroifnull("uses") + _SMOOTHING * max(vocabulary.count(), 1)
+        sizes = known.groupBy("label").agg(F.sum("weight").alias("uses"))
+        labels = examples.groupBy("label").agg(weight).join(sizes, "label", "left")
+        scores = {"prior": _log(F.col("weight")), "per_token": _log(_SMOOTHING / smoothed)}
+        lift = _log(1 + F.col("weight") / _SMOOTHING).alias("lift")
+        tables = labels.withColumns(scores), known.select("token", "label", lift)
+        return cls(*map(materialized, tables))
+
+    @classmethod
+    def load(cls, folder: Location) -> "TokenClassifier":
+        """The model that :meth:`save` wrote."""
+        read = folder.spark.read.parquet
+        return cls(read((folder / "labels").path), read((folder / "lifts").path))
+
+    def save(self, folder: Location) -> None:
+        """Write both tables into a new folder."""
+        self.labels.write.parquet((folder / "labels").path)
+        self.lifts.write.parquet((folder / "lifts").path)
+
+    def commonest_label(self) -> str | None:
+        """The label with the most weight, the least of them in a tie; None if there is none."""
+        return self.labels.agg(F.min_by("label", F.struct(-F.col("weight"), "label"))).first()[0]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by the ``predicted`` label.
+
+        That is the best of the labels seen with any of the tokens, or else the commonest one.
+        """
+        keyed = materialized(rows.withColumn("_case", F.unhex(F.md5(F.to_json("tokens")))))
+        uses = keyed.select("_case", "tokens").distinct().withColumn("token", F.explode("tokens"))
+        # Exactly one row of each token is marked, which lets a sum count a case's known tokens.
+        firsts = self.lifts.groupBy("token").agg(F.min("label").alias("first_label"))
+        lifts = materialized(lookup(self.lifts, firsts, ["token"], "inner"))
+        evidence = materialized(
+            lookup(uses.drop("tokens"), lifts, ["token"], "inner")
+            .groupBy("_case", "label")
+            .agg(
+                F.sum("lift").alias("lift"),
+                F.count_if(F.col("label") == F.col("first_label")).alias("marked"),
+            )
+        )
+        sizes = evidence.groupBy("_case").agg(F.sum("marked").alias("known"))
+        score = F.col("prior") + F.col("known") * F.col("per_token") + F.col("lift")
+        best = (
+            lookup(evidence, self.labels, ["label"], "inner")
+            .join(sizes, "_case")
+            .groupBy("_case")
+            .agg(F.min_by("label", F.struct(-score, "label")).alias("predicted"))
+        )
+        predicted = F.coalesce("predicted", F.lit(self.commonest_label())).alias("predicted")
+        answered = lookup(keyed.drop("tokens"), materialized(best), ["_case"])
+        return answered.select(*rows.drop("tokens").columns, predicted)

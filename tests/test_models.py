@@ -4,10 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 
 from quarterbook.models import forecast
@@ -16,7 +16,7 @@ from quarterbook.models.anomalies import run_score_filing_anomalies
 from quarterbook.models.categories import category_examples, run_classify_operator_category
 from quarterbook.models.imputation import run_impute_missing_quarters
 from quarterbook.models.peer_groups import cluster_operators, run_cluster_operators
-from quarterbook.models.token_classifier import with_prediction
+from quarterbook.models.token_classifier import TokenClassifier
 from quarterbook.rules.sql import QUARTER_TOTALS
 from quarterbook.rules.totals import latest_index, quarter_totals
 from quarterbook.sources.tables import read_table
@@ -155,8 +155,8 @@ def test_categories_beat_the_commonest_and_the_saved_model_scores_alike(spark, s
 
     tables = ("stored_operators", "stored_expenses")
     store = (read_table(spark, sample_dir, name) for name in tables)
-    model = PipelineModel.load((output / "category_model").path)
-    assert Counter(with_prediction(category_examples(*store), model).collect()) == Counter(rows)
+    model = TokenClassifier.load(output / "category_model")
+    assert Counter(model.predict(category_examples(*store)).collect()) == Counter(rows)
 
 
 def test_categories_are_learned_from_training_rows_only(spark, tmp_path):
@@ -175,6 +175,13 @@ def test_categories_are_learned_from_training_rows_only(spark, tmp_path):
     ]
 
 
+def test_every_label_is_learned_however_many_labels_and_tokens_there_are(spark):
+    examples = [([f"word{n}", f"group{n % 100}"], f"label{n % 1200}", 1) for n in range(9600)]
+    table = spark.createDataFrame(examples, "tokens array<string>, label string, weight int")
+    predictions = TokenClassifier.fit(table).predict(table).collect()
+    assert len(predictions) == 9600 and all(row.predicted == row.label for row in predictions)
+
+
 def test_account_codes_do_as_well_as_the_commonest_per_wording(spark, data_dir, output):
     wordings, counts, expected = {}, defaultdict(Counter), []
     for line in read_rows(data_dir, "ledger_lines"):
@@ -221,6 +228,32 @@ def test_planted_anomalies_rank_first_and_large_filers_do_not(spark, tmp_path):
     assert ranked[1].score > 10 * ranked[2].score
 
 
+def test_unreadable_incomplete_and_outsized_filings_rank_first(spark, tmp_path):
+    draw = random.Random(7)
+    shares = {"1": 0.5, "2": 0.3, "31": 1.0, "41": 0.8, "46": 0.1}
+    unreadable, incomplete, outsized, uncoded = ("3", 1), ("14", 2), ("25", 3), ("36", 1)
+    lines = []
+    for filer in map(str, range(60)):
+        size = 10 ** draw.uniform(4, 9)
+        for quarter, (account, share) in product((1, 2, 3), shares.items()):
+            filing = (filer, quarter)
+            closing = size * share * draw.uniform(0.9, 1.1) * (1000 if filing == outsized else 1)
+            if filing != incomplete or account == "1":
+                line = {"line_id": len(lines), "archive_path": f"2025/{quarter}T2025.zip"}
+                line["cd_conta_contabil"] = " " if filing == uncoded else account
+                line["vl_saldo_final"] = "n/d" if filing == unreadable else f"{closing:.2f}"
+                lines.append(line | {"reg_ans": filer})
+    data_dir = write_tables(tmp_path, ledger_lines=lines, registry_rows=[])
+    ranked = sorted(run_score_filing_anomalies(spark, data_dir).collect())
+    assert len(ranked) == 180
+    assert {(row.reg_ans, row.trimestre): row.top_measure for row in ranked[:4]} == {
+        unreadable: "unreadable",
+        incomplete: "missing",
+        outsized: "size_jump",
+        uncoded: "missing",
+    }
+
+
 def test_a_huge_negative_balance_gets_a_finite_anomaly_score(spark, tmp_path):
     line = {"archive_path": "2025/1T2025.zip", "cd_conta_contabil": "41", "vl_saldo_inicial": "5"}
     lines = [
@@ -232,7 +265,7 @@ def test_a_huge_negative_balance_gets_a_finite_anomaly_score(spark, tmp_path):
     assert worst.reg_ans == "-9e15" and math.isfinite(worst.score)
 
 
-def test_every_readable_filing_gets_one_finite_anomaly_score(spark, awkward_dir):
+def test_every_filing_gets_one_finite_anomaly_score(spark, awkward_dir):
     ranked = sorted(run_score_filing_anomalies(spark, awkward_dir).collect())
     assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
     assert len({(row.reg_ans, row.ano, row.trimestre) for row in ranked}) == len(ranked) > 100
