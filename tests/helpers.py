@@ -1,5 +1,6 @@
 """Writing small input tables, and comparing results regardless of row order."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from quarterbook.functions.text import WHITE_SPACE
 from quarterbook.sources.tables import INPUT_TABLES
 from quarterbook.storage.journal import Journal
 
@@ -45,11 +47,9 @@ def read_rows(folder: object, table: str | None = None) -> list[dict]:
 def query_duckdb(data_dir: str, sql: str) -> list[dict]:
     """Run SQL over the folder's input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -98,6 +98,24 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the physical plan of every query run within it."""
+    folder = Path(spark.conf.get("spark.eventLog.dir"))
+
+    def event_log() -> Path:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return next(folder.glob("local-*"))
+
+    plans, start = [], event_log().stat().st_size
+    yield plans
+    with event_log().open("rb") as lines:
+        lines.seek(start)
+        events = (json.loads(line) for line in lines if b"SQLExecutionStart" in line[:100])
+        # Trimming puts line breaks into a plan's text, which should have one line per step.
+        plans += [event["physicalPlanDescription"].replace(WHITE_SPACE, "") for event in events]
+
+
 class Stopped(Exception):
     """Stands for the job's process being killed."""
 

@@ -18,7 +18,10 @@ from quarterbook.sinks.zipped import publish_zipped_csv, read_zipped_csv
 from quarterbook.sources.handoff import EXPENSES_CSV
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.warehouse import Warehouse
-from tests.helpers import read_rows, settings
+from tests.helpers import executed_plans, read_rows, settings
+
+# Joins of all rows with all, row-wise Python, and a sort of everything in one task.
+UNSCALABLE = r"Cartesian|NestedLoop|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
 def plan_of(rows) -> str:
@@ -43,8 +46,41 @@ def plan_of(rows) -> str:
     ],
 )
 def test_large_tables_need_no_cross_join_broadcast_python_or_single_task(spark, awkward_dir, job):
-    plan = plan_of(find_jobs()[job](spark, awkward_dir))
+    with executed_plans(spark) as earlier:
+        plan = plan_of(find_jobs()[job](spark, awkward_dir))
     assert not re.findall("Cartesian|Broadcast|Python|Arrow|Pandas|SinglePartition", plan)
+    assert not re.findall(UNSCALABLE, "".join(earlier))
+
+
+# Each main job with one of its inputs, by a column that no other table has.
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        ("consolidate_archives", "zip_bytes"),
+        ("consolidate_ledger", "vl_saldo_final"),
+        ("summarize_expenses", "valor_despesas:string"),
+        ("load_warehouse", "valor_despesas:string"),
+        ("read_ledger_files", "file_bytes"),
+        ("read_registry_files", "file_bytes"),
+        ("operator_page", "valor_despesas"),
+        ("top_states", "valor_total"),
+    ],
+)
+def test_every_plan_of_a_main_job_scales_and_input_is_parsed_once(spark, awkward_dir, job, column):
+    in_full = settings(spark, {"spark.sql.maxMetadataStringLength": "10000"})
+    with in_full, executed_plans(spark) as plans:
+        find_jobs()[job](spark, awkward_dir).collect()
+    assert not re.findall(UNSCALABLE, "".join(plans))
+    scans = re.findall(f"FileScan.*{re.escape(awkward_dir)}.*ReadSchema.*{column}", "".join(plans))
+    assert len(scans) == 1
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_search_does_not_shuffle_a_name_with_each_of_its_pieces(spark, awkward_dir):
+    plan = plan_of(find_jobs()["search_request_matches"](spark, awkward_dir))
+    generators = re.findall(r"Generate explode\(.*\), \[(.*?)\], false", plan)
+    assert generators and not any("name#" in carried for carried in generators)
 
 
 def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, awkward_dir):
