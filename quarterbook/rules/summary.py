@@ -4,7 +4,7 @@ It is computed through *moments*, which can be merged: the row count, the exact
 summed squared deviations from the mean.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import rounded_ratio
@@ -32,21 +32,20 @@ def moments(expenses: DataFrame) -> DataFrame:
     )
 
 
-def merge_moments(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The moments of two sets of expenses together, by the pairwise update of Chan et al."""
-    both = first.alias("a").join(second.alias("b"), list(SUMMARY_KEY), "full")
-
-    def added(name: str) -> Column:
-        return F.coalesce(f"a.{name}", F.lit(0)) + F.coalesce(f"b.{name}", F.lit(0))
-
-    count_a, count_b = F.col("a.row_count"), F.col("b.row_count")
-    gap = (F.col("a.valor_total") / count_a - F.col("b.valor_total") / count_b).cast("double")
-    between = F.coalesce(gap * gap * count_a * count_b / (count_a + count_b), F.lit(0.0))
-    merged = both.select(
-        *SUMMARY_KEY,
-        added("row_count").alias("row_count"),
-        added("valor_total").alias("valor_total"),
-        (added("squared_deviations") + between).alias("squared_deviations"),
+def merge_moments(parts: DataFrame) -> DataFrame:
+    """One row of moments per key, from those of several sets of expenses, one row for each set.
+
+    The deviations within the sets add up with those of the sets' means from the overall mean.
+    """
+    same_key = Window.partitionBy(*SUMMARY_KEY)
+    mean = F.sum("valor_total").over(same_key).cast(TOTAL) / F.sum("row_count").over(same_key)
+    own_mean = F.col("valor_total") / F.col("row_count")
+    gaps = parts.withColumn("gap", (own_mean - mean).cast("double"))
+    between = F.col("row_count") * F.col("gap") * F.col("gap")
+    merged = gaps.groupBy(*SUMMARY_KEY).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("valor_total").alias("valor_total"),
+        F.sum(F.col("squared_deviations") + between).alias("squared_deviations"),
     )
     return conform(merged, MOMENTS)
 

@@ -1,31 +1,47 @@
 """Folding micro-batches into tables exactly once.
 
 Filings come months late and must still count, so there is no watermark, and Spark's state store
-could never forget a key. The jobs keep their state in partitioned tables instead, of which a batch
-reads and rewrites only the partitions that it touches. A table records the last batch it took in
-the same step as that batch's rows, and so ignores one that Spark replays after a stop.
+could never forget a key. The jobs keep their state in tables instead. A batch either rewrites just
+the partitions that it touches, or appends its share for readers to merge. A table records the last
+batch it took in the same step as that batch's rows, and so ignores one that Spark replays.
 """
 
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.errors import QuarterbookError
+from quarterbook.schemas import conform
 from quarterbook.storage.files import Location
 from quarterbook.storage.table import Table
 from quarterbook.storage.workspace import checkpointed
 
 FILES_PER_BATCH = 1_000
-BUCKETS = 8
+
+
+class Batch(NamedTuple):
+    """A micro-batch's number, and the id of the checkpoint under which Spark counts them."""
+
+    stream_id: str
+    batch_id: int
 
 
 def process_available(
-    stream: DataFrame, output: Location, job: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, output: Location, job: str, handle: Callable[[DataFrame, Batch], None]
 ) -> None:
     """Hand the files that the job hasn't seen yet to ``handle``, batch by batch, then stop."""
+    checkpoint = output / "_checkpoints" / job
+
+    def identified(rows: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        handle(rows, Batch(stream_id, batch_id))
+
     query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", (output / "_checkpoints" / job).path)
+        stream.writeStream.foreachBatch(identified)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
         .start()
     )
@@ -35,14 +51,54 @@ def process_available(
         query.stop()
 
 
-def _has_taken(table: Table, batch_id: int) -> bool:
-    return table.marks().get("batch_id", -1) >= batch_id
+def _has_taken(table: Table, batch: Batch) -> bool:
+    marks = table.marks()
+    if marks.get("stream_id", batch.stream_id) != batch.stream_id:
+        raise QuarterbookError(
+            f"{table.spec.name} was filled under another checkpoint, so it is unknown which rows "
+            "it has; restore _checkpoints, or start again in a new output folder"
+        )
+    return marks.get("batch_id", -1) >= batch.batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch: Batch) -> None:
     """Append a batch's rows, unless the table already has them."""
-    if not _has_taken(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+    if not _has_taken(table, batch):
+        table.append(rows, **batch._asdict())
+
+
+class RunningTable:
+    """State by key, of which any batch may touch any part.
+
+    A batch appends its own rows, and :meth:`read` applies ``merge``, which reduces the rows of each
+    key to one. The stored rows are merged only once the appended ones are as many as the others.
+    So over time a row costs the same to add, however large the table is.
+    """
+
+    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame]):
+        self.table = table
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        rows = self.table.read()
+        return self._merge(rows) if self.table.marks().get("added_rows") else rows
+
+    def replace(self, rows: DataFrame, **marks: object) -> None:
+        """Start again from ``rows``, which has one row per key and is read twice."""
+        self.table.replace(rows, merged_rows=rows.count(), **marks)
+
+    def add_once(self, rows: DataFrame, batch: Batch) -> None:
+        """Take in a batch's rows, unless that has been done."""
+        if _has_taken(self.table, batch):
+            return
+        rows, marks = checkpointed(conform(rows, self.table.spec.schema)), self.table.marks()
+        added_rows = marks.get("added_rows", 0) + rows.count()
+        if added_rows < marks.get("merged_rows", 0):
+            self.table.append(rows, added_rows=added_rows, **batch._asdict())
+        else:
+            merged = self._merge(self.table.read().unionByName(rows))
+            self.replace(checkpointed(merged), **batch._asdict())
 
 
 def touched_rows(table: Table, updates: DataFrame) -> DataFrame:
@@ -57,14 +113,12 @@ def merge_once(
     table: Table,
     updates: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-    batch_id: int,
-    **marks: object,
+    batch: Batch,
 ) -> None:
     """Replace the touched partitions with ``merge(stored, updates)``, unless that has been done."""
-    if not _has_taken(table, batch_id):
+    if not _has_taken(table, batch):
         updates = checkpointed(updates)
-        merged = merge(touched_rows(table, updates), updates)
-        table.replace_partitions(merged, batch_id=batch_id, **marks)
+        table.replace_partitions(merge(touched_rows(table, updates), updates), **batch._asdict())
 
 
 def add_counts(*counts: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -75,8 +129,3 @@ def add_counts(*counts: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
         return both.agg(*(F.sum(name).alias(name) for name in counts))
 
     return merge
-
-
-def bucket_of(buckets: int, *keys: str) -> Column:
-    """The partition of a key, in tables that have no natural one."""
-    return F.pmod(F.hash(*keys), buckets)

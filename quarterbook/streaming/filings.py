@@ -1,5 +1,7 @@
 """Streams of filings: unpacking archives, consolidating ledger lines, and watching them arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from quarterbook.rules.screening import first_failure
 from quarterbook.schemas import CLAIMS_ACCOUNT, EXPENSES, QUARTER, TOTAL
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.tables import read_table, stream_table
+from quarterbook.storage.files import Location
 from quarterbook.storage.table import Table, TableSpec
 from quarterbook.storage.workspace import checkpointed, materialized, output_folder
 from quarterbook.streaming.batches import (
     FILES_PER_BATCH,
+    Batch,
+    RunningTable,
     add_counts,
     append_once,
     merge_once,
@@ -38,7 +43,13 @@ CONSOLIDATED = TableSpec("consolidated", {**EXPENSES, "line_id": "bigint"}, QUAR
 DAILY_ARRIVALS = TableSpec(
     "daily_arrivals", {**_DAY, "line_count": "bigint", "filer_count": "bigint"}, QUARTER
 )
-DAILY_FILERS = TableSpec("daily_filers", {**_DAY, "reg_ans": "string"}, QUARTER)
+DAILY_FILERS = TableSpec("daily_filers", {**_DAY, "reg_ans": "string"}, ("received_day",))
+
+
+def consolidated_expenses(output: Location) -> RunningTable:
+    """The expenses that the ledger stream keeps in ``output``."""
+    first_line = partial(keep_first, keys=OPERATOR_QUARTER, order="line_id")
+    return RunningTable(Table(output, CONSOLIDATED), first_line)
 
 
 def run_stream_archive_ingest(
@@ -57,12 +68,12 @@ def run_stream_archive_ingest(
     fault = first_failure(no_quarter=names_quarter("archive_path"), corrupt=F.isnull("error"))
     status = F.coalesce(fault, F.lit("loaded"))
 
-    def ingest(archives: DataFrame, batch_id: int) -> None:
+    def ingest(archives: DataFrame, batch: Batch) -> None:
         entries = checkpointed(read_archives(with_named_quarter(archives), account))
-        append_once(records, entries.where(F.isnull("problem")), batch_id)
+        append_once(records, entries.where(F.isnull("problem")), batch)
         errors = entries.where(F.col("problem") == "corrupt").select("archive_id", "error")
         seen = archives.select(*_ARCHIVE).join(errors, "archive_id", "left")
-        append_once(archive_log, seen.withColumn("status", status), batch_id)
+        append_once(archive_log, seen.withColumn("status", status), batch)
 
     stream = stream_table(spark, data_dir, "filing_archives", files_per_batch)
     process_available(stream, output, "stream_archive_ingest", ingest)
@@ -89,14 +100,11 @@ def run_stream_consolidate_ledger(
 ) -> DataFrame:
     """Keep ``consolidated`` current as ledger lines arrive; the lowest line wins, however late."""
     output = output_folder(spark, output_dir, "stream_consolidate_ledger")
-    table = Table(output, CONSOLIDATED)
+    table = consolidated_expenses(output)
     known = materialized(identities(read_table(spark, data_dir, "registry_rows")))
 
-    def first_of_both(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return keep_first(stored.unionByName(updates), OPERATOR_QUARTER, "line_id")
-
-    def consolidate(claims: DataFrame, batch_id: int) -> None:
-        merge_once(table, consolidate_claims(claims, known), first_of_both, batch_id)
+    def consolidate(claims: DataFrame, batch: Batch) -> None:
+        table.add_once(consolidate_claims(claims, known), batch)
 
     ledger = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
     claims = claims_lines(ledger, account).select("line_id", "reg_ans", *QUARTER, "valor_despesas")
@@ -112,13 +120,14 @@ def run_stream_filing_arrivals(
 ) -> DataFrame:
     """Keep ``daily_arrivals`` current: lines and filers per day and quarter, and how late they are.
 
-    ``daily_filers`` remembers who has been counted on which day, which keeps the count exact.
+    ``daily_filers`` remembers who has been counted on which day, which keeps the count exact. A
+    batch reads only its own days of it.
     """
     output = output_folder(spark, output_dir, "stream_filing_arrivals")
     arrivals, counted = Table(output, DAILY_ARRIVALS), Table(output, DAILY_FILERS)
     filer_day = list(DAILY_FILERS.schema)
 
-    def count(lines: DataFrame, batch_id: int) -> None:
+    def count(lines: DataFrame, batch: Batch) -> None:
         per_filer = checkpointed(lines.groupBy(*filer_day).count())
         earlier = touched_rows(counted, per_filer).withColumn("was_counted", F.lit(True))
         marked = per_filer.join(earlier, filer_day, "left")
@@ -127,8 +136,8 @@ def run_stream_filing_arrivals(
             F.sum("count").alias("line_count"), F.count_if(is_new).alias("filer_count")
         )
         # Counting comes first: after a stop in between, the replay finds the same filers new.
-        merge_once(arrivals, added, add_counts("line_count", "filer_count"), batch_id)
-        append_once(counted, marked.where(is_new), batch_id)
+        merge_once(arrivals, added, add_counts("line_count", "filer_count"), batch)
+        append_once(counted, marked.where(is_new).hint("rebalance", "received_day"), batch)
 
     ledger = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
     lines = with_named_quarter(ledger.dropna(subset="received_at")).select(

@@ -11,6 +11,7 @@ from quarterbook.storage.table import Table, TableSpec
 from quarterbook.storage.workspace import checkpointed, output_folder
 from quarterbook.streaming.batches import (
     FILES_PER_BATCH,
+    Batch,
     add_counts,
     append_once,
     merge_once,
@@ -43,13 +44,13 @@ def run_stream_requested_operators(
     output = output_folder(spark, output_dir, "stream_requested_operators")
     daily, counted = Table(output, DAILY_REQUESTS), Table(output, COUNTED_REQUESTS)
 
-    def count(requests: DataFrame, batch_id: int) -> None:
+    def count(requests: DataFrame, batch: Batch) -> None:
         earlier = touched_rows(counted, requests)
         new = checkpointed(requests.distinct().join(earlier, "request_id", "left_anti"))
         added = new.groupBy("request_day", "cnpj").agg(F.count("*").alias("request_count"))
         # Counting comes first: after a stop in between, the replay finds the same requests new.
-        merge_once(daily, added, add_counts("request_count"), batch_id)
-        append_once(counted, new, batch_id)
+        merge_once(daily, added, add_counts("request_count"), batch)
+        append_once(counted, new, batch)
 
     feed = stream_table(spark, data_dir, "lookup_requests", files_per_batch)
     requests = requests_of_kind(feed, "detail", "history").select(

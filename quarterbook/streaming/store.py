@@ -8,39 +8,31 @@ from pyspark.sql import functions as F
 from quarterbook.operators.dedup import keep_first
 from quarterbook.rules.registry import with_profile
 from quarterbook.rules.screening import accepted, rejected, screen_expenses, screen_operators
-from quarterbook.rules.summary import (
-    MOMENTS,
-    SUMMARY_KEY,
-    merge_moments,
-    moments,
-    with_mean_and_deviation,
-)
+from quarterbook.rules.summary import MOMENTS, merge_moments, moments, with_mean_and_deviation
 from quarterbook.rules.validation import flag_faults
-from quarterbook.schemas import OPERATORS, QUARTER, SUMMARY
+from quarterbook.schemas import OPERATORS, QUARTER
 from quarterbook.sinks.folders import set_aside
 from quarterbook.sources.tables import INPUT_TABLES, read_table, stream_table
+from quarterbook.storage.files import Location
 from quarterbook.storage.journal import report_figures
 from quarterbook.storage.table import Table, TableSpec
 from quarterbook.storage.warehouse import EXPENSES_TABLE
 from quarterbook.storage.workspace import output_folder
 from quarterbook.streaming.batches import (
-    BUCKETS,
     FILES_PER_BATCH,
+    Batch,
+    RunningTable,
     append_once,
-    bucket_of,
-    merge_once,
     process_available,
 )
 
 LOADED_EXPENSES = replace(EXPENSES_TABLE, name="loaded_expenses")
 QUARANTINE = TableSpec("quarantine", {**INPUT_TABLES["expense_imports"], "reason": "string"})
-CURRENT_OPERATORS = TableSpec(
-    "current_operators", {**INPUT_TABLES["registry_editions"], "bucket": "int"}, ("bucket",)
-)
+CURRENT_OPERATORS = TableSpec("current_operators", INPUT_TABLES["registry_editions"])
 UNUSABLE_EDITIONS = TableSpec(
     "unusable_editions", {**INPUT_TABLES["registry_editions"], "reason": "string"}
 )
-CURRENT_SUMMARY = TableSpec("current_summary", {**MOMENTS, **SUMMARY, "bucket": "int"}, ("bucket",))
+CURRENT_SUMMARY = TableSpec("current_summary", MOMENTS)
 
 
 def run_stream_load_expenses(
@@ -56,10 +48,10 @@ def run_stream_load_expenses(
     output = output_folder(spark, output_dir, "stream_load_expenses")
     loaded, quarantine = Table(output, LOADED_EXPENSES), Table(output, QUARANTINE)
 
-    def load(imports: DataFrame, batch_id: int) -> None:
+    def load(imports: DataFrame, batch: Batch) -> None:
         screened = screen_expenses(imports)
-        append_once(loaded, accepted(screened).withColumnRenamed("row_id", "id"), batch_id)
-        append_once(quarantine, rejected(screened), batch_id)
+        append_once(loaded, accepted(screened).withColumnRenamed("row_id", "id"), batch)
+        append_once(quarantine, rejected(screened), batch)
 
     stream = stream_table(spark, data_dir, "expense_imports", files_per_batch)
     process_available(stream, output, "stream_load_expenses", load)
@@ -81,37 +73,43 @@ def _newest_edition(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["cnpj"], newest_first)
 
 
+def current_operators(output: Location) -> RunningTable:
+    """The operators that the registry stream keeps in ``output``."""
+    return RunningTable(Table(output, CURRENT_OPERATORS), _newest_edition)
+
+
+def unusable_editions(output: Location) -> RunningTable:
+    """The rows that the registry stream couldn't use, each once however often it came."""
+    return RunningTable(Table(output, UNUSABLE_EDITIONS), DataFrame.distinct)
+
+
+def current_summary(output: Location) -> RunningTable:
+    """The moments per name and state that the summary stream keeps in ``output``."""
+    return RunningTable(Table(output, CURRENT_SUMMARY), merge_moments)
+
+
 def run_stream_registry_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep ``current_operators`` up to date from registry editions that come late or twice.
 
-    The table starts from the stored operators, in ``buckets`` partitions that it then keeps. Rows
-    that can't be used go to ``unusable_editions``. ``shared_registrations`` lists registrations
-    that have ended up under several tax ids.
+    The table starts from the stored operators. Rows that can't be used go to ``unusable_editions``.
+    ``shared_registrations`` lists registrations that have ended up under several tax ids.
     """
     output = output_folder(spark, output_dir, "stream_registry_upsert")
-    current, unusable = Table(output, CURRENT_OPERATORS), Table(output, UNUSABLE_EDITIONS)
-    bucket = bucket_of(current.marks().get("buckets", buckets), "cnpj")
-    if not current.exists():
-        undated = {"row_id": F.lit(None), "published_at": F.lit(None), "bucket": bucket}
-        stored = read_table(spark, data_dir, "stored_operators")
-        current.replace(stored.withColumns(undated), buckets=buckets)
-
-    def newest_of_both(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return _newest_edition(stored.unionByName(updates))
+    current, unusable = current_operators(output), unusable_editions(output)
+    if not current.table.exists():
+        undated = {"row_id": F.lit(None), "published_at": F.lit(None)}
+        current.replace(read_table(spark, data_dir, "stored_operators").withColumns(undated))
 
-    def upsert(editions: DataFrame, batch_id: int) -> None:
+    def upsert(editions: DataFrame, batch: Batch) -> None:
         reason = F.when(F.isnull("published_at"), "undated").otherwise(F.col("reason"))
         screened = screen_operators(editions).withColumn("reason", reason)
-        updates = _newest_edition(accepted(screened)).withColumn("bucket", bucket)
-        merge_once(current, updates, newest_of_both, batch_id)
-        refused = rejected(screened).distinct().join(unusable.read(), "row_id", "left_anti")
-        append_once(unusable, refused, batch_id)
+        current.add_once(_newest_edition(accepted(screened)), batch)
+        unusable.add_once(rejected(screened).distinct(), batch)
 
     stream = stream_table(spark, data_dir, "registry_editions", files_per_batch)
     process_available(stream, output, "stream_registry_upsert", upsert)
@@ -128,26 +126,16 @@ def run_stream_expense_summary(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep ``current_summary`` up to date as expenses are added, without reading earlier ones.
-
-    The table keeps the number of ``buckets`` that it was created with.
-    """
+    """Keep ``current_summary`` up to date as expenses are added, without reading earlier ones."""
     output = output_folder(spark, output_dir, "stream_expense_summary")
-    summary = Table(output, CURRENT_SUMMARY)
-    buckets = summary.marks().get("buckets", buckets)
-    bucket = bucket_of(buckets, *SUMMARY_KEY)
+    summary = current_summary(output)
     operators = read_table(spark, data_dir, "stored_operators")
 
-    def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return with_mean_and_deviation(merge_moments(stored, updates)).withColumn("bucket", bucket)
-
-    def add(expenses: DataFrame, batch_id: int) -> None:
-        added = moments(with_profile(expenses, operators, "uf")).withColumn("bucket", bucket)
-        merge_once(summary, added, merged, batch_id, buckets=buckets)
+    def add(expenses: DataFrame, batch: Batch) -> None:
+        summary.add_once(moments(with_profile(expenses, operators, "uf")), batch)
 
     expenses = flag_faults(stream_table(spark, data_dir, "stored_expenses", files_per_batch))
     valid = expenses.where("is_valid").select("cnpj", "razao_social", "valor_despesas")
     process_available(valid, output, "stream_expense_summary", add)
-    return summary.read().drop("squared_deviations", "bucket")
+    return with_mean_and_deviation(summary.read()).drop("squared_deviations")

@@ -1,16 +1,21 @@
 """Each stream ends with the batch answer, however its rows arrive and wherever it is stopped."""
 
+import shutil
+from pathlib import Path
+from unittest import mock
+
 import pytest
 
 from quarterbook.cli import find_jobs
 from quarterbook.storage.journal import reported_figures
 from quarterbook.storage.table import Table
-from quarterbook.streaming import sql
-from quarterbook.streaming.store import UNUSABLE_EDITIONS, run_stream_registry_upsert
+from quarterbook.streaming import filings, sql
+from quarterbook.streaming.store import run_stream_registry_upsert, unusable_editions
 from tests import brute_force
 from tests.awkward_data import awkward_tables
 from tests.helpers import (
     assert_same_rows,
+    executed_plans,
     query_duckdb,
     read_rows,
     stop_before_publishing,
@@ -72,29 +77,86 @@ def test_a_stop_within_a_batch_loses_and_repeats_nothing(spark, tmp_path, output
 
 def test_a_batch_that_spark_replays_is_not_counted_again(spark, awkward_dir, output, monkeypatch):
     job = "stream_expense_summary"
-    publish = Table.replace_partitions
+    publish = Table.replace
 
     def publish_then_stop(*arguments, **marks):
         publish(*arguments, **marks)
         raise RuntimeError("stopped before Spark could record the batch")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
-        patch.setattr(Table, "replace_partitions", publish_then_stop)
+        patch.setattr(Table, "replace", publish_then_stop)
         find_jobs()[job](spark, awkward_dir, output.path)
     resumed = find_jobs()[job](spark, awkward_dir, output.path)
     assert_same_rows(resumed, expected_rows(job, awkward_dir))
 
 
-def test_the_registry_stream_keeps_its_buckets_and_reports_its_problems(spark, tmp_path, output):
+def test_the_registry_stream_reports_each_problem_once(spark, tmp_path, output):
     tables = awkward_tables()
     data_dir = write_tables(tmp_path / "data", **tables)
-    run_stream_registry_upsert(spark, data_dir, output.path, buckets=3)
+    run_stream_registry_upsert(spark, data_dir, output.path)
     write_tables(data_dir, registry_editions=tables["registry_editions"][:20])
-    operators = run_stream_registry_upsert(spark, data_dir, output.path, buckets=50)
+    operators = run_stream_registry_upsert(spark, data_dir, output.path)
     assert_same_rows(operators, expected_rows("stream_registry_upsert", data_dir))
 
-    unusable = Table(output, UNUSABLE_EDITIONS).read().collect()
+    unusable = unusable_editions(output).read().collect()
     assert {row.reason for row in unusable} == {"undated", "bad_cnpj", "bad_registration"}
     assert len({row.row_id for row in unusable}) == len(unusable)
     shared = operators.groupBy("registro_ans").count().where("count > 1").count()
     assert reported_figures(output, "stream_registry_upsert") == {"shared_registrations": shared}
+
+
+def test_a_table_refuses_batches_counted_under_a_new_checkpoint(spark, awkward_dir, tmp_path):
+    job = find_jobs()["stream_load_expenses"]
+    job(spark, awkward_dir, str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=lambda *_: ["_checkpoints"])
+    with pytest.raises(Exception, match="another checkpoint"):
+        job(spark, awkward_dir, str(tmp_path / "copy"))
+
+
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        ("stream_expense_summary", "current_summary"),
+        ("stream_registry_upsert", "current_operators"),
+        ("stream_consolidate_ledger", "consolidated"),
+    ],
+)
+def test_a_small_batch_leaves_the_state_alone(spark, sample_dir, tmp_path, output, job, state):
+    feed = STREAMS[job][0]
+    rows = read_rows(sample_dir, feed)
+    step = len(rows) // 50
+    late = rows[::step]
+    del rows[::step]
+    fixed = {name: read_rows(sample_dir, name) for name in ("stored_operators", "registry_rows")}
+    data_dir = write_tables(tmp_path / "data", **fixed, **{feed: rows})
+    find_jobs()[job](spark, data_dir, output.path)
+    stored = set(Path(output.path, state).rglob("*.parquet"))
+
+    write_tables(data_dir, **{feed: late})
+    with executed_plans(spark) as plans:
+        result = find_jobs()[job](spark, data_dir, output.path)
+    written = set(Path(output.path, state).rglob("*.parquet")) - stored
+    assert 0 < sum(len(read_rows(file)) for file in written) <= len(late)
+    # Only stored tables have this column. The registry's closing report does read its table.
+    scans = [plan for plan in plans if "load_id#" in plan and "cnpj_count" not in plan]
+    assert plans and not scans
+    assert_same_rows(result, expected_rows(job, data_dir))
+
+
+def test_arrivals_look_only_at_the_days_of_their_batch(spark, tmp_path, output):
+    lines = [line for line in awkward_tables()["ledger_lines"] if line.get("received_at")]
+    data_dir = write_tables(tmp_path / "data", ledger_lines=lines)
+    filings.run_stream_filing_arrivals(spark, data_dir, output.path)
+    write_tables(data_dir, ledger_lines=[lines[0] | {"archive_path": "2025/1T2025.zip"}])
+    opened, touched_rows = [], filings.touched_rows
+
+    def noting_files(*arguments):
+        rows = touched_rows(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    with mock.patch.object(filings, "touched_rows", noting_files):
+        filings.run_stream_filing_arrivals(spark, data_dir, output.path)
+    stored = Table(output, filings.DAILY_FILERS).read().inputFiles()
+    days, all_days = ({file.split("/")[-2] for file in files} for files in (opened, stored))
+    assert len(days) == 1 < len(all_days) and days.pop().startswith("received_day=")
