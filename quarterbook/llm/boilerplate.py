@@ -14,7 +14,7 @@ from quarterbook.llm.frames import let, row_key, side_table, unused_name
 from quarterbook.llm.inputs import read_corpus
 from quarterbook.operators.joins import lookup
 from quarterbook.schemas import require_columns
-from quarterbook.storage.workspace import materialized
+from quarterbook.storage.workspace import discard, materialized
 
 MIN_SITES = 10
 _SKETCH_BITS = 10
@@ -94,6 +94,7 @@ def remove_boilerplate(
     key, numbers = unused_name(), unused_name()
     cuts = found.groupBy(F.col("row_key").alias(key)).agg(F.collect_set("line_no").alias(numbers))
     joined = docs.join(side_table(materialized(cuts)), row_key() == F.col(key), "left")
+    discard(lines, boilerplate)
     is_clean = F.col(numbers).isNull()
     changes = {
         "text": F.when(is_clean, F.col("text")).otherwise(_without_lines("text", F.col(numbers))),

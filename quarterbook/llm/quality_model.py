@@ -2,7 +2,7 @@
 
 1. Every labeller votes on every document: good, bad or no opinion.
 2. Expectation-maximisation estimates each labeller's accuracy from how the votes agree (Dawid and
-   Skene, 1979). It needs only the count of each pattern of votes, which Spark takes over the corpus.
+   Skene, 1979). It needs only the count of each pattern of votes in the whole corpus.
 3. The resulting probabilities are soft labels for a logistic model of hashed words and word shapes,
    which also scores the documents on which the labellers are silent or split.
 """
@@ -25,7 +25,7 @@ from quarterbook.llm.measures import SYMBOLS, Measures
 # A labeller gives each text of a batch 1 (good), -1 (bad) or 0 (no opinion).
 Labeller = Callable[[Measures], np.ndarray]
 
-# Before any data, a labeller counts as right in 7 of 10 votes. That also settles which class is good.
+# Before any data, a labeller counts as right in 7 of 10 votes, which settles which class is good.
 _PRIOR_RIGHT, _PRIOR_VOTES = 7, 10
 # The traits that make up a word's shape.
 _SHAPE_TRAITS = (r"\p{Ll}", r"^\p{Lu}", r"\pN", r"[.?]$", r"[,;:]$", r"!", r"[^\pL\pN.,;:?!]")
@@ -107,7 +107,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, steps: int = 200)
 
 
 def fit_label_model(docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS) -> LabelModel:
-    """Estimate accuracies from all documents. At most ``3 ** len(labellers)`` rows are collected."""
+    """Estimate accuracies from all documents, collecting at most ``3 ** len(labellers)`` rows."""
     patterns = docs.select(_votes(labellers)).groupBy("votes").count().toArrow()
     return estimate_accuracies(_vote_matrix(patterns, len(labellers)), as_numpy(patterns["count"]))
 
@@ -143,7 +143,7 @@ def _sparse_features(texts: pa.Array) -> dict[str, pa.Array]:
 
 
 def fit_quality_scorer(
-    docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS, max_training_rows: int = 6_000
+    docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS, max_training_rows: int = 4_000
 ) -> np.ndarray:
     """The weight of each feature slot, learned from the labellers' consensus.
 
@@ -190,7 +190,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5)
 
 
 def run_classify_quality(
-    spark: SparkSession, data_dir: str, max_training_rows: int = 6_000
+    spark: SparkSession, data_dir: str, max_training_rows: int = 4_000
 ) -> DataFrame:
     """Score every document's quality by a model learned from heuristics, without labels."""
     docs = read_corpus(spark, data_dir)

@@ -26,7 +26,7 @@ from quarterbook.storage.workspace import materialized
 
 THRESHOLD = 0.3
 PASSAGE_WORDS = 24
-MAX_PASSAGES = 16_000
+MAX_PASSAGES = 8_000
 # A cue has at least this share of its uses in toxic documents, and no more than this chance of
 # having come by that share at random.
 _CUE_PRECISION, _CUE_CHANCE = 0.6, 1e-6
@@ -191,7 +191,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def run_score_toxicity(
-    spark: SparkSession, data_dir: str, max_training_rows: int = 12_000
+    spark: SparkSession, data_dir: str, max_training_rows: int = 6_000
 ) -> DataFrame:
     """Score every document's toxicity, and list the offending passages.
 
