@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Spark's default lets ten thousand documents into one transfer, which both sides then hold.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _let_workers_import_package() -> None:
-    """Workers on this machine find the package even if it is neither installed nor shipped."""
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep the workers' batches small, and let those on this machine find the package."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
@@ -33,16 +38,13 @@ def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
 
 
-def per_text(
-    function: Callable[..., object], returns: str, batch_bytes: int = 1 << 20
-) -> Callable[..., Column]:
+def per_text(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """Turn a function of Arrow string arrays into one of Columns, with the type ``returns``.
 
-    It sees null as the empty text, and gets whole texts of about ``batch_bytes`` together, which
-    bounds its memory. It returns one value per text: a sequence, or a dictionary of them for a
-    struct.
+    It sees null as the empty text, and gets whole texts of about a megabyte together, which bounds
+    its memory. It returns one value per text: a sequence, or a dictionary of them for a struct.
     """
-    _let_workers_import_package()
+    _prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     kind = to_arrow_type(spark_type)
 
@@ -55,7 +57,7 @@ def per_text(
     def over_texts(*columns: pa.Array) -> pa.Array:
         batches = (
             [column[rows].fill_null("") for column in columns]
-            for rows in _slices(columns[0], batch_bytes)
+            for rows in _slices(columns[0], _BATCH_BYTES)
         )
         return pa.concat_arrays([as_arrow(function(*batch), kind) for batch in batches])
 

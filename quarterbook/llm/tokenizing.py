@@ -9,17 +9,44 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from quarterbook.llm.batches import Words, as_numpy, per_text
+from quarterbook.llm.batches import Words, as_numpy, hash_texts, per_text
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 1_000_000
+_MEMO_BYTES = 32 << 20
+_DIVIDER, _BLOCK_WORDS = "^", 256
 # Shows whether a tokenizer sees white space, or joins words across it.
 _PROBE = " One, two\n\nthree\tit's  4 5 . end "
 
 
+class _Memo:
+    """The ids of the first words met, which include the common ones, in flat arrays."""
+
+    def __init__(self):
+        self.words, self.ids = pa.array([""]), pa.array([[]], _IDS)
+        self._hashes, self._places = hash_texts(self.words), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place, and whether the word really is there."""
+        nearest = np.searchsorted(self._hashes, hash_texts(words))
+        places = self._places.take(nearest, mode="clip")
+        return places, as_numpy(pc.equal(self.words.take(places), words))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if len(words) and self.words.nbytes + self.ids.nbytes < _MEMO_BYTES:
+            hashes = hash_texts(words)
+            order = hashes.argsort()
+            before = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, before, hashes[order])
+            self._places = np.insert(self._places, before, len(self.words) + order)
+            # Unlike Arrow's own pool, this one gives the outgrown arrays' memory back at once.
+            pool = pa.system_memory_pool()
+            self.words = pa.concat_arrays([self.words, words], pool)
+            self.ids = pa.concat_arrays([self.ids, ids], pool)
+
+
 class _Encoder:
-    """A worker's tokenizer. If that drops white space, each distinct word is encoded only once."""
+    """A worker's tokenizer. If that drops white space, common words are encoded only once."""
 
     def __init__(self, path: str):
         # Spark runs a task on every core already.
@@ -28,31 +55,38 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        whole, split = (self._encode(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.flatten().equals(split.flatten())
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        blocks = [pa.array([], _IDS)]
-        for start in range(0, len(texts), 4096):
-            block = as_numpy(texts[start : start + 4096]).tolist()
-            encodings = self._tokenizer.encode_batch_fast(block, add_special_tokens=False)
-            blocks.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(blocks)
+        self._memo = _Memo()
+        self._divider = self._encode([_DIVIDER]).flatten().to_pylist()
+        whole, split = (self._encode(texts).flatten() for texts in ([_PROBE], _PROBE.split()))
+        self._by_word = whole.equals(split) and len(self._divider) == 1
+
+    def _encode(self, texts: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode words as one text, which is much faster, unless one holds the divider's token."""
+        ids = as_numpy(self._encode([f" {_DIVIDER} ".join(["", *words, ""])]).values)
+        dividers = np.flatnonzero(ids == self._divider)
+        if len(dividers) != len(words) + 1:
+            return self._encode(words)
+        offsets = dividers - np.arange(len(dividers))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, dividers))
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        places = as_numpy(pc.index_in(vocabulary, self._words).fill_null(-1)).copy()
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
-        # Common words come early, so those are the ones to remember.
-        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
-        self._ids = ids[:_REMEMBERED_WORDS]
-        return ids.take(places)
+        places, known = self._memo.find(vocabulary)
+        new_words = vocabulary.filter(~known)
+        spelled = as_numpy(new_words).tolist()
+        blocks = (spelled[n : n + _BLOCK_WORDS] for n in range(0, len(spelled) + 1, _BLOCK_WORDS))
+        new_ids = pa.concat_arrays(list(map(self._encode_together, blocks)))
+        self._memo.add(new_words, new_ids)
+        known_first = pa.concat_arrays([self._memo.ids.take(places[known]), new_ids])
+        rank = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known))
+        return known_first.take(rank - 1)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._encode(texts)
+            return self._encode(texts.to_pylist())
         words = Words.of(texts)
         return words.expand(self._encode_words(words.vocabulary.cast(pa.string())))
 
@@ -73,4 +107,4 @@ def token_ids(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
         encoded = _encoder(tokenizer_path)(texts)
         return [as_numpy(ids.values).astype("<u4").tobytes() + end for ids in encoded]
 
-    return per_text(encode, "binary", batch_bytes=4 << 20)(text)
+    return per_text(encode, "binary")(text)
