@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import divide_up
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.sizing import spread
-from quarterbook.storage.workspace import materialized
+from quarterbook.storage.workspace import materialized, materialized_alone
 
 BUCKET_MEMBERS = 1_024
 
@@ -147,7 +147,9 @@ def similar_pairs(
     threshold = Fraction(str(at_least))
     (item,) = items.columns
     sets = _rarest_first(items, item, tokens)
-    candidates = _candidates(_buckets(sets, threshold, bucket_members), threshold, bucket_members)
+    candidates = materialized_alone(
+        lambda: _candidates(_buckets(sets, threshold, bucket_members), threshold, bucket_members)
+    )
 
     whole = sets.select("id", item, "tokens")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))

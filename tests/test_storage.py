@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConcurrentWriteError, ConstraintError, QuarterbookError
+from quarterbook.operators.sizing import fits_broadcast
 from quarterbook.sinks.folders import publish_parquet
 from quarterbook.storage import workspace
 from quarterbook.storage.constraints import fits_width, in_range, required, unique
+from quarterbook.storage.files import Location
 from quarterbook.storage.journal import Journal, Stages
 from quarterbook.storage.table import Table, TableSpec
 from tests.helpers import read_rows
@@ -138,3 +140,25 @@ def test_a_cluster_never_gets_a_machine_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(QuarterbookError, match="spark.checkpoint.dir"):
         workspace.shared_folder(spark)
+
+
+def test_intermediate_tables_are_removed_once_their_result_is_written(spark):
+    earlier, steps = workspace.materialized(spark.range(5)), []
+
+    def build():
+        steps.append(workspace.materialized(earlier.where("id > 1")))
+        return steps[0].where("id < 4")
+
+    result = workspace.materialized_alone(build)
+    workspace.discard(earlier)
+    files = [file for table in (earlier, *steps) for file in table.inputFiles()]
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert sorted(result.collect()) == [(2,), (3,)]
+    with pytest.raises(KeyError):
+        workspace.discard(spark.read.parquet(*result.inputFiles()))
+
+
+def test_a_table_that_is_only_small_on_disk_is_not_broadcast(spark):
+    repetitive = spark.range(5_000).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    stored = workspace.materialized(repetitive)
+    assert not fits_broadcast(stored) and fits_broadcast(stored.limit(100))
