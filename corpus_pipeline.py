@@ -38,13 +38,18 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, once. Rows with a null id all stay."""
-    return drop_near_duplicates(docs)
+    """Keep the least id of each group linked by 80% similarity, once. Rows without an id stay."""
+    return drop_near_duplicates(docs, min_percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of the folder's ``benchmark``. Null texts hold none."""
-    return drop_contaminated(docs, find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")))
+    """Drop the rows that hold an item of the folder's ``benchmark``. Null texts hold none.
+
+    An item that leaked to many sites has lost its inner lines as boilerplate by now, so less of it
+    must be found than in raw documents, but in longer runs.
+    """
+    benchmark = read_corpus(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, find_leaks(docs, benchmark, min_match=5, min_coverage=0.3))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

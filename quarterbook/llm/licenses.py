@@ -1,6 +1,6 @@
 """Finding licence notices and texts within documents, in Spark's own functions.
 
-Documents are cut into overlapping windows of three-word shingles. MinHash bands of a window retrieve
+Documents are cut into overlapping windows of three-word shingles. A window's MinHash bands retrieve
 the templates that resemble it, and the exact share of a template's shingles in the window decides.
 Templates of similar length share a :class:`Scale`, whose windows are only a little longer than they
 are. That bounds the similarity of a true match from below, and so fixes the number of bands.
@@ -48,12 +48,12 @@ class Scale:
 
 
 def _shingles(text: str) -> Column:
-    """The hash of every three consecutive words, which are lower-cased runs of letters or digits."""
+    """The hash of every three consecutive words: lower-cased runs of letters or digits."""
 
     def hashed(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
-        steps = range(1, SHINGLE_WORDS)
-        return F.transform(firsts, lambda word, at: F.xxhash64(word, *(words[at + n] for n in steps)))
+        steps = range(SHINGLE_WORDS)
+        return F.transform(firsts, lambda _, at: F.xxhash64(*(words[at + n] for n in steps)))
 
     return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), hashed)
 
@@ -72,11 +72,8 @@ def _band_keys(shingles: str) -> Column:
 
 
 def _shingled_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = (
-        F.struct(F.lit(number).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for number, (name, text) in enumerate(templates)
-    )
-    table = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+    rows = F.array(*(F.struct(*map(F.lit, (n, *pair))) for n, pair in enumerate(templates)))
+    table = spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("template", "license", "text")
     shingled = computed_once(table, shingles=_shingles("text"))
     span = F.greatest(F.size("shingles") * _STRETCH / (_STRIDES_PER_WINDOW - 1), F.lit(1))
     return shingled.select(
@@ -88,7 +85,7 @@ def _shingled_templates(spark: SparkSession, templates: Sequence[tuple[str, str]
 
 
 def _windows(docs: DataFrame, scales: Sequence[Scale], known: set[int]) -> DataFrame:
-    """The windows of every scale, but for those with too few ``known`` shingles to match anything."""
+    """The windows of every scale, but for those with too few ``known`` shingles to match."""
     listed = ", ".join(f"{shingle}L" for shingle in sorted(known))
     keyed = docs.select(row_key().alias("row_key"), "text")
     shingled = computed_once(keyed, shingles=_shingles("text")).drop("text")
@@ -98,7 +95,8 @@ def _windows(docs: DataFrame, scales: Sequence[Scale], known: set[int]) -> DataF
         width = scale.stride * _STRIDES_PER_WINDOW
 
         def could_match(start: Column) -> Column:
-            return F.size(F.array_remove(F.slice("known", start + 1, width), False)) >= scale.least_shared
+            hits = F.array_remove(F.slice("known", start + 1, width), False)
+            return F.size(hits) >= scale.least_shared
 
         def window(start: Column) -> Column:
             return F.struct(
@@ -124,8 +122,8 @@ def match_templates(
     """The best ``match`` of each ``template``, by its number, in each document, by its ``row_key``.
 
     ``templates`` are pairs of licence and wording. A match has the ``license``, the ``containment``
-    and the words it spans, from ``start`` to before ``end``. Of equal matches the earliest counts. A
-    window that has ``min_containment`` of a template is missed with at most ``miss_probability``.
+    and the words it spans, from ``start`` to before ``end``. Of equal matches the earliest counts.
+    A window with ``min_containment`` of a template is missed with at most ``miss_probability``.
     """
     if not templates or not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
         raise ValueError("templates are needed, and both thresholds must lie between 0 and 1")

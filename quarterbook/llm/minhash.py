@@ -103,7 +103,7 @@ def least_estimate(similarity: float, miss_probability: float = 1e-7) -> float:
 
 
 def are_similar(text: str, other: str, min_percent: int) -> Column:
-    """Whether the intersection of two texts' full sets is ``min_percent`` of their union or more."""
+    """Whether two texts' full sets have ``min_percent`` or more of their union in common."""
 
     def compare(texts: pa.Array, others: pa.Array) -> list[bool]:
         verdicts = []

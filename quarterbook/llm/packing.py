@@ -55,8 +55,8 @@ class _Planner:
         """Put ``each`` pieces into every sequence of a run, and return the room left there."""
         pieces = each * sequences
         self.unplaced[length] -= pieces
-        offset = self.capacity - room
-        self.placements.append(Placement(length, self.unplaced[length], pieces, first, each, offset))
+        rank, offset = self.unplaced[length], self.capacity - room
+        self.placements.append(Placement(length, rank, pieces, first, each, offset))
         return room - each * length
 
     def match_large(self) -> None:
