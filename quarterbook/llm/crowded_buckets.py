@@ -25,7 +25,7 @@ def _leading_shingles(docs: DataFrame, min_percent: int) -> DataFrame:
     spread = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), (F.min("circle") < F.max("circle")).alias("crosses")
     )
-    shared = materialized(spread.where("crosses").drop("crosses"))
+    shared = spread.where("crosses").drop("crosses")
     commonest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)
     ordered = lookup(held, shared, ["shingle"], "inner").groupBy("doc_id", "circle", "size")
     places = ordered.agg(commonest_first["shingle"].alias("shingles")).select(
@@ -46,7 +46,7 @@ def possible_pairs(docs: DataFrame, min_percent: int) -> DataFrame:
     # partners. This keeps a large group of copies from being joined with itself.
     main_circle = F.max_by("circle", F.col("reach") - F.col("size")).alias("main_circle")
     offers = leading.groupBy("shingle").agg(main_circle, F.collect_set("size").alias("sizes"))
-    seekers = lookup(leading, materialized(offers), ["shingle"], "inner")
+    seekers = lookup(leading, offers, ["shingle"], "inner")
     within_reach = F.filter("sizes", lambda size: size <= F.col("reach"))
     wishes = seekers.where(F.col("circle") != F.col("main_circle")).select(
         "doc_id", "circle", "size", "shingle", F.explode(within_reach).alias("other_size")

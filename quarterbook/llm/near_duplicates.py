@@ -12,7 +12,6 @@ That keeps the work on a large group of copies linear:
    others by :mod:`quarterbook.llm.crowded_buckets`.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +22,15 @@ from quarterbook.llm.crowded_buckets import possible_pairs
 from quarterbook.llm.frames import row_key, side_table, unused_name
 from quarterbook.llm.inputs import read_corpus
 from quarterbook.operators.components import least_connected
+from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.joins import lookup
-from quarterbook.storage.workspace import materialized
+from quarterbook.storage.workspace import materialized, materialized_alone
 
 MIN_PERCENT = 85
 # These two only choose how links are searched for, not which are found.
 _SMALL_BUCKET = 4
 _LARGE_CIRCLE = 100
+_COMPARED = ("signature", "text")
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE worded AS (
@@ -65,121 +66,132 @@ FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
 
-@dataclass(frozen=True)
-class _Judge:
-    """Decides on candidates, given the ``signature`` and ``text`` of each ``doc_id`` among them."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
+    """The similar pairs of ``doc_id`` and ``other_id``, by ``docs``' ``signature`` and ``text``.
 
-    docs: DataFrame
-    min_percent: int
-
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        values = self.docs.select("doc_id", column)
-        others = values.toDF("other_id", f"other_{column}")
-        return lookup(pairs, others, ["other_id"], "inner").join(values, "doc_id")
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The similar ones of a written table of ``doc_id`` and ``other_id``."""
-        estimate = minhash.estimated_similarity("signature", "other_signature")
-        is_likely = estimate >= minhash.least_estimate(self.min_percent / 100)
-        likely = self._with_both(pairs, "signature").where(is_likely).select(*pairs.columns)
-        is_similar = minhash.are_similar("text", "other_text", self.min_percent)
-        confirmed = self._with_both(materialized(likely), "text").where(is_similar)
-        return materialized(confirmed.select("doc_id", "other_id"))
+    Only a pair whose estimate passes has a text shuffled for it. One ``other_id`` may be in very
+    many pairs; ``docs`` is a written table, so adaptive execution can split those joins.
+    """
+    signatures, texts = (
+        docs.select("doc_id", name).toDF("other_id", f"other_{name}") for name in _COMPARED
+    )
+    estimate = minhash.estimated_similarity("signature", "other_signature")
+    return materialized(
+        pairs.join(signatures, "other_id")
+        .join(docs, "doc_id")
+        .where(estimate >= minhash.least_estimate(min_percent / 100))
+        .join(texts, "other_id")
+        .where(minhash.are_similar("text", "other_text", min_percent))
+        .select("doc_id", "other_id")
+    )
 
 
-def _in_shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``doc_id`` and ``bucket`` whose bucket has several, with the ``count`` of them."""
-    shared = materialized(members.groupBy("bucket").count().where(F.col("count") > 1))
-    return materialized(lookup(members, shared, ["bucket"], "inner"))
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """Per ``doc_id``, those of its ``buckets`` that hold others too, each with its ``count``."""
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    buckets = F.collect_list(F.struct("bucket", "count")).alias("buckets")
+    return lookup(members, shared, ["bucket"], "inner").groupBy("doc_id").agg(buckets)
 
 
-def _nearest_centres(members: DataFrame) -> DataFrame:
+def _nearest_centres(candidates: DataFrame) -> DataFrame:
     """Pair each document with its most central bucket mate: the one whose buckets are fullest."""
-    centrality = members.groupBy("doc_id").agg(
-        F.struct(F.sum("count").alias("mates"), "doc_id").alias("centre"),
-        F.collect_list("bucket").alias("buckets"),
+    mates = F.aggregate("buckets.count", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    ranked = candidates.select("buckets", F.struct(mates, "doc_id").alias("rank"))
+    members = ranked.select("rank", F.explode("buckets.bucket").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.max("rank").alias("centre"))
+    return (
+        lookup(members, centres, ["bucket"], "inner")
+        .groupBy("rank.doc_id")
+        .agg(F.max("centre")["doc_id"].alias("other_id"))
+        .where(F.col("doc_id") != F.col("other_id"))
     )
-    best = F.max("centre").alias("centre")
-    offered = centrality.select("centre", F.explode("buckets").alias("bucket"))
-    centres = materialized(offered.groupBy("bucket").agg(best))
-    chosen = lookup(members, centres, ["bucket"], "inner").groupBy("doc_id").agg(best)
-    pairs = chosen.select("doc_id", F.col("centre.doc_id").alias("other_id"))
-    return materialized(pairs.where(F.col("doc_id") != F.col("other_id")))
-
 
-def _has_large_circle(pairs: DataFrame) -> bool:
-    return not pairs.groupBy("other_id").count().where(F.col("count") > _LARGE_CIRCLE).isEmpty()
 
-
-def _circle_links(members: DataFrame, judge: _Judge) -> DataFrame:
+def _circle_links(candidates: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
     """At most one link per ``doc_id``, to the centre of its circle.
 
     Many documents that fail against one centre may be copies of another, so they try again among
     themselves for as long as that yields large circles.
     """
+
+    def has_large_circle(pairs: DataFrame) -> bool:
+        largest = pairs.groupBy("other_id").count().agg(F.max("count")).first()[0]
+        return (largest or 0) > _LARGE_CIRCLE
+
     found = []
     while True:
-        pairs = _nearest_centres(members)
-        found.append(judge.links(pairs))
+        pairs = materialized(_nearest_centres(candidates))
+        found.append(_confirmed(pairs, docs, min_percent))
         failed = pairs.join(found[-1], "doc_id", "left_anti")
-        if (len(found) > 1 and not _has_large_circle(found[-1])) or not _has_large_circle(failed):
+        if (len(found) > 1 and not has_large_circle(found[-1])) or not has_large_circle(failed):
             return reduce(DataFrame.union, found)
-        members = _in_shared_buckets(materialized(members.drop("count").join(failed, "doc_id", "left_semi")))
+        left_over = candidates.join(failed, "doc_id", "left_semi")
+        members = left_over.select("doc_id", F.explode("buckets.bucket").alias("bucket"))
+        candidates = materialized(_shared_buckets(members))
 
 
-def _pairs_across_circles(members: DataFrame, circles: DataFrame, judge: _Judge) -> DataFrame:
-    """The candidates that could still connect two circles. A document alone is its own circle."""
+def _pairs_across_circles(
+    candidates: DataFrame, circles: DataFrame, docs: DataFrame, min_percent: int
+) -> DataFrame:
+    """The pairs that could still connect two circles. A document alone is its own circle."""
     circle = F.coalesce("other_id", "doc_id").alias("circle")
-    placed = materialized(members.join(circles, "doc_id", "left").select(*members.columns, circle))
+    linked = candidates.join(circles, "doc_id", "left")
+    placed = linked.select("doc_id", circle, F.inline("buckets"))
     is_mixed = (F.min("circle") < F.max("circle")).alias("is_mixed")
-    mixed = materialized(placed.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    unsettled = materialized(lookup(placed, mixed, ["bucket"], "left_semi"))
+    mixed = placed.groupBy("bucket").agg(is_mixed).where("is_mixed")
     is_small = F.col("count") <= _SMALL_BUCKET
+    unsettled = materialized(
+        lookup(placed, mixed, ["bucket"], "left_semi")
+        .groupBy("doc_id", "circle")
+        .agg(
+            F.bool_or(~is_small).alias("crowded"),
+            F.collect_list(F.when(is_small, F.col("bucket"))).alias("bucket"),
+        )
+    )
 
-    crowded = materialized(unsettled.where(~is_small).select("doc_id", "circle").distinct())
-    crowded_docs = judge.docs.join(side_table(crowded), "doc_id")
-    flags = crowded.select("doc_id", F.lit(True).alias("crowded"))
-    few = unsettled.where(is_small).join(flags, "doc_id", "left")
-    these = few.select("bucket", "doc_id", "circle", "crowded")
-    those = these.toDF("bucket", "other_id", "other_circle", "other_crowded")
-    is_new = F.isnull("crowded") | F.isnull("other_crowded")
-    mates = these.join(those, "bucket").where((F.col("circle") < F.col("other_circle")) & is_new)
-
+    these = unsettled.withColumn("bucket", F.explode("bucket"))
+    those = these.toDF("other_id", "other_circle", "other_crowded", "bucket")
+    both_crowded = F.col("crowded") & F.col("other_crowded")
+    is_new = (F.col("circle") < F.col("other_circle")) & ~both_crowded
     ends = ("doc_id", "other_id")
-    pairs = mates.select(*ends)
-    if not crowded.isEmpty():
-        pairs = pairs.union(possible_pairs(crowded_docs, judge.min_percent))
-    return materialized(pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct())
+    pairs = these.join(those, "bucket").where(is_new).select(*ends)
+    if not (crowded := unsettled.where("crowded")).isEmpty():
+        pairs = pairs.union(possible_pairs(docs.join(crowded, "doc_id"), min_percent))
+    return pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
+
+
+def _least_linked(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """From the sketches of distinct sets, each linked ``node`` with its component's ``root``."""
+    members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
+    described = distinct.select("doc_id", "row_key", "signature")
+    candidates = materialized(_shared_buckets(members).join(described, "doc_id"))
+    with_texts = texts.join(side_table(candidates.drop("buckets")), "row_key")
+    docs = materialized(with_texts.select("doc_id", *_COMPARED).dropDuplicates(["doc_id"]))
+
+    circles = _circle_links(candidates, docs, min_percent)
+    bridges = _pairs_across_circles(candidates, circles, docs, min_percent)
+    return least_connected(circles.union(_confirmed(bridges, docs, min_percent)))
 
 
 def _group(docs: DataFrame, min_percent: int) -> DataFrame:
-    """Per id: the ``row_key`` that stands for it, ``n_rows``, ``n_shingles`` and ``component_id``."""
+    """Per id: its text's ``row_key``, ``n_rows``, ``n_shingles`` and ``component_id``."""
     if not 80 <= min_percent <= 100:
         raise ValueError("the bands are laid out for a min_percent from 80 to 100")
     texts = docs.select(row_key().alias("row_key"), "text")
     sketched = texts.select("row_key", minhash.sketch("text").alias("sketch"))
     sketches = materialized(sketched.select("row_key", "sketch.*"))
 
-    fullest = F.max(F.struct("n_shingles", "row_key", "set_hash")).alias("version")
-    by_id = sketches.groupBy("row_key.doc_id").agg(fullest, F.count("*").alias("n_rows"))
-    documents = materialized(by_id.select("doc_id", "n_rows", "version.*"))
-    linkable = documents.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = materialized(linkable.groupBy("set_hash").agg(F.min("row_key").alias("row_key")))
-    distinct = sketches.join(firsts.select("row_key"), "row_key").dropDuplicates(["row_key"])
-    distinct = materialized(distinct.select("row_key", "row_key.doc_id", "signature", "buckets"))
-
-    members = _in_shared_buckets(distinct.select("doc_id", F.explode("buckets").alias("bucket")))
-    involved = materialized(distinct.drop("buckets").join(members, "doc_id", "left_semi"))
-    with_texts = texts.join(side_table(involved), "row_key").drop("row_key")
-    judge = _Judge(materialized(with_texts.dropDuplicates(["doc_id"])), min_percent)
-    circles = _circle_links(members, judge)
-    bridges = judge.links(_pairs_across_circles(members, circles, judge))
-
-    roots = least_connected(circles.union(bridges))
-    by_set = firsts.select("set_hash", F.col("row_key.doc_id").alias("node"))
-    rooted = materialized(by_set.join(roots, "node", "left"))
+    def per_id(*columns: str) -> DataFrame:
+        fullest = F.max(F.struct("n_shingles", "row_key", "set_hash", *columns)).alias("version")
+        by_id = sketches.groupBy("row_key.doc_id").agg(fullest, F.count("*").alias("n_rows"))
+        return by_id.select("doc_id", "n_rows", "version.*")
+
+    linkable = per_id("signature", "buckets").dropna(subset="doc_id").where("n_shingles > 0")
+    distinct = materialized(keep_first(linkable, ["set_hash"], "doc_id"))
+    roots = _least_linked(distinct, texts, min_percent)
+    rooted = distinct.select("set_hash", F.col("doc_id").alias("node")).join(roots, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node", "doc_id"))
-    return lookup(documents, rooted, ["set_hash"]).select(
+    return lookup(per_id(), rooted, ["set_hash"]).select(
         "doc_id", "row_key", "n_rows", "n_shingles", component.alias("component_id")
     )
 
@@ -187,9 +199,9 @@ def _group(docs: DataFrame, min_percent: int) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per ``doc_id``: ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Documents are linked if they share ``min_percent`` or more of their joint shingles. The component
-    is the least id that links lead to, and that document is the one kept. A text that is null or
-    has no words has no shingles, and is linked with nothing.
+    Documents are linked if they share ``min_percent`` or more of their joint shingles. The
+    component is the least id that links lead to, and that document is the one kept. A text that is
+    null or has no words has no shingles, and is linked with nothing.
 
     Rows with the same id are one document, whose text is the one with the most shingles; a hash
     settles ties. Rows with a null id can't be told apart, so they are linked with nothing and come
@@ -206,7 +218,7 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
     """
     key, rank = unused_name(), unused_name()
     is_kept, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
-    affected = materialized(_group(docs, min_percent).where(~is_kept | is_repeated))
+    affected = materialized_alone(lambda: _group(docs, min_percent).where(~is_kept | is_repeated))
     ids = side_table(affected.select(F.col("doc_id").alias(key)))
     untouched = docs.join(ids, F.col("doc_id") == F.col(key), "left_anti")
     chosen = affected.where(is_kept).select(F.col("row_key").alias(key))
