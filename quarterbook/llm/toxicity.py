@@ -30,6 +30,8 @@ MAX_PASSAGES = 8_000
 # A cue has at least this share of its uses in toxic documents, and no more than this chance of
 # having come by that share at random.
 _CUE_PRECISION, _CUE_CHANCE = 0.6, 1e-6
+# Smaller marginals are no evidence, or thousands of harmless words would add up to a toxic one.
+_LEAST_MARGINAL = 0.1
 # The weights of _evidence before any document is seen: one certain toxic word makes even odds.
 _UNCALIBRATED = (-4.0, 2.0, 2.0, 0.0, 0.0)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -114,7 +116,7 @@ def fit_tagger(tagged: DataFrame, max_passages: int = MAX_PASSAGES) -> Tagger:
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Per text: 1, its expected toxic words counted up to 1, 2 and 4, and their log density."""
-    expected = words.totals(marginals)
+    expected = words.totals(np.where(marginals >= _LEAST_MARGINAL, marginals, 0))
     density = np.log1p(100 * expected / np.maximum(words.counts, 1))
     counts = (np.minimum(expected, most) for most in (1, 2, 4))
     return np.column_stack([np.ones(len(expected)), *counts, density])
