@@ -28,7 +28,7 @@ DESTINATIONS = {
     "expense_imports": EXPENSES_TABLE,
     "summary_imports": SUMMARY_TABLE,
 }
-_PARSERS = {AMOUNT: parse_amount, "smallint": parse_whole_number}
+_PARSERS = {AMOUNT: parse_amount, TOTAL: parse_amount, "smallint": parse_whole_number}
 # Stands in for unreadable numbers; it lies outside every range that the store allows.
 _UNREADABLE = -1
 

@@ -19,7 +19,7 @@ from quarterbook.rules.screening import (
     screen_operators,
     screen_summary,
 )
-from quarterbook.schemas import TOTAL
+from quarterbook.schemas import AMOUNT, TOTAL
 from quarterbook.sinks.folders import publish_parquet, set_aside
 from quarterbook.sources.tables import read_table, read_table_or_empty
 from quarterbook.storage.journal import report_figures
@@ -138,7 +138,8 @@ def run_load_summary(
     screened = screen_summary(read_table(spark, data_dir, "summary_imports"))
     rows_loaded = store_accepted(warehouse.summary, screened)
     report_figures(warehouse.root, "load_summary", rows_loaded=rows_loaded)
-    return warehouse.summary.read()
+    # The table has room for sums, but a total from a file is a single amount.
+    return warehouse.summary.read().withColumn("valor_total", F.col("valor_total").cast(AMOUNT))
 
 
 def run_upsert_registry(
