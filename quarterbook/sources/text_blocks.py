@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import delimited
+from quarterbook.functions.arrays import in_chunks
 from quarterbook.functions.text import ColumnOrName, trimmed
 from quarterbook.operators.projection import computed_once
 
@@ -63,11 +64,7 @@ def find_column(names: ColumnOrName, *patterns: str) -> Column:
 
 def _dealt_out_in_slices(blocks: DataFrame, block_key: Sequence[str]) -> DataFrame:
     """Cut each block's ``records`` into slices, and deal those out to all tasks."""
-    last_record = F.greatest(F.size("records"), F.lit(1))
-    slices = F.transform(
-        F.sequence(F.lit(1), last_record, F.lit(_RECORDS_PER_SLICE)),
-        lambda start: F.slice("records", start, _RECORDS_PER_SLICE),
-    )
+    slices = in_chunks("records", _RECORDS_PER_SLICE)
     others = blocks.drop("records").columns
     sliced = blocks.select(*others, F.posexplode(slices).alias("slice_no", "records"))
     return sliced.hint("rebalance", *block_key, "slice_no")

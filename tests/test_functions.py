@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions import cnpj, delimited, numbers, periods, text
 from quarterbook.functions.urls import resolve_link
 from quarterbook.rules.validation import with_cnpj_check
+from quarterbook.functions.arrays import in_chunks
 from tests import brute_force
 
 # Each example is a whole table, so a few are enough.
@@ -200,3 +201,9 @@ def test_stray_quotes_empty_lines_and_huge_fields(check):
     quoted = '"' + huge.replace('"', '""') + '";b'
     check(_parsed, {'5" disk;a\n\r\n \nb;': [['5" disk', "a"], [" "], ["b", ""]]})
     check(_parsed, {quoted: [[huge, "b"]]})
+
+
+def test_arrays_are_cut_into_chunks(spark):
+    table = spark.createDataFrame(zip([[1, None, 3], [1, 2], [], None]), "numbers array<int>")
+    chunks = [row[0] for row in table.select(in_chunks("numbers", 2)).collect()]
+    assert chunks == [[[1, None], [3]], [[1, 2]], [[]], [[]]]
