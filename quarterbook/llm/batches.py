@@ -120,7 +120,7 @@ class Words:
     @classmethod
     def of_lists(cls, lists: pa.Array) -> "Words":
         """Take texts that are split already."""
-        encoded = lists.flatten().dictionary_encode()
+        encoded = lists.flatten().fill_null("").dictionary_encode()
         offsets = as_numpy(lists.offsets)
         return cls(encoded.dictionary, as_numpy(encoded.indices), offsets - offsets[0])
 

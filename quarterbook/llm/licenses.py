@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.arrays import part_of
 from quarterbook.llm.frames import let, row_key, side_table, unused_name
 from quarterbook.llm.inputs import read_corpus
 from quarterbook.llm.license_templates import TEMPLATES
@@ -94,8 +95,13 @@ def _windows(docs: DataFrame, scales: Sequence[Scale], known: set[int]) -> DataF
     def of_scale(scale: Scale) -> Column:
         width = scale.stride * _STRIDES_PER_WINDOW
 
+        def starts_around(hit: Column) -> Column:
+            last = hit - hit % scale.stride
+            first = F.greatest(last + scale.stride - width, F.lit(0))
+            return F.sequence(first, last, F.lit(scale.stride))
+
         def could_match(start: Column) -> Column:
-            hits = F.array_remove(F.slice("known", start + 1, width), False)
+            hits = F.array_remove(part_of("known", start, width), False)
             return F.size(hits) >= scale.least_shared
 
         def window(start: Column) -> Column:
@@ -103,13 +109,14 @@ def _windows(docs: DataFrame, scales: Sequence[Scale], known: set[int]) -> DataF
                 F.lit(scale.stride).alias("stride"),
                 F.lit(scale.bands).alias("bands"),
                 start.alias("start"),
-                F.slice("shingles", start + 1, width).alias("window"),
+                part_of("shingles", start, width).alias("window"),
             )
 
-        starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(scale.stride))
+        starts = F.array_distinct(F.flatten(F.transform("hits", starts_around)))
         return F.transform(F.filter(starts, could_match), window)
 
-    hopeful = marked.where(F.array_contains("known", True))
+    hits = F.array_compact(F.transform("known", lambda is_known, place: F.when(is_known, place)))
+    hopeful = computed_once(marked.where(F.array_contains("known", True)), hits=hits)
     return hopeful.select("row_key", F.inline(F.concat(*map(of_scale, scales))))
 
 

@@ -14,10 +14,10 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import unused_name, with_position
+from quarterbook.llm.frames import let, unused_name, with_position
 from quarterbook.llm.inputs import read_corpus, vocabulary_path
 from quarterbook.llm.tokenizing import ID_BYTES, token_ids
 from quarterbook.storage.workspace import materialized
@@ -117,10 +117,14 @@ def cut_pieces(
         raise ValueError("capacity must be at least 1")
     path = vocabulary_path(tokenizer_path, "word_bpe_49k.json")
     encoded = docs.select("doc_id", token_ids("text", path, end_id).alias("ids"))
-    size = capacity * ID_BYTES
-    starts = F.sequence(F.lit(1), F.length("ids"), F.lit(size))
-    parts = F.transform(starts, lambda start: F.substring("ids", start, F.lit(size)))
-    return encoded.select("doc_id", F.posexplode(parts).alias("piece", "ids")).select(
+    size = F.lit(capacity * ID_BYTES)
+
+    def cut(ids: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(ids), size)
+        return F.transform(starts, lambda start: F.substring(ids, start, size))
+
+    parts = F.posexplode(let(F.col("ids"), cut)).alias("piece", "ids")
+    return encoded.select("doc_id", parts).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),

@@ -130,5 +130,6 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each document's word, symbol and repetition counts, and whether the rules keep it."""
     judged = judge_quality(read_corpus(spark, data_dir), statistics=STATISTICS)
+    # These two rules only do arithmetic on statistics, so they apply to the columns as well.
     base_failed = TOO_SHORT.rejects(judged) | REPETITIVE.rejects(judged)
     return judged.select("doc_id", *STATISTICS, base_failed.alias("base_failed"), "kept")

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.arrays import in_chunks
 from quarterbook.llm.batches import Words, as_numpy, per_text
 from quarterbook.llm.crf import STEM_LENGTHS, Tagger
 from quarterbook.llm.fitting import minimize, sigmoid
@@ -38,9 +39,10 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """The words in lower case, and without the punctuation at their ends."""
+    """The words in lower case, without the punctuation at their ends unless that is all."""
     words = Words.of(texts)
     bare = pc.replace_substring_regex(words.vocabulary, r"^[^\pL\pN]+|[^\pL\pM\pN]+$", "")
+    bare = pc.if_else(pc.equal(bare, ""), words.vocabulary, bare)
     plain = pc.utf8_lower(bare).dictionary_encode()
     return Words(plain.dictionary, as_numpy(plain.indices)[words.codes], words.bounds)
 
@@ -50,11 +52,6 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.bounds, words.vocabulary.take(words.codes))
 
 
-def _passages(values: str) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(PASSAGE_WORDS))
-    return F.transform(starts, lambda start: F.slice(values, start, PASSAGE_WORDS))
-
-
 def _toxic_words(examples: DataFrame) -> DataFrame:
     """Each ``word`` that has a cue. Copies of a toxic passage count as one use of its words."""
     uses = examples.select("toxic", "words", F.posexplode("words").alias("place", "word"))
@@ -88,7 +85,7 @@ def label_words(labelled: DataFrame) -> DataFrame:
     examples = materialized(labelled.where(F.col("toxic").isNotNull()).select("toxic", words))
     lexicon = materialized(_toxic_words(examples)).withColumn("tag", F.lit(True))
 
-    passages = examples.select("toxic", F.explode(_passages("words")).alias("words"))
+    passages = examples.select("toxic", F.explode(in_chunks("words", PASSAGE_WORDS)).alias("words"))
     untagged = F.array_repeat(F.lit(False), F.size("words"))
     clean = passages.where(~F.col("toxic")).select("words", untagged.alias("tags"))
     toxic = passages.where("toxic").select(F.xxhash64("words").alias("passage"), "words")

@@ -51,10 +51,10 @@ def test_the_threshold_holds_at_every_place_in_a_window(spark):
 
 @pytest.mark.usefixtures("large_table_plans")
 def test_odd_rows_are_scanned_to_their_end(spark):
-    extra = [(None, prose(1, 24_000) + " Released under the MIT license")] * 2
+    extra = [(None, prose(1, 240_000) + " Released under the MIT license")] * 2
     rows = licenses.find_licenses(hostile(spark, extra)).collect()
     found = sorted(row.license_matches for row in rows)
-    assert found == [[]] * len(ODD_ROWS) + [[(24_001, 24_005, "MIT", 1.0)]] * 2
+    assert found == [[]] * len(ODD_ROWS) + [[(240_001, 240_005, "MIT", 1.0)]] * 2
     assert licenses.find_licenses(documents(spark, [])).collect() == []
 
 

@@ -71,7 +71,8 @@ def test_held_out_labels_have_no_influence(spark, sample_dir, sample_scores, tmp
 @pytest.mark.usefixtures("large_table_plans")
 def test_spans_are_learned_from_document_labels_and_found_in_odd_rows(spark):
     rows = [(n, f"{prose(n, 24)} {INSULT * (n % 5 == 0)} {prose(n + 500, 24)}") for n in range(200)]
-    labelled = documents(spark, [*rows, *ODD_ROWS[:-1]]).selectExpr("*", "doc_id % 5 = 0 AS toxic")
+    label = f"contains(text, '{INSULT}') AS toxic"
+    labelled = documents(spark, [*rows, *ODD_ROWS]).selectExpr("*", label)
     model = toxicity.fit_toxicity_model(labelled)
     text = f"\N{TOOTH}\xa0 {prose(900, 6_000)}\n{INSULT.upper()}! {prose(901, 12)}"
     scored = toxicity.score_toxicity(hostile(spark, [(1, text)]), model).collect()
