@@ -82,7 +82,8 @@ def operator_history(asked: DataFrame, expenses: DataFrame) -> DataFrame:
     """The numbered history of each ``cnpj`` in ``asked``, once however often it occurs there."""
     wanted = asked.select("cnpj").dropna().distinct()
     amounts = expenses.select(*EXPENSE_AMOUNTS)
-    return numbered_history(lookup(amounts, wanted, ["cnpj"], "left_semi"))
+    # Sorting reads its input twice, which should be the few rows asked for and not the store.
+    return numbered_history(checkpointed(lookup(amounts, wanted, ["cnpj"], "left_semi")))
 
 
 def _history_list() -> Column:
