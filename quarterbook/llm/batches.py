@@ -1,4 +1,4 @@
-"""Applying Arrow and NumPy code to a column of texts, a megabyte or so at a time."""
+"""Applying Arrow and NumPy code to a column of texts, half a megabyte or so at a time."""
 
 import os
 from collections.abc import Callable, Iterator
@@ -17,17 +17,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Spark's default lets ten thousand documents into one transfer, which both sides then hold.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-_BATCH_BYTES = 1 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+_BATCH_BYTES = 512 << 10
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Keep the workers' batches small, and let those on this machine find the package."""
+    """Keep the workers' memory small, and let those on this machine find the package."""
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     environment = spark.sparkContext.environment
+    # With one allocator, Arrow and NumPy reuse each other's freed memory.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
@@ -41,8 +43,8 @@ def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
 def per_text(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """Turn a function of Arrow string arrays into one of Columns, with the type ``returns``.
 
-    It sees null as the empty text, and gets whole texts of about a megabyte together, which bounds
-    its memory. It returns one value per text: a sequence, or a dictionary of them for a struct.
+    It sees null as the empty text, and gets whole texts in small batches, which bounds its
+    memory. It returns one value per text: a sequence, or a dictionary of them for a struct.
     """
     _prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)

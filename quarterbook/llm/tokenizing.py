@@ -5,44 +5,39 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from quarterbook.llm.batches import Words, as_numpy, hash_texts, per_text
 
 ID_BYTES = 4
-_IDS = pa.list_(pa.uint32())
-_MEMO_BYTES = 32 << 20
+_MEMO_WORDS = 1_000_000
 _DIVIDER, _BLOCK_WORDS = "^", 256
 # Shows whether a tokenizer sees white space, or joins words across it.
 _PROBE = " One, two\n\nthree\tit's  4 5 . end "
 
 
 class _Memo:
-    """The ids of the first words met, which include the common ones, in flat arrays."""
+    """The ids of the first words met, which include the common ones, by their 64-bit hashes."""
 
-    def __init__(self):
-        self.words, self.ids = pa.array([""]), pa.array([[]], _IDS)
-        self._hashes, self._places = hash_texts(self.words), np.zeros(1, np.int32)
+    def __init__(self, kind: pa.DataType):
+        self._ids = pa.array([[]], kind)
+        self._hashes, self._places = hash_texts(pa.array([""])), np.zeros(1, np.int32)
 
-    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place, and whether the word really is there."""
-        nearest = np.searchsorted(self._hashes, hash_texts(words))
-        places = self._places.take(nearest, mode="clip")
-        return places, as_numpy(pc.equal(self.words.take(places), words))
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words are known, and the ids of those."""
+        nearest = np.searchsorted(self._hashes, hashes)
+        known = self._hashes.take(nearest, mode="clip") == hashes
+        return known, self._ids.take(self._places[nearest[known]])
 
-    def add(self, words: pa.Array, ids: pa.Array) -> None:
-        if len(words) and self.words.nbytes + self.ids.nbytes < _MEMO_BYTES:
-            hashes = hash_texts(words)
+    def add(self, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember new words, unless there are enough."""
+        if len(self._ids) < _MEMO_WORDS:
             order = hashes.argsort()
             before = np.searchsorted(self._hashes, hashes[order])
             self._hashes = np.insert(self._hashes, before, hashes[order])
-            self._places = np.insert(self._places, before, len(self.words) + order)
-            # Unlike Arrow's own pool, this one gives the outgrown arrays' memory back at once.
-            pool = pa.system_memory_pool()
-            self.words = pa.concat_arrays([self.words, words], pool)
-            self.ids = pa.concat_arrays([self.ids, ids], pool)
+            self._places = np.insert(self._places, before, len(self._ids) + order)
+            self._ids = pa.concat_arrays([self._ids, ids])
 
 
 class _Encoder:
@@ -55,14 +50,16 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = _Memo()
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._kind = pa.list_(pa.from_numpy_dtype(id_type))
+        self._memo = _Memo(self._kind)
         self._divider = self._encode([_DIVIDER]).flatten().to_pylist()
         whole, split = (self._encode(texts).flatten() for texts in ([_PROBE], _PROBE.split()))
         self._by_word = whole.equals(split) and len(self._divider) == 1
 
     def _encode(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
+        return pa.array([encoding.ids for encoding in encodings], self._kind)
 
     def _encode_together(self, words: list[str]) -> pa.Array:
         """Encode words as one text, which is much faster, unless one holds the divider's token."""
@@ -74,13 +71,13 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, np.delete(ids, dividers))
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        places, known = self._memo.find(vocabulary)
-        new_words = vocabulary.filter(~known)
-        spelled = as_numpy(new_words).tolist()
-        blocks = (spelled[n : n + _BLOCK_WORDS] for n in range(0, len(spelled) + 1, _BLOCK_WORDS))
+        hashes = hash_texts(vocabulary)
+        known, known_ids = self._memo.find(hashes)
+        new = as_numpy(vocabulary.filter(~known)).tolist()
+        blocks = (new[n : n + _BLOCK_WORDS] for n in range(0, len(new) + 1, _BLOCK_WORDS))
         new_ids = pa.concat_arrays(list(map(self._encode_together, blocks)))
-        self._memo.add(new_words, new_ids)
-        known_first = pa.concat_arrays([self._memo.ids.take(places[known]), new_ids])
+        self._memo.add(hashes[~known], new_ids)
+        known_first = pa.concat_arrays([known_ids, new_ids])
         rank = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known))
         return known_first.take(rank - 1)
 
