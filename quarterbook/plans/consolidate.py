@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
+from quarterbook.operators.concurrency import side_by_side
 from quarterbook.rules.consolidation import consolidate_claims, consolidate_records, in_file_order
 from quarterbook.rules.ledger import claims_lines
 from quarterbook.rules.quarters import NEWEST_QUARTERS, newest_filings
@@ -78,9 +79,12 @@ def consolidate_archives(
     expenses = in_file_order(checkpointed(consolidate_records(records, identities(registry))))
     skipped = entries.select("archive_id", "archive_path", "member_name", "problem", "error")
     with publishing_together(output) as drafts:
-        publish_csv(expenses, drafts, EXPENSES_CSV)
-        publish_zipped_csv(expenses, drafts, EXPENSES_CSV)
-        set_aside(skipped.dropna(subset="problem"), drafts / "skipped_files")
+        side_by_side(
+            output.spark,
+            lambda: publish_csv(expenses, drafts, EXPENSES_CSV),
+            lambda: publish_zipped_csv(expenses, drafts, EXPENSES_CSV),
+            lambda: set_aside(skipped.dropna(subset="problem"), drafts / "skipped_files"),
+        )
     report_figures(
         output,
         "consolidate_archives",

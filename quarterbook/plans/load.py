@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.operators.concurrency import side_by_side
 from quarterbook.operators.ordering import Order, with_serial
 from quarterbook.rules import registry as registry_rules
 from quarterbook.rules.quarters import in_periods, periods_in
@@ -51,15 +52,23 @@ def replace_quarters(table: Table, expenses: DataFrame, order: Order, **marks: o
     return table.replace_partitions(numbered, **marks)
 
 
+def _storable_operators(registry: DataFrame) -> DataFrame:
+    return checkpointed(registry_rules.storable_operators(registry))
+
+
+def _numbered(screened: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
+    # Sorting reads its input twice, and the text should be parsed only once.
+    return with_serial(checkpointed(accepted(screened)), order, "id")
+
+
 def store_operators(warehouse: Warehouse, registry: DataFrame) -> int:
     """Replace the operators with the storable rows of a registry file; return their number."""
-    return warehouse.operators.replace(checkpointed(registry_rules.storable_operators(registry)))
+    return warehouse.operators.replace(_storable_operators(registry))
 
 
 def store_accepted(table: Table, screened: DataFrame, order: Order = FILE_ORDER) -> int:
     """Replace the table with the screened rows that pass, numbered in order; count them."""
-    # Sorting reads its input twice, and the text should be parsed only once.
-    return table.replace(with_serial(checkpointed(accepted(screened)), order, "id"))
+    return table.replace(_numbered(screened, order))
 
 
 def _load_counts(name: str, source: DataFrame, table: Table, amount: str | None) -> DataFrame:
@@ -79,6 +88,7 @@ def run_load_warehouse(
 ) -> DataFrame:
     """Rebuild all three tables from the registry and the hand-off files, and count the rows.
 
+    All three are checked and written before any is published, so bad input changes none of them.
     A missing input leaves its table empty. Afterwards SQL can read ``operators``, ``expenses``
     and ``summary`` in the given catalog database, or else the current one.
     """
@@ -86,12 +96,18 @@ def run_load_warehouse(
     registry = read_table_or_empty(spark, data_dir, "registry_rows")
     expenses = read_table_or_empty(spark, data_dir, "expense_imports")
     summary = read_table_or_empty(spark, data_dir, "summary_imports")
+    publish_operators, publish_expenses, publish_summary = side_by_side(
+        spark,
+        lambda: warehouse.operators.stage_replacement(_storable_operators(registry)),
+        lambda: warehouse.expenses.stage_replacement(_numbered(screen_expenses(expenses))),
+        lambda: warehouse.summary.stage_replacement(_numbered(screen_summary(summary))),
+    )
     report_figures(
         warehouse.root,
         "load_warehouse",
-        operators=store_operators(warehouse, registry),
-        expenses=store_accepted(warehouse.expenses, screen_expenses(expenses)),
-        summary=store_accepted(warehouse.summary, screen_summary(summary)),
+        operators=publish_operators(),
+        expenses=publish_expenses(),
+        summary=publish_summary(),
     )
     warehouse.register(database)
     counts = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.operators.concurrency import side_by_side
 from quarterbook.rules.registry import enrich
 from quarterbook.rules.summary import by_descending_total, summarize
 from quarterbook.rules.validation import FAULTS, invalid_rows, valid_rows, validate
@@ -39,8 +40,11 @@ def summarize_expenses(imports: DataFrame, registry: DataFrame, output: Location
     valid = valid_rows(validated).select("cnpj", "razao_social", "valor_despesas")
     summary = summarize(enrich(valid, registry))
     with publishing_together(output) as drafts:
-        publish_csv(by_descending_total(summary), drafts, SUMMARY_CSV)
-        publish_parquet(invalid_rows(validated), drafts / "invalid_expenses")
+        side_by_side(
+            output.spark,
+            lambda: publish_csv(by_descending_total(summary), drafts, SUMMARY_CSV),
+            lambda: publish_parquet(invalid_rows(validated), drafts / "invalid_expenses"),
+        )
     report_figures(output, "summarize_expenses", **figures)
     return read_published_csv(output, SUMMARY_CSV).fillna("", "uf")
 
@@ -63,8 +67,11 @@ def run_validate_expenses(
     output = output_folder(spark, output_dir, "validate_expenses")
     validated, figures = _validate_once(read_table(spark, data_dir, "expense_imports"))
     with publishing_together(output) as drafts:
-        publish_parquet(valid_rows(validated), drafts / "valid_expenses")
-        publish_parquet(invalid_rows(validated), drafts / "invalid_expenses")
+        side_by_side(
+            spark,
+            lambda: publish_parquet(valid_rows(validated), drafts / "valid_expenses"),
+            lambda: publish_parquet(invalid_rows(validated), drafts / "invalid_expenses"),
+        )
     report_figures(output, "validate_expenses", **figures)
     return validated.select("row_id", "cnpj", "valor_despesas", *FAULTS, "is_valid")
 

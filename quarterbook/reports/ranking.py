@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import divide_up, share_of
+from quarterbook.operators.concurrency import side_by_side
 from quarterbook.operators.ordering import (
     Order,
     highest_first,
@@ -129,8 +130,11 @@ def run_list_operator_pages(
     requests = screen_page_requests(read_table(spark, data_dir, "lookup_requests"))
     expenses = read_table(spark, data_dir, "stored_expenses")
     answers = page_answers(requests.where(F.isnull("reason")), expenses)
-    written = publish_json(answers, output / "pages")
-    refused = set_aside(requests.dropna(subset="reason").distinct(), output / "refused_pages")
+    written, refused = side_by_side(
+        spark,
+        lambda: publish_json(answers, output / "pages"),
+        lambda: set_aside(requests.dropna(subset="reason").distinct(), output / "refused_pages"),
+    )
     report_figures(output, "list_operator_pages", requests_refused=refused)
     return written.select("*", F.posexplode("data").alias("offset", "entry")).select(
         F.col("page").alias("page_no"),

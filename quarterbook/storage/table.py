@@ -82,33 +82,41 @@ class Table:
 
     def replace(self, rows: DataFrame, **marks: object) -> int:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, marks, survives=None)
+        return self.stage_replacement(rows, **marks)()
+
+    def stage_replacement(self, rows: DataFrame, **marks: object) -> Callable[[], int]:
+        """Check and write ``rows`` unseen; the returned function makes them the whole table."""
+        return self._stage(rows, marks, survives=None)
 
     def append(self, rows: DataFrame, **marks: object) -> int:
         """Add ``rows``. The caller sees to it that their keys are new to the table."""
-        return self._publish(rows, marks, lambda partition, written: True)
+        return self._stage(rows, marks, lambda partition, written: True)()
 
     def replace_partitions(self, rows: DataFrame, **marks: object) -> int:
         """Replace the partitions in which ``rows`` has any row, and leave the others alone."""
-        return self._publish(rows, marks, lambda partition, written: partition not in written)
+        return self._stage(rows, marks, lambda partition, written: partition not in written)()
 
     def compact(self) -> int:
         """Rewrite the many small loads that a stream leaves as one, keeping rows and marks."""
         return self.replace_partitions(self.read().hint("rebalance", *self.spec.partition_by))
 
-    def _publish(
+    def _stage(
         self, rows: DataFrame, marks: dict, survives: Callable[[str, set[str]], bool] | None
-    ) -> int:
+    ) -> Callable[[], int]:
         number, current = self._versions.latest()
         folders, row_count = self._write(rows)
         if survives and current:
             written = {_partition_of(folder) for folder in folders}
             folders += [old for old in current["folders"] if survives(_partition_of(old), written)]
             marks = {**current["marks"], **marks}
-        self._versions.record({"folders": folders, "marks": marks}, after=number)
-        for name in filter(self._is_registered_as, self._known_names()):
-            self.register(name)
-        return row_count
+
+        def publish() -> int:
+            self._versions.record({"folders": folders, "marks": marks}, after=number)
+            for name in filter(self._is_registered_as, self._known_names()):
+                self.register(name)
+            return row_count
+
+        return publish
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         spec = self.spec
