@@ -1,7 +1,7 @@
 """Applying Arrow and NumPy code to a column of texts, half a megabyte or so at a time."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 # Spark's default lets ten thousand documents into one transfer, which both sides then hold.
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 _BATCH_BYTES = 512 << 10
+SEGMENT_ROWS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -67,6 +68,34 @@ def per_text(function: Callable[..., object], returns: str) -> Callable[..., Col
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()
 
 
+def in_segments(
+    batches: Iterable[pa.RecordBatch], text_bytes: int = _BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches that end once they hold ``text_bytes`` of ``text``.
+
+    None has more than :data:`SEGMENT_ROWS` rows, however short the texts are.
+    """
+    held, room, least = [], text_bytes, -(-text_bytes // SEGMENT_ROWS)
+    for batch in batches:
+        sizes = np.maximum(as_numpy(pc.binary_length(batch["text"]).fill_null(0)), least)
+        before, start = np.r_[0, np.cumsum(sizes, dtype=np.int64)], 0
+        while start < len(batch):
+            stop = min(np.searchsorted(before, before[start] + room), len(batch))
+            held.append(batch[start:stop])
+            room, start = room - (before[stop] - before[start]), stop
+            if room <= 0:
+                segment, held, room = pa.concat_batches(held), [], text_bytes
+                yield segment
+    if held:
+        yield pa.concat_batches(held)
+
+
+def per_partition(rows: DataFrame, function: Callable[..., Iterator], returns: str) -> DataFrame:
+    """``mapInArrow``, on workers that get small transfers and can import this package."""
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
+
 def as_numpy(values: pa.Array) -> np.ndarray:
     """An Arrow array without nulls as a NumPy array."""
     return values.to_numpy(zero_copy_only=False)
