@@ -93,6 +93,11 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
+def encode_texts(texts: pa.Array, tokenizer_path: str) -> pa.Array:
+    """Each text's list of ids, in the narrowest type that holds the vocabulary. Null is empty."""
+    return _encoder(tokenizer_path)(texts.fill_null(""))
+
+
 def token_ids(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
     """The text's ids and then ``end_id``, as bytes: little-endian unsigned 32-bit integers.
 
