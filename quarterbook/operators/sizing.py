@@ -17,6 +17,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def split_bytes(rows: DataFrame, total_bytes: int) -> int:
+    """A task's share of so many bytes: a file split, or less to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(_settings(rows).filesMaxPartitionBytes(), -(-total_bytes // cores))
+
+
 def partition_count(rows: DataFrame) -> int:
     """The number of partitions of a checkpointed table; at least 1."""
     return max(rows.rdd.getNumPartitions(), 1)

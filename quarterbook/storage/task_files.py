@@ -20,10 +20,13 @@ def locate(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{authority or ''}{quote(path)}")
 
 
-def open_file(address: str) -> pa.NativeFile:
-    """The file, open for reads at any offset. Only the bytes that are asked for are fetched."""
+def open_file(address: str, size: int | None = None) -> pa.NativeFile:
+    """The file, open for reads at any offset. It must still have its listed ``size``."""
     file_system, path = locate(address)
-    return file_system.open_input_file(path)
+    file = file_system.open_input_file(path)
+    if size not in (None, file.size()):
+        raise OSError(f"{address} has changed since it was listed with {size} bytes")
+    return file
 
 
 def create_file(address: str) -> pa.NativeFile:
@@ -32,11 +35,18 @@ def create_file(address: str) -> pa.NativeFile:
     return file_system.open_output_stream(path, compression=None)
 
 
+def move_file(address: str, target: str) -> None:
+    """Rename a file, unless an earlier attempt of the task has done so."""
+    (file_system, path), (_, target_path) = locate(address), locate(target)
+    source, moved = file_system.get_file_info([path, target_path])
+    if source.is_file or not moved.is_file:
+        file_system.move(path, target_path)
+
+
 @contextmanager
 def attempt_file(attempts: str, address: str) -> Iterator[pa.NativeFile]:
     """Write a file in the folder ``attempts``; only a finished one moves on to ``address``."""
     partial = f"{attempts}/{uuid.uuid4().hex}.partial"
     with create_file(partial) as stream:
         yield stream
-    file_system, path = locate(partial)
-    file_system.move(path, locate(address)[1])
+    move_file(partial, address)

@@ -1,7 +1,8 @@
 """The shared folder that holds a job's checkpoints and, unless told otherwise, its output."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -51,6 +52,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def working_folder(spark: SparkSession, prefix: str) -> ScratchFolder:
+    """A new name in this application's checkpoint folder, for files on the way to a result."""
+    shared_folder(spark)
+    folder = ScratchFolder(Location(spark, spark.sparkContext.getCheckpointDir()), prefix)
+    _by_products.get([]).append(folder)
+    return folder
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, which also tells the optimizer the true size.
 
@@ -59,9 +68,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     through :func:`discard`.
     """
     spark = rows.sparkSession
-    shared_folder(spark)
-    folder = ScratchFolder(Location(spark, spark.sparkContext.getCheckpointDir()), "table")
-    _by_products.get([]).append(folder)
+    folder = working_folder(spark, "table")
     rows.write.parquet(folder.path)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     _written_folders[written] = folder
@@ -74,14 +81,29 @@ def discard(*tables: DataFrame) -> None:
         _written_folders.pop(table).remove()
 
 
-def materialized_alone(build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the result of ``build``, and remove the tables that it wrote on the way."""
+@contextmanager
+def _noting_folders() -> Iterator[list[ScratchFolder]]:
     folders: list[ScratchFolder] = []
     outer = _by_products.set(folders)
     try:
-        rows = build()
+        yield folders
     finally:
         _by_products.reset(outer)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables and working folders that are made within the block, once it has ended."""
+    with _noting_folders() as folders:
+        yield
+    for folder in folders:
+        folder.remove()
+
+
+def materialized_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove the tables that it wrote on the way."""
+    with _noting_folders() as folders:
+        rows = build()
     result = materialized(rows)
     for folder in folders:
         folder.remove()
