@@ -7,7 +7,7 @@ brings its own, so that any mix of files is read in a single pass.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import ColumnOrName, as_column
+from quarterbook.functions.text import ColumnOrName, as_column, empty_if_null
 
 # A quote opens a field only at its start; anywhere else it is plain text. The possessive
 # quantifiers keep matching linear and off the stack, however long a field is.
@@ -68,3 +68,14 @@ def unquoted(field: Column) -> Column:
 def field_at(fields: ColumnOrName, position: ColumnOrName) -> Column:
     """The value at a position counted from 1; null if that is null or the record stops short."""
     return unquoted(F.try_element_at(fields, position))
+
+
+def as_record(*values: ColumnOrName, separator: str = ";") -> Column:
+    """The values as one record. Null is empty, and only the fields that need it are quoted."""
+
+    def as_field(value: ColumnOrName) -> Column:
+        text = empty_if_null(as_column(value).cast("string"))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(f'[{separator}"\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(separator, *map(as_field, values))

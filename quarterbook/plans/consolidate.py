@@ -24,7 +24,7 @@ from quarterbook.sources.handoff import EXPENSES_CSV
 from quarterbook.sources.tables import read_table, read_table_or_empty
 from quarterbook.storage.files import Location
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import checkpointed, output_folder
+from quarterbook.storage.workspace import checkpointed, output_folder, temporary_tables
 
 
 def _require_registry(registry: DataFrame) -> None:
@@ -65,7 +65,8 @@ def consolidate_archives(
     Older quarters' archives are never unpacked. ``skipped_files`` lists the corrupt archives and
     the unusable members.
     """
-    entries = checkpointed(read_archives(newest_filings(archives, quarters), account))
+    with temporary_tables():
+        entries = checkpointed(read_archives(newest_filings(archives, quarters), account))
     found = Counter(dict(entries.groupBy(F.coalesce("problem", "layout")).count().collect()))
     if found["ledger"]:
         _require_registry(registry)

@@ -9,7 +9,7 @@ from quarterbook.sinks.folders import publish_parquet, set_aside
 from quarterbook.sources import archives, filings, listings, registry_files
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import materialized, output_folder
+from quarterbook.storage.workspace import materialized, output_folder, temporary_tables
 
 
 def run_extract_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,10 @@ def run_unpack_archives(
     ``corrupt_archives`` says what is wrong with each archive that gave none.
     """
     output = output_folder(spark, output_dir, "unpack_archives")
-    blocks = archives.unpack(read_table(spark, data_dir, "filing_archives"))
-    members = publish_parquet(blocks, output / "members").where(F.col("block_no") == 0)
+    filed = read_table(spark, data_dir, "filing_archives")
+    with temporary_tables():
+        blocks = archives.unpack(filed, whole_records=False)
+        members = publish_parquet(blocks, output / "members").where(F.col("block_no") == 0)
     is_corrupt = F.col("error").isNotNull()
     corrupt = members.where(is_corrupt).select("archive_id", "archive_path", "error")
     corrupt_archives = set_aside(corrupt, output / "corrupt_archives")
@@ -63,13 +65,7 @@ def run_decode_files(
     """Write the landed text files to ``texts`` as UTF-8, and describe each written text."""
     output = output_folder(spark, output_dir, "decode_files")
     decoded = filings.decode_files(read_table(spark, data_dir, "landed_files"))
-    return publish_parquet(decoded, output / "texts").select(
-        "file_id",
-        "encoding",
-        F.length("text").cast("bigint").alias("char_count"),
-        "header",
-        F.sha2("text", 256).alias("text_sha256"),
-    )
+    return filings.describe_texts(publish_parquet(decoded, output / "texts"))
 
 
 def run_find_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,107 +1,155 @@
 """Getting started from raw files: turning downloads into the input tables that the jobs read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
-from quarterbook.operators.ordering import with_serial
-from quarterbook.sinks.folders import publish_parquet
+from quarterbook.functions.periods import quarter_or_zero
+from quarterbook.operators.tasks import flat_map
+from quarterbook.sinks.folders import publish_parquet, publishing, publishing_together, set_aside
+from quarterbook.sources.archive_files import extract_members, is_file
 from quarterbook.sources.archives import read_ledger_lines
-from quarterbook.sources.handoff import (
-    EXPENSES_CSV,
-    SUMMARY_CSV,
-    HandoffFormat,
-    read_foreign_handoff,
-)
-from quarterbook.sources.registry_files import read_registry_files
+from quarterbook.sources.byte_ranges import RANGE_BYTES
+from quarterbook.sources.csv_files import CsvFiles
+from quarterbook.sources.folders import LARGEST_HELD_BYTES, REFERENCE, hold_small_files, list_files
+from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV
+from quarterbook.sources.registry_files import REGISTRY_CSV
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.files import Location
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import materialized, output_folder
-
+from quarterbook.storage.task_files import move_file
+from quarterbook.storage.workspace import output_folder, temporary_tables
 
-def _numbered_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
-    """The files at any depth below ``path``, with a ``number`` in the order of their paths."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", name_pattern).load(path)
-    # Only the listing is sorted; the contents are read after it.
-    return files.join(materialized(with_serial(files.select("path"), ["path"], "number")), "path")
+_ZIP_NAME = r"(?i)\.zip\Z"
 
 
-def land_archives(spark: SparkSession, path: str) -> DataFrame:
-    """A tree of ``<year>/<quarter>T<year>.zip`` files, each under 2 GB, as ``filing_archives``."""
-    files = _numbered_files(spark, path, "*.[zZ][iI][pP]")
-    columns = files.select("number", "path", "modificationTime", "content")
-    return columns.toDF("archive_id", "archive_path", "fetched_at", "zip_bytes")
+def land_archives(folder: Location, largest_held: int = LARGEST_HELD_BYTES) -> DataFrame:
+    """A tree of ``<year>/<quarter>T<year>.zip`` files as ``filing_archives``."""
+    files = list_files(folder, _ZIP_NAME).withColumn("archive_path", F.col("address"))
+    origin = ("file_id AS archive_id", "archive_path", "modified_at AS fetched_at")
+    held = hold_small_files(files, "zip_bytes", largest_held)
+    return held.selectExpr(*origin, "zip_bytes", *REFERENCE)
 
 
-def land_unpacked(spark: SparkSession, path: str) -> DataFrame:
+def land_unpacked(folder: Location, largest_held: int = LARGEST_HELD_BYTES) -> DataFrame:
     """Archives that arrived as folders ``<year>/<quarter>T<year>/``, as ``landed_files``.
 
     A file outside such a folder counts its own folder as its archive.
     """
-    files = _numbered_files(spark, path, "*")
     in_quarter = r"(?is)^(.*/[1-4]T[0-9]{4})(?:\.zip)?/(.+)"
-    has_quarter = F.col("path").rlike(in_quarter)
+    has_quarter = F.col("address").rlike(in_quarter)
     pattern = F.when(has_quarter, in_quarter).otherwise("(?s)^(.*)/(.+)")
-    archive = F.regexp_replace("path", pattern, F.when(has_quarter, "$1.zip").otherwise("$1"))
-    columns = files.select("number", archive, F.regexp_replace("path", pattern, "$2"), "content")
-    return columns.toDF("file_id", "archive_path", "file_name", "file_bytes")
+    archive = F.regexp_replace("address", pattern, F.when(has_quarter, "$1.zip").otherwise("$1"))
+    name = F.regexp_replace("address", pattern, "$2")
+    files = list_files(folder).select(
+        "file_id", archive.alias("archive_path"), name.alias("file_name"), *REFERENCE
+    )
+    return hold_small_files(files, "file_bytes", largest_held)
 
 
-def _text_files(spark: SparkSession, path: str) -> DataFrame:
-    files = _numbered_files(spark, path, "*").select("number", "path", "content")
-    return files.toDF("file_id", "file_name", "file_bytes")
-
+def run_land_files(
+    spark: SparkSession,
+    data_dir: str,
+    archives: str | None = None,
+    unpacked: str | None = None,
+    registry: str | None = None,
+    expenses: str | None = None,
+    summary: str | None = None,
+    largest_held: int = LARGEST_HELD_BYTES,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Write filings, a registry file and hand-off CSV files to the data folder as tables.
 
-def _with_row_id(records: DataFrame) -> DataFrame:
-    return with_serial(records, ["file_id", "record_no"], "row_id").drop("file_id", "record_no")
+    Files may be of any size. Filings of up to ``largest_held`` bytes are copied into their table.
+    Larger ones are only named there and read in place, so they must stay where they are. CSV files
+    are read in ranges of ``range_bytes``, and ``<table>_per_file`` counts each one's records. If
+    any file can't be used, no table changes.
+    """
+    filings = {
+        "filing_archives": (archives, land_archives),
+        "landed_files": (unpacked, land_unpacked),
+    }
+    csv_files = {
+        "registry_rows": (registry, REGISTRY_CSV),
+        "expense_imports": (expenses, EXPENSES_CSV.columns),
+        "summary_imports": (summary, SUMMARY_CSV.columns),
+    }
+    if not any((archives, unpacked, registry, expenses, summary)):
+        raise MissingInputError("name at least one kind of file to land")
+    folder, tables = Location(spark, data_dir), {}
+    with temporary_tables(), publishing_together(folder) as drafts:
+        for name, (path, land) in filings.items():
+            if path:
+                tables[name] = land(Location(spark, path), largest_held)
+        for name, (path, columns) in csv_files.items():
+            if path:
+                listed = list_files(Location(spark, path), skip_empty=True)
+                files = CsvFiles(listed, columns, range_bytes=range_bytes)
+                tables[name] = files.records()
+                publish_parquet(files.counts(), drafts / f"{name}_per_file")
+        counts = {
+            name: publish_parquet(rows, drafts / f"{name}.parquet").count()
+            for name, rows in tables.items()
+        }
+    report_figures(folder, "land_files", **counts)
+    return spark.createDataFrame(counts.items(), "table_name string, row_count bigint")
 
 
-def land_registry(spark: SparkSession, path: str) -> DataFrame:
-    """A registry file, or a folder of extracts, as ``registry_rows``."""
-    entries = read_registry_files(_text_files(spark, path))
-    return _with_row_id(materialized(entries.where(F.isnull("unusable")).drop("unusable")))
+def _publish_members(members: DataFrame, draft_target: Location, target: Location) -> None:
+    """Write extracted members as a table that is to become ``target``, large ones in ``_large``."""
 
+    def address_in(table: Location) -> Column:
+        name = F.substring_index("address", "/", -1)
+        return F.concat(F.lit(f"{table.qualified()}/_large/"), name)
 
-def land_handoff(spark: SparkSession, path: str, handoff: HandoffFormat) -> DataFrame:
-    """A hand-off file, or a folder of them, as ``expense_imports`` or ``summary_imports``.
+    def move(address: str, moved: str) -> Iterator[dict]:
+        move_file(address, moved)
+        yield {"address": moved}
 
-    The files may have been made elsewhere, in another encoding and with other columns beside.
-    """
-    return _with_row_id(read_foreign_handoff(_text_files(spark, path), handoff))
+    with publishing(draft_target) as draft:
+        members.select(
+            (F.shiftleft("archive_id", 32) + F.col("entry_no")).alias("file_id"),
+            "archive_path",
+            F.col("member_name").alias("file_name"),
+            "file_bytes",
+            address_in(target).alias("address"),
+            *("size_bytes", "sha256"),
+        ).write.parquet(draft.path)
+        (draft / "_large").make_folder()
+        large = members.select("address", address_in(draft).alias("moved")).dropna()
+        flat_map(large, move, large.columns, "address string").count()
 
 
-def run_land_files(
+def run_extract_archives(
     spark: SparkSession,
     data_dir: str,
     archives: str | None = None,
-    unpacked: str | None = None,
-    registry: str | None = None,
-    expenses: str | None = None,
-    summary: str | None = None,
+    largest_held: int = LARGEST_HELD_BYTES,
 ) -> DataFrame:
-    """Write filings, a registry file and hand-off CSV files to the data folder as tables."""
-    tables = {}
-    if archives:
-        tables["filing_archives"] = land_archives(spark, archives)
-    if unpacked:
-        tables["landed_files"] = land_unpacked(spark, unpacked)
-    if registry:
-        tables["registry_rows"] = land_registry(spark, registry)
-    if expenses:
-        tables["expense_imports"] = land_handoff(spark, expenses, EXPENSES_CSV)
-    if summary:
-        tables["summary_imports"] = land_handoff(spark, summary, SUMMARY_CSV)
-    if not tables:
-        raise MissingInputError("name at least one kind of file to land")
+    """Extract a folder's ZIP files, of any size, to ``landed_files``, and list what came out.
+
+    Every member is kept byte for byte, whatever it holds: up to ``largest_held`` bytes in its row,
+    and beyond that as a file within the table's folder. An archive that is cut short or fails a
+    checksum leaves no member, and is listed in ``corrupt_archives``.
+    """
+    if not archives:
+        raise MissingInputError("name the folder of archives to extract")
     folder = Location(spark, data_dir)
-    counts = {
-        name: publish_parquet(rows, folder / f"{name}.parquet").count()
-        for name, rows in tables.items()
-    }
-    report_figures(folder, "land_files", **counts)
-    return spark.createDataFrame(counts.items(), "table_name string, row_count bigint")
+    table = folder / "landed_files.parquet"
+    files = list_files(Location(spark, archives), _ZIP_NAME)
+    listed = files.selectExpr("file_id AS archive_id", "address AS archive_path", *REFERENCE)
+    with temporary_tables(), publishing_together(folder) as drafts:
+        with folder.scratch_folder() as scratch:
+            members, corrupt = extract_members(listed, scratch, is_file(), largest_held)
+            _publish_members(members, drafts / table.name, table)
+        skipped = set_aside(corrupt, drafts / "corrupt_archives")
+    written = spark.read.parquet(table.path)
+    report_figures(folder, "extract_archives", members=written.count(), corrupt_archives=skipped)
+    return written.withColumns(quarter_or_zero("archive_path")).selectExpr(
+        "archive_path", "ano", "trimestre", "file_name AS member_name", "size_bytes", "sha256"
+    )
 
 
 def run_extract_ledger_lines(
@@ -109,5 +157,6 @@ def run_extract_ledger_lines(
 ) -> DataFrame:
     """Write every line of the archives' ledger files as the ``ledger_lines`` that audits read."""
     output = output_folder(spark, output_dir, "extract_ledger_lines")
-    lines = read_ledger_lines(read_table(spark, data_dir, "filing_archives"))
-    return publish_parquet(lines, output / "ledger_lines.parquet")
+    with temporary_tables():
+        lines = read_ledger_lines(read_table(spark, data_dir, "filing_archives"))
+        return publish_parquet(lines, output / "ledger_lines.parquet")

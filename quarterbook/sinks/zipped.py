@@ -8,11 +8,11 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.delimited import field_at
-from quarterbook.functions.text import empty_if_null, null_if_empty
+from quarterbook.functions.delimited import as_record, field_at
+from quarterbook.functions.text import null_if_empty
 from quarterbook.schemas import conform
 from quarterbook.sinks.folders import publishing
 from quarterbook.sources.archives import unpack_for_parsing
@@ -23,12 +23,6 @@ from quarterbook.storage.files import Location
 _MANIFEST_SCHEMA = "archive_name string, row_count bigint"
 
 
-def _csv_field(name: str) -> Column:
-    text = empty_if_null(F.col(name).cast("string"))
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(f'[{SEPARATOR}"\r\n]'), quoted).otherwise(text)
-
-
 def _arrow_uri(location: Location) -> str:
     """The location as PyArrow spells it, which knows S3 under one scheme only."""
     return re.sub("^s3[an]:", "s3:", location.uri())
@@ -70,7 +64,7 @@ def publish_zipped_csv(rows: DataFrame, output: Location, handoff: HandoffFormat
     The folder holds ``archives/*.zip`` and ``manifest``, a table of their names and row counts.
     """
     target = output / handoff.zip_folder
-    line = F.concat(F.concat_ws(SEPARATOR, *map(_csv_field, handoff.schema)), F.lit("\n"))
+    line = F.concat(as_record(*handoff.schema, separator=SEPARATOR), F.lit("\n"))
     lines = conform(rows, handoff.schema).select(line.cast("binary").alias("line"))
     with publishing(target) as draft, output.scratch_folder() as attempts:
         (draft / "archives").make_folder()

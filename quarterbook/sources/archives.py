@@ -16,8 +16,17 @@ from quarterbook.operators.sizing import spread
 from quarterbook.rules.quarters import NEWEST_QUARTERS, filed_periods, with_named_quarter
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 from quarterbook.sources import unzip
+from quarterbook.sources.archive_files import extract_members
 from quarterbook.sources.filings import describe_layouts, parse_filings
-from quarterbook.sources.text_blocks import column_names, explode_records, find_column
+from quarterbook.sources.folders import file_size, held_and_named
+from quarterbook.sources.text_blocks import (
+    as_blocks,
+    as_pieces,
+    column_names,
+    explode_records,
+    find_column,
+)
+from quarterbook.storage.workspace import working_folder
 
 BLOCK_BYTES = 1 << 20
 _BLOCK_KEY = ("archive_id", "member_no", "block_no")
@@ -45,22 +54,46 @@ def quarter_manifest(archives: DataFrame, quarters: int = NEWEST_QUARTERS) -> Da
         *QUARTER,
         recency.alias("recency"),
         (recency <= quarters).alias("selected"),
-        F.octet_length("zip_bytes").cast("bigint").alias("size_bytes"),
+        file_size(archives, "zip_bytes").alias("size_bytes"),
     )
 
 
-def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES, digests: bool = True) -> DataFrame:
+def _unpack_files(archives: DataFrame, block_bytes: int, whole_records: bool) -> DataFrame:
+    """The blocks of archives at addresses. Large members are extracted, then read by range."""
+    folder = working_folder(archives.sparkSession, "members")
+    members, corrupt = extract_members(archives, folder, F.isnotnull("member_no"), block_bytes)
+    cut = as_blocks if whole_records else as_pieces
+    blocks = cut(members, _BLOCK_KEY[:2], range_bytes=block_bytes).drop("entry_no", "address")
+    reports = corrupt.withColumns({"member_no": F.lit(0), "block_no": F.lit(0)})
+    return blocks.unionByName(reports, allowMissingColumns=True)
+
+
+def unpack(
+    archives: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    digests: bool = True,
+    whole_records: bool = True,
+) -> DataFrame:
     """The archives' ``.csv`` and ``.txt`` members, as text blocks of about ``block_bytes``.
 
-    ``member_no`` counts an archive's text members from 1. An archive that can't be read to its
-    last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``. Without
-    ``digests``, the members' ``sha256`` is null.
+    An archive in ``zip_bytes`` is unpacked by one task, and one at an ``address`` by as many as its
+    members need. ``member_no`` counts an archive's text members from 1. An archive that can't be
+    read to its last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``.
+    Without ``digests``, the members' ``sha256`` may be null.
+
+    A member with a record too long for any block is one empty block with an ``error``. Without
+    ``whole_records`` that can't happen, as blocks then end anywhere.
     """
-    inputs = spread(archives.select("archive_id", "archive_path", "zip_bytes"), "archive_id")
-    return inputs.mapInArrow(
-        partial(unzip.unpack_batches, block_bytes=block_bytes, digests=digests),
-        from_arrow_schema(unzip.BLOCK_SCHEMA),
+    held, named = held_and_named(archives)
+    inputs = spread(held.select("archive_id", "archive_path", "zip_bytes"), "archive_id")
+    options = {"block_bytes": block_bytes, "digests": digests, "whole_records": whole_records}
+    blocks = inputs.mapInArrow(
+        partial(unzip.unpack_batches, **options), from_arrow_schema(unzip.BLOCK_SCHEMA)
     )
+    if named is None:
+        return blocks
+    from_files = _unpack_files(named, block_bytes, whole_records)
+    return blocks.unionByName(from_files, allowMissingColumns=True)
 
 
 def _bare_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
@@ -84,13 +117,11 @@ def read_archives(
     """The archives' expense records above 0, and what had to be skipped, from one unpacking.
 
     ``problem`` is null for a record. It is ``corrupt`` in the one row of a damaged archive, and
-    ``unusable`` in the one row of a member that lacks a required column.
+    ``unusable`` in the one row of a member that lacks a required column or has an ``error``.
     """
     blocks = describe_layouts(_bare_blocks(archives, block_bytes))
     entries = parse_filings(blocks, account, _BLOCK_KEY)
-    problem = F.when(F.col("error").isNotNull(), "corrupt").when(
-        ~F.col("usable") & (F.col("block_no") == 0), "unusable"
-    )
+    problem = F.when(F.col("member_no") == 0, "corrupt").when(~F.col("usable"), "unusable")
     return (
         entries.where(problem.isNotNull() | (F.col("valor_despesas") > 0))
         .withColumns(quarter_or_zero("archive_path"))
@@ -126,6 +157,6 @@ def read_ledger_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
         _reading_order().alias("reading_order"),
         *(field_at("fields", name).alias(name) for name in LEDGER_LINE_HEADERS),
     )
-    origins = archives.drop("zip_bytes").withColumnRenamed("fetched_at", "received_at")
+    origins = archives.selectExpr("archive_id", "archive_path", "fetched_at AS received_at")
     lines = lookup(with_serial(records, ["reading_order"], "line_id"), origins, ["archive_id"])
     return lines.select("line_id", "archive_path", "received_at", *LEDGER_LINE_HEADERS)

@@ -25,15 +25,19 @@ from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
+from quarterbook.sources.byte_ranges import RANGE_BYTES, with_text_digest
+from quarterbook.sources.folders import REFERENCE, held_and_named
 from quarterbook.sources.text_blocks import (
     as_blocks,
+    as_pieces,
     column_names,
     encoding_name,
+    error_of,
     explode_records,
     find_column,
     with_header,
 )
-from quarterbook.storage.workspace import checkpointed
+from quarterbook.storage.workspace import checkpointed, materialized
 
 # The columns that make a file a ledger, if its first 500 header characters hold all three.
 LEDGER_COLUMNS = {
@@ -66,19 +70,36 @@ def _is_ledger() -> Column:
     return F.col("layout") == "ledger"
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """The ``encoding``, ``header`` and whole ``text`` of each text file that has bytes."""
-    blocks = with_header(as_blocks(files.where(_is_text_file() & F.col("file_bytes").isNotNull())))
-    return blocks.select(
-        "file_id",
-        "archive_path",
-        "file_name",
+def decode_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The ``encoding``, ``header`` and ``text`` of each text file that has bytes.
+
+    A file in its row stays one row. One at an address comes in pieces, whose texts follow each
+    other by ``block_no``, and of which only the first has the header.
+    """
+    reference = [name for name in REFERENCE if name in files.columns]
+    present = files.where(_is_text_file()).dropna("all", subset=["file_bytes", *reference])
+    return with_header(as_pieces(present, range_bytes=range_bytes)).select(
+        *("file_id", "archive_path", "file_name", *reference, "block_no"),
         encoding_name().alias("encoding"),
         "header",
-        without_byte_order_mark(decode_text("content", "is_utf8")).alias("text"),
+        F.when(F.col("block_no") > 0, decode_text("content", "is_utf8"))
+        .otherwise(without_byte_order_mark(decode_text("content", "is_utf8")))
+        .alias("text"),
     )
 
 
+def describe_texts(texts: DataFrame) -> DataFrame:
+    """One row per file of :func:`decode_files`, with its ``char_count`` and ``text_sha256``."""
+    whole, pieces = held_and_named(texts.withColumn("char_count", F.length("text").cast("bigint")))
+    columns = ["file_id", "encoding", "char_count", "header", "text_sha256"]
+    described = whole.withColumn("text_sha256", F.sha2("text", 256)).select(columns)
+    if pieces is None:
+        return described
+    totals = F.sum("char_count").alias("char_count"), F.max("header").alias("header")
+    files = materialized(pieces.groupBy("file_id", "encoding", *REFERENCE).agg(*totals))
+    return described.union(with_text_digest(files).select(columns))
+
+
 def find_expense_files(files: DataFrame) -> DataFrame:
     """Each archive's files that seem to hold claims expenses, with the ``reason``.
 
@@ -87,7 +108,8 @@ def find_expense_files(files: DataFrame) -> DataFrame:
     Spreadsheets are judged by name alone.
     """
     considered = files.where(_is_text_file() | F.col("file_name").rlike(r"(?i)\.xlsx?\z"))
-    readable = considered.withColumn("file_bytes", F.when(_is_text_file(), F.col("file_bytes")))
+    sources = {"file_bytes", "address"}.intersection(files.columns)
+    readable = considered.withColumns({at: F.when(_is_text_file(), F.col(at)) for at in sources})
 
     def header_has(pattern: str, chars: int) -> Column:
         return F.lower(F.substring("header", 1, chars)).rlike(pattern)
@@ -103,7 +125,7 @@ def find_expense_files(files: DataFrame) -> DataFrame:
     )
     # The hits are used three times, and the files' bytes should be read only once.
     hits = checkpointed(
-        with_header(as_blocks(readable))
+        with_header(as_blocks(readable, first_only=True))
         .select("file_id", "archive_path", "file_name", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -143,9 +165,13 @@ def describe_layouts(blocks: DataFrame) -> DataFrame:
     return computed_once(named, **positions).withColumn("usable", usable).drop("names")
 
 
+def _text_files(files: DataFrame) -> DataFrame:
+    return spread(files.where(_is_text_file()), "file_id")
+
+
 def file_layouts(files: DataFrame) -> DataFrame:
-    """The landed text files as blocks, with their layouts described."""
-    return describe_layouts(as_blocks(spread(files.where(_is_text_file()), "file_id")))
+    """The first block of each landed text file, with its layout described."""
+    return describe_layouts(as_blocks(_text_files(files), first_only=True))
 
 
 def parse_filings(
@@ -176,33 +202,36 @@ def parse_filings(
     ).drop("fields", "separator", *POSITIONS)
 
 
-def _read_layout(files: DataFrame, layout: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    report = F.struct("file_id", "archive_path", "file_name", "header", *POSITIONS)
-    blocks = file_layouts(files).where(F.col("layout") == layout)
+def _read_layout(files: DataFrame, layout: str, account: str, range_bytes: int) -> DataFrame:
+    blocks = describe_layouts(as_blocks(_text_files(files), range_bytes=range_bytes))
+    blocks = blocks.where(F.col("layout") == layout).withColumn("error", error_of(blocks))
+    report = F.struct("file_id", "archive_path", "file_name", "header", *POSITIONS, "error")
     marked = blocks.withColumn("unusable", F.when(~F.col("usable"), report))
     return (
-        parse_filings(marked, account, ["file_id"])
+        parse_filings(marked, account, ["file_id", "block_no"])
         .where(F.isnotnull("valor_despesas") | ~F.col("usable"))
         .withColumns(quarter_or_zero("archive_path"))
     )
 
 
-def read_ledger_files(files: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
+def read_ledger_files(
+    files: DataFrame, account: str = CLAIMS_ACCOUNT, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """The closing balances of one account in the ledger files, with their archive's quarter.
 
     A file that lacks a required column has one row instead, which describes it in ``unusable``.
     """
     reg_ans = empty_if_null("reg_ans").alias("reg_ans")
-    return _read_layout(files, "ledger", account).select(
+    return _read_layout(files, "ledger", account, range_bytes).select(
         "file_id", "record_no", reg_ans, *QUARTER, "valor_despesas", "unusable"
     )
 
 
-def read_generic_files(files: DataFrame) -> DataFrame:
+def read_generic_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The records with a tax id in the generic files, with their archive's quarter.
 
     A file that lacks a required column has one row instead, which describes it in ``unusable``.
     """
-    return _read_layout(files, "generic").select(
+    return _read_layout(files, "generic", CLAIMS_ACCOUNT, range_bytes).select(
         "file_id", "record_no", "cnpj", "razao_social", *QUARTER, "valor_despesas", "unusable"
     )

@@ -3,22 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterbook import schemas
-from quarterbook.errors import MissingInputError
-from quarterbook.functions.delimited import field_at
-from quarterbook.functions.text import null_if_empty
-from quarterbook.operators.projection import computed_once
-from quarterbook.sources.text_blocks import (
-    as_blocks,
-    column_names,
-    encoding_name,
-    explode_records,
-    find_column,
-    with_header,
-)
-from quarterbook.storage.workspace import materialized
+from quarterbook.sources.csv_files import CsvColumns
 
 SEPARATOR = ";"
 
@@ -36,6 +23,12 @@ class HandoffFormat:
         """The header of each column, in order."""
         return self.header.split(SEPARATOR)
 
+    @property
+    def columns(self) -> CsvColumns:
+        """How to find the columns in a file made elsewhere. All of them are required."""
+        headers = dict(zip(self.schema, self.headers))
+        return CsvColumns({name: [f"^{text.lower()}$"] for name, text in headers.items()}, headers)
+
     @property
     def csv_folder(self) -> str:
         """The folder of a job's output that holds the file as CSV."""
@@ -71,35 +64,3 @@ def read_handoff(spark: SparkSession, path: object, handoff: HandoffFormat) -> D
         mode="FAILFAST",
     )
     return rows.toDF(*handoff.schema)
-
-
-def read_foreign_handoff(files: DataFrame, handoff: HandoffFormat) -> DataFrame:
-    """The records of hand-off files from elsewhere, as text, for the loading rules to judge.
-
-    Each file's ``encoding`` is told from its bytes, and its columns by their headers, in any case
-    and order. Other columns are ignored, and empty fields are null. Raises
-    :class:`MissingInputError` if a file lacks a column.
-    """
-    headers = dict(zip(handoff.schema, handoff.headers))
-    named = with_header(as_blocks(files)).withColumns(
-        {
-            "encoding": encoding_name(),
-            "separator": F.lit(SEPARATOR),
-            "names": column_names("header", F.lit(SEPARATOR)),
-        }
-    )
-    positions = {name: find_column("names", f"^{text.lower()}$") for name, text in headers.items()}
-    lacking = F.concat_ws(", ", *(F.when(F.isnull(name), text) for name, text in headers.items()))
-    blocks = computed_once(named, **positions).drop("names").withColumn("usable", lacking == "")
-    records = materialized(
-        explode_records(blocks, block_key=["file_id"]).select(
-            "file_id",
-            "record_no",
-            "encoding",
-            *(null_if_empty(field_at("fields", name)).alias(name) for name in headers),
-            F.when(~F.col("usable"), F.struct("file_name", lacking)).alias("unusable"),
-        )
-    )
-    if unusable := records.agg(F.min("unusable")).first()[0]:
-        raise MissingInputError("{} lacks required columns: {}".format(*unusable))
-    return records.drop("unusable")

@@ -14,6 +14,7 @@ from quarterbook.functions.urls import resolve_link
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
 from quarterbook.rules.quarters import NEWEST_QUARTERS, in_periods, newest_periods, periods_in
+from quarterbook.sources.folders import file_size
 from quarterbook.storage.workspace import checkpointed
 
 # A generated listing writes href first and in double quotes; other anchors aren't its entries.
@@ -60,7 +61,7 @@ def missing_archives(pages: DataFrame, archives: DataFrame) -> DataFrame:
         .agg(F.min("link_url").alias("archive_url"))
     )
     downloaded = (
-        archives.where(F.octet_length("zip_bytes") > 0)
+        archives.where(file_size(archives, "zip_bytes") > 0)
         .select(_archive_key("archive_path"))
         .distinct()
     )

@@ -7,9 +7,12 @@ from quarterbook.functions.delimited import field_at
 from quarterbook.functions.text import cleaned
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
+from quarterbook.sources.byte_ranges import RANGE_BYTES
+from quarterbook.sources.csv_files import CsvColumns
 from quarterbook.sources.text_blocks import (
     as_blocks,
     column_names,
+    error_of,
     explode_records,
     find_column,
     with_header,
@@ -23,12 +26,13 @@ REGISTRY_COLUMNS = {
     "modalidade": ("modalidade",),
     "uf": ("^uf$",),
 }
+REGISTRY_CSV = CsvColumns(REGISTRY_COLUMNS, {"registro_ans": "Registro_ANS", "cnpj": "CNPJ"})
 
 
-def _with_positions(files: DataFrame) -> DataFrame:
+def _with_positions(files: DataFrame, range_bytes: int) -> DataFrame:
     """The files as blocks, each registry column holding its position in the file."""
     named = (
-        with_header(as_blocks(spread(files, "file_id")))
+        with_header(as_blocks(spread(files, "file_id"), separator=";", range_bytes=range_bytes))
         .withColumn("separator", F.lit(";"))
         .withColumn("names", column_names("header", "separator"))
     )
@@ -37,14 +41,15 @@ def _with_positions(files: DataFrame) -> DataFrame:
     return computed_once(named, **positions).withColumn("usable", usable).drop("names")
 
 
-def read_registry_files(files: DataFrame) -> DataFrame:
+def read_registry_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record of the extracts in one schema, values trimmed and blank ones null.
 
     An extract without a registration or tax id column has one row instead, which describes it in
     ``unusable``.
     """
-    report = F.when(~F.col("usable"), F.struct("file_id", "file_name", "header"))
-    blocks = _with_positions(files).withColumn("unusable", report)
+    blocks = _with_positions(files, range_bytes)
+    report = F.struct("file_id", "file_name", "header", error_of(blocks).alias("error"))
+    blocks = blocks.withColumn("unusable", F.when(~F.col("usable"), report))
     values = (cleaned(field_at("fields", name)).alias(name) for name in REGISTRY_COLUMNS)
-    records = explode_records(blocks, block_key=["file_id"])
+    records = explode_records(blocks, block_key=["file_id", "block_no"])
     return records.select("file_id", "record_no", *values, "unusable")

@@ -2,7 +2,8 @@
 
 A block is a run of whole records of one file. It has the bytes as ``content``, its ``block_no``
 from 0, and the file's ``first_line`` and ``is_utf8``, so any task can parse it without the rest
-of the file. Block 0 starts with the first line.
+of the file. Block 0 starts with the first line. A block of a file that is read by byte range also
+knows the ``records_before`` it.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +15,13 @@ from quarterbook.functions import delimited
 from quarterbook.functions.arrays import in_chunks
 from quarterbook.functions.text import ColumnOrName, trimmed
 from quarterbook.operators.projection import computed_once
+from quarterbook.sources.byte_ranges import RANGE_BYTES, plan_blocks, read_blocks, read_pieces
+from quarterbook.sources.folders import held_and_named
 
 _RECORDS_PER_SLICE = 5_000
 
 
-def as_blocks(files: DataFrame) -> DataFrame:
-    """Files held whole in ``file_bytes``, as one block each. Null bytes count as empty."""
+def _one_block_each(files: DataFrame) -> DataFrame:
     content = F.coalesce("file_bytes", F.lit(b""))
     return files.withColumns(
         {
@@ -31,6 +33,41 @@ def as_blocks(files: DataFrame) -> DataFrame:
     ).drop("file_bytes")
 
 
+def as_blocks(
+    files: DataFrame,
+    key: Sequence[str] = ("file_id",),
+    separator: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+    first_only: bool = False,
+) -> DataFrame:
+    """A file in ``file_bytes`` as one block, and one at an ``address`` as many. Null is empty.
+
+    Without a ``separator`` each header decides. ``first_only`` is for jobs that need only headers.
+    """
+    held, named = held_and_named(files)
+    if named is None:
+        return _one_block_each(held)
+    plan = plan_blocks(named.drop("file_bytes"), key, separator, range_bytes)
+    blocks = read_blocks(plan.where("block_no = 0") if first_only else plan, key, separator)
+    return _one_block_each(held).unionByName(blocks, allowMissingColumns=True)
+
+
+def as_pieces(
+    files: DataFrame, key: Sequence[str] = ("file_id",), range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Like :func:`as_blocks`, but cut between any two characters, for jobs that need no records."""
+    held, named = held_and_named(files)
+    if named is None:
+        return _one_block_each(held)
+    pieces = read_pieces(named.drop("file_bytes"), key, range_bytes)
+    return _one_block_each(held).unionByName(pieces)
+
+
+def error_of(blocks: DataFrame) -> Column:
+    """Why a block's file couldn't be cut into records; null if it could."""
+    return (F.col("error") if "error" in blocks.columns else F.lit(None)).cast("string")
+
+
 def encoding_name() -> Column:
     """The name of the encoding in which a block is read."""
     return F.when(F.col("is_utf8"), "utf-8").otherwise("latin-1")
@@ -77,30 +114,35 @@ def explode_records(
 ) -> DataFrame:
     """One row per record of the ``usable`` blocks, split by their ``separator`` into ``fields``.
 
-    ``record_no`` counts a block's records from 1. Records whose text isn't ``wanted`` are counted,
-    but dropped where the block lies. A block that isn't usable stays as one row without fields.
+    ``record_no`` counts a block's records from 1, or on from its ``records_before``. Blocks with
+    ``line_nos`` give each record its ``line_no``. Records whose text isn't ``wanted`` are counted,
+    but dropped where the block lies. A file that isn't usable stays as one row without fields.
     Given the columns that tell blocks apart, all tasks share the remaining records of a large file.
     """
+    before = F.zeroifnull("records_before") if "records_before" in blocks.columns else 0
+
+    def numbered(text: Column, offset: Column) -> Column:
+        fields = [(before + offset + 1).cast("bigint").alias("record_no"), text.alias("record")]
+        if "line_nos" in blocks.columns:
+            fields.append(F.get("line_nos", offset).alias("line_no"))
+        return F.struct(*fields)
+
     body = F.when(
         F.col("block_no") == 0, F.substr("content", F.octet_length("first_line") + 2)
     ).otherwise(F.col("content"))
-    records = F.transform(
-        delimited.split_records(delimited.decode_text(body, "is_utf8"), "separator"),
-        lambda text, offset: F.struct((offset + 1).alias("record_no"), text.alias("record")),
-    )
+    texts = delimited.split_records(delimited.decode_text(body, "is_utf8"), "separator")
+    records = F.transform(texts, numbered)
     if wanted:
-        records = F.filter(records, lambda numbered: wanted(numbered["record"]))
+        records = F.filter(records, lambda entry: wanted(entry["record"]))
 
-    carried = blocks.drop("content", "first_line", "is_utf8", "header").columns
+    spent = ("content", "first_line", "is_utf8", "header", "records_before", "line_nos")
+    carried = blocks.drop(*spent).columns
     listed = blocks.select(*carried, F.when(F.col("usable"), records).alias("records"))
     if block_key:
         listed = _dealt_out_in_slices(listed, block_key)
     return (
         listed.select(*carried, F.inline_outer("records"))
-        .where(F.col("record").isNotNull() | ~F.col("usable"))
-        .select(
-            *carried,
-            F.col("record_no").cast("bigint"),
-            delimited.split_fields("record", "separator").alias("fields"),
-        )
+        .where(F.col("record").isNotNull() | (~F.col("usable") & (F.col("block_no") == 0)))
+        .withColumn("fields", delimited.split_fields("record", "separator"))
+        .drop("record")
     )

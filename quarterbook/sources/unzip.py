@@ -1,13 +1,14 @@
-"""The task side of unpacking ZIP archives, for which Spark has no codec.
+"""The task side of unpacking ZIP archives that lie in table rows, for which Spark has no codec.
 
-Members are streamed and leave in blocks of whole records, so a task holds one compressed archive
-and a few blocks, however large the members are.
+Members are streamed and leave in blocks, so a task holds one compressed archive and a few blocks,
+however large the members are.
 """
 
 import codecs
 import hashlib
 import io
 import lzma
+import math
 import re
 import struct
 import zipfile
@@ -40,12 +41,11 @@ _READ_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
 # Members that together fit in this many bytes are kept from the checksum test, not inflated again.
 _KEPT_BYTES = 16 << 20
-# A block must fit in one Spark value, also as decoded text. An archive with a record too long for
-# that is reported like a damaged one.
+# A block must fit in one Spark value, also as decoded text.
 _LARGEST_BLOCK_BYTES = 512 << 20
 
 # What the standard library raises on cut, garbled, encrypted or unsupported archives.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -57,14 +57,28 @@ _DAMAGE = (
     ValueError,
 )
 
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^SEP\n]*+'
-_WHOLE_RECORDS = rb"(?:%b(?:SEP%b)*+\n)*+" % (_FIELD, _FIELD)
+_QUOTED = rb'"(?:[^"]++|"")*+"'
+# A field whose opening quote may still be closed by later bytes, and one whose can't.
+_FIELD = rb'(?:%b|(?!"))[^SEP\n]*+' % _QUOTED
+_FINAL_FIELD = rb"(?:%b)?+[^SEP\n]*+" % _QUOTED
 
 
-def _verify(member: IO[bytes], digests: bool) -> dict:
-    """Read a member to its end, which tests its checksum, and describe its bytes."""
+class _RecordTooLong(Exception):
+    """A member has a record that no block can hold."""
+
+
+def describe_damage(error: Exception) -> str:
+    """What is reported about a corrupt archive."""
+    return f"{type(error).__name__}: {error}"
+
+
+def _verify(member: IO[bytes], digests: bool) -> tuple[dict, int]:
+    """Read a member to its end, which tests its checksum, and describe its bytes.
+
+    Also returns where the last quote that isn't doubled ends. No field closes beyond that.
+    """
     digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
-    size, is_utf8 = 0, True
+    size, is_utf8, quotes_end, unpaired = 0, True, 0, b""
     while True:
         chunk = member.read(_READ_BYTES)
         size += len(chunk)
@@ -77,20 +91,32 @@ def _verify(member: IO[bytes], digests: bool) -> dict:
             is_utf8 = False
         if not chunk:
             sha256 = digest.hexdigest() if digests else None
-            return {"size_bytes": size, "sha256": sha256, "is_utf8": is_utf8}
+            facts = {"size_bytes": size, "sha256": sha256, "is_utf8": is_utf8}
+            return facts, size if unpaired else quotes_end
+        singles = (unpaired + chunk).replace(b'""', b"__")
+        unpaired = b'"' if singles.endswith(b'"') else b""
+        if (last := singles.rfind(b'"', 0, -1)) >= 0:
+            quotes_end = size - len(singles) + last + 1
+
 
+def _records_end(text: bytes, separator: bytes, is_final: bool) -> int:
+    if b'"' not in text:
+        return text.rfind(b"\n") + 1
+    field = _FINAL_FIELD if is_final else _FIELD
+    records = rb"(?:%b(?:SEP%b)*+\n)*+" % (field, field)
+    return re.match(records.replace(b"SEP", separator), text).end()
 
-def _blocks(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
+
+def _blocks(member: IO[bytes], block_bytes: int, quotes_end: float = math.inf) -> Iterator[dict]:
     """Cut a member between records, never within quotes. Joined again, the blocks are its bytes."""
-    header = member.readline()
-    first_line = header.removesuffix(b"\n")
-    whole_records = re.compile(_WHOLE_RECORDS.replace(b"SEP", b";" if b";" in header else b","))
-    pending = member.read(block_bytes)
+    header = member.readline(_LARGEST_BLOCK_BYTES)
+    first_line, separator = header.removesuffix(b"\n"), b";" if b";" in header else b","
+    pending, offset = member.read(block_bytes), len(header)
     while True:
-        end = whole_records.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1
+        end = _records_end(pending, separator, offset + len(pending) >= quotes_end)
         unfinished = len(pending) - end
-        if unfinished >= _LARGEST_BLOCK_BYTES:
-            raise ValueError(f"a record or unclosed quote exceeds {_LARGEST_BLOCK_BYTES} bytes")
+        if max(unfinished, len(header)) >= _LARGEST_BLOCK_BYTES:
+            raise _RecordTooLong(f"a record exceeds {_LARGEST_BLOCK_BYTES} bytes")
         # Doubling the read while no record ends keeps the rescans of a long record linear.
         more = member.read(min(max(block_bytes, unfinished), _LARGEST_BLOCK_BYTES - unfinished))
         if not more:
@@ -99,16 +125,35 @@ def _blocks(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
         if end:
             yield {"first_line": first_line, "content": header + pending[:end]}
             header = b""
-        pending = pending[end:] + more
+        pending, offset = pending[end:] + more, offset + end
+
+
+def _pieces(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
+    """Cut a member at any byte. An empty one is one empty piece."""
+    yield {"content": member.read(block_bytes)}
+    while content := member.read(block_bytes):
+        yield {"content": content}
 
 
-def _unpack(zip_bytes: bytes | None, block_bytes: int, digests: bool) -> Iterator[dict]:
+def _unpack(
+    zip_bytes: bytes | None, block_bytes: int, digests: bool, whole_records: bool = True
+) -> Iterator[dict]:
     """The blocks of an archive's text members; or one error, if any member is damaged."""
     members, kept, room = [], {}, _KEPT_BYTES
 
     def opened(info: zipfile.ZipInfo) -> IO[bytes]:
         return io.BytesIO(kept[info]) if info in kept else archive.open(info)
 
+    def blocks_of(info: zipfile.ZipInfo, quotes_end: int) -> Iterable[dict]:
+        if not whole_records:
+            return _pieces(opened(info), block_bytes)
+        try:
+            if info.file_size >= _LARGEST_BLOCK_BYTES:
+                deque(_blocks(opened(info), block_bytes, quotes_end), maxlen=0)
+        except _RecordTooLong as error:
+            return [{"error": str(error), "first_line": b"", "content": b""}]
+        return _blocks(opened(info), block_bytes, quotes_end)
+
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
         for info in archive.infolist():
@@ -116,30 +161,29 @@ def _unpack(zip_bytes: bytes | None, block_bytes: int, digests: bool) -> Iterato
             if is_text and info.file_size <= room:
                 kept[info], room = archive.read(info), room - info.file_size
             with opened(info) as member:
-                facts = _verify(member, digests and is_text)
-            if is_text and info.file_size >= _LARGEST_BLOCK_BYTES:
-                with opened(info) as member:
-                    deque(_blocks(member, block_bytes), maxlen=0)
+                facts, quotes_end = _verify(member, digests and is_text)
             if is_text:
-                members.append((info, {"member_name": info.filename, **facts}))
-    except _DAMAGE as error:
-        yield {"error": f"{type(error).__name__}: {error}", "member_no": 0, "block_no": 0}
+                members.append((info, quotes_end, {"member_name": info.filename, **facts}))
+    except DAMAGE as error:
+        yield {"error": describe_damage(error), "member_no": 0, "block_no": 0}
         return
-    for member_no, (info, facts) in enumerate(members, start=1):
-        with opened(info) as member:
-            for block_no, block in enumerate(_blocks(member, block_bytes)):
-                yield {"member_no": member_no, "block_no": block_no, **facts, **block}
+    for member_no, (info, quotes_end, facts) in enumerate(members, start=1):
+        for block_no, block in enumerate(blocks_of(info, quotes_end)):
+            yield {"member_no": member_no, "block_no": block_no, **facts, **block}
 
 
 def unpack_batches(
-    batches: Iterable[pa.RecordBatch], block_bytes: int, digests: bool = False
+    batches: Iterable[pa.RecordBatch],
+    block_bytes: int,
+    digests: bool = False,
+    whole_records: bool = True,
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``archive_id, archive_path, zip_bytes`` into batches of blocks."""
     for batch in batches:
         rows, held = [], 0
         for archive_id, archive_path, zip_bytes in zip(*batch.columns):
             origin = {"archive_id": archive_id.as_py(), "archive_path": archive_path.as_py()}
-            for block in _unpack(zip_bytes.as_py(), block_bytes, digests):
+            for block in _unpack(zip_bytes.as_py(), block_bytes, digests, whole_records):
                 rows.append(origin | block)
                 held += len(block.get("content", b""))
                 if held >= _BATCH_BYTES:

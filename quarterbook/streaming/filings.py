@@ -18,7 +18,12 @@ from quarterbook.sources.archives import read_archives
 from quarterbook.sources.tables import read_table, stream_table
 from quarterbook.storage.files import Location
 from quarterbook.storage.table import Table, TableSpec
-from quarterbook.storage.workspace import checkpointed, materialized, output_folder
+from quarterbook.storage.workspace import (
+    checkpointed,
+    materialized,
+    output_folder,
+    temporary_tables,
+)
 from quarterbook.streaming.batches import (
     FILES_PER_BATCH,
     Batch,
@@ -69,7 +74,8 @@ def run_stream_archive_ingest(
     status = F.coalesce(fault, F.lit("loaded"))
 
     def ingest(archives: DataFrame, batch: Batch) -> None:
-        entries = checkpointed(read_archives(with_named_quarter(archives), account))
+        with temporary_tables():
+            entries = checkpointed(read_archives(with_named_quarter(archives), account))
         append_once(records, entries.where(F.isnull("problem")), batch)
         errors = entries.where(F.col("problem") == "corrupt").select("archive_id", "error")
         seen = archives.select(*_ARCHIVE).join(errors, "archive_id", "left")

@@ -3,18 +3,17 @@
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
 from quarterbook.plans.land import run_land_files
 from quarterbook.sources import unzip
 from quarterbook.sources.archives import unpack
 from quarterbook.sources.filings import describe_layouts, parse_filings
-from quarterbook.sources.handoff import EXPENSES_CSV, read_foreign_handoff
+from quarterbook.sources.handoff import EXPENSES_CSV
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import reported_figures
 from tests.awkward_data import zip_of
-from tests.helpers import write_tables
+from tests.helpers import executed_plans, read_rows, write_tables
 
 HEADER = b"cnpj;nome;valor\n"
 
@@ -27,13 +26,26 @@ def test_a_quoted_field_of_72_mib_stays_within_one_block():
     assert len(blocks[0]) >= len(HEADER + record)
 
 
-def test_a_record_too_long_for_a_block_is_reported_and_not_misread(monkeypatch):
+def test_a_record_too_long_for_a_block_sets_only_its_own_member_aside(monkeypatch):
     monkeypatch.setattr(unzip, "_LARGEST_BLOCK_BYTES", 1_000)
     lines = b"9;x;7\n" * 1_000
-    (report,) = unzip._unpack(zip_of({"a.csv": HEADER + lines + b'1;"' + lines}), 64, False)
-    assert "unclosed quote" in report["error"]
-    blocks = unzip._unpack(zip_of({"a.csv": HEADER + lines}), 64, False)
-    assert b"".join(block["content"] for block in blocks) == HEADER + lines
+    members = {"notes.txt": HEADER + b'1;"' + lines + b'";5\n', "good.csv": HEADER + lines}
+    report, *blocks = unzip._unpack(zip_of(members), 64, False)
+    assert (report["member_name"], report["content"]) == ("notes.txt", b"")
+    assert "record exceeds" in report["error"]
+    assert b"".join(block["content"] for block in blocks) == members["good.csv"]
+
+    pieces = list(unzip._unpack(zip_of(members), 64, True, whole_records=False))
+    assert not any("error" in piece for piece in pieces)
+    assert b"".join(piece["content"] for piece in pieces) == b"".join(members.values())
+
+
+def test_a_quote_that_is_never_closed_is_plain_text_at_any_size(monkeypatch):
+    monkeypatch.setattr(unzip, "_LARGEST_BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(unzip, "_READ_BYTES", 5)
+    content = HEADER + b'0;"a\nb";1\n1;"stray\n' + b'9;"";7\n' * 1_000
+    blocks = [block["content"] for block in unzip._unpack(zip_of({"a.csv": content}), 64, False)]
+    assert b"".join(blocks) == content and max(map(len, blocks)) < 200
 
 
 def test_records_of_other_accounts_are_dropped_before_they_are_dealt_out(spark, tmp_path):
@@ -65,10 +77,16 @@ def test_hand_off_files_land_in_any_encoding_and_column_order(spark, tmp_path, o
         run_land_files(spark, output.path, expenses=str(folder))
 
 
-@pytest.mark.usefixtures("large_table_plans")
-def test_many_tasks_parse_one_large_hand_off_file(spark):
-    content = EXPENSES_CSV.header.encode() + b"\n1;A;1;2025;5" * 40_000
-    files = spark.createDataFrame([(1, "a.csv", content)], ["file_id", "file_name", "file_bytes"])
-    written = read_foreign_handoff(files, EXPENSES_CSV).groupBy(F.input_file_name()).count()
-    counts = [row["count"] for row in written.collect()]
-    assert sum(counts) == 40_000 and len(counts) > 2
+def test_many_tasks_parse_one_large_hand_off_file_in_order_and_without_a_shuffle(spark, tmp_path):
+    records = (f'\n{number};"A\n;B";1;2025;5' for number in range(1, 40_001))
+    (tmp_path / "a.csv").write_text(EXPENSES_CSV.header + "".join(records))
+    data_dir = tmp_path / "data"
+    with executed_plans(spark) as plans:
+        run_land_files(spark, str(data_dir), expenses=str(tmp_path / "a.csv"), range_bytes=10_000)
+    (parsing,) = (plan for plan in plans if "record_no" in plan)
+    assert "Exchange" not in parsing.partition("MapInArrow")[0]
+
+    parts = [read_rows(part) for part in sorted(data_dir.glob("expense_imports.parquet/part*"))]
+    assert len(parts) > 2 and max(map(len, parts)) < 20_000
+    landed = [(row["row_id"], row["line_no"], row["cnpj"]) for part in parts for row in part]
+    assert landed == [(number, 2 * number, str(number)) for number in range(1, 40_001)]
