@@ -74,3 +74,14 @@ def enforce(rows: DataFrame, constraints: Sequence[Constraint], table: str) -> N
     ]
     if broken:
         raise ConstraintError(f"rows for {table} break its constraints: {', '.join(broken)}")
+
+
+def require_new_keys(rows: DataFrame, stored: DataFrame, key: str, table: str) -> None:
+    """Raise :class:`ConstraintError` if a stored row has the ``key`` of one of the new ``rows``."""
+    repeats = stored.select(key).join(rows.select(key), key)
+    count, example = repeats.agg(F.count("*"), F.min(key)).first()
+    if count:
+        raise ConstraintError(
+            f"rows for {table} break its constraints: {key} unique "
+            f"({count} rows are stored already, such as {example})"
+        )

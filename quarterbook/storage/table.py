@@ -6,18 +6,23 @@ entry then lists the folders that make up the table::
 
     stored_expenses/data/load_id=<name>/ano=2025/trimestre=1/part-*.parquet
     stored_expenses/_versions/0000000003.json
+
+The entry also has each load's range of every unique column. New keys are looked for only in the
+loads whose ranges they fall into, which for serial ids is none.
 """
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarterbook.errors import QuarterbookError
+from quarterbook.errors import ConstraintError, QuarterbookError
+from quarterbook.operators.pruning import KeySummary
 from quarterbook.schemas import Schema, conform, ddl, empty_table
-from quarterbook.storage.constraints import Constraint, enforce
-from quarterbook.storage.files import Location, unique_name
+from quarterbook.storage.constraints import Constraint, enforce, require_new_keys
+from quarterbook.storage.files import Location, ScratchFolder
 from quarterbook.storage.journal import Journal
 
 
@@ -35,6 +40,15 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     constraints: tuple[Constraint, ...] = ()
 
+    @property
+    def keys(self) -> list[str]:
+        """The unique columns, which are texts or whole numbers."""
+        return [constraint.column for constraint in self.constraints if constraint.rule == "unique"]
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
@@ -54,9 +68,13 @@ class Table:
         self._versions = Journal(root / spec.name / "_versions")
         self._names = Journal(root / spec.name / "_names")
 
+    def version(self) -> int:
+        """The number of the current version, counted from 1; 0 before the first."""
+        return self._versions.last_number()
+
     def exists(self) -> bool:
         """Whether any version has been published, be it an empty one."""
-        return self._versions.last_number() > 0
+        return self.version() > 0
 
     def marks(self) -> dict:
         """The marks published since the table was last replaced; the newest value of each."""
@@ -74,6 +92,9 @@ class Table:
         for column, values in only.items():
             wanted = {f"{column}={value}" for value in values}
             folders = [folder for folder in folders if wanted.intersection(folder.split("/"))]
+        return self._scan(folders)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         paths = [(self._data / folder).path for folder in folders]
         if not paths:
             return empty_table(self.spark, self.spec.schema)
@@ -89,7 +110,7 @@ class Table:
         return self._stage(rows, marks, survives=None)
 
     def append(self, rows: DataFrame, **marks: object) -> int:
-        """Add ``rows``. The caller sees to it that their keys are new to the table."""
+        """Add ``rows``, unless the table already has one of their keys."""
         return self._stage(rows, marks, lambda partition, written: True)()
 
     def replace_partitions(self, rows: DataFrame, **marks: object) -> int:
@@ -104,41 +125,66 @@ class Table:
         self, rows: DataFrame, marks: dict, survives: Callable[[str, set[str]], bool] | None
     ) -> Callable[[], int]:
         number, current = self._versions.latest()
-        folders, row_count = self._write(rows)
+        load = ScratchFolder(self._data, "load_id=load")
+        folders, row_count, ranges = self._write(rows, load)
+        key_ranges = {load.name: ranges}
         if survives and current:
             written = {_partition_of(folder) for folder in folders}
-            folders += [old for old in current["folders"] if survives(_partition_of(old), written)]
-            marks = {**current["marks"], **marks}
+            staying = [old for old in current["folders"] if survives(_partition_of(old), written)]
+            known = current.get("key_ranges", {})
+            key_ranges |= {name: known.get(name, {}) for name in map(_load_of, staying)}
+            try:
+                self._require_new_keys(folders, staying, key_ranges)
+            except ConstraintError:
+                load.remove()
+                raise
+            folders, marks = folders + staying, {**current["marks"], **marks}
 
         def publish() -> int:
-            self._versions.record({"folders": folders, "marks": marks}, after=number)
+            entry = {"folders": folders, "key_ranges": key_ranges, "marks": marks}
+            self._versions.record(entry, after=number)
             for name in filter(self._is_registered_as, self._known_names()):
                 self.register(name)
             return row_count
 
         return publish
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, load: Location) -> tuple[list[str], int, dict]:
+        """Check and write a load. Returns its folders, its number of rows and its key ranges."""
         spec = self.spec
         rows = conform(rows, spec.schema)
         enforce(rows, spec.constraints, spec.name)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
-        load = self._data / f"load_id={unique_name()}"
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        extremes = (F.array(F.min(key), F.max(key)).alias(key) for key in spec.keys)
+        figures = F.struct(F.count("*").alias("_rows"), *extremes)
+        counted = rows.observe(written, F.to_json(figures).alias("figures"))
         counted.write.partitionBy(*spec.partition_by).parquet(load.path)
-        if not spec.partition_by:
-            return [load.name], written.get["rows"]
-        partitions = load.glob("/".join(f"{column}=*" for column in spec.partition_by))
-        return [f"{load.name}/{partition}" for partition in partitions], written.get["rows"]
+        ranges = json.loads(written.get["figures"])
+        pattern = "/".join([load.name, *(f"{column}=*" for column in spec.partition_by)])
+        return self._data.glob(pattern), ranges.pop("_rows"), ranges
+
+    def _require_new_keys(self, added: list[str], staying: list[str], key_ranges: dict) -> None:
+        rows = self._scan(added)
+        for key in self.spec.keys if added and staying else ():
+            keys = KeySummary.of(rows, key)
+            # A load from before ranges were recorded may hold any key.
+            loads = {
+                name
+                for name, ranges in key_ranges.items()
+                if key not in ranges or keys.may_lie_in(*ranges[key])
+            }
+            if folders := [folder for folder in staying if _load_of(folder) in loads]:
+                stored = self._scan(folders).where(keys.admits())
+                require_new_keys(rows, stored, key, self.spec.name)
 
     def superseded(self) -> list[str]:
         """Paths of the loads that the current version doesn't use.
 
         Nothing here deletes them. That is safe once no job is reading or writing the table.
         """
-        used = {folder.partition("/")[0] for folder in self._folders()}
+        used = set(map(_load_of, self._folders()))
         loads = self._data.glob("load_id=*")
         return [(self._data / load).path for load in loads if load not in used]
 
