@@ -75,6 +75,48 @@ UPSERT_REGISTRY_SQL = f"""
     UNION ALL BY NAME
     SELECT * FROM stored_operators ANTI JOIN merged USING (cnpj)"""
 
+REPAIR_EXPENSE_STORE_SQL = """
+    SELECT id, cnpj, razao_social, trimestre, ano, valor_despesas,
+           count(*) OVER same - 1 AS removed_rows,
+           sum(valor_despesas) OVER same - valor_despesas AS removed_total
+    FROM stored_expenses WINDOW same AS (PARTITION BY cnpj, ano, trimestre)
+    QUALIFY row_number() OVER (same ORDER BY valor_despesas = 0, id) = 1"""
+
+REPLAY_REGISTRY_LOADS_SQL = f"""
+    WITH RECURSIVE cleaned AS (
+        SELECT DISTINCT row_id, published_at, {rules.CLEANED_OPERATOR} FROM registry_editions),
+    usable AS (
+        SELECT row_id, cnpj, registro_ans, [razao_social, modalidade, uf] AS rest,
+               dense_rank() OVER (ORDER BY published_at) AS load_no
+        FROM cleaned WHERE published_at NOTNULL AND cnpj NOTNULL AND length(registro_ans) <= 20),
+    claims AS MATERIALIZED (
+        FROM (FROM usable {sql.first_per("load_no, cnpj", "row_id")})
+        {sql.first_per("load_no, registro_ans", "row_id")}),
+    before_load(load_no, cnpj, registro_ans, rest) AS (
+        SELECT 1::BIGINT, cnpj, registro_ans, [razao_social, modalidade, uf]
+        FROM (FROM stored_operators UNION ALL BY NAME SELECT NULL AS cnpj)
+        UNION ALL
+        SELECT load_no + 1, cnpj, registro_ans, rest
+        FROM (SELECT *, 2 AS precedence FROM before_load
+              UNION ALL
+              SELECT c.load_no, c.cnpj, c.registro_ans, c.rest, 1 FROM claims c
+              SEMI JOIN before_load USING (load_no)
+              ANTI JOIN before_load s ON s.registro_ans = c.registro_ans AND s.cnpj <> c.cnpj)
+        WHERE load_no < (SELECT max(load_no) FROM claims) {sql.first_per("cnpj", "precedence")})
+    SELECT row_id, cleaned.cnpj,
+           CASE WHEN row_id NOT IN (SELECT row_id FROM usable) THEN 'unusable'
+                WHEN c.cnpj ISNULL THEN 'repeated'
+                WHEN holder.cnpj NOTNULL THEN 'refused'
+                WHEN own.cnpj ISNULL THEN 'inserted'
+                WHEN own.registro_ans = c.registro_ans AND own.rest IS NOT DISTINCT FROM c.rest
+                    THEN 'unchanged'
+                ELSE 'updated' END AS outcome,
+           holder.cnpj AS held_by
+    FROM cleaned LEFT JOIN claims c USING (row_id)
+    LEFT JOIN before_load own ON own.load_no = c.load_no AND own.cnpj = c.cnpj
+    LEFT JOIN before_load holder ON holder.load_no = c.load_no
+        AND holder.registro_ans = c.registro_ans AND holder.cnpj <> c.cnpj"""
+
 REGISTRY_HISTORY_SQL = f"""
     WITH editions AS (
         FROM (SELECT row_id, {sql.strict_cnpj("cnpj")} AS cnpj,
