@@ -4,49 +4,43 @@ Documents are cut into overlapping windows of three-word shingles. A window's Mi
 the templates that resemble it, and the exact share of a template's shingles in the window decides.
 Templates of similar length share a :class:`Scale`, whose windows are only a little longer than they
 are. That bounds the similarity of a true match from below, and so fixes the number of bands.
+
+Templates are a table of any size. A window keeps only the shingles that some template has, which
+changes no containment and can only raise a similarity. Windows that are then equal, as those of a
+widely copied notice are, get hashed and verified once.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.arrays import part_of
 from quarterbook.llm.frames import let, row_key, side_table, unused_name
 from quarterbook.llm.inputs import read_corpus
-from quarterbook.llm.license_templates import TEMPLATES
+from quarterbook.llm.license_templates import built_in_templates, read_templates
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
-from quarterbook.storage.workspace import materialized
+from quarterbook.operators.sizing import spread
+from quarterbook.storage.workspace import materialized, materialized_alone
 
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
 SHINGLE_WORDS = 3
 BAND_ROWS = 2
-_STRIDES_PER_WINDOW = 3
+STRIDES_PER_WINDOW = 3
 # Added words may make a match this much longer than its template, and it still fits one window.
-_STRETCH = 1.25
+STRETCH = 1.25
 
 
-@dataclass(frozen=True)
-class Scale:
+class Scale(NamedTuple):
     """Windows that start every ``stride`` shingles, of which a match has ``least_shared``."""
 
     stride: int
     least_shared: int
     bands: int
 
-    @classmethod
-    def of(cls, stride: int, sizes: Sequence[int], containment: float, miss: float) -> "Scale":
-        """With enough bands to miss a template of any of the ``sizes`` with at most that chance."""
-        shared = {size: math.ceil(round(containment * size, 9)) for size in sizes}
-        width = stride * _STRIDES_PER_WINDOW
-        similarity = min(count / (width + size - count) for size, count in shared.items())
-        bands = math.ceil(math.log(miss) / math.log(1 - similarity**BAND_ROWS))
-        return cls(stride, min(shared.values()), bands)
-
 
 def _shingles(text: str) -> Column:
     """The hash of every three consecutive words: lower-cased runs of letters or digits."""
@@ -59,148 +53,185 @@ def _shingles(text: str) -> Column:
     return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), hashed)
 
 
-def _band_keys(shingles: str) -> Column:
-    """The MinHash bands of a row's shingles, by its ``stride`` and number of ``bands``."""
-
-    def minimum(seed: Column) -> Column:
-        return F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, seed)))
-
-    def key(band: Column) -> Column:
-        minima = (minimum(band * BAND_ROWS + row) for row in range(BAND_ROWS))
-        return F.xxhash64("stride", *minima)
-
-    return F.transform(F.sequence(F.lit(1), "bands"), key)
-
-
-def _shingled_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = F.array(*(F.struct(*map(F.lit, (n, *pair))) for n, pair in enumerate(templates)))
-    table = spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("template", "license", "text")
-    shingled = computed_once(table, shingles=_shingles("text"))
-    span = F.greatest(F.size("shingles") * _STRETCH / (_STRIDES_PER_WINDOW - 1), F.lit(1))
-    return shingled.select(
-        "template",
+def _shingled_templates(templates: DataFrame) -> DataFrame:
+    """Each distinct ``template`` with its ``license``, ``stride`` and set of ``shingles``."""
+    filled = templates.select("license", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    span = F.greatest(F.size("shingles") * STRETCH / (STRIDES_PER_WINDOW - 1), F.lit(1))
+    return computed_once(filled, shingles=_shingles("text")).select(
+        F.xxhash64("license", "text").alias("template"),
         "license",
         F.pow(2, F.ceil(F.log2(span))).cast("int").alias("stride"),
-        F.array_distinct("shingles").alias("wanted"),
+        F.array_distinct("shingles").alias("shingles"),
     )
 
 
-def _windows(docs: DataFrame, scales: Sequence[Scale], known: set[int]) -> DataFrame:
-    """The windows of every scale, but for those with too few ``known`` shingles to match."""
-    listed = ", ".join(f"{shingle}L" for shingle in sorted(known))
-    keyed = docs.select(row_key().alias("row_key"), "text")
-    shingled = computed_once(keyed, shingles=_shingles("text")).drop("text")
-    marked = computed_once(shingled, known=F.expr(f"transform(shingles, s -> s IN ({listed}))"))
+def _scales(templates: DataFrame, containment: float, miss: float) -> list[Scale]:
+    """One per power of two in use, with enough bands to miss a match with at most that chance."""
+    size = F.size("shingles")
+    shared = F.ceil(F.round(containment * size, 9))
+    similarity = shared / (F.col("stride") * STRIDES_PER_WINDOW + size - shared)
+    least = F.min(shared), F.min(similarity), F.min_by("license", size)
+    scales = []
+    for stride, count, lowest, shortest in templates.groupBy("stride").agg(*least).collect():
+        if not count:
+            raise ValueError(f"a template of {shortest} has under {SHINGLE_WORDS} words")
+        bands = math.ceil(math.log(miss) / math.log(1 - lowest**BAND_ROWS))
+        scales.append(Scale(stride, count, bands))
+    if not scales:
+        raise ValueError("there are no templates")
+    return scales
 
-    def of_scale(scale: Scale) -> Column:
-        width = scale.stride * _STRIDES_PER_WINDOW
 
-        def starts_around(hit: Column) -> Column:
-            last = hit - hit % scale.stride
-            first = F.greatest(last + scale.stride - width, F.lit(0))
-            return F.sequence(first, last, F.lit(scale.stride))
+def _per_stride(scales: Sequence[Scale], field: str) -> Column:
+    entries = (F.lit(value) for scale in scales for value in (scale.stride, getattr(scale, field)))
+    return F.create_map(*entries)[F.col("stride")]
 
-        def could_match(start: Column) -> Column:
-            hits = F.array_remove(part_of("known", start, width), False)
-            return F.size(hits) >= scale.least_shared
 
-        def window(start: Column) -> Column:
-            return F.struct(
-                F.lit(scale.stride).alias("stride"),
-                F.lit(scale.bands).alias("bands"),
-                start.alias("start"),
-                part_of("shingles", start, width).alias("window"),
-            )
+def _bands(sets: DataFrame, name: str, scales: Sequence[Scale]) -> DataFrame:
+    """One row per set of ``shingles``, told apart by the column ``name``, and band ``key``."""
 
-        starts = F.array_distinct(F.flatten(F.transform("hits", starts_around)))
-        return F.transform(F.filter(starts, could_match), window)
+    def minimum(seed: Column) -> Column:
+        return F.array_min(F.transform("shingles", lambda shingle: F.xxhash64(shingle, seed)))
 
-    hits = F.array_compact(F.transform("known", lambda is_known, place: F.when(is_known, place)))
-    hopeful = computed_once(marked.where(F.array_contains("known", True)), hits=hits)
-    return hopeful.select("row_key", F.inline(F.concat(*map(of_scale, scales))))
+    def key(band: Column) -> Column:
+        minima = (minimum(band * BAND_ROWS + row) for row in range(BAND_ROWS))
+        return F.xxhash64("stride", *minima)
+
+    keys = F.transform(F.sequence(F.lit(1), _per_stride(scales, "bands")), key)
+    return spread(sets, name).select(name, F.explode(keys).alias("key"))
+
+
+def _windows(docs: DataFrame, templates: DataFrame, scales: Sequence[Scale]) -> DataFrame:
+    """The windows that have enough template shingles to match, with those as ``hits`` in order."""
+    known = materialized(templates.select(F.explode("shingles").alias("shingle")).distinct())
+    keyed = docs.select(row_key().alias("row_key"), "text")
+    shingled = computed_once(keyed, shingles=_shingles("text"))
+    places = shingled.select("row_key", F.posexplode("shingles").alias("place", "shingle"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "shingle"))).alias("hits")
+    found = lookup(places, known, ["shingle"], "left_semi").groupBy("row_key").agg(in_order)
+
+    def if_dense(scale: Scale) -> Column:
+        def spans_few(hit: Column, at: Column) -> Column:
+            later = F.get("hits", at + scale.least_shared - 1)["place"]
+            return later - hit["place"] < scale.stride * STRIDES_PER_WINDOW
+
+        return F.when(F.size(F.filter("hits", spans_few)) > 0, scale.stride)
+
+    strides = F.explode(F.array_compact(F.array(*map(if_dense, scales)))).alias("stride")
+    hits = found.select("row_key", "hits", strides).select("row_key", "stride", F.inline("hits"))
+    last = F.col("place") - F.col("place") % F.col("stride")
+    first = F.greatest(last - F.col("stride") * (STRIDES_PER_WINDOW - 1), F.lit(0))
+    spread_out = hits.withColumn("start", F.explode(F.sequence(first, last, "stride")))
+    windows = spread_out.groupBy("row_key", "stride", "start").agg(in_order)
+    shingles = F.sort_array(F.array_distinct("hits.shingle"))
+    enough = windows.where(F.size(shingles) >= _per_stride(scales, "least_shared"))
+    return enough.withColumn("window", F.xxhash64("stride", shingles))
+
+
+def _verified(
+    windows: DataFrame, templates: DataFrame, scales: Sequence[Scale], min_containment: float
+) -> DataFrame:
+    """Each distinct ``window`` with the templates that it contains, and the ``shared`` shingles."""
+    shingles = F.array_distinct(F.first("hits.shingle")).alias("shingles")
+    sets = materialized(windows.groupBy("window", "stride").agg(shingles))
+    index = materialized(_bands(templates, "template", scales))
+    probes = materialized(_bands(sets, "window", scales))
+    candidates = lookup(probes, index, ["key"], "inner").drop("key").distinct()
+    wanted = templates.select("template", "license", F.col("shingles").alias("wanted"))
+    both = lookup(sets.join(candidates, "window"), wanted, ["template"], "inner")
+    compared = computed_once(both, shared=F.array_intersect("shingles", "wanted"))
+    return compared.select(
+        *("window", "template", "license", "shared"),
+        (F.size("shared") / F.size("wanted")).alias("containment"),
+        (2 * F.size("shared") - F.size("wanted")).alias("evidence"),
+    ).where(F.col("containment") >= min_containment)
 
 
 def match_templates(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: DataFrame,
     min_containment: float = MIN_CONTAINMENT,
     miss_probability: float = MISS_PROBABILITY,
 ) -> DataFrame:
-    """The best ``match`` of each ``template``, by its number, in each document, by its ``row_key``.
+    """The best ``match`` of each ``template``, by its hash, in each document, by its ``row_key``.
 
-    ``templates`` are pairs of licence and wording. A match has the ``license``, the ``containment``
-    and the words it spans, from ``start`` to before ``end``. Of equal matches the earliest counts.
-    A window with ``min_containment`` of a template is missed with at most ``miss_probability``.
+    ``templates`` has a ``license`` and a ``text``. A match has the ``license``, the ``containment``
+    and the words it spans, from ``start`` to before ``end``. Of equal matches the shortest counts,
+    then the earliest. Its ``evidence`` is the template's shingles found, less those not found. A
+    window with ``min_containment`` of a template is missed with at most ``miss_probability``.
     """
-    if not templates or not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
-        raise ValueError("templates are needed, and both thresholds must lie between 0 and 1")
-    # All that is collected or broadcast here comes from the list of templates.
-    shingled = _shingled_templates(docs.sparkSession, templates)
-    sizes, known = defaultdict(list), set()
-    for template in shingled.collect():
-        if not template.wanted:
-            raise ValueError(f"a template of {template.license} has under {SHINGLE_WORDS} words")
-        sizes[template.stride].append(len(template.wanted))
-        known.update(template.wanted)
-    scales = [Scale.of(*sized, min_containment, miss_probability) for sized in sizes.items()]
-    bands = F.create_map(*(F.lit(n) for scale in scales for n in (scale.stride, scale.bands)))
-    index = shingled.withColumn("bands", bands[F.col("stride")]).select(
-        "template", "license", "wanted", F.explode(_band_keys("wanted")).alias("key")
-    )
+    if not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
+        raise ValueError("both thresholds must lie between 0 and 1")
+    templates = materialized(_shingled_templates(templates))
+    scales = _scales(templates, min_containment, miss_probability)
+    windows = materialized(_windows(docs, templates, scales))
+    verified = materialized(_verified(windows, templates, scales, min_containment))
 
-    banded = computed_once(_windows(docs, scales, known), keys=_band_keys("window"))
-    probes = banded.select("row_key", "start", "window", F.explode("keys").alias("key"))
-    retrieved = probes.join(F.broadcast(index), "key").drop("key")
-    containment = F.size(F.array_intersect("wanted", "window")) / F.size("wanted")
-    verified = retrieved.where(containment >= min_containment).distinct()
+    def first_shared(hits: Column) -> Column:
+        shingle = F.array_intersect(hits["shingle"], "shared")[0]
+        return F.element_at(hits, F.array_position(hits["shingle"], shingle).cast("int"))["place"]
 
-    is_shared = F.transform("window", lambda shingle: F.array_contains("wanted", shingle))
-    first = F.col("start") + F.array_position(is_shared, True) - 1
-    last = F.col("start") + F.size("window") - F.array_position(F.reverse(is_shared), True)
     match = F.struct(
-        first.cast("int").alias("start"),
-        (last + SHINGLE_WORDS).cast("int").alias("end"),
+        first_shared(F.col("hits")).alias("start"),
+        (first_shared(F.reverse("hits")) + SHINGLE_WORDS).alias("end"),
         "license",
-        containment.alias("containment"),
+        "containment",
     )
-    located = verified.select("row_key", "template", match.alias("match"))
-    best = F.min_by("match", F.struct(-F.col("match.containment"), "match"))
-    return located.groupBy("row_key", "template").agg(best.alias("match"))
+    matched = lookup(windows.select("row_key", "window", "hits"), verified, ["window"], "inner")
+    located = matched.select("row_key", "template", "evidence", match.alias("match"))
+    rank = F.struct(-F.col("evidence"), F.col("match.end") - F.col("match.start"), "match.start")
+    best = F.min_by("match", rank).alias("match"), F.max("evidence").alias("evidence")
+    return located.groupBy("row_key", "template").agg(*best)
 
 
-def _unbeaten(matches: Column) -> Column:
-    """Drop a match that overlaps a closer one, such as another version of the same licence."""
+def _unbeaten(found: Column) -> Column:
+    """Drop a match that lies mostly within a better one, such as a relative of its licence."""
 
-    def beats(other: Column, match: Column) -> Column:
-        overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
-        return overlaps & (other["containment"] > match["containment"])
+    def beats(other: Column, entry: Column) -> Column:
+        ours, theirs = entry["match"], other["match"]
+        overlap = F.least(ours["end"], theirs["end"]) - F.greatest(ours["start"], theirs["start"])
+        return (2 * overlap > ours["end"] - ours["start"]) & (other["evidence"] > entry["evidence"])
 
-    return F.filter(matches, lambda match: ~F.exists(matches, lambda other: beats(other, match)))
+    kept = F.filter(found, lambda entry: ~F.exists(found, lambda other: beats(other, entry)))
+    return F.sort_array(F.array_distinct(kept["match"]))
 
 
 def find_licenses(
-    docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
-    min_containment: float = MIN_CONTAINMENT,
+    docs: DataFrame, templates: DataFrame | None = None, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
     """Add ``license_matches``, as :func:`match_templates` describes them, in the order of the text.
 
-    Of overlapping matches the closest stay, all of them if they tie. Every row is returned,
-    repeated ones and those with a null id too. A text that is null or names no licence has an empty
-    list, and an empty table gives an empty result.
+    Without ``templates`` the built-in ones are used. Of overlapping matches the one with the most
+    evidence stays, or all that tie. Every row is returned, repeated ones and those with a null id
+    too. A text that is null or names no licence has an empty list, and one of any length is scanned
+    to its end. Other columns pass through, but for one of the added name. An empty table gives an
+    empty result.
     """
     key, found = unused_name(), unused_name()
-    matches = match_templates(docs, templates, min_containment)
-    listed = _unbeaten(F.sort_array(F.collect_set("match")))
-    per_row = matches.groupBy(F.col("row_key").alias(key)).agg(listed.alias(found))
-    joined = docs.withColumn(key, row_key()).join(side_table(materialized(per_row)), key, "left")
+    templates = built_in_templates(docs.sparkSession) if templates is None else templates
+
+    def per_row() -> DataFrame:
+        matches = match_templates(docs, templates, min_containment).groupBy("row_key")
+        return matches.agg(_unbeaten(F.collect_set(F.struct("match", "evidence")))).toDF(key, found)
+
+    listed = side_table(materialized_alone(per_row))
+    joined = docs.withColumn(key, row_key()).join(listed, key, "left")
     return joined.withColumn("license_matches", F.coalesce(found, F.array())).drop(key, found)
 
 
 def run_scan_licenses(
-    spark: SparkSession, data_dir: str, min_containment: float = MIN_CONTAINMENT
+    spark: SparkSession,
+    data_dir: str,
+    min_containment: float = MIN_CONTAINMENT,
+    templates: str | None = None,
 ) -> DataFrame:
-    """Report which licences every document names or quotes, and at which words."""
-    scanned = find_licenses(read_corpus(spark, data_dir), min_containment=min_containment)
+    """Report which licences every document names or quotes, and at which words.
+
+    ``templates`` is a folder of further licence texts, one per file, to use beside the built-in.
+    """
+    wordings = built_in_templates(spark)
+    if templates:
+        wordings = wordings.union(read_templates(spark, templates))
+    scanned = find_licenses(read_corpus(spark, data_dir), wordings, min_containment)
     names = F.sort_array(F.array_distinct("license_matches.license"))
     return scanned.select("doc_id", F.array_join(names, ",").alias("licenses"), "license_matches")

@@ -1,11 +1,13 @@
 """Licence scans on planted notices, wherever they lie and however they are wrapped."""
 
+import math
+import random
 import re
 
 import pytest
 
 from quarterbook.llm import licenses
-from quarterbook.llm.license_templates import TEMPLATES
+from quarterbook.llm.license_templates import TEMPLATES, read_templates
 from tests.helpers import executed_plans, read_rows
 from tests.llm.corpus import ODD_ROWS, documents, hostile, prose, words
 
@@ -18,6 +20,26 @@ SAMPLE_NOTICES = {
 }
 
 
+def templates_of(spark, pairs):
+    return spark.createDataFrame(list(pairs), "license string, text string")
+
+
+def shingles(text):
+    found = re.findall(r"[^\W_]+", text.lower())
+    return list(zip(found, found[1:], found[2:]))
+
+
+def best_window(text, template):
+    """The closest of all windows of the template's scale, as start, end and containment."""
+    stride, wanted = 2 ** math.ceil(math.log2(max(len(template) * 0.625, 1))), set(template)
+    matches = []
+    for first in range(0, len(text), stride):
+        hits = [at for at in range(first, min(first + 3 * stride, len(text))) if text[at] in wanted]
+        if (share := len({text[at] for at in hits}) / len(wanted)) >= 0.8:
+            matches.append((hits[0], hits[-1] + 3, share))
+    return min(matches, key=lambda it: (-it[2], it[1] - it[0], it[0]), default=None)
+
+
 def test_the_sample_is_scanned_without_python(spark, sample_dir):
     with executed_plans(spark) as plans:
         rows = licenses.run_scan_licenses(spark, sample_dir).collect()
@@ -37,6 +59,59 @@ def test_each_template_is_told_from_its_relatives(spark):
     assert found == [[(name, 12 + n)] for n, (name, _) in enumerate(TEMPLATES)]
 
 
+def test_notices_as_they_are_commonly_written_get_their_own_licence(spark):
+    gnu = (
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {} Public License as published by the Free Software Foundation; either version "
+        "{} of the License, or (at your option) any later version."
+    )
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International"
+    bsd = max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len)
+    notices = [
+        ("LGPL-3.0", gnu.format("Lesser General", 3)),
+        ("LGPL-2.0", gnu.format("Library General", 2)),
+        ("GPL-2.0", gnu.format("General", 2)),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C)"),
+        ("MIT-0", "# SPDX-License-Identifier: MIT-0"),
+        ("BSD-3-Clause", "/* SPDX-License-Identifier: BSD-3-Clause */"),
+        ("BSD-3-Clause", re.sub(r"\d\.", "*", bsd).replace("the copyright holder nor", "Acme nor")),
+        ("CC-BY-NC-SA-4.0", commons.format("NonCommercial-ShareAlike")),
+        ("CC-BY-NC-ND-4.0", commons.format("NonCommercial-NoDerivatives")),
+    ]
+    docs = documents(spark, enumerate(text for _, text in notices))
+    found = licenses.find_licenses(docs).select("doc_id", "license_matches.license")
+    assert [names for _, names in sorted(found.collect())] == [[name] for name, _ in notices]
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_folder_of_related_texts_matches_as_every_window_against_every_one(spark, tmp_path):
+    draw = random.Random(0)
+
+    def reworded(original, share):
+        return [word if draw.random() > share else f"w{draw.randrange(99)}" for word in original]
+
+    families = [words(size, size) for size in (4, 9, 20, 53, 130, 600)]
+    texts = {f"L-{n}.0": reworded(families[n % 6], 0.03) for n in range(24)}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.txt").write_text("\n".join(text))
+    quoted = (reworded(text, draw.random() / 10) for text in [*texts.values()] * 3)
+    rows = [(n, " ".join(words(n + 999, n) + it + it[: n % 9])) for n, it in enumerate(quoted)]
+    expected = [
+        (doc_id, name, *match)
+        for doc_id, text in rows
+        for name, template in texts.items()
+        if (match := best_window(shingles(text), shingles(" ".join(template))))
+    ]
+    assert 50 < len(expected) < 4 * len(rows)
+    templates = read_templates(spark, str(tmp_path))
+    with executed_plans(spark) as plans:
+        matches = licenses.match_templates(documents(spark, rows), templates)
+        fields = (f"match.{name}" for name in ("license", "start", "end", "containment"))
+        assert sorted(matches.select("row_key.doc_id", *fields).collect()) == sorted(expected)
+    assert not re.search(r"Broadcast|#\d+L INSET|Cartesian", "".join(plans))
+
+
 def test_the_threshold_holds_at_every_place_in_a_window(spark):
     template = words(1, 52)
     rows = [
@@ -44,7 +119,8 @@ def test_the_threshold_holds_at_every_place_in_a_window(spark):
         for kept in (41, 42)
         for before in range(70)
     ]
-    scanned = licenses.find_licenses(documents(spark, rows), [("own", " ".join(template))])
+    own = templates_of(spark, [("own", " ".join(template))])
+    scanned = licenses.find_licenses(documents(spark, rows), own)
     found = {row.doc_id: row.license_matches for row in scanned.collect() if row.license_matches}
     assert found == {4200 + before: [(before, before + 42, "own", 0.8)] for before in range(70)}
 
@@ -60,4 +136,4 @@ def test_odd_rows_are_scanned_to_their_end(spark):
 
 def test_a_template_needs_a_whole_shingle(spark):
     with pytest.raises(ValueError, match="under 3 words"):
-        licenses.find_licenses(documents(spark, []), [("short", "two words")])
+        licenses.find_licenses(documents(spark, []), templates_of(spark, [("short", "two words")]))
