@@ -1,58 +1,189 @@
 """The pairs worth checking among documents whose MinHash buckets are too full to pair up.
 
-This loses no similar pair. Shingles are put in one order, the rarest first. If the first shingle
-that two sets share comes late in either, too few are left for the sets to be similar; see Xiao et
-al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). So documents that only
-share a common passage, or that each stray too far from a common original, never meet.
+No step here loses a similar pair, unless its two documents are connected already.
+
+1. Shingles that the same documents hold are merged into one weighted token, and tokens are put in
+   one order, the rarest first. If the first token that two sets share comes late in either, too
+   little is left for them to be similar; see Xiao et al., "Efficient Similarity Joins for Near
+   Duplicate Detection" (WWW 2008). So documents meet only in the *cells* of their leading tokens.
+2. Pages filled into one template still crowd those cells. Such a cell is split by the next token
+   that its documents would have to share, and so on, for as long as that leaves fewer pairs.
+3. If many pairs remain, they are likely to be links. Each document then tries a few partners. The
+   circles that this connects are merged, and their pairs need no check.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.llm.frames import let
 from quarterbook.llm.minhash import shingle_set
+from quarterbook.operators.components import least_connected
 from quarterbook.operators.joins import lookup
-from quarterbook.storage.workspace import materialized
+from quarterbook.operators.ordering import top_k_per_group
+from quarterbook.storage.workspace import discard, materialized
+
+# These only choose how links are searched for, not which are found.
+_FEW_PAIRS_EACH = 16
+_WORTHWHILE_SPLIT = 0.75
+_FIRST_TRIES = 4
+
+_DOCUMENT = ("doc_id", "circle", "size")
 
 
-def _leading_shingles(docs: DataFrame, min_percent: int) -> DataFrame:
-    """Each shingle that could be the first a document shares with a similar one of another circle.
+def _ranked_tokens(docs: DataFrame) -> DataFrame:
+    """Each document's ``tokens`` that another circle has too, the commonest first.
 
-    ``reach`` is the size of the largest set that the document could then still be similar to.
+    An entry's ``rest`` is the number of shingles in it and all before it. The list begins with an
+    entry of no shingles, which stands for sharing nothing more.
     """
     sets = materialized(docs.select("doc_id", "circle", shingle_set("text").alias("shingles")))
     size = F.size("shingles").cast("bigint").alias("size")
     held = sets.select("doc_id", "circle", size, F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), (F.min("circle") < F.max("circle")).alias("crosses")
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("token"),
+        (F.min("circle") < F.max("circle")).alias("crosses"),
+    )
+
+    def merged(tokens: Column) -> Column:
+        def entry(token: Column, rest: Column) -> Column:
+            return F.struct(token.alias("token"), rest.cast("bigint").alias("rest"))
+
+        def at_end_of_run(token: Column, at: Column) -> Column:
+            return F.when(~token.eqNullSafe(F.get(tokens, at + 1)), entry(token, at + 1))
+
+        entries = F.array_compact(F.transform(tokens, at_end_of_run))
+        return F.concat(F.array(entry(F.lit(0).cast("bigint"), F.lit(0))), entries)
+
+    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "token")), asc=False)
+    shared = lookup(held, spread.where("crosses").drop("crosses"), ["shingle"], "inner")
+    tokens = let(commonest_first["token"], merged).alias("tokens")
+    ranked = materialized(shared.groupBy(*_DOCUMENT).agg(tokens))
+    discard(sets)
+    return ranked
+
+
+def _next_cells(members: DataFrame, min_percent: int) -> DataFrame:
+    """Put each member of a cell into one smaller cell per token that could be shared next.
+
+    A member's tokens before ``at`` are still open, and it can share at ``most`` so many shingles.
+    ``reach`` is the size of the largest set that it could then be similar to.
+    """
+
+    def option(entry: Column, at: Column) -> Column:
+        most = F.col("most") - F.get("tokens", F.col("at") - 1)["rest"] + entry["rest"]
+        reach = F.call_function("div", most * (100 + min_percent), F.lit(min_percent)) - size
+        is_open = (at < F.col("at")) & (100 * most >= min_percent * size) & (reach >= least_size)
+        fields = dict(cell=F.xxhash64("cell", entry["token"]), at=at, most=most, reach=reach)
+        return F.when(is_open, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    size, least_size = F.col("size"), F.col("least_size")
+    options = F.posexplode(F.array_compact(F.transform("tokens", option))).alias("later", "option")
+    listed = members.select(*_DOCUMENT, F.col("cell").alias("parent"), options)
+    return listed.select(*_DOCUMENT, "parent", "later", "option.*")
+
+
+def _describe_cells(members: DataFrame) -> DataFrame:
+    """The cells with several circles, and at most how many ``pairs`` each would give.
+
+    Of two circles at least one is not the cell's ``main_circle``, so that one needn't look for
+    partners. This keeps a large group of copies from being joined with itself.
+    """
+    circles = members.groupBy("cell", "parent", "circle").agg(
+        F.count("*").alias("members"),
+        F.sum(F.col("later") + 1).alias("options"),
+        F.min("size").alias("least_size"),
     )
-    shared = spread.where("crosses").drop("crosses")
-    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)
-    ordered = lookup(held, shared, ["shingle"], "inner").groupBy("doc_id", "circle", "size")
-    places = ordered.agg(commonest_first["shingle"].alias("shingles")).select(
-        "doc_id", "circle", "size", F.posexplode("shingles").alias("commoner", "shingle")
+    seekers = F.sum("members") - F.max("members")
+    cells = circles.groupBy("cell", "parent").agg(
+        F.max(F.struct("members", "circle"))["circle"].alias("main_circle"),
+        (seekers.cast("double") * F.sum("members")).alias("pairs"),
+        F.sum("members").alias("members"),
+        F.sum("options").alias("options"),
+        F.min("least_size").alias("least_size"),
     )
-    reach = F.expr(f"(commoner + 1L) * {100 + min_percent} div {min_percent} - size")
-    can_lead = 100 * (F.col("commoner").cast("bigint") + 1) >= min_percent * F.col("size")
-    return places.where(can_lead).withColumn("reach", reach).drop("commoner")
+    return materialized(cells.where("pairs > 0"))
+
+
+def _total_pairs(cells: DataFrame) -> float:
+    return cells.agg(F.sum("pairs")).first()[0] or 0
 
 
-def possible_pairs(docs: DataFrame, min_percent: int) -> DataFrame:
+def _split_crowds(
+    members: DataFrame, ranked: DataFrame, min_percent: int, few_pairs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split cells where that costs less than pairing them, and leaves clearly fewer pairs."""
+    cells, settled = _describe_cells(members), []
+    while _total_pairs(crowded := cells.where("pairs > options")) > few_pairs:
+        parents = lookup(members, crowded.select("cell", "least_size"), ["cell"], "inner")
+        with_tokens = parents.join(ranked.select("doc_id", "tokens"), "doc_id")
+        children = materialized(_next_cells(with_tokens, min_percent))
+        parts = _describe_cells(children)
+        after = parts.groupBy(F.col("parent").alias("cell")).agg(F.sum("pairs").alias("after"))
+        pays = F.zeroifnull("after") < _WORTHWHILE_SPLIT * F.col("pairs")
+        split = crowded.join(after, "cell", "left").where(pays).select("cell")
+        settled.append((members, cells.join(split, "cell", "left_anti")))
+        members, cells = children, materialized(parts.join(split.toDF("parent"), "parent"))
+    if not settled:
+        return members, cells
+    members, cells = (reduce(DataFrame.unionByName, it) for it in zip(*settled, (members, cells)))
+    cells = materialized(cells)
+    return materialized(lookup(members, cells.select("cell"), ["cell"], "left_semi")), cells
+
+
+def _seekers(members: DataFrame, cells: DataFrame) -> DataFrame:
+    return lookup(members, cells, ["cell"], "inner").where("circle <> main_circle")
+
+
+def _merge_by_trial(
+    members: DataFrame, cells: DataFrame, tries: int, confirm: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Check each document against the leaders of up to ``tries`` cells, and merge what links."""
+    mains = cells.select("cell", "main_circle")
+    in_main = lookup(members, mains, ["cell"], "inner").where("circle = main_circle")
+    leader = F.max_by("doc_id", F.struct(F.col("reach") - F.col("size"), "doc_id"))
+    leaders = in_main.groupBy("cell", "main_circle").agg(leader.alias("other_id"))
+    proposals = _seekers(members, materialized(leaders))
+    pairs = proposals.groupBy("doc_id", "circle", "other_id", "main_circle").count()
+    drawn = pairs.withColumn("lot", F.xxhash64("doc_id", "other_id"))
+    trials = materialized(top_k_per_group(drawn, ["doc_id"], tries, "count", "lot"))
+    links = trials.join(confirm(trials.select("doc_id", "other_id")), ["doc_id", "other_id"])
+    roots = least_connected(links.select("circle", "main_circle")).toDF("circle", "root")
+    merged = lookup(members, roots, ["circle"]).withColumn("circle", F.coalesce("root", "circle"))
+    return materialized(merged.drop("root"))
+
+
+def possible_pairs(
+    docs: DataFrame, min_percent: int, confirm: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Pairs of ``doc_id`` and ``other_id``, among them all similar ones from different circles.
 
-    ``docs`` has ``doc_id``, ``text`` and ``circle``. Pairs may repeat, in either order.
+    ``docs`` has ``doc_id``, ``text`` and ``circle``. Pairs may repeat, in either order. ``confirm``
+    returns the similar ones of the pairs it is given. The caller must keep those links, since pairs
+    that they connect are then left out.
     """
-    leading = materialized(_leading_shingles(docs, min_percent))
-    # Of two circles at least one is not a shingle's main circle, so that one needn't look for
-    # partners. This keeps a large group of copies from being joined with itself.
-    main_circle = F.max_by("circle", F.col("reach") - F.col("size")).alias("main_circle")
-    offers = leading.groupBy("shingle").agg(main_circle, F.collect_set("size").alias("sizes"))
-    seekers = lookup(leading, offers, ["shingle"], "inner")
+    ranked = _ranked_tokens(docs)
+    whole = {"at": F.size("tokens"), "most": F.element_at("tokens", -1)["rest"]}
+    roots = ranked.withColumns({"cell": F.lit(0).cast("bigint"), "least_size": F.lit(0), **whole})
+    members = materialized(_next_cells(roots, min_percent))
+    tries, few_pairs = _FIRST_TRIES, _FEW_PAIRS_EACH * ranked.count()
+    members, cells = _split_crowds(members, ranked, min_percent, few_pairs)
+    # A trial is made only while it costs a fraction of checking all that is left.
+    while confirm and _total_pairs(cells) > few_pairs * tries / _FIRST_TRIES:
+        members = _merge_by_trial(members, cells, tries, confirm)
+        cells, tries = _describe_cells(members), 8 * tries
+
+    sizes = members.groupBy("cell").agg(F.collect_set("size").alias("sizes"))
+    offers = materialized(cells.select("cell", "main_circle").join(sizes, "cell"))
     within_reach = F.filter("sizes", lambda size: size <= F.col("reach"))
-    wishes = seekers.where(F.col("circle") != F.col("main_circle")).select(
-        "doc_id", "circle", "size", "shingle", F.explode(within_reach).alias("other_size")
+    wishes = _seekers(members, offers).select(
+        *_DOCUMENT, "cell", F.explode(within_reach).alias("other_size")
     )
-    others = leading.withColumnsRenamed(
+    others = members.select(*_DOCUMENT, "cell", "reach").withColumnsRenamed(
         {"doc_id": "other_id", "circle": "other_circle", "size": "other_size"}
     )
     fits = (F.col("size") <= F.col("reach")) & (F.col("circle") != F.col("other_circle"))
-    return wishes.join(others, ["shingle", "other_size"]).where(fits).select("doc_id", "other_id")
+    return wishes.join(others, ["cell", "other_size"]).where(fits).select("doc_id", "other_id")

@@ -130,10 +130,10 @@ def _circle_links(candidates: DataFrame, docs: DataFrame, min_percent: int) -> D
         candidates = materialized(_shared_buckets(members))
 
 
-def _pairs_across_circles(
+def _links_across_circles(
     candidates: DataFrame, circles: DataFrame, docs: DataFrame, min_percent: int
 ) -> DataFrame:
-    """The pairs that could still connect two circles. A document alone is its own circle."""
+    """Enough links to connect all circles that have any. A document alone is its own circle."""
     circle = F.coalesce("other_id", "doc_id").alias("circle")
     linked = candidates.join(circles, "doc_id", "left")
     placed = linked.select("doc_id", circle, F.inline("buckets"))
@@ -155,9 +155,16 @@ def _pairs_across_circles(
     is_new = (F.col("circle") < F.col("other_circle")) & ~both_crowded
     ends = ("doc_id", "other_id")
     pairs = these.join(those, "bucket").where(is_new).select(*ends)
+    found = []
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        found.append(_confirmed(pairs, docs, min_percent))
+        return found[-1]
+
     if not (crowded := unsettled.where("crowded")).isEmpty():
-        pairs = pairs.union(possible_pairs(docs.join(crowded, "doc_id"), min_percent))
-    return pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
+        pairs = pairs.union(possible_pairs(docs.join(crowded, "doc_id"), min_percent, confirm))
+    confirm(pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct())
+    return reduce(DataFrame.union, found)
 
 
 def _least_linked(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
@@ -169,8 +176,8 @@ def _least_linked(distinct: DataFrame, texts: DataFrame, min_percent: int) -> Da
     docs = materialized(with_texts.select("doc_id", *_COMPARED).dropDuplicates(["doc_id"]))
 
     circles = _circle_links(candidates, docs, min_percent)
-    bridges = _pairs_across_circles(candidates, circles, docs, min_percent)
-    return least_connected(circles.union(_confirmed(bridges, docs, min_percent)))
+    bridges = _links_across_circles(candidates, circles, docs, min_percent)
+    return least_connected(circles.union(bridges))
 
 
 def _group(docs: DataFrame, min_percent: int) -> DataFrame:
@@ -205,16 +212,19 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
 
     Rows with the same id are one document, whose text is the one with the most shingles; a hash
     settles ties. Rows with a null id can't be told apart, so they are linked with nothing and come
-    back as one kept row with a null component. An empty table gives an empty result.
+    back as one kept row with a null component. Texts of any length count whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return _group(docs, min_percent).select("doc_id", "n_shingles", "component_id", kept)
+    columns = ("doc_id", "n_shingles", "component_id", kept)
+    return materialized_alone(lambda: _group(docs, min_percent).select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row of each document that :func:`group_near_duplicates` keeps, with all its columns.
 
-    Rows with a null id all stay.
+    Rows with a null id all stay, and so do null and empty texts. Columns of any name pass through
+    unchanged, and an empty table gives an empty result.
     """
     key, rank = unused_name(), unused_name()
     is_kept, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
