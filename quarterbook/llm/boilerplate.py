@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.frames import let, row_key, side_table, unused_name
 from quarterbook.llm.inputs import read_corpus
+from quarterbook.llm.near_duplicates import group_near_duplicates
 from quarterbook.operators.joins import lookup
 from quarterbook.schemas import require_columns
-from quarterbook.storage.workspace import discard, materialized
+from quarterbook.storage.workspace import materialized, materialized_alone
 
 MIN_SITES = 10
 _SKETCH_BITS = 10
@@ -43,14 +44,20 @@ FROM marked GROUP BY row_no, doc_id
 
 
 def hash_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """One row per line that isn't blank: ``row_key``, ``site``, ``line_no`` and ``line_hash``."""
+    """One row per line that isn't blank: ``row_key``, ``site``, ``line_no`` and ``line_hash``.
+
+    ``share`` is the line's part of its text, in thousandths.
+    """
     lines = docs.select(
         row_key().alias("row_key"),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
+        F.octet_length("text").alias("size"),
         F.split("text", "\n").alias("lines"),
-    ).select("row_key", "site", F.posexplode("lines").alias("line_no", "line"))
+    ).select("row_key", "site", "size", F.posexplode("lines").alias("line_no", "line"))
     bare = F.btrim("line", F.lit(_BLANKS))
-    return lines.where(bare != "").withColumn("line_hash", F.xxhash64(bare)).drop("line")
+    share = F.ceil(1000.0 * F.octet_length("line") / F.col("size")).cast("int")
+    described = lines.where(bare != "").withColumns({"line_hash": F.xxhash64(bare), "share": share})
+    return described.drop("line", "size")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -68,6 +75,28 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return likely.where(is_certain).unionByName(confirmed).select("line_hash")
 
 
+def _despite_mirrors(
+    sightings: DataFrame, docs: DataFrame, min_sites: int, mirror_percent: int
+) -> DataFrame:
+    """Those of the widespread lines that stay so if each mirrored page counts for one site.
+
+    A page that is mirrored widely enough to matter consists mostly of such lines, so only those
+    documents are searched for copies.
+    """
+    figures = F.sum("share").alias("share"), F.min("site").alias("home")
+    mostly_shared = sightings.groupBy("row_key").agg(*figures).where("share >= 500").drop("share")
+    pages = materialized(mostly_shared.withColumn("doc_id", F.xxhash64("row_key")))
+    if pages.isEmpty():
+        return sightings.select("line_hash").distinct()
+    texts = docs.select(row_key().alias("row_key"), "text").join(side_table(pages), "row_key")
+    groups = group_near_duplicates(materialized(texts.select("doc_id", "text")), mirror_percent)
+    grouped = pages.join(groups.select("doc_id", "component_id"), "doc_id")
+    homes = materialized(grouped.groupBy("component_id").agg(F.min("home").alias("home")))
+    moved = lookup(grouped.select("row_key", "component_id"), homes, ["component_id"])
+    at_home = lookup(sightings, materialized(moved.drop("component_id")), ["row_key"])
+    return widespread_lines(at_home.withColumn("site", F.coalesce("home", "site")), min_sites)
+
+
 def _without_lines(text: str, line_numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
@@ -77,24 +106,35 @@ def _without_lines(text: str, line_numbers: Column) -> Column:
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    mirror_percent: int | None = None,
 ) -> DataFrame:
     """Take the lines found on ``min_sites`` sites out of every ``text``; add ``n_removed_lines``.
 
     Lines end at line feeds, and are compared by a 64-bit hash, without the blanks at their ends.
     Blank lines stay. Every row is returned, repeated ones and those with a null id too. A null text
     stays null, and one that loses all its lines becomes empty. A null ``site`` counts as no site,
-    but its documents are cleaned like the others. An empty table gives an empty result.
+    but its documents are cleaned like the others. Texts of any length count whole, other columns
+    pass through under any other name, and an empty table gives an empty result.
+
+    With ``mirror_percent``, a group of documents that are that similar counts for one site. A page
+    mirrored on many sites then keeps its lines, and near-dedup can keep one copy of it.
     """
     require_columns(docs, ["doc_id", "text", site])
-    lines = materialized(hash_lines(docs, site))
-    boilerplate = materialized(widespread_lines(lines, min_sites))
-    found = lookup(lines.drop("site"), boilerplate, ["line_hash"], "left_semi")
-
     key, numbers = unused_name(), unused_name()
-    cuts = found.groupBy(F.col("row_key").alias(key)).agg(F.collect_set("line_no").alias(numbers))
-    joined = docs.join(side_table(materialized(cuts)), row_key() == F.col(key), "left")
-    discard(lines, boilerplate)
+
+    def cuts() -> DataFrame:
+        lines = materialized(hash_lines(docs, site))
+        boilerplate = materialized(widespread_lines(lines, min_sites))
+        if mirror_percent:
+            lines = materialized(lookup(lines, boilerplate, ["line_hash"], "left_semi"))
+            boilerplate = materialized(_despite_mirrors(lines, docs, min_sites, mirror_percent))
+        found = lookup(lines.drop("site", "share"), boilerplate, ["line_hash"], "left_semi")
+        return found.groupBy("row_key").agg(F.collect_set("line_no")).toDF(key, numbers)
+
+    joined = docs.join(side_table(materialized_alone(cuts)), row_key() == F.col(key), "left")
     is_clean = F.col(numbers).isNull()
     changes = {
         "text": F.when(is_clean, F.col("text")).otherwise(_without_lines("text", F.col(numbers))),

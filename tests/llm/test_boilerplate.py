@@ -6,7 +6,7 @@ import pytest
 
 from quarterbook.llm import boilerplate
 from tests.helpers import assert_same_rows, query_duckdb
-from tests.llm.corpus import ODD_ROWS, documents, hostile
+from tests.llm.corpus import ODD_ROWS, documents, hostile, prose
 
 
 def test_the_sample_equals_its_sql(spark, sample_dir):
@@ -43,5 +43,15 @@ def test_only_lines_of_many_sites_go_and_odd_rows_pass(spark):
     assert {(row.site, row["a.b"]) for row in rows} == {("extra", "extra")}
 
 
+def test_mirrored_pages_keep_their_lines_while_banners_go(spark):
+    banner, page = prose(1, 60), "\n".join(prose(n, 48) for n in range(2, 6))
+    mirrors = [f"{page}\nMirror {n}" for n in range(4)] + [prose(6)] * 4
+    texts = [*mirrors, *(f"{banner}\n{prose(n, 24)}" for n in range(10, 14)), f"{page}\n{banner}"]
+    docs = documents(spark, [(n, text, f"site{n}") for n, text in enumerate(texts)])
+    cleaned = boilerplate.remove_boilerplate(docs, 4, mirror_percent=80)
+    expected = [*mirrors, *(prose(n, 24) for n in range(10, 14)), page]
+    assert [row.text for row in sorted(cleaned.collect())] == expected
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert boilerplate.remove_boilerplate(documents(spark, [])).collect() == []
