@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given, and an empty table passes through all of them.
+but the last return the columns they were given, whatever their names. Texts of any length count
+whole, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,29 @@ from quarterbook.llm.packing import cut_pieces, pack_pieces
 from quarterbook.llm.quality_rules import drop_low_quality
 from quarterbook.storage.workspace import output_folder
 
+# Documents that share this many percent of their five-word shingles are copies of each other.
+COPY_PERCENT = 80
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    Each row is judged by its whole text alone, repeated ones too. Other columns pass unchanged.
+    """
     return drop_low_quality(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sites share, and the documents that had nothing else.
 
-    ``n_chars``, if there is such a column, follows each changed text. Other rows pass unchanged.
+    Copies of a page count for one site, so a mirrored page reaches the next stage with its lines.
+    ``n_chars``, if there is such a column, follows each changed text, however long. Repeated rows
+    are each cleaned. Null texts, other rows and other columns pass unchanged.
     """
     wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     is_changed = F.col("n_removed_lines") > 0
-    cleaned = remove_boilerplate(wrapped).where(~is_changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_boilerplate(wrapped, mirror_percent=COPY_PERCENT)
+    cleaned = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
     changed = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -38,22 +48,30 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% similarity, once. Rows without an id stay."""
-    return drop_near_duplicates(docs, min_percent=80)
+    """Keep the least id of each group of copies, and one row of a repeated id.
+
+    Whole texts are compared. Rows without an id or without words stay, with all their columns.
+    """
+    return drop_near_duplicates(docs, min_percent=COPY_PERCENT)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the folder's ``benchmark``. Null texts hold none.
 
     An item that leaked to many sites has lost its inner lines as boilerplate by now, so less of it
-    must be found than in raw documents, but in longer runs.
+    must be found than in raw documents, but in longer runs. Whole texts are searched, repeated rows
+    go or stay together, and other columns pass unchanged.
     """
     benchmark = read_corpus(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, find_leaks(docs, benchmark, min_match=5, min_coverage=0.3))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every row's pieces with their token ``ids`` and their places in the sequences."""
+    """Return every row's pieces with their token ``ids`` and their places in the sequences.
+
+    A null or empty text is one token, and a long one as many pieces as it needs. Repeated rows each
+    get a place, a hash orders pieces of equal length, and other columns are left behind.
+    """
     return pack_pieces(cut_pieces(docs))
 
 
