@@ -17,6 +17,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, even if the name holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def row_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Repeated rows share their key."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import let, unused_name, with_position
+from quarterbook.llm.frames import column_named, let, unused_name, with_position
 from quarterbook.llm.inputs import read_corpus, vocabulary_path
 from quarterbook.llm.tokenizing import ID_BYTES, token_ids
 from quarterbook.storage.workspace import materialized
@@ -111,7 +111,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids`` (as from
     :func:`token_ids`) and their checksum ``ids_crc32``. A null or empty text is the one id
-    ``end_id``. Every row counts as a document, whether its id is null or repeats.
+    ``end_id``, and a text of any length is cut whole. Every row counts as a document, whether its
+    id is null or repeats. Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -138,7 +139,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` (gapless from 0) and its ``offset`` in that sequence.
 
     Pieces of equal length are dealt out by a hash of ``doc_id``, ``piece`` and ``ids_crc32``, so a
-    rerun packs alike. Repeated rows each get a place, and an empty table gives an empty result.
+    rerun packs alike. Repeated rows each get a place, and other columns of any name pass through.
+    An empty table gives an empty result.
     """
     pieces = materialized(pieces)
     placements = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
@@ -154,8 +156,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "sequence_id": placement["first_sequence"] + F.call_function("div", nth, each),
         "offset": placement["offset"] + nth % each * length,
     }
+    columns = [*pieces.columns, *place]
     placed = with_position(pieces, "length", keys, rank).join(F.broadcast(plans), applies)
-    return placed.withColumns(place).select(*dict.fromkeys([*pieces.columns, *place]))
+    return placed.withColumns(place).select(*map(column_named, dict.fromkeys(columns)))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

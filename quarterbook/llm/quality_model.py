@@ -176,7 +176,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5)
     """Add ``quality_score``, from 0 to 1, and whether it is ``kept``, at ``threshold`` or above.
 
     Each row is scored by its whole text alone, so repeated rows and null ids are scored like any
-    other. A text that is null or has no words scores 0. An empty table gives an empty result.
+    other. A text that is null or has no words scores 0, and one of any length counts whole. Other
+    columns pass through, unless an added one has their name. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -5,6 +5,7 @@ through. Rules are tried on a sample first, and ordered by rejections per second
 the cheapest order for independent rules. The order never changes which documents are kept.
 """
 
+import copy
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -59,18 +60,24 @@ RULES = (
 
 
 def profile_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 2_000
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    sample_size: int = 2_000,
+    statistics: Sequence[str] = (),
 ) -> list[RuleProfile]:
     """Try each rule alone on about ``sample_size`` documents, and list the most useful first.
 
-    Rules that tie, as all do on an empty table, stay in the given order.
+    A rule is charged what it adds to splitting the words and computing the ``statistics``, which is
+    done in any order. Rules that tie, as all do on an empty table, stay in the given order.
     """
 
     def try_rules(texts: pa.Array) -> list[list[tuple[float, float]]]:
-        trials = []
+        trials, known = [], Measures(texts)
+        for name in ("words", *statistics):
+            getattr(known, name)
         for rule in rules:
             began = time.process_time()
-            rejected = rule.rejects(Measures(texts))
+            rejected = rule.rejects(copy.copy(known))
             seconds = (time.process_time() - began) / len(texts)
             trials.append([(float(verdict), seconds) for verdict in rejected])
         return [[trial[row] for trial in trials] for row in range(len(texts))]
@@ -115,9 +122,10 @@ def judge_quality(
     Each row is judged by its whole text alone, so repeated rows and null ids get their verdict like
     any other. A null text is an empty one: it has no words, and the default rules reject it. As the
     order rests on timings, ``rejected_by`` can vary between runs where several rules would reject.
-    An empty table gives an empty result.
+    Texts may be of any length. Other columns pass through, unless an added one has their name. An
+    empty table gives an empty result.
     """
-    ordered = [profile.rule for profile in profile_rules(docs, rules)]
+    ordered = [profile.rule for profile in profile_rules(docs, rules, statistics=statistics)]
     return apply_cascade(docs, ordered, statistics)
 
 

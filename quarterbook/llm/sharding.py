@@ -62,7 +62,8 @@ def assign_shards(docs: DataFrame, shards: int, content: str = "text") -> DataFr
 
     Rows with the same id share a shard and have slots of their own. The ``content`` column, which
     may be null, orders them, so a rerun gives the same slots; rows equal in both take theirs in any
-    order. An empty table gives an empty result.
+    order. Texts of any length and other columns pass through, unless an added one has their name.
+    An empty table gives an empty result.
     """
     placed = docs.withColumn("shard", shard_of_document(shards))
     return with_position(placed, "shard", [F.col("doc_id"), F.xxhash64(content)], "slot")

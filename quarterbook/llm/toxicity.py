@@ -23,7 +23,7 @@ from quarterbook.llm.fitting import minimize, sigmoid
 from quarterbook.llm.frames import sample_rows, side_table, with_fields
 from quarterbook.llm.inputs import read_corpus
 from quarterbook.operators.joins import lookup
-from quarterbook.storage.workspace import materialized
+from quarterbook.storage.workspace import materialized, temporary_tables
 
 THRESHOLD = 0.3
 PASSAGE_WORDS = 24
@@ -154,8 +154,9 @@ def calibrate(tagger: Tagger, labelled: DataFrame) -> ToxicityModel:
 
 def fit_toxicity_model(labelled: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
     """All three steps of learning, from documents with ``text`` and a boolean ``toxic``."""
-    labelled = materialized(labelled.select("text", "toxic"))
-    return calibrate(fit_tagger(label_words(labelled), max_passages), labelled)
+    with temporary_tables():
+        labelled = materialized(labelled.select("text", "toxic"))
+        return calibrate(fit_tagger(label_words(labelled), max_passages), labelled)
 
 
 def _spans(text: pa.Scalar, marginals: np.ndarray) -> list[tuple[int, int, float]]:
@@ -173,7 +174,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     exclusive ``end`` in code points, and its highest ``probability``.
 
     Each row is scored by its text alone, so repeated rows and null ids are scored like any other. A
-    text that is null or has no words scores 0. An empty table gives an empty result.
+    text that is null or has no words scores 0, and one of any length counts whole. Other columns
+    pass through, unless an added one has their name. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -48,7 +48,7 @@ def corpus(spark):
     """One source holds a third of the rows, one has no term, and one language keeps no term."""
     draw = random.Random(1)
     rows = [(n, prose(n % 70, draw.randrange(60)), f"site{max(n % 6, 1)}") for n in range(150)]
-    rows += [(200 + n, "Zebra_zebra9É é İ ￿ \N{TOOTH} a[b", "odd") for n in (1, 3, 5, 7)]
+    rows += [(200 + n, "Zebra_zebra9É é İ \uffff \N{TOOTH} a[b", "odd") for n in (1, 3, 5, 7)]
     rows += [(301, "12 34", "digits"), (1_000, "one", "x"), (2_000, "two", "y")]
     lang = F.when(F.col("doc_id").isin(1_000, 2_000), "rare").when(F.col("doc_id") % 2 == 0, "en")
     return hostile(spark, rows).withColumns({"lang": lang, "term": F.lit(1), "digest": F.lit(1)})

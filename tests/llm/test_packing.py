@@ -111,3 +111,10 @@ def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark, encode):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert packing.pack_pieces(packing.cut_pieces(documents(spark, []))).collect() == []
+
+
+def test_other_columns_of_any_name_stay_with_their_pieces(spark):
+    extras = ("1 AS `a.b`", "2 AS `c``d`", "3 AS count", "'stale' AS offset")
+    pieces = packing.cut_pieces(documents(spark, [(1, "a"), (2, "b c")])).selectExpr("*", *extras)
+    rows = sorted(packing.pack_pieces(pieces).collect())
+    assert [row[6:] for row in rows] == [(1, 2, 3, 3, 0), (1, 2, 3, 0, 0)]

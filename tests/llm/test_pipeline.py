@@ -18,12 +18,15 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, output):
     banner, item = "Subscribe to our letter and never miss any of the news again", prose(77, 36)
     pages = [(n, f"{banner}\n{prose(n)}", f"site{n}") for n in range(10)]
     planted = [(20, banner), (21, prose(3) + " Again."), (22, f"{prose(22)} {item}"), (23, "No.")]
+    mirrors = range(30, 42)
+    planted += [(n, f"{banner}\n{prose(30)}\n{prose(31)}", f"site{n}") for n in mirrors]
     data_dir = write_inputs(spark, tmp_path, hostile(spark, [*pages, *planted]), [(1, item)])
     pieces = corpus_pipeline.run(spark, data_dir, output.path).collect()
 
     results = [read_rows(output / name) for name, _ in corpus_pipeline.STAGES[:-1]]
-    final = [*range(10), 9006, 9007, None, -(2**63)]
-    extras = [[20, 21, 22, 9006, 9007], [21, 22, 9006, 9007], [22], []]
+    final = [*range(10), mirrors[0], 9006, 9007, None, -(2**63)]
+    copies = [21, *mirrors[1:], 9006, 9007]
+    extras = [[20, 22, *copies], [22, *copies], [22], []]
     for rows, extra in zip(results, extras, strict=True):
         assert sorted(str(row["doc_id"]) for row in rows) == sorted(map(str, final + extra))
         assert list(rows[0]) == list(read_rows(data_dir, "documents")[0])

@@ -1,13 +1,16 @@
 """The rule cascade against plain counting, and the weak-label classifier against true labels."""
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarterbook.llm import quality_model, quality_rules
 from quarterbook.llm.frames import sample_rows
+from quarterbook.llm.measures import Measures
 from quarterbook.llm.quality_rules import RULES, STATISTICS, Rule
 from tests.helpers import read_rows
 from tests.llm.corpus import ODD_ROWS, documents, hostile, prose, words
@@ -34,12 +37,29 @@ def counted(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def passes_every_rule(text):
+    n_words, word_chars, symbols, dup_lines, repeats = counted(text)
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if line.strip(" \t\r\v\f")]
+    cases = ["".join("U" if c.isupper() else "l" if c.islower() else "-" for c in w) for w in found]
+    return (
+        n_words >= 10
+        and repeats <= 0.2 * n_words
+        and 25 * symbols <= len(text)
+        and dup_lines <= len(lines) / 2
+        and 2 <= word_chars / n_words <= 14
+        and sum("UU" in case and "l" not in case for case in cases) / n_words <= 0.4
+        and sum(not any(map(str.isalpha, word)) for word in found) / n_words <= 0.3
+    )
+
+
 def test_statistics_equal_plain_counts_and_good_documents_stay(spark, sample_dir):
     rows = {row.doc_id: row for row in quality_rules.run_quality_rules(spark, sample_dir).collect()}
     for doc in read_rows(sample_dir, "documents"):
         row, expected = rows[doc["doc_id"]], counted(doc["text"])
         assert row[1:7] == (*expected, expected[0] < 10 or 100 * expected[4] > 20 * expected[0])
         assert not (row.base_failed and row.kept)
+        assert row.kept == passes_every_rule(doc["text"])
     labels = read_rows(sample_dir, "labels")
     judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]
     assert np.mean([row.kept == good for row, good in judged if not row.base_failed]) > 0.99
@@ -51,6 +71,7 @@ def test_odd_rows_each_get_their_counts_and_verdict(spark):
     rows = quality_rules.judge_quality(docs, statistics=STATISTICS).collect()
     assert len(rows) == len(extra) + len(ODD_ROWS)
     assert all(tuple(row[name] for name in STATISTICS) == counted(row.text) for row in rows)
+    assert all(row.kept == passes_every_rule(row.text) for row in rows)
     kept = quality_rules.drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(row[:3] for row in kept.collect()) == Counter([*ODD_ROWS[5:10], ODD_ROWS[-1]])
@@ -102,6 +123,33 @@ def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, sample_dir):
         assert np.mean(np.equal(verdicts, good)) > 0.95
 
 
+def test_label_model_and_scores_equal_working_document_by_document(spark):
+    texts = [*JUNK.values(), *(prose(n, 6 + 9 * n) for n in range(30))] * 2
+    alone = [Measures(pa.array([text])) for text in texts]
+    votes = [[int(vote(it)[0]) for vote in quality_model.LABELLERS.values()] for it in alone]
+    good, accuracies = 0.5, [0.7] * len(votes[0])
+
+    def likelihood(cast, truth):
+        return math.prod(a if v == truth else 1 - a for v, a in zip(cast, accuracies) if v)
+
+    for _ in range(200):
+        odds = [good * likelihood(cast, 1) / (1 - good) / likelihood(cast, -1) for cast in votes]
+        beliefs = [it / (1 + it) for it in odds]
+        rights = [[p if v > 0 else 1 - p for v, p in zip(its, beliefs) if v] for its in zip(*votes)]
+        accuracies = [(sum(right) + 7) / (len(right) + 10) for right in rights]
+        good = (sum(beliefs) + 1) / (len(texts) + 2)
+    docs = documents(spark, enumerate(texts))
+    model = quality_model.fit_label_model(docs)
+    assert [model.good_share, *model.accuracies] == pytest.approx([good, *accuracies])
+
+    weights = np.random.default_rng(0).normal(size=quality_model.FEATURE_SLOTS)
+    slots = (np.concatenate(quality_model._feature_slots(it)) for it in alone)
+    logits = (sum(weights[its]) / len(text.split()) for its, text in zip(slots, texts))
+    scored = sorted(quality_model.score_quality(docs, weights).collect())
+    expected = [1 / (1 + math.exp(-logit)) for logit in logits]
+    assert [row.quality_score for row in scored] == pytest.approx(expected)
+
+
 def test_the_classifier_scores_odd_rows(spark):
     docs = hostile(spark, enumerate(JUNK.values()))
     rows = quality_model.score_quality(docs, quality_model.fit_quality_scorer(docs)).collect()

@@ -63,3 +63,9 @@ def test_written_shards_hold_every_odd_row(spark, output):
     assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})
     assert_gapless(rows)
     assert sharding.assign_shards(documents(spark, []), 4).collect() == []
+
+
+def test_a_null_text_has_no_bytes(spark, tmp_path):
+    documents(spark, [(1, None), (2, ""), (3, "é")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(sharding.run_shard_documents(spark, str(tmp_path)).collect())
+    assert [row[:3] for row in rows] == [(1, 1, 0), (2, 1, 0), (3, 3, zlib.crc32("é".encode()))]

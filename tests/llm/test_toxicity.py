@@ -1,5 +1,6 @@
 """The random field against summing over all taggings, and its scores against held-out labels."""
 
+import re
 import zlib
 from itertools import product
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarterbook.llm import toxicity
+from quarterbook.llm import crf, toxicity
 from quarterbook.llm.batches import Words
 from quarterbook.llm.crf import Tagger, forward_backward
 from quarterbook.llm.inputs import read_corpus
@@ -87,3 +88,32 @@ def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity_model(empty.selectExpr("*", "true AS toxic"))
     assert toxicity.score_toxicity(documents(spark, [(1, INSULT)]), model).first().score < 0.05
     assert toxicity.score_toxicity(empty, model).collect() == []
+
+
+def test_scores_and_offsets_equal_summing_over_all_taggings(spark):
+    tagger = Tagger(np.random.default_rng(3).normal(0, 1, crf.FEATURE_SLOTS), -1.0, 1.2)
+    texts = [" ".join(words(n, 1 + n % 9)) for n in range(30)]
+    model = toxicity.ToxicityModel(tagger, (-3.0, 1.0, 0.5, 0.25, 0.1))
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    assert any(len(row.spans) > 1 for row in scored)
+    for row in scored:
+        found = row.text.split()
+        own = tagger.weights[crf._feature_slots(pa.array(found))].sum(axis=0) + tagger.bias
+        taggings = np.array(list(product((0, 1), repeat=len(found))))
+        weights = np.exp(taggings @ own + 1.2 * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        marginals = weights @ taggings / weights.sum()
+        count = marginals[marginals >= 0.1].sum()
+        evidence = [1, *np.minimum(count, [1, 2, 4]), np.log1p(100 * count / len(found))]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-np.dot(evidence, model.weights))))
+        masked = " ".join(".#"[int(p >= 0.5)] * len(word) for word, p in zip(found, marginals))
+        runs = re.finditer("#+( #+)*", masked)
+        assert [span[:2] for span in row.spans] == [run.span() for run in runs]
+
+
+def test_null_labels_are_ignored_and_conflicting_ones_count_as_toxic(spark, tmp_path):
+    rows = [(n, f"{prose(n, 24)} {INSULT * (n % 5 == 0)} {prose(n + 500, 24)}") for n in range(200)]
+    labels = [(n, label) for n in range(200) for label in (0, None, int(n % 5 == 0))] + [(None, 1)]
+    documents(spark, [*rows, (None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{tmp_path}/labels.parquet")
+    flagged = toxicity.run_score_toxicity(spark, str(tmp_path)).where("predicted = 1")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 200, 5))
