@@ -17,6 +17,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """
     # Otherwise each step could settle on a checkpoint folder of its own.
     shared_folder(spark)
+
+    def in_session(step: Callable[[], object]) -> object:
+        # Spark looks for Python data sources in the thread's active session.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = [pool.submit(inheritable_thread_target(spark)(in_session), it) for it in steps]
     return [outcome.result() for outcome in outcomes]

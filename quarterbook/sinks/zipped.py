@@ -1,61 +1,25 @@
 """Hand-off CSV as deflated ZIP archives, one per partition, written by the executors."""
 
-import re
-import zipfile
-from collections.abc import Callable, Iterator
-from itertools import chain
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.functions.delimited import as_record, field_at
 from quarterbook.functions.text import null_if_empty
 from quarterbook.schemas import conform
+from quarterbook.sinks import zip_writer
 from quarterbook.sinks.folders import publishing
+from quarterbook.sinks.zip_writer import MANIFEST, ZippedLines
 from quarterbook.sources.archives import unpack_for_parsing
 from quarterbook.sources.handoff import SEPARATOR, HandoffFormat
 from quarterbook.sources.text_blocks import explode_records
+from quarterbook.storage import task_files
 from quarterbook.storage.files import Location
 
-_MANIFEST_SCHEMA = "archive_name string, row_count bigint"
-
-
-def _arrow_uri(location: Location) -> str:
-    """The location as PyArrow spells it, which knows S3 under one scheme only."""
-    return re.sub("^s3[an]:", "s3:", location.uri())
-
-
-def _archive_writer(handoff: HandoffFormat, attempts: Location, archives: Location) -> Callable:
-    """The task function that deflates a partition's lines into one archive."""
-    header, member_name = f"{handoff.header}\n".encode(), f"{handoff.name}.csv"
-    attempts_uri, archives_uri = _arrow_uri(attempts), _arrow_uri(archives)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        task = TaskContext.get()
-        name = f"part-{task.partitionId():06d}.zip"
-        file_system, attempts_path = FileSystem.from_uri(attempts_uri)
-        # Every attempt has a file of its own, and only a finished one takes the partition's name.
-        partial = f"{attempts_path}/{task.taskAttemptId()}.partial"
-        row_count = 0
-        with (
-            file_system.open_output_stream(partial) as stream,
-            zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive,
-            archive.open(member_name, "w", force_zip64=True) as member,
-        ):
-            member.write(header)
-            for batch in chain([first], batches):
-                member.write(b"".join(batch["line"].to_numpy(zero_copy_only=False)))
-                row_count += batch.num_rows
-        file_system.move(partial, f"{FileSystem.from_uri(archives_uri)[1]}/{name}")
-        yield pa.RecordBatch.from_pylist([{"archive_name": name, "row_count": row_count}])
-
-    return write
+# The task code travels with the job, so executors don't need this package installed.
+for module in (zip_writer, task_files):
+    cloudpickle.register_pickle_by_value(module)
 
 
 def publish_zipped_csv(rows: DataFrame, output: Location, handoff: HandoffFormat) -> DataFrame:
@@ -63,14 +27,14 @@ def publish_zipped_csv(rows: DataFrame, output: Location, handoff: HandoffFormat
 
     The folder holds ``archives/*.zip`` and ``manifest``, a table of their names and row counts.
     """
-    target = output / handoff.zip_folder
+    spark, target = rows.sparkSession, output / handoff.zip_folder
     line = F.concat(as_record(*handoff.schema, separator=SEPARATOR), F.lit("\n"))
     lines = conform(rows, handoff.schema).select(line.cast("binary").alias("line"))
-    with publishing(target) as draft, output.scratch_folder() as attempts:
-        (draft / "archives").make_folder()
-        write = _archive_writer(handoff, attempts, draft / "archives")
-        lines.mapInArrow(write, _MANIFEST_SCHEMA).write.parquet((draft / "manifest").path)
-    return rows.sparkSession.read.schema(_MANIFEST_SCHEMA).parquet((target / "manifest").path)
+    spark.dataSource.register(ZippedLines)
+    with publishing(target) as draft:
+        writer = lines.write.format(ZippedLines.name()).mode("append")
+        writer.save(draft.qualified(), member=f"{handoff.name}.csv", header=handoff.header)
+    return spark.read.schema(from_arrow_schema(MANIFEST)).parquet((target / "manifest").path)
 
 
 def read_zipped_csv(output: Location, handoff: HandoffFormat) -> DataFrame:

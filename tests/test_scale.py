@@ -14,6 +14,7 @@ from quarterbook.reports.growth import top_growth
 from quarterbook.rules.ledger import claims_lines
 from quarterbook.rules.quarters import newest_filings
 from quarterbook.schemas import EXPENSES
+from quarterbook.sinks.zip_writer import ZippedLines
 from quarterbook.sinks.zipped import publish_zipped_csv, read_zipped_csv
 from quarterbook.sources.handoff import EXPENSES_CSV
 from quarterbook.sources.tables import read_table
@@ -137,6 +138,21 @@ def test_retried_tasks_leave_no_partial_or_extra_archive(expenses, output):
     assert Counter(unpacked.collect()) == Counter(expenses.select(*EXPENSES).collect())
 
 
+def test_an_aborted_export_leaves_no_archive_and_a_finished_one_is_not_added_to(spark, tmp_path):
+    def export(line):
+        lines = spark.range(0, 40, 1, 4).select(line.cast("binary"))
+        lines.write.save(str(tmp_path), ZippedLines.name(), "append", member="a.csv", header="id")
+
+    spark.dataSource.register(ZippedLines)
+    with pytest.raises(Exception, match="lost on purpose"):
+        export(F.when(F.col("id") < 39, "x\n").otherwise(F.raise_error("lost on purpose")))
+    assert not [*tmp_path.glob("archives"), *tmp_path.glob("manifest")]
+    export(F.lit("x\n"))
+    assert [row["row_count"] for row in read_rows(tmp_path / "manifest")] == [10] * 4
+    with pytest.raises(Exception, match="already holds an export"):
+        export(F.lit("x\n"))
+
+
 def test_retried_tasks_store_count_and_number_each_row_once(expenses, output):
     table = Warehouse(output).expenses
     assert table.replace(failing_once(expenses)) == expenses.count()
