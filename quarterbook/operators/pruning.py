@@ -9,6 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.operators.joins import lookup
+from quarterbook.operators.sizing import broadcast_bytes
+from quarterbook.storage.workspace import checkpointed
+
 # More keys than this are represented by their range alone.
 LISTED_KEYS = 256
 
@@ -20,22 +24,27 @@ def _any_of(conditions: Sequence[Column]) -> Column:
 
 
 class KeySummary(NamedTuple):
-    """The least and the greatest of a column's values, and all of them if they are few."""
+    """A column's least and greatest value, their size as a set, and all of them if they are few."""
 
     column: str
     low: object
     high: object
-    listed: list | None
+    size_bytes: int
+    listed: list | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "KeySummary":
         """Summarize a column. Nulls are no keys. At most :data:`LISTED_KEYS` + 1 are collected."""
-        extent = rows.agg(F.min(column), F.max(column), F.approx_count_distinct(column))
-        low, high, estimate = extent.first()
-        if low is None or estimate > 2 * LISTED_KEYS:
-            return cls(column, low, high, [] if low is None else None)
+        width = F.max(F.octet_length(F.col(column).cast("string")))
+        extent = rows.agg(F.min(column), F.max(column), width, F.approx_count_distinct(column))
+        low, high, widest, estimate = extent.first()
+        if low is None:
+            return cls(column, None, None, 0, [])
+        summary = cls(column, low, high, estimate * (widest + 8))
+        if estimate > 2 * LISTED_KEYS:
+            return summary
         few = rows.select(column).dropna().distinct().limit(LISTED_KEYS + 1).collect()
-        return cls(column, low, high, [row[0] for row in few] if len(few) <= LISTED_KEYS else None)
+        return summary if len(few) > LISTED_KEYS else summary._replace(listed=[it[0] for it in few])
 
     def may_lie_in(self, low: object, high: object) -> bool:
         """Whether a key could lie between the two values. A null range holds none."""
@@ -55,3 +64,10 @@ class KeySummary(NamedTuple):
         # Parquet judges a list by its two ends only, but each equality by itself. Rows are tested
         # by the list, which is a hash look-up.
         return key.isin(self.listed) & _any_of([key == value for value in self.listed])
+
+    def select(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows that have one of ``keys``, which are distinct and among the summarized ones."""
+        admitted = rows.where(self.admits())
+        if self.size_bytes <= broadcast_bytes(rows):
+            return admitted.join(F.broadcast(keys), self.column, "left_semi")
+        return lookup(admitted, checkpointed(keys), [self.column], "left_semi")

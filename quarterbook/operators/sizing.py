@@ -23,6 +23,11 @@ def split_bytes(rows: DataFrame, total_bytes: int) -> int:
     return min(_settings(rows).filesMaxPartitionBytes(), -(-total_bytes // cores))
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's broadcast threshold; below 0 if it has turned broadcasts off."""
+    return _settings(rows).autoBroadcastJoinThreshold()
+
+
 def partition_count(rows: DataFrame) -> int:
     """The number of partitions of a checkpointed table; at least 1."""
     return max(rows.rdd.getNumPartitions(), 1)
@@ -45,7 +50,7 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     The optimizer only knows the size of compressed files, so a table that it takes to be small is
     measured as well. Nothing fits if the session has turned broadcasts off.
     """
-    threshold = _settings(rows).autoBroadcastJoinThreshold()
+    threshold = broadcast_bytes(rows)
     limit = threshold if limit is None or threshold < 0 else limit
     return _estimated_bytes(rows) <= limit and _unpacked_bytes(rows) <= limit
 

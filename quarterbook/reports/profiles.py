@@ -9,6 +9,7 @@ from quarterbook.functions.cnpj import format_cnpj, padded_cnpj
 from quarterbook.functions.numbers import divide_up, format_brl
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_running_sums
+from quarterbook.operators.pruning import KeySummary
 from quarterbook.rules.totals import operator_totals
 from quarterbook.schemas import EXPENSE_AMOUNTS, OPERATORS, QUARTER, conform
 from quarterbook.sinks.folders import publish_json, set_aside
@@ -57,12 +58,14 @@ def requests_of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
 def operator_details(asked: DataFrame, operators: DataFrame, expenses: DataFrame) -> DataFrame:
     """Add the profile to each row of ``asked``; ``found_in`` is null for an unknown ``cnpj``.
 
-    Expenses are aggregated only for the tax ids that are asked for and not registered.
+    Expenses are aggregated only for the tax ids that are asked for and not registered. If few are
+    asked for, both scans skip the rest of the store.
     """
+    keys = KeySummary.of(asked, "cnpj")
+    operators = operators.where(keys.admits())
     unregistered = asked.select("cnpj").distinct().join(operators, "cnpj", "left_anti")
-    names = expenses.select("cnpj", "razao_social")
     filed = (
-        lookup(names, checkpointed(unregistered), ["cnpj"], "left_semi")
+        keys.select(expenses.select("cnpj", "razao_social"), unregistered)
         .groupBy("cnpj")
         .agg(F.max("razao_social").alias("razao_social"), F.lit("expenses").alias("found_in"))
     )
@@ -79,11 +82,14 @@ def numbered_history(expenses: DataFrame) -> DataFrame:
 
 
 def operator_history(asked: DataFrame, expenses: DataFrame) -> DataFrame:
-    """The numbered history of each ``cnpj`` in ``asked``, once however often it occurs there."""
+    """The numbered history of each ``cnpj`` in ``asked``, once however often it occurs there.
+
+    If few tax ids are asked for, the scan skips the rest of the store.
+    """
     wanted = asked.select("cnpj").dropna().distinct()
-    amounts = expenses.select(*EXPENSE_AMOUNTS)
+    amounts = KeySummary.of(asked, "cnpj").select(expenses.select(*EXPENSE_AMOUNTS), wanted)
     # Sorting reads its input twice, which should be the few rows asked for and not the store.
-    return numbered_history(checkpointed(lookup(amounts, wanted, ["cnpj"], "left_semi")))
+    return numbered_history(checkpointed(amounts))
 
 
 def _history_list() -> Column:
@@ -134,12 +140,6 @@ def _read_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return operators, read_table(spark, data_dir, "stored_expenses")
 
 
-def _narrowed_to(cnpjs: Sequence[str], table: DataFrame) -> DataFrame:
-    """Only these tax ids' rows, if any are given. The filter lets the scan skip row groups."""
-    wanted = [padded_cnpj(F.lit(cnpj)) for cnpj in cnpjs]
-    return table.where(F.col("cnpj").isin(wanted)) if wanted else table
-
-
 def _read_requests(
     spark: SparkSession, data_dir: str, kind: str, cnpjs: Sequence[str]
 ) -> DataFrame:
@@ -158,8 +158,7 @@ def run_operator_details(
     """Answer all logged detail requests, or look up ``cnpjs``; keep the ``unanswered`` ones."""
     output = output_folder(spark, output_dir, "operator_details")
     asked = _read_requests(spark, data_dir, "detail", cnpjs).distinct()
-    store = (_narrowed_to(cnpjs, table) for table in _read_store(spark, data_dir))
-    answers = checkpointed(operator_details(asked, *store))
+    answers = checkpointed(operator_details(asked, *_read_store(spark, data_dir)))
     unanswered = answers.where(F.isnull("found_in")).select(*asked.columns)
     report_figures(
         output, "operator_details", requests_unanswered=set_aside(unanswered, output / "unanswered")
@@ -172,8 +171,7 @@ def run_operator_history(
 ) -> DataFrame:
     """List the expenses, oldest first, of all operators in logged requests, or of ``cnpjs``."""
     asked = _read_requests(spark, data_dir, "history", cnpjs)
-    expenses = read_table(spark, data_dir, "stored_expenses")
-    return operator_history(asked, _narrowed_to(cnpjs, expenses))
+    return operator_history(asked, read_table(spark, data_dir, "stored_expenses"))
 
 
 def run_operator_documents(
