@@ -14,12 +14,15 @@ from quarterbook.functions.text import ColumnOrName, digits_of, empty_if_null, t
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.sizing import spread
 from quarterbook.operators.substrings import find_needles
+from quarterbook.reports.search_index import SearchIndex
 from quarterbook.rules.totals import operator_totals
-from quarterbook.sources.tables import read_table
-from quarterbook.storage.workspace import checkpointed, materialized
+from quarterbook.sources.tables import read_table, table_state
+from quarterbook.storage.files import Location
+from quarterbook.storage.workspace import checkpointed, materialized, output_folder
 
 # Searches that between them exercise padding, case, accents, digits, symbols and the empty text.
 STANDING_SEARCHES = (" Saúde ", "ODONTO", "12.3", "24h", "%", "")
+INDEX_FOLDER = "search_index"
 
 
 def _as_search_text(text: ColumnOrName) -> Column:
@@ -37,15 +40,24 @@ def _found_by_digits() -> Column:
     return (digits != "") & F.col("cnpj_digits").contains(digits)
 
 
+def _each_of(texts: Sequence[str]) -> Column:
+    return F.explode(F.array_distinct(F.array(*(_as_search_text(F.lit(text)) for text in texts))))
+
+
+def _matches(pairs: DataFrame) -> DataFrame:
+    found = pairs.where(F.col("name").contains(F.col("search_text")) | _found_by_digits())
+    return found.select("search_text", "cnpj", "razao_social", "valor_total")
+
+
 def search_operators(expenses: DataFrame, texts: Sequence[str]) -> DataFrame:
     """The operators that each of a few texts finds, in one pass over the list."""
-    distinct_texts = F.array_distinct(F.array(*(_as_search_text(F.lit(text)) for text in texts)))
-    return (
-        _searchable(expenses)
-        .withColumn("search_text", F.explode(distinct_texts))
-        .where(F.col("name").contains(F.col("search_text")) | _found_by_digits())
-        .select("search_text", "cnpj", "razao_social", "valor_total")
-    )
+    return _matches(_searchable(expenses).withColumn("search_text", _each_of(texts)))
+
+
+def search_in_index(spark: SparkSession, index: SearchIndex, texts: Sequence[str]) -> DataFrame:
+    """The rows of :func:`search_operators`, from the texts' posting lists and their operators."""
+    searches = spark.range(0, 1, 1, 1).select(_each_of(texts).alias("search_text"))
+    return _matches(index.candidates(searches))
 
 
 def match_counts(searches: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -84,10 +96,35 @@ def match_counts(searches: DataFrame, expenses: DataFrame) -> DataFrame:
 def run_search_operators(
     spark: SparkSession, data_dir: str, texts: Sequence[str] = STANDING_SEARCHES
 ) -> DataFrame:
-    """Search the whole operator list for each of the given texts."""
+    """Search the whole operator list for each of the given texts.
+
+    If the data folder has a ``search_index`` that is current, no expense is read.
+    """
+    folder = Location(spark, data_dir) / INDEX_FOLDER
+    if folder.exists():
+        index = SearchIndex(folder, table_state(spark, data_dir, "stored_expenses"))
+        if index.is_current():
+            return search_in_index(spark, index, texts)
     return search_operators(read_table(spark, data_dir, "stored_expenses"), texts)
 
 
+def run_index_operator_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    texts: Sequence[str] = STANDING_SEARCHES,
+) -> DataFrame:
+    """Write ``search_index`` unless it is current, and answer the given searches from it.
+
+    With the data folder as ``output_dir``, later searches use it until the expenses change.
+    """
+    folder = output_folder(spark, output_dir, "index_operator_search") / INDEX_FOLDER
+    index = SearchIndex(folder, table_state(spark, data_dir, "stored_expenses"))
+    if not index.is_current():
+        index.build(_searchable(read_table(spark, data_dir, "stored_expenses")))
+    return search_in_index(spark, index, texts)
+
+
 def run_search_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged searches at once: how many operators each text finds, and the top hit."""
     searches = (

@@ -213,6 +213,8 @@ SEARCH_OPERATORS_SQL = f"""
     FROM (SELECT unnest(['saúde', 'odonto', '12.3', '24h', '%', '']) AS search_text)
     JOIN {rules.OPERATOR_TOTALS} ON {_SEARCH_FINDS}"""
 
+INDEX_OPERATOR_SEARCH_SQL = SEARCH_OPERATORS_SQL
+
 SEARCH_REQUEST_MATCHES_SQL = f"""
     WITH searches AS (
         SELECT lower(coalesce({sql.trimmed("search_text")}, '')) AS search_text,

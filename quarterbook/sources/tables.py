@@ -1,5 +1,6 @@
 """The input tables, each a Parquet file or folder called ``<name>.parquet`` in a data folder."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{location.name}}}")
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes with the table's rows, be it a Parquet folder or a warehouse's."""
+    location = _location(spark, data_dir, name)
+    if location.exists():
+        return location.fingerprint()
+    # A warehouse never changes a file, and gives each load a new name.
+    files = sorted(read_table(spark, data_dir, name).inputFiles())
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
 def input_signature(spark: SparkSession, data_dir: str, *names: str, **parameters: object) -> str:
     """A text that changes with the named tables' files or with the parameters."""
     fingerprints = [_existing_location(spark, data_dir, name).fingerprint() for name in names]
