@@ -117,6 +117,10 @@ REPLAY_REGISTRY_LOADS_SQL = f"""
     LEFT JOIN before_load holder ON holder.load_no = c.load_no
         AND holder.registro_ans = c.registro_ans AND holder.cnpj <> c.cnpj"""
 
+BUCKET_STORE_SQL = f"""
+    SELECT totals.*, registro_ans, uf
+    FROM {rules.OPERATOR_TOTALS} totals LEFT JOIN stored_operators USING (cnpj)"""
+
 REGISTRY_HISTORY_SQL = f"""
     WITH editions AS (
         FROM (SELECT row_id, {sql.strict_cnpj("cnpj")} AS cnpj,

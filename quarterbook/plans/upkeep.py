@@ -1,8 +1,9 @@
-"""Keeping a warehouse in order: undoing repeated imports, and catching up on registry editions.
+"""Keeping a warehouse in order: undoing repeated imports, replaying the registry, bucketing.
 
 ``output_dir`` is the warehouse. A table that it doesn't have yet is taken from the data folder.
 """
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from quarterbook.plans.load import seeded
 from quarterbook.rules.consolidation import OPERATOR_QUARTER
 from quarterbook.rules.quarters import in_periods, periods_in
 from quarterbook.rules.registry_loads import apply_loads, judge_loads
+from quarterbook.rules.totals import operator_totals
 from quarterbook.schemas import OPERATORS, STORED_EXPENSES, TOTAL
 from quarterbook.sources.tables import INPUT_TABLES, read_table
 from quarterbook.storage.journal import report_figures
@@ -20,6 +22,12 @@ from quarterbook.storage.table import Table, TableSpec
 from quarterbook.storage.warehouse import OPERATORS_TABLE, Warehouse
 from quarterbook.storage.workspace import discard, materialized, output_folder, temporary_tables
 
+log = logging.getLogger(__name__)
+
+# One task reads a whole bucket.
+ROWS_PER_BUCKET = 10_000_000
+_MOST_BUCKETS = 1 << 16
+
 REMOVED_EXPENSES = TableSpec(
     "removed_expenses", {**STORED_EXPENSES, "kept_id": "bigint", "version": "int"}, ("version",)
 )
@@ -104,3 +112,29 @@ def run_replay_registry_loads(
     counts = dict(outcomes.read().groupBy("outcome").count().collect())
     report_figures(warehouse.root, "replay_registry_loads", operators=operators, **counts)
     return outcomes.read().select("row_id", "cnpj", "outcome", "held_by")
+
+
+def run_bucket_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 0
+) -> DataFrame:
+    """Bucket operators and expenses by tax id, and list each operator's total from the buckets.
+
+    Totals per operator and joins of the two tables then need no shuffle, in the reports as in SQL,
+    and later loads keep the buckets. Without ``buckets``, their number follows the table's size. If
+    one tax id alone would overfill a bucket, the tables get none; repair the store first.
+    """
+    warehouse = Warehouse(output_folder(spark, output_dir, "bucket_store"))
+    operators, expenses = (seeded(it, data_dir) for it in (warehouse.operators, warehouse.expenses))
+    sizes = expenses.read().groupBy("cnpj").count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    needed = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_BUCKET)
+    buckets = buckets or min(1 << (needed - 1).bit_length(), _MOST_BUCKETS)
+    if largest > max(ROWS_PER_BUCKET, rows / buckets):
+        log.warning("one tax id has %d of %d expenses, too many for a bucket", largest, rows)
+        buckets = 0
+    for table in (operators, expenses):
+        if table.buckets() != buckets:
+            table.rebucket(buckets)
+    report_figures(warehouse.root, "bucket_store", buckets=buckets, largest_operator=largest)
+    registered = operators.read().select("cnpj", "registro_ans", "uf")
+    return operator_totals(expenses.read()).join(registered, "cnpj", "left")

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import ConstraintError, QuarterbookError
 from quarterbook.operators.pruning import KeySummary
-from quarterbook.schemas import Schema, conform, ddl, empty_table
+from quarterbook.schemas import Schema, conform
 from quarterbook.storage.constraints import Constraint, enforce, require_new_keys
 from quarterbook.storage.files import Location, ScratchFolder
 from quarterbook.storage.journal import Journal
+from quarterbook.storage.layout import Layout
 
 
 @dataclass(frozen=True)
@@ -80,26 +81,28 @@ class Table:
         """The marks published since the table was last replaced; the newest value of each."""
         return self._versions.latest()[1].get("marks", {})
 
-    def _folders(self) -> list[str]:
-        return self._versions.latest()[1].get("folders", [])
+    def buckets(self) -> int:
+        """Into how many buckets all loads are written; 0 if the table isn't bucketed."""
+        return self._versions.latest()[1].get("buckets", 0)
+
+    def _layout(self, buckets: int) -> Layout:
+        spec = self.spec
+        return Layout(self._data, spec.schema, spec.partition_by, spec.sort_by, buckets)
+
+    def _current(self) -> tuple[Layout, list[str]]:
+        entry = self._versions.latest()[1]
+        return self._layout(entry.get("buckets", 0)), entry.get("folders", [])
 
     def read(self, **only: Iterable[object]) -> DataFrame:
         """The rows of the current version. Later writes don't change the returned DataFrame.
 
         ``only`` gives the wanted values of partition columns; other partitions aren't even listed.
         """
-        folders = self._folders()
+        layout, folders = self._current()
         for column, values in only.items():
             wanted = {f"{column}={value}" for value in values}
             folders = [folder for folder in folders if wanted.intersection(folder.split("/"))]
-        return self._scan(folders)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [(self._data / folder).path for folder in folders]
-        if not paths:
-            return empty_table(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*self.spec.schema)
+        return layout.scan(folders) if only else layout.read(folders)
 
     def replace(self, rows: DataFrame, **marks: object) -> int:
         """Make ``rows`` the whole table."""
@@ -121,12 +124,21 @@ class Table:
         """Rewrite the many small loads that a stream leaves as one, keeping rows and marks."""
         return self.replace_partitions(self.read().hint("rebalance", *self.spec.partition_by))
 
+    def rebucket(self, buckets: int) -> int:
+        """Rewrite the table in that many buckets, or with 0 in none. Later loads follow suit."""
+        return self._stage(self.read(), {}, lambda partition, written: False, buckets)()
+
     def _stage(
-        self, rows: DataFrame, marks: dict, survives: Callable[[str, set[str]], bool] | None
+        self,
+        rows: DataFrame,
+        marks: dict,
+        survives: Callable[[str, set[str]], bool] | None,
+        buckets: int | None = None,
     ) -> Callable[[], int]:
         number, current = self._versions.latest()
+        layout = self._layout(current.get("buckets", 0) if buckets is None else buckets)
         load = ScratchFolder(self._data, "load_id=load")
-        folders, row_count, ranges = self._write(rows, load)
+        folders, row_count, ranges = self._write(rows, layout, load)
         key_ranges = {load.name: ranges}
         if survives and current:
             written = {_partition_of(folder) for folder in folders}
@@ -134,7 +146,7 @@ class Table:
             known = current.get("key_ranges", {})
             key_ranges |= {name: known.get(name, {}) for name in map(_load_of, staying)}
             try:
-                self._require_new_keys(folders, staying, key_ranges)
+                self._require_new_keys(layout, folders, staying, key_ranges)
             except ConstraintError:
                 load.remove()
                 raise
@@ -142,32 +154,33 @@ class Table:
 
         def publish() -> int:
             entry = {"folders": folders, "key_ranges": key_ranges, "marks": marks}
-            self._versions.record(entry, after=number)
+            self._versions.record({**entry, "buckets": layout.buckets}, after=number)
             for name in filter(self._is_registered_as, self._known_names()):
                 self.register(name)
             return row_count
 
         return publish
 
-    def _write(self, rows: DataFrame, load: Location) -> tuple[list[str], int, dict]:
+    def _write(
+        self, rows: DataFrame, layout: Layout, load: Location
+    ) -> tuple[list[str], int, dict]:
         """Check and write a load. Returns its folders, its number of rows and its key ranges."""
         spec = self.spec
         rows = conform(rows, spec.schema)
         enforce(rows, spec.constraints, spec.name)
-        if spec.sort_by:
-            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
         written = Observation()
         extremes = (F.array(F.min(key), F.max(key)).alias(key) for key in spec.keys)
         figures = F.struct(F.count("*").alias("_rows"), *extremes)
-        counted = rows.observe(written, F.to_json(figures).alias("figures"))
-        counted.write.partitionBy(*spec.partition_by).parquet(load.path)
+        counted = layout.arranged(rows).observe(written, F.to_json(figures).alias("figures"))
+        folders = layout.write(counted, load)
         ranges = json.loads(written.get["figures"])
-        pattern = "/".join([load.name, *(f"{column}=*" for column in spec.partition_by)])
-        return self._data.glob(pattern), ranges.pop("_rows"), ranges
+        return folders, ranges.pop("_rows"), ranges
 
-    def _require_new_keys(self, added: list[str], staying: list[str], key_ranges: dict) -> None:
-        rows = self._scan(added)
+    def _require_new_keys(
+        self, layout: Layout, added: list[str], staying: list[str], key_ranges: dict
+    ) -> None:
         for key in self.spec.keys if added and staying else ():
+            rows = layout.scan(added)
             keys = KeySummary.of(rows, key)
             # A load from before ranges were recorded may hold any key.
             loads = {
@@ -176,7 +189,7 @@ class Table:
                 if key not in ranges or keys.may_lie_in(*ranges[key])
             }
             if folders := [folder for folder in staying if _load_of(folder) in loads]:
-                stored = self._scan(folders).where(keys.admits())
+                stored = layout.scan(folders).where(keys.admits())
                 require_new_keys(rows, stored, key, self.spec.name)
 
     def superseded(self) -> list[str]:
@@ -184,7 +197,7 @@ class Table:
 
         Nothing here deletes them. That is safe once no job is reading or writing the table.
         """
-        used = set(map(_load_of, self._folders()))
+        used = set(map(_load_of, self._current()[1]))
         loads = self._data.glob("load_id=*")
         return [(self._data / load).path for load in loads if load not in used]
 
@@ -202,22 +215,11 @@ class Table:
 
         It has one more column, ``load_id``, which tells the load that wrote each row.
         """
-        spark, spec = self.spark, self.spec
+        spark, (layout, folders) = self.spark, self._current()
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise QuarterbookError(f"{name} exists and is no external table, so it is left alone")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({ddl(spec.schema)}, load_id string) USING parquet "
-            f"PARTITIONED BY ({', '.join(('load_id', *spec.partition_by))}) "
-            f"LOCATION {self._data.qualified()!r} COMMENT {self._data.qualified()!r}"
-        )
+        layout.declare(name, folders)
         full_name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
         if full_name not in (names := self._known_names()):
             self._names.record({"names": [*names, full_name]})
-        partitions = [
-            ", ".join("{} = {!r}".format(*level.split("=")) for level in folder.split("/"))
-            for folder in self._folders()
-        ]
-        if partitions:
-            clauses = " ".join(f"PARTITION ({partition})" for partition in partitions)
-            spark.sql(f"ALTER TABLE {name} ADD {clauses}")
