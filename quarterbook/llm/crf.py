@@ -2,7 +2,7 @@
 
 With two tags, a tagging scores the sum of the tagged words' own scores, plus ``cohesion`` for each
 two tagged words in a row; other transition weights would add nothing to that. A word's own score is
-a bias plus the weights of its hashed spelling and stems.
+a bias plus the weights of its hashed spelling and stems, and of its two neighbours' spellings.
 """
 
 from dataclasses import dataclass
@@ -66,11 +66,12 @@ def forward_backward(
 
 
 def _feature_slots(vocabulary: pa.Array) -> np.ndarray:
-    """One row per feature and one column per word."""
+    """One row per feature and one column per word. The last two go to the word's neighbours."""
     hashes = [hash_texts(vocabulary)]
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
         hashes.append(scramble(hash_texts(stems.dictionary) + length)[as_numpy(stems.indices)])
+    hashes += [scramble(hashes[0] + side) for side in (1, 2)]
     return (np.array(hashes) % FEATURE_SLOTS).astype(np.int32)
 
 
@@ -78,6 +79,17 @@ def _continues(words: Words) -> np.ndarray:
     return words.previous(np.ones(len(words.codes), bool))
 
 
+def _from_neighbours(words: Words, before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
+    """For each word, the one value of the word before it and the other of the word after it."""
+    return [words.previous(before), np.roll(after * _continues(words), -1)]
+
+
+def _word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
+    """Add up weights that are laid out as :func:`_feature_slots` is."""
+    context = sum(_from_neighbours(words, *weights[-2:, words.codes]))
+    return weights[:-2].sum(axis=0, dtype=float)[words.codes] + context
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A fitted field."""
@@ -88,8 +100,8 @@ class Tagger:
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the probability that it is tagged, given its whole text."""
-        scores = self.weights[_feature_slots(words.vocabulary)].sum(axis=0, dtype=float) + self.bias
-        return forward_backward(scores[words.codes], _continues(words), self.cohesion)[0]
+        scores = _word_scores(words, self.weights[_feature_slots(words.vocabulary)]) + self.bias
+        return forward_backward(scores, _continues(words), self.cohesion)[0]
 
     @classmethod
     def fit(cls, words: Words, tags: np.ndarray, ridge: float = 0.1) -> "Tagger":
@@ -104,11 +116,16 @@ class Tagger:
 
         def negative_log_likelihood(values: np.ndarray) -> tuple[float, np.ndarray]:
             bias, cohesion = values[-2:]
-            scores = (values[columns].reshape(slots.shape).sum(axis=0) + bias)[words.codes]
+            scores = _word_scores(words, values[columns].reshape(slots.shape)) + bias
             scores = np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT)
             marginals, pairs, log_partition = forward_backward(scores, continues, cohesion)
-            errors = np.bincount(words.codes, marginals - tags, len(words.vocabulary))
-            by_feature = np.bincount(columns, np.tile(errors, len(slots)), len(used))
+            errors = marginals - tags
+            own, of_previous, of_next = (
+                np.bincount(words.codes, per_word, len(words.vocabulary))
+                for per_word in (errors, *_from_neighbours(words, errors, errors))
+            )
+            by_slot = np.r_[np.tile(own, len(slots) - 2), of_next, of_previous]
+            by_feature = np.bincount(columns, by_slot, len(used))
             loss = log_partition - scores[tags].sum() - cohesion * seen_pairs
             return loss, np.r_[by_feature, errors.sum(), pairs - seen_pairs]
 

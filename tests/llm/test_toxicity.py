@@ -40,6 +40,16 @@ def test_a_word_is_tagged_only_in_the_company_that_makes_it_toxic():
     assert (marginals > 0.5)[[0, 1, 2, 3, 5]].tolist() == [True, True, False, False, False]
 
 
+def test_a_harmless_neighbour_can_decide_whether_a_word_is_toxic():
+    phrases = {"you snarfle": [0, 1], "a snarfle": [0, 0], "snarfle off": [1, 0]}
+    texts = [f"{word} {phrase} {word}" for word in words(0, 60) for phrase in phrases]
+    tags = np.tile([[0, *tagged, 0] for tagged in phrases.values()], (60, 1)).ravel() > 0
+    tagger = Tagger.fit(Words.of(pa.array(texts)), tags)
+    marginals = tagger.marginals(Words.of(pa.array([*phrases, "you", "snarfle", "a", "snarfle"])))
+    assert (marginals[:6] > 0.5).tolist() == [0, 1, 0, 0, 1, 0]
+    assert marginals[7] == pytest.approx(marginals[9]), "another text's words are no neighbours"
+
+
 @pytest.fixture(scope="module")
 def sample_scores(spark, sample_dir):
     return {row.doc_id: row for row in toxicity.run_score_toxicity(spark, sample_dir).collect()}
@@ -98,7 +108,8 @@ def test_scores_and_offsets_equal_summing_over_all_taggings(spark):
     assert any(len(row.spans) > 1 for row in scored)
     for row in scored:
         found = row.text.split()
-        own = tagger.weights[crf._feature_slots(pa.array(found))].sum(axis=0) + tagger.bias
+        *spelling, for_next, for_previous = tagger.weights[crf._feature_slots(pa.array(found))]
+        own = sum(spelling) + np.r_[0, for_next[:-1]] + np.r_[for_previous[1:], 0] + tagger.bias
         taggings = np.array(list(product((0, 1), repeat=len(found))))
         weights = np.exp(taggings @ own + 1.2 * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
         marginals = weights @ taggings / weights.sum()
