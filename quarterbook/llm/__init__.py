@@ -1,4 +1,4 @@
-"""Jobs that clean, label, pack and shard a text corpus for training language models.
+"""Jobs that clean, label, search, pack and shard a text corpus for training language models.
 
 A corpus is a table with an integer ``doc_id`` and a ``text``. Operators that return the corpus with
 more columns replace input columns of the same names, and pass all others through.
