@@ -59,9 +59,9 @@ class AccountModel:
 
     def predict(self, wordings: DataFrame) -> DataFrame:
         """Each distinct ``descricao``, a null one too, with its ``predicted`` account."""
-        distinct = _with_tokens(wordings.select("descricao").distinct())
-        guessed = self.classifier.predict(distinct).join(self.known, "descricao", "left")
-        return guessed.select("descricao", F.coalesce("usual", "predicted").alias("predicted"))
+        distinct = wordings.select("descricao").distinct()
+        unseen = _with_tokens(distinct.join(self.known, "descricao", "left_anti"))
+        return self.classifier.predict(unseen).union(distinct.join(self.known, "descricao"))
 
 
 def _with_predictions(rows: DataFrame, predictions: DataFrame) -> DataFrame:
