@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which for a scan is that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -52,7 +53,7 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """
     threshold = broadcast_bytes(rows)
     limit = threshold if limit is None or threshold < 0 else limit
-    return _estimated_bytes(rows) <= limit and _unpacked_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit and _unpacked_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -61,7 +62,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     An input with a full file split for every fourth core isn't worth the shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) * 4 >= cores * _settings(rows).filesMaxPartitionBytes():
+    if estimated_bytes(rows) * 4 >= cores * _settings(rows).filesMaxPartitionBytes():
         return rows
     # By the bare key, Spark could reuse an earlier shuffle whose partitions it has since merged.
     return rows.repartition(cores, F.xxhash64(key))

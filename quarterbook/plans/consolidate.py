@@ -19,7 +19,7 @@ from quarterbook.sinks.folders import (
     set_aside,
 )
 from quarterbook.sinks.zipped import publish_zipped_csv
-from quarterbook.sources.archives import read_archives
+from quarterbook.sources.archives import read_archives, skipped_files
 from quarterbook.sources.handoff import EXPENSES_CSV
 from quarterbook.sources.tables import read_table, read_table_or_empty
 from quarterbook.storage.files import Location
@@ -78,13 +78,12 @@ def consolidate_archives(
 
     records = entries.where(F.col("problem").isNull())
     expenses = in_file_order(checkpointed(consolidate_records(records, identities(registry))))
-    skipped = entries.select("archive_id", "archive_path", "member_name", "problem", "error")
     with publishing_together(output) as drafts:
         side_by_side(
             output.spark,
             lambda: publish_csv(expenses, drafts, EXPENSES_CSV),
             lambda: publish_zipped_csv(expenses, drafts, EXPENSES_CSV),
-            lambda: set_aside(skipped.dropna(subset="problem"), drafts / "skipped_files"),
+            lambda: set_aside(skipped_files(entries), drafts / "skipped_files"),
         )
     report_figures(
         output,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.rules.quarters import NEWEST_QUARTERS
 from quarterbook.schemas import CLAIMS_ACCOUNT
-from quarterbook.sinks.folders import publish_parquet, set_aside
+from quarterbook.sinks.folders import BULKY_ROWS, publish_parquet, set_aside
 from quarterbook.sources import archives, filings, listings, registry_files
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
@@ -50,7 +50,7 @@ def run_unpack_archives(
     filed = read_table(spark, data_dir, "filing_archives")
     with temporary_tables():
         blocks = archives.unpack(filed, whole_records=False)
-        members = publish_parquet(blocks, output / "members").where(F.col("block_no") == 0)
+        members = publish_parquet(blocks, output / "members", **BULKY_ROWS).where("block_no = 0")
     is_corrupt = F.col("error").isNotNull()
     corrupt = members.where(is_corrupt).select("archive_id", "archive_path", "error")
     corrupt_archives = set_aside(corrupt, output / "corrupt_archives")
@@ -65,7 +65,7 @@ def run_decode_files(
     """Write the landed text files to ``texts`` as UTF-8, and describe each written text."""
     output = output_folder(spark, output_dir, "decode_files")
     decoded = filings.decode_files(read_table(spark, data_dir, "landed_files"))
-    return filings.describe_texts(publish_parquet(decoded, output / "texts"))
+    return filings.describe_texts(publish_parquet(decoded, output / "texts", **BULKY_ROWS))
 
 
 def run_find_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.periods import quarter_or_zero
 from quarterbook.operators.tasks import flat_map
-from quarterbook.sinks.folders import publish_parquet, publishing, publishing_together, set_aside
+from quarterbook.sinks.folders import (
+    BULKY_ROWS,
+    publish_parquet,
+    publishing,
+    publishing_together,
+    set_aside,
+)
 from quarterbook.sources.archive_files import extract_members, is_file
 from quarterbook.sources.archives import read_ledger_lines
 from quarterbook.sources.byte_ranges import RANGE_BYTES
@@ -78,21 +84,18 @@ def run_land_files(
     }
     if not any((archives, unpacked, registry, expenses, summary)):
         raise MissingInputError("name at least one kind of file to land")
-    folder, tables = Location(spark, data_dir), {}
+    folder, counts = Location(spark, data_dir), {}
     with temporary_tables(), publishing_together(folder) as drafts:
         for name, (path, land) in filings.items():
             if path:
-                tables[name] = land(Location(spark, path), largest_held)
+                rows, table = land(Location(spark, path), largest_held), drafts / f"{name}.parquet"
+                counts[name] = publish_parquet(rows, table, **BULKY_ROWS).count()
         for name, (path, columns) in csv_files.items():
             if path:
                 listed = list_files(Location(spark, path), skip_empty=True)
                 files = CsvFiles(listed, columns, range_bytes=range_bytes)
-                tables[name] = files.records()
+                counts[name] = publish_parquet(files.records(), drafts / f"{name}.parquet").count()
                 publish_parquet(files.counts(), drafts / f"{name}_per_file")
-        counts = {
-            name: publish_parquet(rows, drafts / f"{name}.parquet").count()
-            for name, rows in tables.items()
-        }
     report_figures(folder, "land_files", **counts)
     return spark.createDataFrame(counts.items(), "table_name string, row_count bigint")
 
@@ -116,7 +119,7 @@ def _publish_members(members: DataFrame, draft_target: Location, target: Locatio
             "file_bytes",
             address_in(target).alias("address"),
             *("size_bytes", "sha256"),
-        ).write.parquet(draft.path)
+        ).write.options(**BULKY_ROWS).parquet(draft.path)
         (draft / "_large").make_folder()
         large = members.select("address", address_in(draft).alias("moved")).dropna()
         flat_map(large, move, large.columns, "address string").count()
@@ -155,8 +158,13 @@ def run_extract_archives(
 def run_extract_ledger_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every line of the archives' ledger files as the ``ledger_lines`` that audits read."""
+    """Write every line of the archives' ledger files as the ``ledger_lines`` that audits read.
+
+    ``skipped_files`` lists the corrupt archives and the ledger members that can't be read.
+    """
     output = output_folder(spark, output_dir, "extract_ledger_lines")
     with temporary_tables():
-        lines = read_ledger_lines(read_table(spark, data_dir, "filing_archives"))
+        lines, skipped = read_ledger_lines(read_table(spark, data_dir, "filing_archives"))
+        skipped_files = set_aside(skipped, output / "skipped_files")
+        report_figures(output, "extract_ledger_lines", skipped_files=skipped_files)
         return publish_parquet(lines, output / "ledger_lines.parquet")

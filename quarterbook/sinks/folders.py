@@ -13,6 +13,12 @@ from quarterbook.storage.files import Location, unique_name
 
 # Quoted line breaks make a CSV file unsplittable, so no file may be too much for one task.
 _ROWS_PER_CSV_FILE = 2_000_000
+# Readers load thousands of rows of a row group at once, so rows of megabytes need small groups.
+BULKY_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 32,
+}
 # Marks a folder as a job's output, which a rerun may replace. Readers skip such names.
 _MARKER = "_PUBLISHED"
 
@@ -49,10 +55,10 @@ def publishing(target: Location) -> Iterator[Location]:
         (drafts / target.name / _MARKER).write_text("")
 
 
-def publish_parquet(rows: DataFrame, target: Location) -> DataFrame:
+def publish_parquet(rows: DataFrame, target: Location, **options: object) -> DataFrame:
     """Write the rows as Parquet and return them as read back."""
     with publishing(target) as draft:
-        rows.write.parquet(draft.path)
+        rows.write.options(**options).parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 

@@ -18,7 +18,7 @@ from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 from quarterbook.sources import unzip
 from quarterbook.sources.archive_files import extract_members
 from quarterbook.sources.filings import describe_layouts, parse_filings
-from quarterbook.sources.folders import file_size, held_and_named
+from quarterbook.sources.folders import file_size, held_and_named, set_out_large_files
 from quarterbook.sources.text_blocks import (
     as_blocks,
     as_pieces,
@@ -26,7 +26,7 @@ from quarterbook.sources.text_blocks import (
     explode_records,
     find_column,
 )
-from quarterbook.storage.workspace import working_folder
+from quarterbook.storage.workspace import materialized, working_folder
 
 BLOCK_BYTES = 1 << 20
 _BLOCK_KEY = ("archive_id", "member_no", "block_no")
@@ -76,7 +76,7 @@ def unpack(
 ) -> DataFrame:
     """The archives' ``.csv`` and ``.txt`` members, as text blocks of about ``block_bytes``.
 
-    An archive in ``zip_bytes`` is unpacked by one task, and one at an ``address`` by as many as its
+    A small archive in ``zip_bytes`` is unpacked by one task, and any other by as many as its
     members need. ``member_no`` counts an archive's text members from 1. An archive that can't be
     read to its last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``.
     Without ``digests``, the members' ``sha256`` may be null.
@@ -84,7 +84,7 @@ def unpack(
     A member with a record too long for any block is one empty block with an ``error``. Without
     ``whole_records`` that can't happen, as blocks then end anywhere.
     """
-    held, named = held_and_named(archives)
+    held, named = held_and_named(set_out_large_files(archives, "zip_bytes"))
     inputs = spread(held.select("archive_id", "archive_path", "zip_bytes"), "archive_id")
     options = {"block_bytes": block_bytes, "digests": digests, "whole_records": whole_records}
     blocks = inputs.mapInArrow(
@@ -111,6 +111,16 @@ def _reading_order() -> Column:
     return F.struct("archive_id", is_txt, "member_name", "member_no", "block_no", "record_no")
 
 
+def _problem() -> Column:
+    return F.when(F.col("member_no") == 0, "corrupt").when(~F.col("usable"), "unusable")
+
+
+def skipped_files(entries: DataFrame) -> DataFrame:
+    """The corrupt archives and unusable members among the rows that a reader here returns."""
+    reports = entries.dropna(subset="problem")
+    return reports.select("archive_id", "archive_path", "member_name", "problem", "error")
+
+
 def read_archives(
     archives: DataFrame, account: str = CLAIMS_ACCOUNT, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -121,15 +131,14 @@ def read_archives(
     """
     blocks = describe_layouts(_bare_blocks(archives, block_bytes))
     entries = parse_filings(blocks, account, _BLOCK_KEY)
-    problem = F.when(F.col("member_no") == 0, "corrupt").when(~F.col("usable"), "unusable")
     return (
-        entries.where(problem.isNotNull() | (F.col("valor_despesas") > 0))
+        entries.where(_problem().isNotNull() | (F.col("valor_despesas") > 0))
         .withColumns(quarter_or_zero("archive_path"))
         .select(
             "archive_id",
             "archive_path",
             "member_name",
-            problem.alias("problem"),
+            _problem().alias("problem"),
             "error",
             _reading_order().alias("reading_order"),
             "layout",
@@ -142,21 +151,32 @@ def read_archives(
     )
 
 
-def read_ledger_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every record of the usable ledger members, split but not cleaned, numbered in order."""
+def read_ledger_lines(
+    archives: DataFrame, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every record of the usable ledger members, split but not cleaned, numbered in order.
+
+    Also returns the :func:`skipped_files` that might have held more.
+    """
     ledgers = describe_layouts(unpack_for_parsing(archives, block_bytes)).where(
-        F.col("usable") & (F.col("layout") == "ledger")
+        (F.col("layout") == "ledger") | F.isnotnull("error")
     )
     positions = {
         name: find_column("names", f"^{header.lower()}$")
         for name, header in LEDGER_LINE_HEADERS.items()
     }
     named = ledgers.withColumn("names", column_names("header", "separator"))
-    records = explode_records(computed_once(named, **positions)).select(
-        "archive_id",
-        _reading_order().alias("reading_order"),
-        *(field_at("fields", name).alias(name) for name in LEDGER_LINE_HEADERS),
+    entries = materialized(
+        explode_records(computed_once(named, **positions)).select(
+            *("archive_id", "archive_path", "member_name", "error"),
+            _problem().alias("problem"),
+            _reading_order().alias("reading_order"),
+            *(field_at("fields", name).alias(name) for name in LEDGER_LINE_HEADERS),
+        )
     )
+    records = entries.where(F.isnull("problem"))
+    records = records.select("archive_id", "reading_order", *LEDGER_LINE_HEADERS)
     origins = archives.selectExpr("archive_id", "archive_path", "fetched_at AS received_at")
     lines = lookup(with_serial(records, ["reading_order"], "line_id"), origins, ["archive_id"])
-    return lines.select("line_id", "archive_path", "received_at", *LEDGER_LINE_HEADERS)
+    columns = ("line_id", "archive_path", "received_at", *LEDGER_LINE_HEADERS)
+    return lines.select(*columns), skipped_files(entries)

@@ -122,15 +122,18 @@ def read_blocks(
 
 
 def read_pieces(
-    files: DataFrame, key: Sequence[str] = ("file_id",), range_bytes: int = RANGE_BYTES
+    files: DataFrame,
+    key: Sequence[str] = ("file_id",),
+    range_bytes: int = RANGE_BYTES,
+    headers: bool = False,
 ) -> DataFrame:
     """Files of any content in pieces that part no UTF-8 character, with no regard to records.
 
     By ``block_no`` the pieces' ``content`` is the file's. Each tells whether the whole file
     ``is_utf8``, which is an aggregate over all of them. Piece 0 holds the first character, such as
-    a byte-order mark, and has the ``first_line`` unless that is too long for a value.
+    a byte-order mark. With ``headers`` it has the ``first_line``, unless no value can hold that.
     """
-    order, reader = [*key, "block_no"], RangeReader(LARGEST_BLOCK_BYTES)
+    order, reader = [*key, "block_no"], RangeReader(LARGEST_BLOCK_BYTES if headers else 0)
 
     def judged() -> DataFrame:
         ranges = by_task(_cut_ranges(files, key, range_bytes), order)

@@ -78,7 +78,7 @@ def decode_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """
     reference = [name for name in REFERENCE if name in files.columns]
     present = files.where(_is_text_file()).dropna("all", subset=["file_bytes", *reference])
-    return with_header(as_pieces(present, range_bytes=range_bytes)).select(
+    return with_header(as_pieces(present, range_bytes=range_bytes, headers=True)).select(
         *("file_id", "archive_path", "file_name", *reference, "block_no"),
         encoding_name().alias("encoding"),
         "header",
@@ -165,13 +165,10 @@ def describe_layouts(blocks: DataFrame) -> DataFrame:
     return computed_once(named, **positions).withColumn("usable", usable).drop("names")
 
 
-def _text_files(files: DataFrame) -> DataFrame:
-    return spread(files.where(_is_text_file()), "file_id")
-
-
 def file_layouts(files: DataFrame) -> DataFrame:
     """The first block of each landed text file, with its layout described."""
-    return describe_layouts(as_blocks(_text_files(files), first_only=True))
+    texts = spread(files.where(_is_text_file()), "file_id")
+    return describe_layouts(as_blocks(texts, first_only=True))
 
 
 def parse_filings(
@@ -203,8 +200,10 @@ def parse_filings(
 
 
 def _read_layout(files: DataFrame, layout: str, account: str, range_bytes: int) -> DataFrame:
-    blocks = describe_layouts(as_blocks(_text_files(files), range_bytes=range_bytes))
-    blocks = blocks.where(F.col("layout") == layout).withColumn("error", error_of(blocks))
+    texts = ready_for_parsing(files.where(_is_text_file()))
+    blocks = describe_layouts(as_blocks(texts, range_bytes=range_bytes))
+    may_be_of_layout = (F.col("layout") == layout) | F.isnotnull("error")
+    blocks = blocks.withColumn("error", error_of(blocks)).where(may_be_of_layout)
     report = F.struct("file_id", "archive_path", "file_name", "header", *POSITIONS, "error")
     marked = blocks.withColumn("unusable", F.when(~F.col("usable"), report))
     return (

@@ -5,6 +5,7 @@ from ever being one value. A table without an ``address`` column holds all its f
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
+from quarterbook.operators.sizing import estimated_bytes
 from quarterbook.operators.tasks import by_task, flat_map, with_task
 from quarterbook.storage import task_files
 from quarterbook.storage.files import Location
-from quarterbook.storage.task_files import locate, open_file
+from quarterbook.storage.task_files import create_file, locate, open_file
+from quarterbook.storage.workspace import materialized, working_folder
 
 LARGEST_HELD_BYTES = 4 << 20
+# A table from elsewhere may hold larger files in its rows. Up to this size one task parses them.
+LARGEST_UNSPLIT_BYTES = 16 << 20
 # The columns that a table has beside the bytes, if it may name files.
 REFERENCE = ("address", "size_bytes")
 
@@ -80,6 +85,31 @@ def hold_small_files(
     return flat_map(dealt, fetch, REFERENCE, f"{column} binary, address string")
 
 
+def set_out_large_files(files: DataFrame, column: str, compression: int = 1) -> DataFrame:
+    """Move the large values of ``column`` to working files, so that many tasks can share each.
+
+    Finding them takes one more scan. It is spared if the whole table is too small to hold one,
+    even at the given ratio of ``compression``.
+    """
+    if estimated_bytes(files) * compression <= LARGEST_UNSPLIT_BYTES:
+        return files
+    folder = working_folder(files.sparkSession, "files")
+    folder.make_folder()
+    root, is_large = folder.qualified(), F.octet_length(column) > LARGEST_UNSPLIT_BYTES
+
+    def write(content: bytes) -> Iterator[dict]:
+        with create_file(address := f"{root}/{uuid.uuid4().hex}") as stream:
+            stream.write(content)
+        yield {"address": address, "size_bytes": len(content)}
+
+    returns = f"{column} binary, address string, size_bytes bigint"
+    named = materialized(flat_map(files.where(is_large), write, [column], returns))
+    if named.isEmpty():
+        return files
+    others = files.where(~is_large | F.isnull(column))
+    return others.unionByName(named, allowMissingColumns=True)
+
+
 def held_and_named(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The files that lie in their rows, and those that have an address; None if there is none."""
     if "address" not in files.columns:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quarterbook.functions.delimited import field_at
 from quarterbook.functions.text import cleaned
 from quarterbook.operators.projection import computed_once
-from quarterbook.operators.sizing import spread
 from quarterbook.sources.byte_ranges import RANGE_BYTES
 from quarterbook.sources.csv_files import CsvColumns
 from quarterbook.sources.text_blocks import (
@@ -15,6 +14,7 @@ from quarterbook.sources.text_blocks import (
     error_of,
     explode_records,
     find_column,
+    ready_for_parsing,
     with_header,
 )
 
@@ -32,7 +32,7 @@ REGISTRY_CSV = CsvColumns(REGISTRY_COLUMNS, {"registro_ans": "Registro_ANS", "cn
 def _with_positions(files: DataFrame, range_bytes: int) -> DataFrame:
     """The files as blocks, each registry column holding its position in the file."""
     named = (
-        with_header(as_blocks(spread(files, "file_id"), separator=";", range_bytes=range_bytes))
+        with_header(as_blocks(ready_for_parsing(files), separator=";", range_bytes=range_bytes))
         .withColumn("separator", F.lit(";"))
         .withColumn("names", column_names("header", "separator"))
     )

@@ -15,10 +15,18 @@ from quarterbook.functions import delimited
 from quarterbook.functions.arrays import in_chunks
 from quarterbook.functions.text import ColumnOrName, trimmed
 from quarterbook.operators.projection import computed_once
+from quarterbook.operators.sizing import spread
 from quarterbook.sources.byte_ranges import RANGE_BYTES, plan_blocks, read_blocks, read_pieces
-from quarterbook.sources.folders import held_and_named
+from quarterbook.sources.folders import held_and_named, set_out_large_files
 
 _RECORDS_PER_SLICE = 5_000
+# Parquet seldom makes text smaller by more than this.
+_TEXT_COMPRESSION = 100
+
+
+def ready_for_parsing(files: DataFrame) -> DataFrame:
+    """The files so placed that all cores get records: large ones at addresses, the rest spread."""
+    return spread(set_out_large_files(files, "file_bytes", _TEXT_COMPRESSION), "file_id")
 
 
 def _one_block_each(files: DataFrame) -> DataFrame:
@@ -53,13 +61,16 @@ def as_blocks(
 
 
 def as_pieces(
-    files: DataFrame, key: Sequence[str] = ("file_id",), range_bytes: int = RANGE_BYTES
+    files: DataFrame,
+    key: Sequence[str] = ("file_id",),
+    range_bytes: int = RANGE_BYTES,
+    headers: bool = False,
 ) -> DataFrame:
     """Like :func:`as_blocks`, but cut between any two characters, for jobs that need no records."""
     held, named = held_and_named(files)
     if named is None:
         return _one_block_each(held)
-    pieces = read_pieces(named.drop("file_bytes"), key, range_bytes)
+    pieces = read_pieces(named.drop("file_bytes"), key, range_bytes, headers)
     return _one_block_each(held).unionByName(pieces)
 
 

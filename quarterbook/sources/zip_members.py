@@ -11,10 +11,10 @@ from quarterbook.sources.unzip import DAMAGE, TEXT_EXTENSIONS, describe_damage
 from quarterbook.storage.task_files import attempt_file, open_file
 
 # What the central directory says about an entry, as far as it is needed to read it.
-_ENTRY = ("header_offset", "flag_bits", "compress_type", "compress_size", "file_size", "CRC")
+_FIGURES = ("header_offset", "flag_bits", "compress_type", "compress_size", "file_size", "CRC")
 DIRECTORY = (
     "entry_no int, member_no int, member_name string, error string, "
-    f"entry struct<{', '.join(f'{name}: bigint' for name in _ENTRY)}>"
+    f"entry struct<orig_filename: string, {', '.join(f'{name}: bigint' for name in _FIGURES)}>"
 )
 MEMBER = "error string, size_bytes bigint, sha256 string, file_bytes binary, address string"
 
@@ -72,10 +72,11 @@ def read_directory(address: str, size: int) -> Iterator[dict]:
     """An archive's entries, or one error. ``member_no`` counts the text members from 1."""
     try:
         with _opened(address, size) as file:
-            entries = zipfile.ZipFile(file).infolist()
-            for info in entries:
-                if not 0 <= info.header_offset <= size - info.compress_size or info.file_size >> 56:
-                    raise zipfile.BadZipFile(f"{info.filename!r} doesn't fit in the archive")
+            entries, end = zipfile.ZipFile(file).infolist(), size
+            for info in sorted(entries, key=lambda info: -info.header_offset):
+                if not 0 <= info.header_offset <= end - info.compress_size or info.file_size >> 56:
+                    raise zipfile.BadZipFile(f"{info.filename!r} doesn't fit in its place")
+                end = info.header_offset
     except _Damaged as damage:
         yield {"entry_no": 0, "error": str(damage)}
         return
@@ -87,7 +88,7 @@ def read_directory(address: str, size: int) -> Iterator[dict]:
             "entry_no": entry_no,
             "member_no": texts if is_text else None,
             "member_name": info.filename,
-            "entry": {name: getattr(info, name) for name in _ENTRY},
+            "entry": {name: getattr(info, name) for name in ("orig_filename", *_FIGURES)},
         }
 
 
@@ -101,7 +102,7 @@ def _inflate(address: str, size: int, member_name: str, entry: dict) -> Iterator
         header = file.read(struct.calcsize(_LOCAL_HEADER))
         signature, flags, name_size, extra = struct.unpack(_LOCAL_HEADER, header)
         name = file.read(name_size).decode("utf-8" if flags & _UTF8_NAME else "cp437")
-        if signature != _LOCAL_SIGNATURE or (name.isascii() and name != member_name):
+        if signature != _LOCAL_SIGNATURE or name != info.orig_filename:
             raise zipfile.BadZipFile(f"the directory and the header of {member_name!r} differ")
         if info.flag_bits & _ENCRYPTED_OR_PATCHED:
             raise zipfile.BadZipFile(f"{member_name!r} is encrypted or a patch")

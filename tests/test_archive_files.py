@@ -2,7 +2,9 @@
 
 import io
 import random
+import struct
 import zipfile
+import zlib
 from hashlib import sha256
 from pathlib import Path
 from unittest import mock
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.plans import ingest
 from quarterbook.plans.consolidate import run_consolidate_archives
-from quarterbook.plans.land import run_extract_archives, run_land_files
-from quarterbook.sources import zip_members
+from quarterbook.plans.land import run_extract_archives, run_extract_ledger_lines, run_land_files
+from quarterbook.sources import folders, zip_members
 from quarterbook.sources.archive_files import extract_members, is_file
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.folders import list_files
@@ -24,7 +26,7 @@ from quarterbook.storage.task_files import open_file
 from quarterbook.streaming.filings import run_stream_archive_ingest
 from tests import brute_force
 from tests.awkward_data import zip_of
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, executed_plans, read_rows
 
 LEDGER = b"REG_ANS;CD_CONTA_CONTABIL;VL_SALDO_FINAL\n" + b'7;41;"1,5"\n8;31;2\n' * 200
 MEMBERS = {
@@ -115,6 +117,13 @@ def test_the_directory_and_a_member_are_fetched_without_the_rest(tmp_path):
     assert sum(map(len, fetched)) < 1_000
 
 
+def test_a_member_with_a_second_name_in_unicode_is_sound(tmp_path):
+    info, name = zipfile.ZipInfo("sa_de.csv"), "saúde.csv".encode()
+    info.extra = struct.pack("<HHBI", 0x7075, 5 + len(name), 1, zlib.crc32(b"sa_de.csv")) + name
+    (tmp_path / "a.zip").write_bytes(zip_of({info: LEDGER}))
+    assert extracted_alone(tmp_path / "a.zip") == [LEDGER]
+
+
 def test_members_beyond_the_4_gib_mark_are_found(tmp_path):
     path = tmp_path / "sparse.zip"
     with path.open("wb") as file:
@@ -177,3 +186,18 @@ def test_all_archive_jobs_read_files_in_place_as_they_read_rows(spark, awkward_d
     registry.write.parquet(f"{mixed}/registry_rows.parquet")
     expected = brute_force.consolidate_archives(archives, read_rows(awkward_dir, "registry_rows"))
     assert_same_rows(run_consolidate_archives(spark, mixed), expected)
+
+
+def test_large_archives_in_rows_are_read_by_member_too(spark, awkward_dir, output, monkeypatch):
+    expected = sorted(run_extract_ledger_lines(spark, awkward_dir).collect())
+    monkeypatch.setattr(folders, "LARGEST_UNSPLIT_BYTES", 600)
+    with executed_plans(spark) as plans:
+        lines = run_extract_ledger_lines(spark, awkward_dir, output.path)
+    assert sorted(lines.collect()) == expected and "entry_no" in "".join(plans)
+
+    archives = read_rows(awkward_dir, "filing_archives")
+    members = {row["archive_id"]: brute_force.text_members(row["zip_bytes"]) for row in archives}
+    corrupt = {archive_id for archive_id, found in members.items() if found is None}
+    skipped = read_rows(output / "skipped_files")
+    assert {row["archive_id"] for row in skipped if row["problem"] == "corrupt"} == corrupt
+    assert any(row["problem"] == "unusable" for row in skipped)
