@@ -90,11 +90,12 @@ def _describe_cells(members: DataFrame) -> DataFrame:
     """The cells with several circles, and at most how many ``pairs`` each would give.
 
     Of two circles at least one is not the cell's ``main_circle``, so that one needn't look for
-    partners. This keeps a large group of copies from being joined with itself.
+    partners. This keeps a large group of copies from being joined with itself. ``options`` is about
+    how many members a split would make, and null if no token is left to split by.
     """
     circles = members.groupBy("cell", "parent", "circle").agg(
         F.count("*").alias("members"),
-        F.sum(F.col("later") + 1).alias("options"),
+        F.sum(F.when(F.col("at") > 0, F.col("later") + 1)).alias("options"),
         F.min("size").alias("least_size"),
     )
     seekers = F.sum("members") - F.max("members")
