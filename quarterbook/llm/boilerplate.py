@@ -91,7 +91,9 @@ def _despite_mirrors(
     texts = docs.select(row_key().alias("row_key"), "text").join(side_table(pages), "row_key")
     groups = group_near_duplicates(materialized(texts.select("doc_id", "text")), mirror_percent)
     grouped = pages.join(groups.select("doc_id", "component_id"), "doc_id")
-    homes = materialized(grouped.groupBy("component_id").agg(F.min("home").alias("home")))
+    # Drawn by hash, so that the pages of one ring of mirrors don't all count for the same site.
+    home = F.min_by("home", F.when(F.isnotnull("home"), F.col("doc_id"))).alias("home")
+    homes = materialized(grouped.groupBy("component_id").agg(home))
     moved = lookup(grouped.select("row_key", "component_id"), homes, ["component_id"])
     at_home = lookup(sightings, materialized(moved.drop("component_id")), ["row_key"])
     return widespread_lines(at_home.withColumn("site", F.coalesce("home", "site")), min_sites)
