@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Direct accesses per list in the first round. Each round makes half as many again.
+# Direct accesses per list in the first step. Each step makes half as many again.
 _FIRST_STEP = 4
 
 
