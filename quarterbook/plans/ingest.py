@@ -1,5 +1,8 @@
 """Jobs that find, unpack and read filings, each of which can also be run and inspected alone."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from quarterbook.sinks.folders import BULKY_ROWS, publish_parquet, set_aside
 from quarterbook.sources import archives, filings, listings, registry_files
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.workspace import materialized, output_folder, temporary_tables
+from quarterbook.storage.workspace import materialized_alone, output_folder, temporary_tables
 
 
 def run_extract_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def run_unpack_archives(
     output = output_folder(spark, output_dir, "unpack_archives")
     filed = read_table(spark, data_dir, "filing_archives")
     with temporary_tables():
-        blocks = archives.unpack(filed, whole_records=False)
+        blocks = archives.unpack_bytes(filed)
         members = publish_parquet(blocks, output / "members", **BULKY_ROWS).where("block_no = 0")
     is_corrupt = F.col("error").isNotNull()
     corrupt = members.where(is_corrupt).select("archive_id", "archive_path", "error")
@@ -79,10 +82,12 @@ def run_detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.select("file_id", "layout", "separator", *filings.POSITIONS, "usable")
 
 
-def _without_unusable(entries: DataFrame, output_dir: str | None, job: str) -> DataFrame:
-    """Report the unusable files and return the records, from one reading of the files' bytes."""
-    output = output_folder(entries.sparkSession, output_dir, job)
-    entries = materialized(entries)
+def _without_unusable(
+    read: Callable[[DataFrame], DataFrame], table: DataFrame, output_dir: str | None, job: str
+) -> DataFrame:
+    """Report the unusable files and return the records, from one parsing of the files' bytes."""
+    output = output_folder(table.sparkSession, output_dir, job)
+    entries = materialized_alone(lambda: read(table))
     files = entries.where(F.isnotnull("unusable")).select("unusable.*")
     report_figures(output, job, unusable_files=set_aside(files, output / "unusable_files" / job))
     return entries.where(F.isnull("unusable")).drop("unusable")
@@ -95,21 +100,22 @@ def run_read_ledger_files(
     account: str = CLAIMS_ACCOUNT,
 ) -> DataFrame:
     """Read one account's records from the ledger files, and report files that lack a column."""
-    entries = filings.read_ledger_files(read_table(spark, data_dir, "landed_files"), account)
-    return _without_unusable(entries, output_dir, "read_ledger_files")
+    files = read_table(spark, data_dir, "landed_files")
+    read = partial(filings.read_ledger_files, account=account)
+    return _without_unusable(read, files, output_dir, "read_ledger_files")
 
 
 def run_read_generic_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the expenses in files of the generic layout, and report files that lack a column."""
-    entries = filings.read_generic_files(read_table(spark, data_dir, "landed_files"))
-    return _without_unusable(entries, output_dir, "read_generic_files")
+    files = read_table(spark, data_dir, "landed_files")
+    return _without_unusable(filings.read_generic_files, files, output_dir, "read_generic_files")
 
 
 def run_read_registry_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the registry extracts into one schema, and report files that lack a column."""
-    entries = registry_files.read_registry_files(read_table(spark, data_dir, "registry_files"))
-    return _without_unusable(entries, output_dir, "read_registry_files")
+    read, files = registry_files.read_registry_files, read_table(spark, data_dir, "registry_files")
+    return _without_unusable(read, files, output_dir, "read_registry_files")

@@ -19,7 +19,12 @@ from quarterbook.sources.archive_files import extract_members, is_file
 from quarterbook.sources.archives import read_ledger_lines
 from quarterbook.sources.byte_ranges import RANGE_BYTES
 from quarterbook.sources.csv_files import CsvFiles
-from quarterbook.sources.folders import LARGEST_HELD_BYTES, REFERENCE, hold_small_files, list_files
+from quarterbook.sources.folders import (
+    LARGEST_HELD_BYTES,
+    WHEREABOUTS,
+    hold_small_files,
+    list_files,
+)
 from quarterbook.sources.handoff import EXPENSES_CSV, SUMMARY_CSV
 from quarterbook.sources.registry_files import REGISTRY_CSV
 from quarterbook.sources.tables import read_table
@@ -36,7 +41,7 @@ def land_archives(folder: Location, largest_held: int = LARGEST_HELD_BYTES) -> D
     files = list_files(folder, _ZIP_NAME).withColumn("archive_path", F.col("address"))
     origin = ("file_id AS archive_id", "archive_path", "modified_at AS fetched_at")
     held = hold_small_files(files, "zip_bytes", largest_held)
-    return held.selectExpr(*origin, "zip_bytes", *REFERENCE)
+    return held.selectExpr(*origin, "zip_bytes", *WHEREABOUTS)
 
 
 def land_unpacked(folder: Location, largest_held: int = LARGEST_HELD_BYTES) -> DataFrame:
@@ -50,7 +55,7 @@ def land_unpacked(folder: Location, largest_held: int = LARGEST_HELD_BYTES) -> D
     archive = F.regexp_replace("address", pattern, F.when(has_quarter, "$1.zip").otherwise("$1"))
     name = F.regexp_replace("address", pattern, "$2")
     files = list_files(folder).select(
-        "file_id", archive.alias("archive_path"), name.alias("file_name"), *REFERENCE
+        "file_id", archive.alias("archive_path"), name.alias("file_name"), *WHEREABOUTS
     )
     return hold_small_files(files, "file_bytes", largest_held)
 
@@ -142,7 +147,7 @@ def run_extract_archives(
     folder = Location(spark, data_dir)
     table = folder / "landed_files.parquet"
     files = list_files(Location(spark, archives), _ZIP_NAME)
-    listed = files.selectExpr("file_id AS archive_id", "address AS archive_path", *REFERENCE)
+    listed = files.selectExpr("file_id AS archive_id", "address AS archive_path", *WHEREABOUTS)
     with temporary_tables(), publishing_together(folder) as drafts:
         with folder.scratch_folder() as scratch:
             members, corrupt = extract_members(listed, scratch, is_file(), largest_held)

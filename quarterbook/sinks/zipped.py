@@ -12,6 +12,7 @@ from quarterbook.sinks import zip_writer
 from quarterbook.sinks.folders import publishing
 from quarterbook.sinks.zip_writer import MANIFEST, ZippedLines
 from quarterbook.sources.archives import unpack_for_parsing
+from quarterbook.sources.folders import LARGEST_UNSPLIT_BYTES
 from quarterbook.sources.handoff import SEPARATOR, HandoffFormat
 from quarterbook.sources.text_blocks import explode_records
 from quarterbook.storage import task_files
@@ -41,11 +42,11 @@ def read_zipped_csv(output: Location, handoff: HandoffFormat) -> DataFrame:
     """The rows of an export by :func:`publish_zipped_csv`. A damaged archive fails the read."""
     folder = output / handoff.zip_folder / "archives"
     files = output.spark.read.format("binaryFile").load(folder.path)
-    archives = files.select(
-        F.xxhash64("path").alias("archive_id"),
-        F.col("path").alias("archive_path"),
-        F.col("content").alias("zip_bytes"),
-    )
+    origin = ("xxhash64(path) AS archive_id", "path AS archive_path", "length AS size_bytes")
+    is_large = F.col("length") > LARGEST_UNSPLIT_BYTES
+    small = files.where(~is_large).selectExpr(*origin, "content AS zip_bytes")
+    large = files.where(is_large).selectExpr(*origin, "path AS address")
+    archives = small.unionByName(large, allowMissingColumns=True)
     damage = F.raise_error(F.concat_ws(": ", "archive_path", "error"))
     blocks = unpack_for_parsing(archives).withColumns(
         {

@@ -16,7 +16,7 @@ from quarterbook.operators.joins import lookup
 from quarterbook.operators.sizing import spread
 from quarterbook.operators.tasks import by_task, flat_map, with_task
 from quarterbook.sources import unzip, zip_members
-from quarterbook.sources.folders import LARGEST_HELD_BYTES, REFERENCE
+from quarterbook.sources.folders import LARGEST_HELD_BYTES, WHEREABOUTS
 from quarterbook.storage import task_files
 from quarterbook.storage.files import Location
 from quarterbook.storage.workspace import discard, materialized
@@ -41,8 +41,8 @@ def list_entries(archives: DataFrame) -> DataFrame:
 
     An archive without a readable directory has one row instead, with the ``error``.
     """
-    listed = spread(archives.select(*_ARCHIVE, *REFERENCE), "archive_id")
-    return flat_map(listed, zip_members.read_directory, REFERENCE, zip_members.DIRECTORY)
+    listed = spread(archives.select(*_ARCHIVE, *WHEREABOUTS), "archive_id")
+    return flat_map(listed, zip_members.read_directory, WHEREABOUTS, zip_members.DIRECTORY)
 
 
 def is_file() -> Column:
@@ -68,7 +68,7 @@ def extract_members(
     extract = partial(
         zip_members.extract_member, attempts=folder.qualified(), largest_held=largest_held
     )
-    inputs = [*REFERENCE, "member_name", "entry", "target"]
+    inputs = [*WHEREABOUTS, "member_name", "entry", "target"]
     inflated = flat_map(dealt, extract, inputs, zip_members.MEMBER)
     tested = materialized(inflated.drop("entry", "task"))
 

@@ -1,5 +1,6 @@
 """Quarterly ZIP archives: which quarter each holds, and the text members and expenses inside."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -17,7 +18,7 @@ from quarterbook.rules.quarters import NEWEST_QUARTERS, filed_periods, with_name
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 from quarterbook.sources import unzip
 from quarterbook.sources.archive_files import extract_members
-from quarterbook.sources.filings import describe_layouts, parse_filings
+from quarterbook.sources.filings import describe_layouts, parse_filings, usable_as
 from quarterbook.sources.folders import file_size, held_and_named, set_out_large_files
 from quarterbook.sources.text_blocks import (
     as_blocks,
@@ -58,51 +59,52 @@ def quarter_manifest(archives: DataFrame, quarters: int = NEWEST_QUARTERS) -> Da
     )
 
 
-def _unpack_files(archives: DataFrame, block_bytes: int, whole_records: bool) -> DataFrame:
-    """The blocks of archives at addresses. Large members are extracted, then read by range."""
+def _unpack(archives: DataFrame, in_task: Callable, cut: Callable, block_bytes: int) -> DataFrame:
+    """Unpack small archives by ``in_task``. Extract the others, and ``cut`` their members."""
+    held, named = held_and_named(set_out_large_files(archives, "zip_bytes"))
+    inputs = spread(held.select("archive_id", "archive_path", "zip_bytes"), "archive_id")
+    schema = from_arrow_schema(unzip.BLOCK_SCHEMA)
+    blocks = inputs.mapInArrow(partial(in_task, block_bytes=block_bytes), schema)
+    if named is None:
+        return blocks
     folder = working_folder(archives.sparkSession, "members")
-    members, corrupt = extract_members(archives, folder, F.isnotnull("member_no"), block_bytes)
-    cut = as_blocks if whole_records else as_pieces
-    blocks = cut(members, _BLOCK_KEY[:2], range_bytes=block_bytes).drop("entry_no", "address")
+    members, corrupt = extract_members(named, folder, F.isnotnull("member_no"), block_bytes)
     reports = corrupt.withColumns({"member_no": F.lit(0), "block_no": F.lit(0)})
-    return blocks.unionByName(reports, allowMissingColumns=True)
+    for more in (cut(members, _BLOCK_KEY[:2], range_bytes=block_bytes), reports):
+        blocks = blocks.unionByName(more, allowMissingColumns=True)
+    return blocks.drop("entry_no", "address")
 
 
 def unpack(
     archives: DataFrame,
     block_bytes: int = BLOCK_BYTES,
     digests: bool = True,
-    whole_records: bool = True,
+    body_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The archives' ``.csv`` and ``.txt`` members, as text blocks of about ``block_bytes``.
 
     A small archive in ``zip_bytes`` is unpacked by one task, and any other by as many as its
     members need. ``member_no`` counts an archive's text members from 1. An archive that can't be
-    read to its last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``.
-    Without ``digests``, the members' ``sha256`` may be null.
+    read to its last byte gives no blocks, but one row with ``member_no`` 0 and the ``error``. A
+    member with a line too long for a block is one empty block with an ``error``.
 
-    A member with a record too long for any block is one empty block with an ``error``. Without
-    ``whole_records`` that can't happen, as blocks then end anywhere.
+    Without ``digests`` there is no ``size_bytes`` or ``sha256``. ``body_of`` is as for
+    :func:`as_blocks`.
     """
-    held, named = held_and_named(set_out_large_files(archives, "zip_bytes"))
-    inputs = spread(held.select("archive_id", "archive_path", "zip_bytes"), "archive_id")
-    options = {"block_bytes": block_bytes, "digests": digests, "whole_records": whole_records}
-    blocks = inputs.mapInArrow(
-        partial(unzip.unpack_batches, **options), from_arrow_schema(unzip.BLOCK_SCHEMA)
-    )
-    if named is None:
-        return blocks
-    from_files = _unpack_files(named, block_bytes, whole_records)
-    return blocks.unionByName(from_files, allowMissingColumns=True)
+    in_task = partial(unzip.unpack_batches, digests=digests)
+    blocks = _unpack(archives, in_task, partial(as_blocks, body_of=body_of), block_bytes)
+    return blocks if digests else blocks.drop("size_bytes", "sha256")
 
 
-def _bare_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
-    return unpack(archives, block_bytes, digests=False).drop("size_bytes", "sha256")
+def unpack_bytes(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Like :func:`unpack`, but blocks end anywhere, so a member may hold anything."""
+    in_task = partial(unzip.unpack_batches, digests=True, whole_records=False)
+    return _unpack(archives, in_task, as_pieces, block_bytes).drop("first_line")
 
 
 def unpack_for_parsing(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The blocks of :func:`unpack`, dealt out to all tasks, for jobs that want every record."""
-    return _bare_blocks(archives, block_bytes).hint("rebalance", *_BLOCK_KEY)
+    return unpack(archives, block_bytes, digests=False).hint("rebalance", *_BLOCK_KEY)
 
 
 def _reading_order() -> Column:
@@ -129,7 +131,7 @@ def read_archives(
     ``problem`` is null for a record. It is ``corrupt`` in the one row of a damaged archive, and
     ``unusable`` in the one row of a member that lacks a required column or has an ``error``.
     """
-    blocks = describe_layouts(_bare_blocks(archives, block_bytes))
+    blocks = describe_layouts(unpack(archives, block_bytes, False, usable_as("ledger", "generic")))
     entries = parse_filings(blocks, account, _BLOCK_KEY)
     return (
         entries.where(_problem().isNotNull() | (F.col("valor_despesas") > 0))

@@ -2,9 +2,9 @@
 
 Files are rows with an ``address`` and ``size_bytes``. They are read twice and never shuffled:
 
-1. Each range is surveyed alone: whether it is UTF-8, what it does to the quote state, and where its
-   records begin in either state.
-2. A prefix scan over these summaries gives each range its true state. That fixes its first record,
+1. Each range is inspected alone: whether it is UTF-8, what it does to the quote state, and where
+   its records begin in either state.
+2. A prefix scan over these findings gives each range its true state. That fixes its first record,
    and how many records and lines come before it.
 3. Each task fetches its blocks, which reach from one range's first record to the next one's.
 """
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import divide_up
 from quarterbook.operators.tasks import by_task, flat_map, with_task
 from quarterbook.sources import quoting, range_reader
-from quarterbook.sources.range_reader import RangeReader
+from quarterbook.sources.range_reader import (
+    FINDINGS,
+    LARGEST_BLOCK_BYTES,
+    LONGEST_HEADER_BYTES,
+    RangeReader,
+)
 from quarterbook.storage import task_files
 from quarterbook.storage.workspace import materialized_alone
 
 RANGE_BYTES = 2 << 20
-# A block must fit in one Spark value, also as decoded text.
-LARGEST_BLOCK_BYTES = 512 << 20
 
 _RANGE = ("address", "size_bytes", "start", "stop")
 
@@ -45,7 +48,7 @@ def _cut_ranges(files: DataFrame, key: Sequence[str], range_bytes: int) -> DataF
     return with_task(ranges, [*key, "block_no"], F.col("stop") - F.col("start"))
 
 
-def _scan_surveys(surveys: DataFrame, key: Sequence[str]) -> DataFrame:
+def _scan_findings(findings: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pick each range's true reading, and count what lies before it in its file."""
     of_file = Window.partitionBy(*key)
     earlier = of_file.orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +58,7 @@ def _scan_surveys(surveys: DataFrame, key: Sequence[str]) -> DataFrame:
     last_marked = F.max(F.when(F.col("has_marks"), F.col("block_no"))).over(of_file)
     is_final = F.col("block_no") >= F.zeroifnull(last_marked)
     reading = F.get("readings", (2 * starts_quoted + is_final.cast("int")).cast("int"))
-    read = surveys.withColumn("flips", flips).withColumn("reading", reading)
+    read = findings.withColumn("flips", flips).withColumn("reading", reading)
     return read.withColumns(
         {
             "is_utf8": F.bool_and("is_utf8").over(of_file),
@@ -76,22 +79,23 @@ def plan_blocks(
     """Where each file's blocks of whole records ``start`` and ``stop``; ``key`` tells files apart.
 
     A block has its file's columns and ``is_utf8``, its ``n_records``, the ``records_before`` it and
-    the ``line_no`` at which it starts. Block 0 is the first line alone. A file with a record too
-    long for a block has only an empty block 0, whose ``error`` says so.
+    the ``line_no`` at which it starts. Block 0 is the first line alone. A file with a line too
+    long for its block has only an empty block 0, whose ``error`` says so.
 
     The windows see one short row per range, half a million for a terabyte.
     """
     order, of_file = [*key, "block_no"], Window.partitionBy(*key)
-    reader = RangeReader(LARGEST_BLOCK_BYTES, separator)
+    reader = RangeReader(LONGEST_HEADER_BYTES, separator)
 
     def plan() -> DataFrame:
         ranges = by_task(_cut_ranges(files, key, range_bytes), order)
-        scanned = _scan_surveys(flat_map(ranges, reader.survey, _RANGE, range_reader.SURVEY), key)
+        scanned = _scan_findings(flat_map(ranges, reader.inspect, _RANGE, FINDINGS), key)
         begun = scanned.where("block_no = 0 OR start < size_bytes")
         stop = F.coalesce(F.lead("start").over(of_file.orderBy("block_no")), "size_bytes")
-        too_long = F.when(F.col("stop") - F.col("start") > LARGEST_BLOCK_BYTES, F.col("stop"))
-        message = F.lit(f"no block of {LARGEST_BLOCK_BYTES} bytes holds the record ending at byte ")
-        error = F.concat(message, F.min(too_long).over(of_file).cast("string"))
+        limit = F.when(F.col("block_no") == 0, LONGEST_HEADER_BYTES).otherwise(LARGEST_BLOCK_BYTES)
+        message = "no block of %d bytes holds the line ending at byte %d"
+        is_too_long = F.col("stop") - F.col("start") > limit
+        error = F.min(F.when(is_too_long, F.format_string(message, limit, "stop"))).over(of_file)
         blocks = begun.withColumn("stop", stop).withColumn("error", error)
         return blocks.where("block_no = 0 OR error IS NULL").select(
             *files.columns,
@@ -116,7 +120,7 @@ def read_blocks(
     inputs, returns = list(_RANGE), "first_line binary, content binary"
     if number_lines:
         inputs, returns = [*inputs, "line_no"], f"{returns}, line_nos array<bigint>"
-    reader = RangeReader(LARGEST_BLOCK_BYTES, separator)
+    reader = RangeReader(LONGEST_HEADER_BYTES, separator)
     blocks = flat_map(by_task(plan, [*key, "block_no"]), reader.read_block, inputs, returns)
     return blocks.drop("task", "start", "stop", "line_no", "n_records")
 

@@ -12,7 +12,7 @@ from quarterbook.functions.text import null_if_empty
 from quarterbook.operators.ordering import with_running_sums
 from quarterbook.operators.projection import computed_once
 from quarterbook.sources.byte_ranges import RANGE_BYTES, plan_blocks, read_blocks
-from quarterbook.sources.folders import REFERENCE
+from quarterbook.sources.folders import WHEREABOUTS
 from quarterbook.sources.text_blocks import (
     column_names,
     encoding_name,
@@ -46,7 +46,7 @@ class CsvFiles:
         range_bytes: int = RANGE_BYTES,
     ):
         self._columns, self._separator = columns, separator
-        listed = files.select("file_id", "file_name", *REFERENCE)
+        listed = files.select("file_id", "file_name", *WHEREABOUTS)
         plan = plan_blocks(listed, separator=separator, range_bytes=range_bytes)
         summed = with_running_sums(plan, ["file_id", "block_no"], until=F.col("n_records"))
         in_earlier_files = F.col("until") - F.col("n_records") - F.col("records_before")
@@ -56,7 +56,7 @@ class CsvFiles:
 
     def _blocks(self, plan: DataFrame) -> DataFrame:
         """The planned blocks, each of the wanted columns holding its position in the file."""
-        blocks = read_blocks(plan, separator=self._separator, number_lines=True).drop(*REFERENCE)
+        blocks = read_blocks(plan, separator=self._separator, number_lines=True).drop(*WHEREABOUTS)
         named = (
             with_header(blocks)
             .withColumn("separator", F.lit(self._separator))

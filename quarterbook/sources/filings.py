@@ -4,7 +4,7 @@ A *ledger* file is a trial balance, with one record per registration and account
 is *generic*: it may still list expenses by tax id, under headers of its filer's own choosing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -26,7 +26,7 @@ from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 from quarterbook.sources.byte_ranges import RANGE_BYTES, with_text_digest
-from quarterbook.sources.folders import REFERENCE, held_and_named
+from quarterbook.sources.folders import WHEREABOUTS, held_and_named
 from quarterbook.sources.text_blocks import (
     as_blocks,
     as_pieces,
@@ -35,6 +35,8 @@ from quarterbook.sources.text_blocks import (
     error_of,
     explode_records,
     find_column,
+    first_blocks,
+    ready_for_parsing,
     with_header,
 )
 from quarterbook.storage.workspace import checkpointed, materialized
@@ -76,10 +78,10 @@ def decode_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     A file in its row stays one row. One at an address comes in pieces, whose texts follow each
     other by ``block_no``, and of which only the first has the header.
     """
-    reference = [name for name in REFERENCE if name in files.columns]
-    present = files.where(_is_text_file()).dropna("all", subset=["file_bytes", *reference])
+    place = [name for name in WHEREABOUTS if name in files.columns]
+    present = files.where(_is_text_file()).dropna("all", subset=["file_bytes", *place])
     return with_header(as_pieces(present, range_bytes=range_bytes, headers=True)).select(
-        *("file_id", "archive_path", "file_name", *reference, "block_no"),
+        *("file_id", "archive_path", "file_name", *place, "block_no"),
         encoding_name().alias("encoding"),
         "header",
         F.when(F.col("block_no") > 0, decode_text("content", "is_utf8"))
@@ -96,7 +98,7 @@ def describe_texts(texts: DataFrame) -> DataFrame:
     if pieces is None:
         return described
     totals = F.sum("char_count").alias("char_count"), F.max("header").alias("header")
-    files = materialized(pieces.groupBy("file_id", "encoding", *REFERENCE).agg(*totals))
+    files = materialized(pieces.groupBy("file_id", "encoding", *WHEREABOUTS).agg(*totals))
     return described.union(with_text_digest(files).select(columns))
 
 
@@ -125,7 +127,7 @@ def find_expense_files(files: DataFrame) -> DataFrame:
     )
     # The hits are used three times, and the files' bytes should be read only once.
     hits = checkpointed(
-        with_header(as_blocks(readable, first_only=True))
+        with_header(first_blocks(readable))
         .select("file_id", "archive_path", "file_name", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -167,8 +169,13 @@ def describe_layouts(blocks: DataFrame) -> DataFrame:
 
 def file_layouts(files: DataFrame) -> DataFrame:
     """The first block of each landed text file, with its layout described."""
-    texts = spread(files.where(_is_text_file()), "file_id")
-    return describe_layouts(as_blocks(texts, first_only=True))
+    return describe_layouts(first_blocks(spread(files.where(_is_text_file()), "file_id")))
+
+
+def usable_as(*layouts: str) -> Callable[[DataFrame], DataFrame]:
+    """A choice of those blocks whose files can be read in one of the layouts."""
+    is_wanted = F.col("usable") & F.col("layout").isin(*layouts)
+    return lambda blocks: describe_layouts(blocks).where(is_wanted)
 
 
 def parse_filings(
@@ -201,7 +208,7 @@ def parse_filings(
 
 def _read_layout(files: DataFrame, layout: str, account: str, range_bytes: int) -> DataFrame:
     texts = ready_for_parsing(files.where(_is_text_file()))
-    blocks = describe_layouts(as_blocks(texts, range_bytes=range_bytes))
+    blocks = describe_layouts(as_blocks(texts, range_bytes=range_bytes, body_of=usable_as(layout)))
     may_be_of_layout = (F.col("layout") == layout) | F.isnotnull("error")
     blocks = blocks.withColumn("error", error_of(blocks)).where(may_be_of_layout)
     report = F.struct("file_id", "archive_path", "file_name", "header", *POSITIONS, "error")

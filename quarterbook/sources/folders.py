@@ -26,7 +26,7 @@ LARGEST_HELD_BYTES = 4 << 20
 # A table from elsewhere may hold larger files in its rows. Up to this size one task parses them.
 LARGEST_UNSPLIT_BYTES = 16 << 20
 # The columns that a table has beside the bytes, if it may name files.
-REFERENCE = ("address", "size_bytes")
+WHEREABOUTS = ("address", "size_bytes")
 
 _LISTING = pa.schema(
     {
@@ -82,7 +82,7 @@ def hold_small_files(
 
     size = F.when(F.col("size_bytes") <= largest_held, F.col("size_bytes")).otherwise(0)
     dealt = by_task(with_task(files, ["file_id"], size), ["file_id"]).drop("task")
-    return flat_map(dealt, fetch, REFERENCE, f"{column} binary, address string")
+    return flat_map(dealt, fetch, WHEREABOUTS, f"{column} binary, address string")
 
 
 def set_out_large_files(files: DataFrame, column: str, compression: int = 1) -> DataFrame:

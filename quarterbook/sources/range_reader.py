@@ -11,12 +11,15 @@ import pyarrow as pa
 from quarterbook.sources.quoting import Stretch
 from quarterbook.storage.task_files import open_file
 
+# A block must fit in one Spark value, also as decoded text. The header goes with every block.
+LARGEST_BLOCK_BYTES, LONGEST_HEADER_BYTES = 512 << 20, 16 << 20
+
 # A cut moves on past the rest of a UTF-8 character, and then past any quotes.
 _UNCUTTABLE = re.compile(rb'[\x80-\xbf]{0,3}"*')
 _HEADER_READ_BYTES = 64 << 10
 _STREAM_BYTES = 4 << 20
 
-SURVEY = (
+FINDINGS = (
     "is_utf8 boolean, line_feeds bigint, has_marks boolean, resets boolean, ends_quoted boolean, "
     "readings array<struct<start: bigint, line_feeds: bigint, records: bigint>>"
 )
@@ -87,7 +90,7 @@ class RangeReader:
             piece["first_line"] = self._file.read_at(end, 0)
         yield piece
 
-    def survey(self, address: str, size: int, start: int, stop: int) -> Iterator[dict]:
+    def inspect(self, address: str, size: int, start: int, stop: int) -> Iterator[dict]:
         """What the range does to the quote state, and how it reads in each state.
 
         A reading has the ``start`` of the first line outside quotes, the ``line_feeds`` before that

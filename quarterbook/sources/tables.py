@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook import schemas
 from quarterbook.errors import MissingInputError
-from quarterbook.sources.folders import REFERENCE
+from quarterbook.sources.folders import WHEREABOUTS
 from quarterbook.storage.files import Location
 from quarterbook.storage.table import Table
 from quarterbook.storage.warehouse import STORE_TABLES
@@ -74,8 +74,9 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Non
     if location.exists():
         rows = spark.read.parquet(location.path)
         schemas.require_columns(rows, INPUT_TABLES[name], name)
-        names_files = "binary" in INPUT_TABLES[name].values() and {*REFERENCE} <= {*rows.columns}
-        return rows.select(*INPUT_TABLES[name], *(REFERENCE if names_files else ()))
+        is_of_files = "binary" in INPUT_TABLES[name].values()
+        names_files = is_of_files and {*WHEREABOUTS} <= {*rows.columns}
+        return rows.select(*INPUT_TABLES[name], *(WHEREABOUTS if names_files else ()))
     if name in STORE_TABLES:
         table = Table(Location(spark, data_dir), STORE_TABLES[name])
         if table.exists():

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from quarterbook.functions import delimited
 from quarterbook.functions.arrays import in_chunks
 from quarterbook.functions.text import ColumnOrName, trimmed
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import spread
 from quarterbook.sources.byte_ranges import RANGE_BYTES, plan_blocks, read_blocks, read_pieces
 from quarterbook.sources.folders import held_and_named, set_out_large_files
+from quarterbook.storage.workspace import materialized
 
 _RECORDS_PER_SLICE = 5_000
 # Parquet seldom makes text smaller by more than this.
@@ -46,20 +48,30 @@ def as_blocks(
     key: Sequence[str] = ("file_id",),
     separator: str | None = None,
     range_bytes: int = RANGE_BYTES,
-    first_only: bool = False,
+    body_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """A file in ``file_bytes`` as one block, and one at an ``address`` as many. Null is empty.
 
-    Without a ``separator`` each header decides. ``first_only`` is for jobs that need only headers.
+    Without a ``separator`` each header decides. ``body_of`` picks, from the files' first blocks,
+    those files whose other blocks are worth fetching.
     """
     held, named = held_and_named(files)
     if named is None:
         return _one_block_each(held)
     plan = plan_blocks(named.drop("file_bytes"), key, separator, range_bytes)
-    blocks = read_blocks(plan.where("block_no = 0") if first_only else plan, key, separator)
+    if body_of:
+        firsts = plan.where("block_no = 0")
+        picked = materialized(body_of(read_blocks(firsts, key, separator)).select(*key))
+        plan = firsts.unionByName(lookup(plan.where("block_no > 0"), picked, key, "left_semi"))
+    blocks = read_blocks(plan, key, separator)
     return _one_block_each(held).unionByName(blocks, allowMissingColumns=True)
 
 
+def first_blocks(files: DataFrame) -> DataFrame:
+    """Block 0 of each file, for jobs that need only headers."""
+    return as_blocks(files, body_of=lambda firsts: firsts.limit(0))
+
+
 def as_pieces(
     files: DataFrame,
     key: Sequence[str] = ("file_id",),

@@ -19,6 +19,8 @@ from typing import IO
 
 import pyarrow as pa
 
+from quarterbook.sources.range_reader import LARGEST_BLOCK_BYTES, LONGEST_HEADER_BYTES
+
 TEXT_EXTENSIONS = (".csv", ".txt")
 
 BLOCK_SCHEMA = pa.schema(
@@ -41,8 +43,6 @@ _READ_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
 # Members that together fit in this many bytes are kept from the checksum test, not inflated again.
 _KEPT_BYTES = 16 << 20
-# A block must fit in one Spark value, also as decoded text.
-_LARGEST_BLOCK_BYTES = 512 << 20
 
 # What the standard library raises on cut, garbled, encrypted or unsupported archives.
 DAMAGE = (
@@ -109,16 +109,16 @@ def _records_end(text: bytes, separator: bytes, is_final: bool) -> int:
 
 def _blocks(member: IO[bytes], block_bytes: int, quotes_end: float = math.inf) -> Iterator[dict]:
     """Cut a member between records, never within quotes. Joined again, the blocks are its bytes."""
-    header = member.readline(_LARGEST_BLOCK_BYTES)
+    header = member.readline()
     first_line, separator = header.removesuffix(b"\n"), b";" if b";" in header else b","
     pending, offset = member.read(block_bytes), len(header)
     while True:
         end = _records_end(pending, separator, offset + len(pending) >= quotes_end)
         unfinished = len(pending) - end
-        if max(unfinished, len(header)) >= _LARGEST_BLOCK_BYTES:
-            raise _RecordTooLong(f"a record exceeds {_LARGEST_BLOCK_BYTES} bytes")
+        if unfinished >= LARGEST_BLOCK_BYTES:
+            raise _RecordTooLong(f"a record exceeds {LARGEST_BLOCK_BYTES} bytes")
         # Doubling the read while no record ends keeps the rescans of a long record linear.
-        more = member.read(min(max(block_bytes, unfinished), _LARGEST_BLOCK_BYTES - unfinished))
+        more = member.read(min(max(block_bytes, unfinished), LARGEST_BLOCK_BYTES - unfinished))
         if not more:
             yield {"first_line": first_line, "content": header + pending}
             return
@@ -148,7 +148,9 @@ def _unpack(
         if not whole_records:
             return _pieces(opened(info), block_bytes)
         try:
-            if info.file_size >= _LARGEST_BLOCK_BYTES:
+            if len(opened(info).readline(LONGEST_HEADER_BYTES + 1)) > LONGEST_HEADER_BYTES:
+                raise _RecordTooLong(f"the header exceeds {LONGEST_HEADER_BYTES} bytes")
+            if info.file_size >= LARGEST_BLOCK_BYTES:
                 deque(_blocks(opened(info), block_bytes, quotes_end), maxlen=0)
         except _RecordTooLong as error:
             return [{"error": str(error), "first_line": b"", "content": b""}]

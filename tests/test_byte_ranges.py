@@ -141,8 +141,9 @@ def test_landed_records_keep_their_place_as_the_csv_module_counts_it(spark, tmp_
 
 def test_a_record_too_long_for_a_block_stops_only_its_own_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(byte_ranges, "LARGEST_BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(byte_ranges, "LONGEST_HEADER_BYTES", 100)
     header, lines = b"registro;cnpj\n", b"1;2\n" * 500
-    contents = [header + b'3;"' + lines + b'"\n', header + b'3;"stray\n' + lines, b"x" * 2_000]
+    contents = [header + b'3;"' + lines + b'"\n', header + b'3;"stray\n' + lines, b"x" * 200]
     files = hold_small_files(listing(spark, tmp_path, contents), "file_bytes", 0)
     rows = read_registry_files(files, range_bytes=100).collect()
     assert sum(row.file_id == 2 and not row.unusable for row in rows) == len(rows) - 2 == 501

@@ -27,7 +27,7 @@ def test_a_quoted_field_of_72_mib_stays_within_one_block():
 
 
 def test_a_record_too_long_for_a_block_sets_only_its_own_member_aside(monkeypatch):
-    monkeypatch.setattr(unzip, "_LARGEST_BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(unzip, "LARGEST_BLOCK_BYTES", 1_000)
     lines = b"9;x;7\n" * 1_000
     members = {"notes.txt": HEADER + b'1;"' + lines + b'";5\n', "good.csv": HEADER + lines}
     report, *blocks = unzip._unpack(zip_of(members), 64, False)
@@ -35,13 +35,17 @@ def test_a_record_too_long_for_a_block_sets_only_its_own_member_aside(monkeypatc
     assert "record exceeds" in report["error"]
     assert b"".join(block["content"] for block in blocks) == members["good.csv"]
 
+    monkeypatch.setattr(unzip, "LONGEST_HEADER_BYTES", len(HEADER))
+    members["one_line.txt"] = b"x" * 100
+    assert "header exceeds" in list(unzip._unpack(zip_of(members), 64, False))[-1]["error"]
+
     pieces = list(unzip._unpack(zip_of(members), 64, True, whole_records=False))
     assert not any("error" in piece for piece in pieces)
     assert b"".join(piece["content"] for piece in pieces) == b"".join(members.values())
 
 
 def test_a_quote_that_is_never_closed_is_plain_text_at_any_size(monkeypatch):
-    monkeypatch.setattr(unzip, "_LARGEST_BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(unzip, "LARGEST_BLOCK_BYTES", 1_000)
     monkeypatch.setattr(unzip, "_READ_BYTES", 5)
     content = HEADER + b'0;"a\nb";1\n1;"stray\n' + b'9;"";7\n' * 1_000
     blocks = [block["content"] for block in unzip._unpack(zip_of({"a.csv": content}), 64, False)]
