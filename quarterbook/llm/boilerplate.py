@@ -10,9 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.llm import minhash
 from quarterbook.llm.frames import let, row_key, side_table, unused_name
 from quarterbook.llm.inputs import read_corpus
-from quarterbook.llm.near_duplicates import group_near_duplicates
 from quarterbook.operators.joins import lookup
 from quarterbook.schemas import require_columns
 from quarterbook.storage.workspace import materialized, materialized_alone
@@ -75,28 +75,51 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return likely.where(is_certain).unionByName(confirmed).select("line_hash")
 
 
-def _despite_mirrors(
+def _find_mirrors(sightings: DataFrame, docs: DataFrame, mirror_percent: int) -> DataFrame:
+    """Group the documents that are mostly widespread lines, as every widely mirrored page is.
+
+    Each line has one model among them, and a document joins the first of its lines' models that its
+    MinHash signature resembles. Returns per ``row_key`` the group's ``n_sites``, and the one of
+    them that is its ``home``.
+    """
+    shares = sightings.groupBy("row_key", "site").agg(F.sum("share").alias("share"))
+    suspects = side_table(materialized(shares.where("share >= 500")))
+    texts = docs.select(row_key().alias("row_key"), "text").join(suspects, "row_key")
+    least_edited = -F.least(F.round("share", -2), F.lit(1000))
+    page = F.struct(least_edited.alias("rank"), "sketch.set_hash", "sketch.signature")
+    sketched = texts.withColumn("sketch", minhash.sketch("text"))
+    pages = materialized(sketched.select("row_key", "site", page.alias("page")))
+
+    held = sightings.select("row_key", "line_hash").join(pages.distinct(), "row_key")
+    models = materialized(held.groupBy("line_hash").agg(F.min("page").alias("model")))
+    estimate = minhash.estimated_similarity("page.signature", "model.signature")
+    resembled = F.when(estimate >= minhash.least_estimate(mirror_percent / 100), F.col("model"))
+    group = F.min(F.coalesce(resembled, "page"))["set_hash"].alias("group")
+    compared = lookup(held, models, ["line_hash"], "inner")
+    grouped = materialized(compared.groupBy("row_key", "site").agg(group))
+    # Drawn by hash, so that the pages of one ring of mirrors don't all count for the same site.
+    home = F.min_by("site", F.when(F.isnotnull("site"), F.xxhash64("group", "site"))).alias("home")
+    groups = grouped.groupBy("group").agg(home, F.count_distinct("site").alias("n_sites"))
+    members = grouped.groupBy("row_key").agg(F.min("group").alias("group"))
+    return lookup(members, materialized(groups), ["group"], "inner").drop("group")
+
+
+def _sparing_mirrors(
     sightings: DataFrame, docs: DataFrame, min_sites: int, mirror_percent: int
 ) -> DataFrame:
-    """Those of the widespread lines that stay so if each mirrored page counts for one site.
+    """The sightings of lines that stay widespread if each group of copies counts for one site.
 
-    A page that is mirrored widely enough to matter consists mostly of such lines, so only those
-    documents are searched for copies.
+    Loose rewrites of a mirrored page may spread nearly all its lines even so. It then keeps them.
     """
-    figures = F.sum("share").alias("share"), F.min("site").alias("home")
-    mostly_shared = sightings.groupBy("row_key").agg(*figures).where("share >= 500").drop("share")
-    pages = materialized(mostly_shared.withColumn("doc_id", F.xxhash64("row_key")))
-    if pages.isEmpty():
-        return sightings.select("line_hash").distinct()
-    texts = docs.select(row_key().alias("row_key"), "text").join(side_table(pages), "row_key")
-    groups = group_near_duplicates(materialized(texts.select("doc_id", "text")), mirror_percent)
-    grouped = pages.join(groups.select("doc_id", "component_id"), "doc_id")
-    # Drawn by hash, so that the pages of one ring of mirrors don't all count for the same site.
-    home = F.min_by("home", F.when(F.isnotnull("home"), F.col("doc_id"))).alias("home")
-    homes = materialized(grouped.groupBy("component_id").agg(home))
-    moved = lookup(grouped.select("row_key", "component_id"), homes, ["component_id"])
-    at_home = lookup(sightings, materialized(moved.drop("component_id")), ["row_key"])
-    return widespread_lines(at_home.withColumn("site", F.coalesce("home", "site")), min_sites)
+    sightings = materialized(sightings)
+    mirrors = materialized(_find_mirrors(sightings, docs, mirror_percent))
+    at_home = sightings.join(mirrors, "row_key", "left").withColumn("site", F.nvl("home", "site"))
+    at_home = materialized(at_home)
+    widespread = materialized(widespread_lines(at_home, min_sites))
+    found = lookup(at_home, widespread, ["line_hash"], "left_semi")
+    in_mirrored = found.where(F.col("n_sites") >= min_sites).select("row_key", "line_no", "share")
+    losses = in_mirrored.distinct().groupBy("row_key").agg(F.sum("share").alias("share"))
+    return found.join(losses.where(F.col("share") >= 10 * mirror_percent), "row_key", "left_anti")
 
 
 def _without_lines(text: str, line_numbers: Column) -> Column:
@@ -121,7 +144,7 @@ def remove_boilerplate(
     but its documents are cleaned like the others. Texts of any length count whole, other columns
     pass through under any other name, and an empty table gives an empty result.
 
-    With ``mirror_percent``, a group of documents that are that similar counts for one site. A page
+    With ``mirror_percent``, a group of documents about that similar counts for one site. A page
     mirrored on many sites then keeps its lines, and near-dedup can keep one copy of it.
     """
     require_columns(docs, ["doc_id", "text", site])
@@ -130,10 +153,9 @@ def remove_boilerplate(
     def cuts() -> DataFrame:
         lines = materialized(hash_lines(docs, site))
         boilerplate = materialized(widespread_lines(lines, min_sites))
+        found = lookup(lines, boilerplate, ["line_hash"], "left_semi")
         if mirror_percent:
-            lines = materialized(lookup(lines, boilerplate, ["line_hash"], "left_semi"))
-            boilerplate = materialized(_despite_mirrors(lines, docs, min_sites, mirror_percent))
-        found = lookup(lines.drop("site", "share"), boilerplate, ["line_hash"], "left_semi")
+            found = _sparing_mirrors(found, docs, min_sites, mirror_percent)
         return found.groupBy("row_key").agg(F.collect_set("line_no")).toDF(key, numbers)
 
     joined = docs.join(side_table(materialized_alone(cuts)), row_key() == F.col(key), "left")

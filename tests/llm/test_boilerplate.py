@@ -53,5 +53,14 @@ def test_mirrored_pages_keep_their_lines_while_banners_go(spark):
     assert [row.text for row in sorted(cleaned.collect())] == expected
 
 
+def test_a_mirrored_page_survives_being_quoted_line_by_line(spark):
+    lines = [prose(n, 36) for n in range(3)]
+    texts = ["\n".join(lines)] * 3 + [f"{lines[n % 3]}\n{prose(n)}" for n in range(10, 19)]
+    docs = documents(spark, [(n, text, f"site{n}") for n, text in enumerate(texts)])
+    cleaned = boilerplate.remove_boilerplate(docs, 3, mirror_percent=80)
+    expected = [*texts[:3], *map(prose, range(10, 19))]
+    assert [row.text for row in sorted(cleaned.collect())] == expected
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert boilerplate.remove_boilerplate(documents(spark, [])).collect() == []
