@@ -28,6 +28,7 @@ from quarterbook.storage.workspace import discard, materialized
 # These only choose how links are searched for, not which are found.
 _FEW_PAIRS_EACH = 16
 _WORTHWHILE_SPLIT = 0.75
+_WORTHWHILE_TRIAL = 0.01
 _FIRST_TRIES = 4
 
 _DOCUMENT = ("doc_id", "circle", "size")
@@ -141,8 +142,11 @@ def _seekers(members: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _merge_by_trial(
     members: DataFrame, cells: DataFrame, tries: int, confirm: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Check each document against the leaders of up to ``tries`` cells, and merge what links."""
+) -> DataFrame | None:
+    """Check each document against the leaders of up to ``tries`` cells, and merge what links.
+
+    Returns the members in their new circles, or None if so few link that trying is no short cut.
+    """
     mains = cells.select("cell", "main_circle")
     in_main = lookup(members, mains, ["cell"], "inner").where("circle = main_circle")
     leader = F.max_by("doc_id", F.struct(F.col("reach") - F.col("size"), "doc_id"))
@@ -151,8 +155,11 @@ def _merge_by_trial(
     pairs = proposals.groupBy("doc_id", "circle", "other_id", "main_circle").count()
     drawn = pairs.withColumn("lot", F.xxhash64("doc_id", "other_id"))
     trials = materialized(top_k_per_group(drawn, ["doc_id"], tries, "count", "lot"))
-    links = trials.join(confirm(trials.select("doc_id", "other_id")), ["doc_id", "other_id"])
-    roots = least_connected(links.select("circle", "main_circle")).toDF("circle", "root")
+    links = confirm(trials.select("doc_id", "other_id"))
+    if links.count() < _WORTHWHILE_TRIAL * trials.count():
+        return None
+    circles = trials.join(links, ["doc_id", "other_id"]).select("circle", "main_circle")
+    roots = least_connected(circles).toDF("circle", "root")
     merged = lookup(members, roots, ["circle"]).withColumn("circle", F.coalesce("root", "circle"))
     return materialized(merged.drop("root"))
 
@@ -174,8 +181,9 @@ def possible_pairs(
     members, cells = _split_crowds(members, ranked, min_percent, few_pairs)
     # A trial is made only while it costs a fraction of checking all that is left.
     while confirm and _total_pairs(cells) > few_pairs * tries / _FIRST_TRIES:
-        members = _merge_by_trial(members, cells, tries, confirm)
-        cells, tries = _describe_cells(members), 8 * tries
+        if (merged := _merge_by_trial(members, cells, tries, confirm)) is None:
+            break
+        members, cells, tries = merged, _describe_cells(merged), 8 * tries
 
     sizes = members.groupBy("cell").agg(F.collect_set("size").alias("sizes"))
     offers = materialized(cells.select("cell", "main_circle").join(sizes, "cell"))
