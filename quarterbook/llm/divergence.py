@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.batches import as_numpy, in_segments, per_partition
 from quarterbook.llm.inputs import read_corpus
-from quarterbook.llm.terms import LETTERS, SEGMENT_BYTES, Postings, run_starts, terms_of
+from quarterbook.llm.terms import LETTERS, SEGMENT_BYTES, Postings, boundaries, terms_of
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import highest_first, top_k_per_group
 from quarterbook.schemas import require_columns
@@ -84,8 +84,8 @@ def _tally(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa
         segment = segment.sort_by([(name, "ascending") for name in _GROUP])
         vocabulary, terms, docs, counts = Postings.of(terms_of(segment["text"], LETTERS))
         langs, sources = (as_numpy(segment[name].dictionary_encode().indices) for name in _GROUP)
-        rows = run_starts(terms, langs[docs])
-        uses = run_starts(terms, langs[docs], sources[docs])
+        rows = boundaries(terms, langs[docs])
+        uses = boundaries(terms, langs[docs], sources[docs])
         fields = {
             "source": segment["source"].take(docs[uses]),
             "count": np.add.reduceat(counts, uses),

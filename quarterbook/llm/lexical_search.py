@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarterbook.llm.batches import as_numpy, in_segments, per_partition, per_text
 from quarterbook.llm.best_position import ImpactLists
 from quarterbook.llm.inputs import read_corpus
-from quarterbook.llm.terms import LETTERS_AND_DIGITS, SEGMENT_BYTES, Postings, run_starts, terms_of
+from quarterbook.llm.terms import LETTERS_AND_DIGITS, SEGMENT_BYTES, Postings, boundaries, terms_of
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import top_k_per_group
 from quarterbook.operators.sizing import shuffle_partitions
@@ -81,7 +81,7 @@ def _index_segments(
         segment = segment.sort_by("doc_id")
         words = terms_of(segment["text"], LETTERS_AND_DIGITS)
         vocabulary, terms, docs, counts = Postings.of(words)
-        starts = run_starts(terms)
+        starts = boundaries(terms)
         entries = np.empty(len(docs), _POSTING)
         entries["doc"], entries["count"] = docs, counts
         offsets = np.r_[starts, len(docs)].astype(np.int32) * _POSTING.itemsize
@@ -141,7 +141,7 @@ class _Corpus:
         queries, floors = map(as_numpy, askers.flatten().flatten())
         asked, order = as_numpy(askers.value_parent_indices()), np.argsort(queries)
         hits = []
-        for own in np.split(order, run_starts(queries[order])[1:]):
+        for own in np.split(order, boundaries(queries[order])[1:]):
             found = index.top(asked[own], weights[asked[own]], k, floors[own[0]])
             hits.append((np.full(len(found.docs), queries[own[0]]), found.docs, found.scores))
         queries, docs, scores = map(np.concatenate, zip(*hits))

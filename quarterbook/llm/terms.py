@@ -26,7 +26,7 @@ def terms_of(texts: pa.Array, alphabet: str) -> Words:
     return Words.of(pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset))
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
+def boundaries(*columns: np.ndarray) -> np.ndarray:
     """The rows in which any column differs from the row before, the first row included."""
     differs = np.zeros(len(columns[0]), bool)
     differs[:1] = True
@@ -49,6 +49,6 @@ class Postings(NamedTuple):
         keys = words.codes.astype(np.int64) * SEGMENT_ROWS
         keys += np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts)
         keys.sort()
-        starts = run_starts(keys)
+        starts = boundaries(keys)
         terms, docs = (part.astype(np.int32) for part in np.divmod(keys[starts], SEGMENT_ROWS))
         return cls(words.vocabulary, terms, docs, np.diff(starts, append=len(keys)))
