@@ -3,7 +3,7 @@
 Every ``order`` here must be total: rows that tie could otherwise swap places when a task is rerun.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,17 +58,31 @@ def with_serial(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return numbered_and_counted(rows, order, name, after)[0]
 
 
+def with_serial_after(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], order: Order, name: str
+) -> DataFrame:
+    """Like ``with_serial(step(rows), order, name)``, but a costly ``step`` runs once per row.
+
+    Sorting reads its input twice, so the rows are dealt into ranges first. The step may change and
+    drop rows, one at a time, but neither shuffle them nor change the columns of ``order``.
+    """
+    return _number_ranges(step(rows.repartitionByRange(*order)), order, name, after=0)[0]
+
+
 def numbered_and_counted(
     rows: DataFrame, order: Order, name: str, after: int = 0
 ) -> tuple[DataFrame, int]:
-    """The rows as :func:`with_serial` numbers them, and how many there are.
+    """The rows as :func:`with_serial` numbers them, and how many there are."""
+    return _number_ranges(rows.repartitionByRange(*order), order, name, after)
+
+
+def _number_ranges(dealt: DataFrame, order: Order, name: str, after: int) -> tuple[DataFrame, int]:
+    """Number rows whose partitions are ranges of ``order``. Each starts where the last one ends.
 
-    The rows are sorted into ranges, and each range starts where the ones before it end. The
-    checkpoint pins the ranges, whose bounds Spark would otherwise draw anew for every use.
+    The checkpoint pins the ranges, whose bounds Spark would otherwise draw anew for every use.
     """
     ranges = checkpointed(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        dealt.sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
     )

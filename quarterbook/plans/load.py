@@ -4,13 +4,14 @@
 first copies that table in from the data folder.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators.concurrency import side_by_side
-from quarterbook.operators.ordering import Order, with_serial
+from quarterbook.operators.ordering import Order, with_serial, with_serial_after
 from quarterbook.rules import registry as registry_rules
 from quarterbook.rules.quarters import in_periods, periods_in
 from quarterbook.rules.screening import (
@@ -24,7 +25,7 @@ from quarterbook.schemas import AMOUNT, TOTAL
 from quarterbook.sinks.folders import publish_parquet, set_aside
 from quarterbook.sources.tables import read_table, read_table_or_empty
 from quarterbook.storage.journal import report_figures
-from quarterbook.storage.table import Table
+from quarterbook.storage.table import LoadFigures, Table
 from quarterbook.storage.warehouse import Warehouse
 from quarterbook.storage.workspace import checkpointed, output_folder
 
@@ -52,34 +53,30 @@ def replace_quarters(table: Table, expenses: DataFrame, order: Order, **marks: o
     return table.replace_partitions(numbered, **marks)
 
 
-def _storable_operators(registry: DataFrame) -> DataFrame:
-    return checkpointed(registry_rules.storable_operators(registry))
-
-
-def _numbered(screened: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
-    # Sorting reads its input twice, and the text should be parsed only once.
-    return with_serial(checkpointed(accepted(screened)), order, "id")
+def _in_file_order(source: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return with_serial_after(source, lambda rows: accepted(screen(rows)), FILE_ORDER, "id")
 
 
 def store_operators(warehouse: Warehouse, registry: DataFrame) -> int:
     """Replace the operators with the storable rows of a registry file; return their number."""
-    return warehouse.operators.replace(_storable_operators(registry))
+    return warehouse.operators.replace(registry_rules.storable_operators(registry))
 
 
-def store_accepted(table: Table, screened: DataFrame, order: Order = FILE_ORDER) -> int:
+def store_accepted(table: Table, screened: DataFrame, order: Order) -> int:
     """Replace the table with the screened rows that pass, numbered in order; count them."""
-    return table.replace(_numbered(screened, order))
+    # Sorting reads its input twice, and the text should be parsed only once.
+    return table.replace(with_serial(checkpointed(accepted(screened)), order, "id"))
 
 
-def _load_counts(name: str, source: DataFrame, table: Table, amount: str | None) -> DataFrame:
-    total = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
-    stored = table.read().agg(F.count("*").alias("rows_stored"), total.cast(TOTAL).alias("total"))
-    return stored.withColumn("rows_read", source.agg(F.count("*")).scalar()).select(
+def _load_counts(name: str, source: DataFrame, stored: LoadFigures) -> DataFrame:
+    """Nothing is read again: Parquet counts the source's rows from its footers."""
+    rows_stored = F.lit(stored.row_count).cast("bigint")
+    return source.agg(
         F.lit(name).alias("table_name"),
-        "rows_read",
-        "rows_stored",
-        (F.col("rows_read") - F.col("rows_stored")).alias("rows_rejected"),
-        F.col("total").alias("amount_total"),
+        F.count("*").alias("rows_read"),
+        rows_stored.alias("rows_stored"),
+        (F.count("*") - rows_stored).alias("rows_rejected"),
+        F.lit(stored.total).cast(TOTAL).alias("amount_total"),
     )
 
 
@@ -96,24 +93,24 @@ def run_load_warehouse(
     registry = read_table_or_empty(spark, data_dir, "registry_rows")
     expenses = read_table_or_empty(spark, data_dir, "expense_imports")
     summary = read_table_or_empty(spark, data_dir, "summary_imports")
-    publish_operators, publish_expenses, publish_summary = side_by_side(
+    operators_load, expenses_load, summary_load = side_by_side(
         spark,
-        lambda: warehouse.operators.stage_replacement(_storable_operators(registry)),
-        lambda: warehouse.expenses.stage_replacement(_numbered(screen_expenses(expenses))),
-        lambda: warehouse.summary.stage_replacement(_numbered(screen_summary(summary))),
+        lambda: warehouse.operators.stage_replacement(registry_rules.storable_operators(registry)),
+        lambda: warehouse.expenses.stage_replacement(_in_file_order(expenses, screen_expenses)),
+        lambda: warehouse.summary.stage_replacement(_in_file_order(summary, screen_summary)),
     )
     report_figures(
         warehouse.root,
         "load_warehouse",
-        operators=publish_operators(),
-        expenses=publish_expenses(),
-        summary=publish_summary(),
+        operators=operators_load.publish(),
+        expenses=expenses_load.publish(),
+        summary=summary_load.publish(),
     )
     warehouse.register(database)
     counts = (
-        _load_counts("operators", registry, warehouse.operators, None),
-        _load_counts("expenses", expenses, warehouse.expenses, "valor_despesas"),
-        _load_counts("summary", summary, warehouse.summary, "valor_total"),
+        _load_counts("operators", registry, operators_load.figures),
+        _load_counts("expenses", expenses, expenses_load.figures),
+        _load_counts("summary", summary, summary_load.figures),
     )
     return reduce(DataFrame.unionByName, counts)
 
@@ -151,8 +148,8 @@ def run_load_summary(
 ) -> DataFrame:
     """Clean the summary file and store it as the typed, numbered summary table."""
     warehouse = Warehouse(output_folder(spark, output_dir, "load_summary"))
-    screened = screen_summary(read_table(spark, data_dir, "summary_imports"))
-    rows_loaded = store_accepted(warehouse.summary, screened)
+    summary = read_table(spark, data_dir, "summary_imports")
+    rows_loaded = warehouse.summary.replace(_in_file_order(summary, screen_summary))
     report_figures(warehouse.root, "load_summary", rows_loaded=rows_loaded)
     # The table has room for sums, but a total from a file is a single amount.
     return warehouse.summary.read().withColumn("valor_total", F.col("valor_total").cast(AMOUNT))

@@ -7,6 +7,9 @@ entry then lists the folders that make up the table::
     stored_expenses/data/load_id=<name>/ano=2025/trimestre=1/part-*.parquet
     stored_expenses/_versions/0000000003.json
 
+A load is computed once. The rules for single rows are counted as it is written, and uniqueness on
+the key columns of its files, so that what is checked is what gets published.
+
 The entry also has each load's range of every unique column. New keys are looked for only in the
 loads whose ranges they fall into, which for serial ids is none.
 """
@@ -14,6 +17,8 @@ loads whose ranges they fall into, which for serial ids is none.
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -32,7 +37,7 @@ class TableSpec:
     """What a table holds.
 
     Partition columns are numbers or dates, and never null. Files are sorted by ``sort_by``, so
-    that look-ups skip row groups.
+    that look-ups skip row groups. The sum of the column ``amount`` is a load's control total.
     """
 
     name: str
@@ -40,11 +45,33 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     constraints: tuple[Constraint, ...] = ()
+    amount: str | None = None
+
+    @property
+    def key_rules(self) -> list[Constraint]:
+        """The constraints that can't be judged row by row."""
+        return [constraint for constraint in self.constraints if constraint.rule == "unique"]
 
     @property
     def keys(self) -> list[str]:
         """The unique columns, which are texts or whole numbers."""
-        return [constraint.column for constraint in self.constraints if constraint.rule == "unique"]
+        return [constraint.column for constraint in self.key_rules]
+
+
+class LoadFigures(NamedTuple):
+    """What was measured while a load was written. ``total`` is None if the table has no amount."""
+
+    row_count: int
+    total: Decimal | None
+    broken_row_rules: int
+    key_ranges: dict[str, list]
+
+
+class StagedLoad(NamedTuple):
+    """A written and checked load. ``publish`` makes it visible, and returns its number of rows."""
+
+    figures: LoadFigures
+    publish: Callable[[], int]
 
 
 def _load_of(folder: str) -> str:
@@ -106,19 +133,20 @@ class Table:
 
     def replace(self, rows: DataFrame, **marks: object) -> int:
         """Make ``rows`` the whole table."""
-        return self.stage_replacement(rows, **marks)()
+        return self.stage_replacement(rows, **marks).publish()
 
-    def stage_replacement(self, rows: DataFrame, **marks: object) -> Callable[[], int]:
-        """Check and write ``rows`` unseen; the returned function makes them the whole table."""
+    def stage_replacement(self, rows: DataFrame, **marks: object) -> StagedLoad:
+        """Write and check ``rows`` unseen; publishing them makes them the whole table."""
         return self._stage(rows, marks, survives=None)
 
     def append(self, rows: DataFrame, **marks: object) -> int:
         """Add ``rows``, unless the table already has one of their keys."""
-        return self._stage(rows, marks, lambda partition, written: True)()
+        return self._stage(rows, marks, lambda partition, written: True).publish()
 
     def replace_partitions(self, rows: DataFrame, **marks: object) -> int:
         """Replace the partitions in which ``rows`` has any row, and leave the others alone."""
-        return self._stage(rows, marks, lambda partition, written: partition not in written)()
+        staged = self._stage(rows, marks, lambda partition, written: partition not in written)
+        return staged.publish()
 
     def compact(self) -> int:
         """Rewrite the many small loads that a stream leaves as one, keeping rows and marks."""
@@ -126,7 +154,7 @@ class Table:
 
     def rebucket(self, buckets: int) -> int:
         """Rewrite the table in that many buckets, or with 0 in none. Later loads follow suit."""
-        return self._stage(self.read(), {}, lambda partition, written: False, buckets)()
+        return self._stage(self.read(), {}, lambda partition, written: False, buckets).publish()
 
     def _stage(
         self,
@@ -134,47 +162,55 @@ class Table:
         marks: dict,
         survives: Callable[[str, set[str]], bool] | None,
         buckets: int | None = None,
-    ) -> Callable[[], int]:
+    ) -> StagedLoad:
         number, current = self._versions.latest()
         layout = self._layout(current.get("buckets", 0) if buckets is None else buckets)
         load = ScratchFolder(self._data, "load_id=load")
-        folders, row_count, ranges = self._write(rows, layout, load)
-        key_ranges = {load.name: ranges}
+        added, figures = self._write(rows, layout, load)
+        staying = []
         if survives and current:
-            written = {_partition_of(folder) for folder in folders}
+            written = {_partition_of(folder) for folder in added}
             staying = [old for old in current["folders"] if survives(_partition_of(old), written)]
-            known = current.get("key_ranges", {})
-            key_ranges |= {name: known.get(name, {}) for name in map(_load_of, staying)}
-            try:
-                self._require_new_keys(layout, folders, staying, key_ranges)
-            except ConstraintError:
-                load.remove()
-                raise
-            folders, marks = folders + staying, {**current["marks"], **marks}
+            marks = {**current["marks"], **marks}
+        known = current.get("key_ranges", {})
+        key_ranges = {name: known.get(name, {}) for name in map(_load_of, staying)}
+        key_ranges[load.name] = figures.key_ranges
+        try:
+            # A sound load is read back by its keys only, a faulty one in full to name every fault.
+            if rules := self.spec.constraints if figures.broken_row_rules else self.spec.key_rules:
+                enforce(layout.scan(added), rules, self.spec.name)
+            self._require_new_keys(layout, added, staying, key_ranges)
+        except ConstraintError:
+            load.remove()
+            raise
 
         def publish() -> int:
-            entry = {"folders": folders, "key_ranges": key_ranges, "marks": marks}
+            entry = {"folders": added + staying, "key_ranges": key_ranges, "marks": marks}
             self._versions.record({**entry, "buckets": layout.buckets}, after=number)
             for name in filter(self._is_registered_as, self._known_names()):
                 self.register(name)
-            return row_count
+            return figures.row_count
 
-        return publish
+        return StagedLoad(figures, publish)
 
     def _write(
         self, rows: DataFrame, layout: Layout, load: Location
-    ) -> tuple[list[str], int, dict]:
-        """Check and write a load. Returns its folders, its number of rows and its key ranges."""
-        spec = self.spec
-        rows = conform(rows, spec.schema)
-        enforce(rows, spec.constraints, spec.name)
-        written = Observation()
-        extremes = (F.array(F.min(key), F.max(key)).alias(key) for key in spec.keys)
-        figures = F.struct(F.count("*").alias("_rows"), *extremes)
-        counted = layout.arranged(rows).observe(written, F.to_json(figures).alias("figures"))
-        folders = layout.write(counted, load)
-        ranges = json.loads(written.get["figures"])
-        return folders, ranges.pop("_rows"), ranges
+    ) -> tuple[list[str], LoadFigures]:
+        """Write a load and list its folders. It is measured by the writing tasks, once each."""
+        spec, written = self.spec, Observation()
+        row_rules = [rule for rule in spec.constraints if rule not in spec.key_rules]
+        broken = sum((rule.violations(F.col(rule.column)) for rule in row_rules), F.lit(0))
+        figures = F.struct(
+            F.count("*").alias("_rows"),
+            (F.zeroifnull(F.sum(spec.amount)) if spec.amount else F.lit(None)).alias("_total"),
+            broken.alias("_broken"),
+            *(F.array(F.min(key), F.max(key)).alias(key) for key in spec.keys),
+        )
+        as_json = F.to_json(figures, {"ignoreNullFields": "false"}).alias("figures")
+        arranged = layout.arranged(conform(rows, spec.schema))
+        folders = layout.write(arranged.observe(written, as_json), load)
+        seen = json.loads(written.get["figures"], parse_float=Decimal)
+        return folders, LoadFigures(*map(seen.pop, ("_rows", "_total", "_broken")), key_ranges=seen)
 
     def _require_new_keys(
         self, layout: Layout, added: list[str], staying: list[str], key_ranges: dict

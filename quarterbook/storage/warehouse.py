@@ -29,6 +29,7 @@ EXPENSES_TABLE = TableSpec(
         in_range("ano", schemas.FIRST_YEAR, schemas.LAST_YEAR),
         in_range("valor_despesas", 0),
     ),
+    amount="valor_despesas",
 )
 
 SUMMARY_TABLE = TableSpec(
@@ -40,6 +41,7 @@ SUMMARY_TABLE = TableSpec(
         *map(fits_width, ("razao_social", "uf")),
         in_range("valor_total", 0),
     ),
+    amount="valor_total",
 )
 
 STORE_TABLES = {spec.name: spec for spec in (OPERATORS_TABLE, EXPENSES_TABLE, SUMMARY_TABLE)}

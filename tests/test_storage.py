@@ -1,19 +1,23 @@
 """Tables and output folders change whole or not at all, and never lose an earlier run's files."""
 
+import re
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConcurrentWriteError, ConstraintError, QuarterbookError
 from quarterbook.operators.sizing import fits_broadcast
+from quarterbook.plans.load import run_load_warehouse
 from quarterbook.sinks.folders import publish_parquet
 from quarterbook.storage import workspace
 from quarterbook.storage.constraints import fits_width, in_range, required, unique
 from quarterbook.storage.files import Location
 from quarterbook.storage.journal import Journal, Stages
 from quarterbook.storage.table import Table, TableSpec
-from tests.helpers import read_rows
+from tests.helpers import executed_plans, read_rows, settings
 
 SPEC = TableSpec(
     "facts",
@@ -75,6 +79,51 @@ def test_broken_constraints_stop_the_write(table, facts):
     assert table.superseded() == []
 
 
+def test_each_broken_rule_is_found_on_its_own(table, facts):
+    for rows, fault in (
+        ([(None, "SP", 2023)], "id required"),
+        ([(7, "SP", 2023), (7, "SP", 2024)], "id unique"),
+        ([(7, "SPX", 2023)], "uf width"),
+        ([(7, "SP", 1999), (8, "SP", None)], "ano range"),
+    ):
+        with pytest.raises(ConstraintError, match=rf"constraints: {fault} \(1 rows\)$"):
+            table.append(facts(*rows))
+    assert (table.version(), table.superseded()) == (1, [])
+
+
+def test_a_load_is_computed_once_so_the_checked_rows_are_the_stored_ones(spark, table, facts):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = facts((3, "MG", 2024), (4, "BA", 2025))
+    assert table.append(rows.mapInArrow(counting, rows.schema)) == computed.value == 2
+
+
+def test_a_staged_load_has_its_exact_total_before_it_is_published(spark, output):
+    table = Table(output, TableSpec("amounts", {"valor": "decimal(18,2)"}, amount="valor"))
+    largest = Decimal("9" * 16 + ".99")
+    for count in (0, 3):
+        staged = table.stage_replacement(spark.range(count).select(F.lit(largest).alias("valor")))
+        assert (staged.figures.row_count, staged.figures.total) == (count, count * largest)
+    assert not table.exists()
+    assert staged.publish() == table.read().count() == 3
+
+
+def test_a_warehouse_load_checkpoints_once_and_reads_back_only_keys(spark, awkward_dir, output):
+    in_full = settings(spark, {"spark.sql.maxMetadataStringLength": "10000"})
+    frame = type(spark.range(0))
+    watched = mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint)
+    with in_full, watched as checkpoint, executed_plans(spark) as plans:
+        run_load_warehouse(spark, awkward_dir, output.path).collect()
+    read_back = re.findall(r"FileScan.*/stored_\w+/data.*ReadSchema: struct<(.*)>", "".join(plans))
+    assert sorted(read_back) == ["cnpj:string,registro_ans:string", "id:bigint", "id:bigint"]
+    assert checkpoint.call_count == 2, "once for each of the two numbered tables"
+
+
 def test_a_failed_write_publishes_nothing(output, facts):
     table = Table(output, TableSpec("unchecked", SPEC.schema, SPEC.partition_by))
     table.replace(facts((1, "SP", 2023)))
