@@ -13,12 +13,20 @@ from quarterbook.storage.files import Location
 # Spark knows of buckets only through its catalog, so each bucketed version gets a name in here.
 VERSIONS_DATABASE = "quarterbook_versions"
 
+# A Bloom filter of this size holds the keys of a full row group at this rate of false hits.
+# Parquet writes a smaller one for fewer keys, and none where a dictionary lists them all.
+_ROWS_PER_GROUP, _FILTER_BYTES, _FALSE_HITS = 1_000_000, 2 << 20, 0.001
+# Each size is half the one before, down to a kilobyte.
+_FILTER_SIZES = 12
+
 
 @dataclass(frozen=True)
 class Layout:
     """Loads below ``data``, partitioned and sorted. With ``buckets``, they go by ``sort_by``.
 
     Two tables with equal buckets join, and one aggregates by that key, without a shuffle.
+    The ``looked_up`` columns get Bloom filters, by which a scan for a few values skips row groups
+    even though the values lie within their ranges.
     """
 
     data: Location
@@ -26,6 +34,19 @@ class Layout:
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...]
     buckets: int = 0
+    looked_up: tuple[str, ...] = ()
+
+    def _filter_options(self) -> dict[str, object]:
+        options = {
+            "parquet.block.row.count.limit": _ROWS_PER_GROUP,
+            "parquet.bloom.filter.max.bytes": _FILTER_BYTES,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+        for column in self.looked_up:
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
+            options[f"parquet.bloom.filter.fpp#{column}"] = _FALSE_HITS
+            options[f"parquet.bloom.filter.candidates.number#{column}"] = _FILTER_SIZES
+        return options if self.looked_up else {}
 
     def _private_name(self, name: str) -> str:
         self.data.spark.sql(f"CREATE DATABASE IF NOT EXISTS {VERSIONS_DATABASE}")
@@ -41,7 +62,8 @@ class Layout:
 
     def write(self, rows: DataFrame, load: Location) -> list[str]:
         """Write arranged rows as a new load, and list its folders."""
-        writer = rows.write.format("parquet").partitionBy(*self.partition_by)
+        writer = rows.write.format("parquet").options(**self._filter_options())
+        writer = writer.partitionBy(*self.partition_by)
         if self.buckets:
             name = self._private_name(f"load_{uuid.uuid4().hex}")
             writer = writer.bucketBy(self.buckets, *self.sort_by).sortBy(*self.sort_by)

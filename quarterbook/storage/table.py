@@ -11,7 +11,7 @@ A load is computed once. The rules for single rows are counted as it is written,
 the key columns of its files, so that what is checked is what gets published.
 
 The entry also has each load's range of every unique column. New keys are looked for only in the
-loads whose ranges they fall into, which for serial ids is none.
+loads whose ranges they fall into, which for serial ids is none, and there by Bloom filters.
 """
 
 import json
@@ -82,6 +82,17 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _overlaps(own: list, stored_ranges: dict[str, dict], key: str) -> dict[str, tuple]:
+    """The part of a new load's range of ``key`` that each stored load shares, if it shares any."""
+    # A load from before ranges were recorded may hold any key, and one with a null range none.
+    ranges = {name: recorded.get(key, own) for name, recorded in stored_ranges.items()}
+    return {
+        name: (max(low, own[0]), min(high, own[1]))
+        for name, (low, high) in ranges.items()
+        if None not in (low, own[0]) and low <= own[1] and own[0] <= high
+    }
+
+
 class Table:
     """The table ``spec`` in the folder ``root``.
 
@@ -114,7 +125,8 @@ class Table:
 
     def _layout(self, buckets: int) -> Layout:
         spec = self.spec
-        return Layout(self._data, spec.schema, spec.partition_by, spec.sort_by, buckets)
+        looked_up = (*spec.keys, *spec.sort_by)
+        return Layout(self._data, spec.schema, spec.partition_by, spec.sort_by, buckets, looked_up)
 
     def _current(self) -> tuple[Layout, list[str]]:
         entry = self._versions.latest()[1]
@@ -173,13 +185,15 @@ class Table:
             staying = [old for old in current["folders"] if survives(_partition_of(old), written)]
             marks = {**current["marks"], **marks}
         known = current.get("key_ranges", {})
-        key_ranges = {name: known.get(name, {}) for name in map(_load_of, staying)}
-        key_ranges[load.name] = figures.key_ranges
+        stored_ranges = {name: known.get(name, {}) for name in map(_load_of, staying)}
+        key_ranges = {load.name: figures.key_ranges, **stored_ranges}
         try:
             # A sound load is read back by its keys only, a faulty one in full to name every fault.
             if rules := self.spec.constraints if figures.broken_row_rules else self.spec.key_rules:
                 enforce(layout.scan(added), rules, self.spec.name)
-            self._require_new_keys(layout, added, staying, key_ranges)
+            for key, own in figures.key_ranges.items():
+                if overlaps := _overlaps(own, stored_ranges, key):
+                    self._require_new_keys(layout, added, staying, key, overlaps)
         except ConstraintError:
             load.remove()
             raise
@@ -213,20 +227,16 @@ class Table:
         return folders, LoadFigures(*map(seen.pop, ("_rows", "_total", "_broken")), key_ranges=seen)
 
     def _require_new_keys(
-        self, layout: Layout, added: list[str], staying: list[str], key_ranges: dict
+        self, layout: Layout, added: list[str], staying: list[str], key: str, overlaps: dict
     ) -> None:
-        for key in self.spec.keys if added and staying else ():
-            rows = layout.scan(added)
-            keys = KeySummary.of(rows, key)
-            # A load from before ranges were recorded may hold any key.
-            loads = {
-                name
-                for name, ranges in key_ranges.items()
-                if key not in ranges or keys.may_lie_in(*ranges[key])
-            }
-            if folders := [folder for folder in staying if _load_of(folder) in loads]:
-                stored = layout.scan(folders).where(keys.admits())
-                require_new_keys(rows, stored, key, self.spec.name)
+        """Only keys within the stored ranges are suspects, so a large load may have just a few."""
+        lows, highs = zip(*overlaps.values())
+        suspects = layout.scan(added).where(F.col(key).between(min(lows), max(highs)))
+        keys = KeySummary.of(suspects, key)
+        loads = {name for name, shared in overlaps.items() if keys.may_lie_in(*shared)}
+        if folders := [folder for folder in staying if _load_of(folder) in loads]:
+            stored = layout.scan(folders).where(keys.admits())
+            require_new_keys(suspects, stored, key, self.spec.name)
 
     def superseded(self) -> list[str]:
         """Paths of the loads that the current version doesn't use.

@@ -116,6 +116,13 @@ def executed_plans(spark):
         plans += [event["physicalPlanDescription"].replace(WHITE_SPACE, "") for event in events]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a filter on one table, and tell how many rows its scan couldn't skip."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 class Stopped(Exception):
     """Stands for the job's process being killed."""
 

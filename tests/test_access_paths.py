@@ -16,7 +16,14 @@ from quarterbook.storage.files import Location
 from quarterbook.storage.journal import reported_figures
 from quarterbook.storage.warehouse import Warehouse
 from tests.awkward_data import EMOJI, NAMES
-from tests.helpers import assert_same_rows, executed_plans, query_duckdb, settings, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    executed_plans,
+    query_duckdb,
+    rows_scanned,
+    settings,
+    write_tables,
+)
 
 
 def plan_of(rows) -> str:
@@ -76,6 +83,20 @@ def test_a_few_scattered_keys_read_a_small_share_of_the_store(spark, large_store
     assert scan.metrics().apply("numOutputRows").value() < 150_000
 
 
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_files_that_lack_a_tax_id_are_skipped_although_it_is_in_their_range(spark, output, buckets):
+    # Each quarter has every fourth tax id, as when operators file in some quarters only.
+    columns = ["id", "lpad(id, 14, 0) AS cnpj", "'A' AS razao_social", "id % 4 + 1 AS trimestre"]
+    rows = spark.range(0, 40_000, 1, 1).selectExpr(*columns, "2024 AS ano", "1 AS valor_despesas")
+    table = Warehouse(output).expenses
+    table.rebucket(buckets)
+    table.append(rows)
+    asked = rows.where("id IN (400, 20000, 39000)")
+    found = table.read().where(KeySummary.of(asked, "cnpj").admits())
+    assert 0 < rows_scanned(found) <= 10_000
+    assert sorted(row.id for row in found.collect()) == [400, 20_000, 39_000]
+
+
 def test_logged_requests_reach_the_scans_of_the_store(spark, large_store):
     requests = [
         {"request_id": number, "kind": kind, "cnpj": cnpj}

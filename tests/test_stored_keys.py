@@ -4,6 +4,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -13,15 +14,17 @@ from quarterbook.errors import ConstraintError
 from quarterbook.operators.pruning import LISTED_KEYS
 from quarterbook.plans import upkeep
 from quarterbook.schemas import STORED_EXPENSES
-from quarterbook.storage.constraints import unique
+from quarterbook.storage.constraints import require_new_keys, unique
 from quarterbook.storage.journal import Journal, reported_figures
 from quarterbook.storage.table import Table, TableSpec
 from quarterbook.storage.warehouse import Warehouse
 from tests.helpers import (
     Stopped,
     assert_same_rows,
+    executed_plans,
     read_rows,
     rows_of,
+    rows_scanned,
     stop_before_publishing,
     write_tables,
 )
@@ -75,6 +78,25 @@ def test_only_the_loads_whose_range_holds_a_new_key_are_read(output, facts):
         table.append(facts(150, 901, 750))
 
 
+def test_one_repeat_in_a_large_load_is_found_without_reading_the_stored_load(spark, output, facts):
+    table = Table(output, SPEC)
+    # Every page of all twenty files spans nearly all ids, so no range can rule one out.
+    scattered = ("id * 7919 % 400000 AS id", "NULL AS code", "2024 AS ano")
+    table.replace(spark.range(0, 400_000, 1, 20).selectExpr(*scattered))
+    watched = mock.patch("quarterbook.storage.table.require_new_keys", wraps=require_new_keys)
+    with watched as check, pytest.raises(ConstraintError, match="1 rows .* such as 123456"):
+        table.append(facts(400_000, 450_000).union(facts(123_456, 123_457)))
+    assert rows_scanned(check.call_args.args[1]) == 20_000
+
+
+def test_serial_ids_are_appended_without_any_search(spark, output, facts):
+    table = Table(output, SPEC)
+    table.replace(facts(0, 100, code="'a' || id"))
+    with executed_plans(spark) as plans:
+        table.append(facts(100, 200))
+    assert sum("FileScan" in plan for plan in plans) == 1, "only the load's own keys are read"
+
+
 def test_a_table_without_recorded_ranges_is_searched_in_full(output, facts):
     table = Table(output, SPEC)
     table.replace(facts(0, 10))
