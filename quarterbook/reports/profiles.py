@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.cnpj import format_cnpj, padded_cnpj
@@ -18,6 +18,8 @@ from quarterbook.storage.journal import report_figures
 from quarterbook.storage.workspace import checkpointed, output_folder
 
 HISTORY_PAGE_SIZE = 1_000
+# One task numbers a history of up to this many rows. Longer ones are cut into ranges.
+SHORT_HISTORY = 10_000
 
 _HISTORY_ORDER = (*QUARTER, "id")
 # Ids are unique, so those that differ only in so many low bits make a stretch of bounded length.
@@ -75,9 +77,16 @@ def operator_details(asked: DataFrame, operators: DataFrame, expenses: DataFrame
 
 
 def numbered_history(expenses: DataFrame) -> DataFrame:
-    """The expenses with their ``position`` in their operator's history, oldest first."""
+    """The expenses with their ``position`` in their operator's history, oldest first.
+
+    Only if an operator has over :data:`SHORT_HISTORY` rows are they checkpointed in ranges.
+    """
     rows = conform(expenses, EXPENSE_AMOUNTS)
-    numbered = with_running_sums(rows, _HISTORY_ORDER, ["cnpj"], position=F.lit(1))
+    if rows.groupBy("cnpj").count().where(F.col("count") > SHORT_HISTORY).isEmpty():
+        position = F.row_number().over(Window.partitionBy("cnpj").orderBy(*_HISTORY_ORDER))
+        numbered = rows.withColumn("position", position.cast("bigint"))
+    else:
+        numbered = with_running_sums(rows, _HISTORY_ORDER, ["cnpj"], position=F.lit(1))
     return numbered.select("id", "cnpj", "position", *QUARTER, "valor_despesas")
 
 
@@ -88,7 +97,7 @@ def operator_history(asked: DataFrame, expenses: DataFrame) -> DataFrame:
     """
     wanted = asked.select("cnpj").dropna().distinct()
     amounts = KeySummary.of(asked, "cnpj").select(expenses.select(*EXPENSE_AMOUNTS), wanted)
-    # Sorting reads its input twice, which should be the few rows asked for and not the store.
+    # Numbering rereads its input, which should be the few rows asked for and not the store.
     return numbered_history(checkpointed(amounts))
 
 

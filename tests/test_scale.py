@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.cli import find_jobs
 from quarterbook.operators.ordering import with_serial
+from quarterbook.reports import profiles
 from quarterbook.reports.growth import top_growth
 from quarterbook.rules.ledger import claims_lines
 from quarterbook.rules.quarters import newest_filings
@@ -119,6 +120,17 @@ def expenses(spark, awkward_dir):
     return stored.where((F.col("cnpj") != "") & (F.col("razao_social") != "")).repartition(3, "id")
 
 
+def test_only_long_histories_are_numbered_in_ranges_and_with_the_same_result(expenses, monkeypatch):
+    longest = expenses.groupBy("cnpj").count().agg(F.max("count")).first()[0]
+    monkeypatch.setattr(profiles, "SHORT_HISTORY", longest)
+    whole = profiles.numbered_history(expenses)
+    monkeypatch.setattr(profiles, "SHORT_HISTORY", longest - 1)
+    in_ranges = profiles.numbered_history(expenses)
+    assert "_range" in plan_of(in_ranges) and "_range" not in plan_of(whole)
+    assert whole.dtypes == in_ranges.dtypes
+    assert sorted(whole.collect()) == sorted(in_ranges.collect())
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt dies after handing all of them on."""
 
