@@ -9,27 +9,44 @@ from quarterbook.functions.text import ColumnOrName, as_column, null_if_empty, t
 from quarterbook.schemas import AMOUNT, TOTAL
 
 # An optional sign, digits with at most one decimal comma or point, and an optional exponent.
-# Long exponents stay out: rounding 1e-99999999 would keep a task busy for minutes.
-_MANTISSA = r"[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)"
-_NUMBER = rf"(?U)^\s*+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?)\s*+\z"
-# Numbers with such an exponent that are zero, or next to it, all the same.
-_VANISHING = rf"(?U)^\s*+(?:{_MANTISSA}[eE]-0*+[0-9]{{4,}}|[+-]?0++[.,]?0*+[eE][+-]?[0-9]++)\s*+\z"
+# Only short ones are cast as they are: rounding 1e-99999999 would keep a task busy for minutes.
+_MANTISSA = r"[+-]?(?:[0-9]{1,99}+(?:[.,][0-9]{0,99}+)?|[.,][0-9]{1,99}+)"
+_SHORT_NUMBER = rf"(?U)^\s*+({_MANTISSA}(?:[eE][+-]?[0-9]{{1,2}})?)\s*+\z"
+# No decimal type has this many digits, before or after its point.
+_BEYOND_DECIMALS = 40
 # The sign, whole part, fraction and exponent of any number.
 _PARTS = r"(?U)^\s*+([+-]?)(?=[.,]?[0-9])([0-9]*+)[.,]?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*+\z"
 # An amount with points between its thousands, such as 1.234,56.
 _GROUPED = r"^-?[0-9]{1,3}(?:\.[0-9]{3}){1,4},[0-9]{2}\z"
 
 
+def _normal_form(text: Column) -> tuple[Column, Column, Column]:
+    """A number's sign, its digits from the first that isn't 0, and how many precede its point."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in range(1, 5))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    width = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    return sign, digits, width
+
+
+def _shortened(text: Column) -> Column:
+    """A number of any length as a short one that every decimal type rounds, or refuses, alike."""
+    sign, digits, width = _normal_form(text)
+    exponent = F.greatest(F.least(width, F.lit(_BEYOND_DECIMALS)), F.lit(-_BEYOND_DECIMALS))
+    leading = F.substring(digits, 1, _BEYOND_DECIMALS)
+    spelled = F.concat(sign, F.lit("0."), leading, F.lit("e"), exponent.cast("int").cast("string"))
+    return F.when(~text.rlike(_PARTS), None).when(digits == "", "0").otherwise(spelled)
+
+
 def parse_amount(text: ColumnOrName, decimal_type: str = AMOUNT) -> Column:
     """The number in the text, half-up to cents; null if it is unreadable or too large.
 
     A decimal comma or point is accepted, but no thousands separator: ``1.234`` alone can't tell
-    one from the other.
+    one from the other. Digits and exponent may be of any length.
     """
-    number = null_if_empty(F.regexp_extract(text, _NUMBER, 1))
+    number = null_if_empty(F.regexp_extract(text, _SHORT_NUMBER, 1))
     return F.coalesce(
         F.replace(number, F.lit(","), F.lit(".")).try_cast(decimal_type),
-        F.when(as_column(text).rlike(_VANISHING), F.lit(0).cast(decimal_type)),
+        _shortened(as_column(text)).try_cast(decimal_type),
     )
 
 
@@ -45,9 +62,7 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     The fraction is cut off as text, since any numeric type would round 4.999... up first.
     """
     text = as_column(text)
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in range(1, 5))
-    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
-    width = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    sign, digits, width = _normal_form(text)
     return (
         F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int"))
         .when(~text.rlike(_PARTS), None)

@@ -72,6 +72,14 @@ def test_amounts(check):
     check(numbers.parse_amount, dict.fromkeys([*unreadable, "9" * 16 + ",995"]))
 
 
+def test_amounts_are_read_alike_however_long_their_digits_and_exponent_are(check):
+    readable = {"0," + "0" * 1999 + "125e2001": "12.5", "-125" + "0" * 2000 + "E-2003": "-0.13"}
+    readable |= {"0,004" + "9" * 200: "0", "0" * 200 + "7": "7", ".0e50": "0"}
+    readable |= {"1," + "3" * 1_000_000: "1.33", "5e-" + "9" * 400: "0", "0e" + "9" * 400: "0"}
+    check(numbers.parse_amount, {key: Decimal(value) for key, value in readable.items()})
+    check(numbers.parse_amount, dict.fromkeys(["9" * 1_000_000, "1e" + "9" * 400, "1" * 200 + "x"]))
+
+
 @few_tables
 @given(tables_of(st.text("0123456789,.-e \xa0", max_size=8)))
 def test_amounts_agree_with_python_decimals(evaluate, texts):
