@@ -12,29 +12,29 @@ from quarterbook.schemas import AMOUNT, TOTAL
 # Only short ones are cast as they are: rounding 1e-99999999 would keep a task busy for minutes.
 _MANTISSA = r"[+-]?(?:[0-9]{1,99}+(?:[.,][0-9]{0,99}+)?|[.,][0-9]{1,99}+)"
 _SHORT_NUMBER = rf"(?U)^\s*+({_MANTISSA}(?:[eE][+-]?[0-9]{{1,2}})?)\s*+\z"
-# No decimal type has this many digits, before or after its point.
-_BEYOND_DECIMALS = 40
-# The sign, whole part, fraction and exponent of any number.
-_PARTS = r"(?U)^\s*+([+-]?)(?=[.,]?[0-9])([0-9]*+)[.,]?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*+\z"
+# No decimal type with cents has this many digits before its point.
+_TOO_WIDE = 37
+# Any number: its sign, its whole part without leading zeros, failing that the zeros after its
+# point, the rest of its fraction, and its exponent.
+_PARTS = (
+    r"(?U)^\s*+([+-]?)(?=[.,]?[0-9])0*+(?>([0-9]++)[.,]?+|[.,]?+(0*+))([0-9]*+)"
+    r"(?:[eE]([+-]?[0-9]++))?\s*+\z"
+)
 # An amount with points between its thousands, such as 1.234,56.
 _GROUPED = r"^-?[0-9]{1,3}(?:\.[0-9]{3}){1,4},[0-9]{2}\z"
 
 
-def _normal_form(text: Column) -> tuple[Column, Column, Column]:
-    """A number's sign, its digits from the first that isn't 0, and how many precede its point."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in range(1, 5))
-    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
-    width = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
-    return sign, digits, width
+def _shortened(text: Column, digits: int) -> Column:
+    """A number of any length, cut to at least so many ``digits`` and a small exponent; else null.
 
-
-def _shortened(text: Column) -> Column:
-    """A number of any length as a short one that every decimal type rounds, or refuses, alike."""
-    sign, digits, width = _normal_form(text)
-    exponent = F.greatest(F.least(width, F.lit(_BEYOND_DECIMALS)), F.lit(-_BEYOND_DECIMALS))
-    leading = F.substring(digits, 1, _BEYOND_DECIMALS)
-    spelled = F.concat(sign, F.lit("0."), leading, F.lit("e"), exponent.cast("int").cast("string"))
-    return F.when(~text.rlike(_PARTS), None).when(digits == "", "0").otherwise(spelled)
+    No part is mentioned twice, since each mention becomes code of its own, and the JVM only
+    interprets a generated method that has grown too long.
+    """
+    whole, zeros, exponent = (F.regexp_extract(text, _PARTS, group) for group in (2, 3, 5))
+    width = F.length(whole) - F.length(zeros) + F.zeroifnull(exponent.try_cast("double"))
+    bounded = F.greatest(F.least(width, F.lit(_TOO_WIDE)), F.lit(-_TOO_WIDE)).cast("int")
+    mantissa = F.substring(F.regexp_replace(text, _PARTS, "$1.$2$4"), 1, digits + len("-."))
+    return F.when(text.rlike(_PARTS), F.concat(mantissa, F.lit("0e"), bounded.cast("string")))
 
 
 def parse_amount(text: ColumnOrName, decimal_type: str = AMOUNT) -> Column:
@@ -46,7 +46,7 @@ def parse_amount(text: ColumnOrName, decimal_type: str = AMOUNT) -> Column:
     number = null_if_empty(F.regexp_extract(text, _SHORT_NUMBER, 1))
     return F.coalesce(
         F.replace(number, F.lit(","), F.lit(".")).try_cast(decimal_type),
-        _shortened(as_column(text)).try_cast(decimal_type),
+        _shortened(as_column(text), digits=40).try_cast(decimal_type),
     )
 
 
@@ -59,16 +59,11 @@ def parse_grouped_amount(text: ColumnOrName) -> Column:
 def parse_whole_number(text: ColumnOrName) -> Column:
     """The number in the text, truncated toward zero; null if it is unreadable or too large.
 
-    The fraction is cut off as text, since any numeric type would round 4.999... up first.
+    A long fraction is cut short as text, since any numeric type would round 4.999... up first.
     """
     text = as_column(text)
-    sign, digits, width = _normal_form(text)
-    return (
-        F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int"))
-        .when(~text.rlike(_PARTS), None)
-        .when((digits == "") | (width <= 0), 0)
-        .when(width <= 10, F.concat(sign, F.rpad(digits, width.cast("int"), "0")).try_cast("int"))
-    )
+    number = _shortened(text, digits=12).try_cast("decimal(38,20)").try_cast("int")
+    return F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int")).otherwise(number)
 
 
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -3,8 +3,9 @@
 import csv
 import io
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -102,6 +103,23 @@ def test_whole_numbers_are_read_alike_however_many_digits_they_have(check):
     check(numbers.parse_whole_number, cases | dict.fromkeys(["1e99999", "2147483648", ".", "e1"]))
 
 
+def test_all_combinations_of_parts_agree_with_python_decimals(evaluate):
+    wholes = ["", "0", "007", "10", "2147483647", "2147483648", "9" * 16, "0" * 120 + "5"]
+    fractions = ["", ".", ",0", ".005", ",0049", "." + "9" * 120, "." + "0" * 120 + "5", ".5.5"]
+    exponents = ["", "e", "e0", "E+001", "e-003", "e016", "e121", "e-121"]
+    texts = list(map("".join, product(["", "-", " +"], wholes, fractions, exponents)))
+    assert evaluate(numbers.parse_amount, texts) == list(map(brute_force.amount, texts))
+
+    def whole_number(text):
+        try:
+            value = int(Decimal(text.replace(",", ".")))
+        except InvalidOperation:
+            return None
+        return value if -(2**31) <= value < 2**31 else None
+
+    assert evaluate(numbers.parse_whole_number, texts) == list(map(whole_number, texts))
+
+
 @few_tables
 @given(tables_of(st.tuples(st.integers(-(10**24), 10**24), st.integers(1, 10**24))))
 def test_ratios_are_rounded_once(spark, pairs):

@@ -14,6 +14,7 @@ from quarterbook.reports import profiles
 from quarterbook.reports.growth import top_growth
 from quarterbook.rules.ledger import claims_lines
 from quarterbook.rules.quarters import newest_filings
+from quarterbook.rules.screening import accepted, screen_expenses, screen_summary
 from quarterbook.schemas import EXPENSES
 from quarterbook.sinks.zip_writer import ZippedLines
 from quarterbook.sinks.zipped import publish_zipped_csv, read_zipped_csv
@@ -98,6 +99,21 @@ def test_the_claims_scan_filters_account_and_quarter_and_skips_descriptions(spar
     assert "descricao" not in plan
 
 
+@pytest.mark.parametrize(
+    ("table", "screen"), [("expense_imports", screen_expenses), ("summary_imports", screen_summary)]
+)
+def test_screening_is_short_enough_to_be_compiled(spark, awkward_dir, capsys, table, screen):
+    accepted(screen(read_table(spark, awkward_dir, table))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= 8_000 for size in sizes)
+
+
+@pytest.mark.parametrize("job", ["load_warehouse", "load_summary", "append_expenses"])
+def test_a_load_never_falls_back_from_generated_code(spark, awkward_dir, job):
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert find_jobs()[job](spark, awkward_dir).collect()
+
+
 def test_the_growth_report_opens_only_the_first_and_last_quarter(spark, awkward_dir, output):
     table = Warehouse(output).expenses
     table.replace(read_table(spark, awkward_dir, "stored_expenses"))
