@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.sizing import fits_broadcast, shuffle_partitions
+from quarterbook.operators.timelines import Latest, look_back_for
+from quarterbook.storage.workspace import materialized
 
 HOT_KEY_SHARE = 0.005
 _PROBE_FRACTION = 0.02
@@ -47,21 +49,14 @@ def value_as_of(
 
     The value is null without such a version, and null times match nothing. ``versions`` has one
     row per key and time. Both sides are merged into one timeline per key, so no event is paired
-    with every version; reduce them first to the rows that matter, as a key's timeline is one task.
+    with every version, and a long timeline is split over many tasks.
     """
-    timeline = (
+    timeline = materialized(
         versions.where(F.col(time).isNotNull())
         .select(key, time, F.struct(value).alias("_version"))
         .unionByName(events, allowMissingColumns=True)
     )
     is_event = F.col("_version").isNull()
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(F.col(time).asc_nulls_first(), is_event)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn(value, F.last("_version", ignorenulls=True).over(so_far)[value])
-        .where(is_event)
-        .select(*events.columns, value)
-    )
+    look_back, order = look_back_for(timeline, key), [F.asc_nulls_first(time), is_event]
+    dated = look_back(timeline, key, order, _current=Latest(F.col("_version")))
+    return dated.where(is_event).select(*events.columns, F.col("_current")[value].alias(value))

@@ -3,15 +3,17 @@
 The registry file repeats both registrations and tax ids. The first row in file order always wins.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.cnpj import fitted_cnpj, padded_cnpj, strict_cnpj
 from quarterbook.functions.text import cleaned, empty_if_null, registration_key, trimmed
 from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.joins import lookup
+from quarterbook.operators.timelines import Latest, look_back_for
 from quarterbook.rules.screening import accepted, screen_operators
 from quarterbook.schemas import OPERATORS, PROFILE
+from quarterbook.storage.workspace import materialized
 
 _ENRICHMENT = ("registro_ans", "modalidade", "uf")
 
@@ -73,7 +75,7 @@ def upsert_operators(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def registry_history(editions: DataFrame) -> DataFrame:
     """The dated versions of each tax id: one starts wherever its profile differs from before.
 
-    Repeats are aggregated away first, so the windows see one row per tax id and edition.
+    Repeats are aggregated away first, so a tax id's timeline has one row per edition.
     """
     rows = editions.select(
         strict_cnpj("cnpj").alias("cnpj"),
@@ -81,11 +83,10 @@ def registry_history(editions: DataFrame) -> DataFrame:
         "row_id",
         F.struct(*(cleaned(name).alias(name) for name in PROFILE)).alias("profile"),
     ).dropna(subset=["cnpj", "valid_from"])
-    in_time = Window.partitionBy("cnpj").orderBy("valid_from")
-    return (
-        keep_first(rows, ["cnpj", "valid_from"], "row_id")
-        .withColumn("before", F.lag("profile").over(in_time))
-        .where(~F.col("profile").eqNullSafe(F.col("before")))
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .select("cnpj", "valid_from", "valid_to", "profile.*")
-    )
+    listed = materialized(keep_first(rows, ["cnpj", "valid_from"], "row_id").drop("row_id"))
+    look_back = look_back_for(listed, "cnpj")
+    compared = look_back(listed, "cnpj", ["valid_from"], before=Latest(F.col("profile")))
+    starts = compared.where(~F.col("profile").eqNullSafe(F.col("before"))).drop("before")
+    newest_first = [F.desc("valid_from")]
+    versions = look_back(starts, "cnpj", newest_first, valid_to=Latest(F.col("valid_from")))
+    return versions.select("cnpj", "valid_from", "valid_to", "profile.*")

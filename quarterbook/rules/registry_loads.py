@@ -5,28 +5,25 @@ table once per load, all loads are laid on timelines, one per tax id and one per
 load has been reduced to one row per key by then, so a timeline is no longer than the series.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.dedup import keep_first
+from quarterbook.operators.timelines import Latest, LookBack, Total, look_back_for
 from quarterbook.rules.registry import upsert_operators
 from quarterbook.rules.screening import accepted, screen_operators
 from quarterbook.schemas import OPERATORS, PROFILE
 from quarterbook.storage.workspace import discard, materialized
 
 _CLAIM = ("row_id", "published_at", "cnpj", "registro_ans")
+# Stored rows have no time, and so go first.
+_IN_TIME = ("published_at",)
 
 
-def _timeline(key: str, *ties: Column) -> WindowSpec:
-    """The rows of a key up to the one before the current. Stored rows have no time and go first."""
-    in_time = Window.partitionBy(key).orderBy(F.asc_nulls_first("published_at"), *ties)
-    return in_time.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _judge_again(claims: DataFrame) -> DataFrame:
+def _judge_again(claims: DataFrame, look_back: LookBack) -> DataFrame:
     """Judge each claim as if the present verdicts on all earlier ones were right."""
     stands = F.isnull("held_by")
-    before = F.last(F.when(stands, F.col("registro_ans")), ignorenulls=True).over(_timeline("cnpj"))
+    held = look_back(claims, "cnpj", _IN_TIME, before=Latest(F.when(stands, F.col("registro_ans"))))
     moves = ~F.col("registro_ans").eqNullSafe(F.col("before"))
 
     def event(registration: str, change: int, happens: Column) -> Column:
@@ -38,22 +35,24 @@ def _judge_again(claims: DataFrame) -> DataFrame:
         event("registro_ans", 1, stands & moves),
         event("before", -1, stands & moves),
     )
-    happened = claims.withColumn("before", before).select("*", F.inline(events))
-    # A load asks before it takes or frees anything.
-    so_far = _timeline("registration", F.abs("change"))
-    others = F.sum("change").over(so_far) - (~moves).cast("int")
-    holder = F.last(F.when(F.col("change") > 0, F.col("cnpj")), ignorenulls=True).over(so_far)
-    verdict = F.when(others > 0, holder)
+    happened = look_back(
+        held.select("*", F.inline(events)).dropna(subset="registration"),
+        "registration",
+        # A load asks before it takes or frees anything.
+        [*_IN_TIME, F.abs("change")],
+        holders=Total(F.col("change")),
+        holder=Latest(F.when(F.col("change") > 0, F.col("cnpj"))),
+    )
+    verdict = F.when(F.col("holders") > (~moves).cast("int"), F.col("holder"))
     return (
-        happened.dropna(subset="registration")
-        .withColumns({"held_by": verdict, "overturned": F.isnull(verdict) != stands})
+        happened.withColumns({"held_by": verdict, "overturned": F.isnull(verdict) != stands})
         .where(F.col("change") == 0)
         .select(*_CLAIM, "held_by", "overturned")
     )
 
 
-def _refusals(history: DataFrame) -> DataFrame:
-    """The ``row_id`` of each claim to a registration that another tax id, ``held_by``, has then.
+def _refusals(history: DataFrame, look_back: LookBack) -> DataFrame:
+    """Each claim to a registration that another tax id, ``held_by``, has at that time.
 
     A refusal leaves a tax id its old registration, which may bring about a later refusal. Judging
     is therefore repeated until no verdict changes. Each pass settles at least one more load, and
@@ -63,11 +62,11 @@ def _refusals(history: DataFrame) -> DataFrame:
     rivalry = claims.groupBy("registro_ans").agg(F.count_distinct("cnpj").alias("claimants"))
     rivals = claims.join(rivalry.where("claimants > 1"), "registro_ans", "left_semi").select("cnpj")
     open_claims = claims.join(rivals, "cnpj", "left_semi")
-    judged = materialized(_judge_again(open_claims.withColumn("held_by", F.lit(None))))
+    judged = materialized(_judge_again(open_claims.withColumn("held_by", F.lit(None)), look_back))
     while not judged.where("overturned").isEmpty():
-        earlier, judged = judged, materialized(_judge_again(judged))
+        earlier, judged = judged, materialized(_judge_again(judged, look_back))
         discard(earlier)
-    return judged.dropna(subset="held_by").select("row_id", "held_by")
+    return judged.dropna(subset="held_by").select("cnpj", "row_id", "held_by")
 
 
 def judge_loads(stored: DataFrame, editions: DataFrame) -> DataFrame:
@@ -85,15 +84,18 @@ def judge_loads(stored: DataFrame, editions: DataFrame) -> DataFrame:
     claims = keep_first(by_cnpj, ["published_at", "registro_ans"], "row_id")
     history = materialized(claims.unionByName(stored, allowMissingColumns=True))
 
+    look_back = look_back_for(history, "cnpj", "registro_ans")
     stands, profile = F.isnull("held_by"), F.struct(*PROFILE)
-    before = F.last(F.when(stands, profile), ignorenulls=True).over(_timeline("cnpj"))
     outcome = (
         F.when(~stands, "refused")
-        .when(F.isnull(before), "inserted")
-        .when(before == profile, "unchanged")
+        .when(F.isnull("before"), "inserted")
+        .when(F.col("before") == profile, "unchanged")
         .otherwise("updated")
     )
-    judged = history.join(_refusals(history), "row_id", "left").withColumn("outcome", outcome)
+    # Stored rows have no row id; without the tax id they would all go to one task.
+    settled = history.join(_refusals(history, look_back), ["cnpj", "row_id"], "left")
+    compared = look_back(settled, "cnpj", _IN_TIME, before=Latest(F.when(stands, profile)))
+    judged = compared.withColumn("outcome", outcome)
     dropped = F.when(F.isnull("reason"), "repeated").otherwise("unusable")
     verdicts = judged.select("row_id", "outcome", "held_by").dropna(subset="row_id")
     every_row = screened.join(verdicts, "row_id", "left")
