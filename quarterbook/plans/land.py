@@ -19,6 +19,7 @@ from quarterbook.sources.archive_files import extract_members, is_file
 from quarterbook.sources.archives import read_ledger_lines
 from quarterbook.sources.byte_ranges import RANGE_BYTES
 from quarterbook.sources.csv_files import CsvFiles
+from quarterbook.sources.deliveries import list_delivery
 from quarterbook.sources.folders import (
     LARGEST_HELD_BYTES,
     WHEREABOUTS,
@@ -75,8 +76,8 @@ def run_land_files(
 
     Files may be of any size. Filings of up to ``largest_held`` bytes are copied into their table.
     Larger ones are only named there and read in place, so they must stay where they are. CSV files
-    are read in ranges of ``range_bytes``, and ``<table>_per_file`` counts each one's records. If
-    any file can't be used, no table changes.
+    may come zipped. They are read in ranges of ``range_bytes``, and ``<table>_per_file`` counts
+    each one's records. If any file can't be used, no table changes.
     """
     filings = {
         "filing_archives": (archives, land_archives),
@@ -97,7 +98,7 @@ def run_land_files(
                 counts[name] = publish_parquet(rows, table, **BULKY_ROWS).count()
         for name, (path, columns) in csv_files.items():
             if path:
-                listed = list_files(Location(spark, path), skip_empty=True)
+                listed = list_delivery(Location(spark, path))
                 files = CsvFiles(listed, columns, range_bytes=range_bytes)
                 counts[name] = publish_parquet(files.records(), drafts / f"{name}.parquet").count()
                 publish_parquet(files.counts(), drafts / f"{name}_per_file")
