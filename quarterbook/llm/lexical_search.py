@@ -6,6 +6,7 @@ one task. A join on terms sends each block of queries the lists that it needs fr
 first. Their kth score is a floor for each query, which lets the search of the rest stop sooner.
 """
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -74,7 +75,7 @@ FROM scores WHERE score > 0 QUALIFY rank <= {TOP_DOCUMENTS}
 
 
 def _index_segments(
-    batches: Iterator[pa.RecordBatch], segment_bytes: int
+    batches: Iterator[pa.RecordBatch], segment_bytes: int, first_segment: int
 ) -> Iterator[pa.RecordBatch]:
     for number, segment in enumerate(in_segments(batches, segment_bytes)):
         # A document's number within its segment then settles ties as its id does.
@@ -97,19 +98,26 @@ def _index_segments(
             "lengths": [words.counts],
         }
         rows = pa.concat_tables([pa.table(lists), pa.table(listing)], promote_options="default")
-        name = np.full(len(rows), TaskContext.get().partitionId() << 32 | number)
+        name = np.full(len(rows), first_segment + (TaskContext.get().partitionId() << 32 | number))
         yield from rows.add_column(0, "segment", [name]).to_batches(max_chunksize=10_000)
 
 
-def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+def build_index(
+    docs: DataFrame, segment_bytes: int = SEGMENT_BYTES, first_segment: int | None = None
+) -> DataFrame:
     """An inverted index of all terms of all rows, made without a shuffle. Write it to reuse it.
 
     Each ``segment`` has one row per ``term``, with the packed ``postings`` of its ``n_docs``
     documents. One more row without a term lists the segment's ``doc_ids`` and their ``lengths``.
     Terms are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
+
+    The index of further documents may be appended to a written one, as weights and mean lengths are
+    worked out only in a search. Each call numbers its segments from a random 62-bit number to keep
+    them apart, unless it is given a ``first_segment``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return per_partition(texts, partial(_index_segments, segment_bytes=segment_bytes), _INDEX)
+    first = secrets.randbits(62) if first_segment is None else first_segment
+    index = partial(_index_segments, segment_bytes=segment_bytes, first_segment=first)
+    return per_partition(docs.select(F.col("doc_id").cast("bigint"), "text"), index, _INDEX)
 
 
 @dataclass(frozen=True)
@@ -131,6 +139,8 @@ class _Corpus:
         """The best documents of one segment for each query of one block."""
         is_list = rows["postings"].is_valid()
         listing, lists = rows.filter(rows["postings"].is_null()), rows.filter(is_list)
+        if len(listing) > 1:
+            raise ValueError(f"the index holds a segment {len(listing)} times")
         doc_ids = listing["doc_ids"][0].values
         entries = np.frombuffer(b"".join(lists["postings"].to_pylist()), _POSTING)
         terms = np.repeat(np.arange(len(lists)), as_numpy(lists["n_docs"]))
@@ -227,7 +237,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_DOCUMENTS)
     result.
     """
     return materialized_alone(
-        lambda: _rank(materialized(build_index(docs)), queries, k, BLOCK_TERMS)
+        lambda: _rank(materialized(build_index(docs, first_segment=0)), queries, k, BLOCK_TERMS)
     )
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from quarterbook.llm import lexical_search
 from quarterbook.llm.best_position import ImpactLists
@@ -99,6 +100,21 @@ def test_many_segments_and_blocks_with_odd_rows_and_copies_equal_brute_force(spa
     assert Counter(map(tuple, found.collect())) == brute_force(docs.collect(), items, 5)
 
 
+def test_an_index_that_was_added_to_ranks_like_one_of_all_its_documents(spark, output):
+    rows = [(n, prose(n % 25, 30)) for n in range(80)]
+    parts = documents(spark, rows[:40]), documents(spark, rows[40:])
+    for docs in parts:
+        lexical_search.build_index(docs).write.parquet(output.path, mode="append")
+    items = [(n, prose(n, 15)) for n in range(5)]
+    index, queries = spark.read.parquet(output.path), queries_of(spark, items)
+    found = lexical_search.search_index(index, queries, k=7)
+    expected = brute_force([row for docs in parts for row in docs.collect()], items, 7)
+    assert Counter(map(tuple, found.collect())) == expected
+
+    with pytest.raises(PythonException, match="holds a segment 2 times"):
+        lexical_search.search_index(index.union(index), queries)
+
+
 def test_more_short_texts_than_a_segment_can_number_are_all_found(spark):
     docs = spark.range(0, 70_000, 1, 1).selectExpr("id AS doc_id", "'w' || id AS text")
     found = lexical_search.rank_documents(docs, queries_of(spark, [(1, "w65535 w65536 w69999")]))
