@@ -6,7 +6,8 @@ that could reach the threshold are tiled, and only around the item's seeds. Toke
 runs of letters and digits.
 
 A seed that many different items share is stock wording, such as an instruction before every
-question. An item's *own* tokens are those in no such seed.
+question. An item's *own* tokens are those in no such seed. Items with the same stock seeds in the
+same places share a *formula*, which is joined once for all of them.
 """
 
 from collections.abc import Iterator
@@ -52,11 +53,7 @@ def _covered(starts: Column | str, min_match: int) -> Column:
 
 
 def _describe_items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """Each distinct ``item``, with its ``n_tokens``, ``stock_starts`` and ``telling`` seeds.
-
-    Stock wording would pair every document that has it with every item that has it, so the telling
-    seeds are the others. An item that has no other is found by its rarest.
-    """
+    """Each distinct ``item``, with its ``n_tokens``, ``own`` and ``stock`` seeds."""
 
     def seeds_of(texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
@@ -69,13 +66,12 @@ def _describe_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     places = hashed.select("item", "wording", F.posexplode("seeds").alias("start", "seed"))
     spread = materialized(places.groupBy("seed").agg(F.count_distinct("wording").alias("spread")))
     is_stock, entry = F.col("spread") > STOCK_ITEMS, F.struct("seed", "start")
-    own = F.collect_list(F.when(~is_stock, entry))
-    rarest = F.min_by(entry, F.struct("spread", "start"))
     described = lookup(places, spread, ["seed"], "inner").groupBy("item").agg(
         (F.count("*") + min_match - 1).alias("n_tokens"),
-        F.collect_list(F.when(is_stock, F.col("start"))).alias("stock_starts"),
-        F.when(F.size(own) > 0, own).otherwise(F.array(rarest)).alias("telling"),
+        F.collect_list(F.when(~is_stock, entry)).alias("own"),
+        F.sort_array(F.collect_list(F.when(is_stock, entry))).alias("stock"),
     )
+    described = described.withColumn("stock_starts", F.col("stock.start"))
     return hashed.select("item", "item_id", "text").join(described, "item")
 
 
@@ -111,7 +107,7 @@ def _tile_documents(
             for tokens in map(_tokens, (items.field("text"), docs["text"]))
         )
         seeded = [SeededText(text, min_match) for text in texts]
-        leaks, coverages, tilings = [], [], []
+        leaks, coverages, tilings, on_stock = [], [], [], []
         for number, stock_starts in enumerate(items.field("stock_starts").to_pylist()):
             item = item_tokens[number]
             tiles = seeded[owners[number]].tiles(item, stock_starts)
@@ -124,10 +120,11 @@ def _tile_documents(
                 is_telling = len(tiles) == 1 and is_tiled.all()
             else:
                 is_telling = own.sum() >= min_match and own.mean() >= min(min_coverage, 0.5)
-            if is_telling and is_tiled.mean() >= min_coverage:
+            if is_tiled.mean() >= min_coverage:
                 leaks.append(number)
                 coverages.append(is_tiled.mean())
                 tilings.append(tiles)
+                on_stock.append(not is_telling)
         if leaks:
             yield pa.record_batch(
                 {
@@ -135,17 +132,51 @@ def _tile_documents(
                     "item_id": items.field("item_id").take(leaks),
                     "coverage": coverages,
                     "tiles": pa.array(tilings, kind),
+                    "rests_on_stock": on_stock,
                 }
             )
 
 
+def _candidates(
+    docs: DataFrame, items: DataFrame, min_match: int, min_coverage: float
+) -> DataFrame:
+    """Each ``row_key`` and ``item`` whose shared seeds could cover enough of the item.
+
+    A pair that shares one of the item's own seeds is credited with all its stock wording. Any other
+    pair is found through the item's formula, whose items a document meets only if it holds enough
+    of that formula for the shortest of them.
+    """
+
+    def reaches(starts: Column | str) -> Column:
+        return _covered(starts, min_match) / F.col("n_tokens") >= min_coverage
+
+    def joined(pairs: DataFrame, keyed: DataFrame, *columns: str) -> DataFrame:
+        side = keyed.select("key", "n_tokens", *columns)
+        return lookup(pairs.select("row_key", "key", "starts"), side, ["key"], "inner")
+
+    singles = items.withColumn("key", F.col("item"))
+    members = items.where(reaches("stock_starts")).withColumn("key", F.xxhash64("stock"))
+    shortest = F.min("n_tokens").alias("n_tokens")
+    formulas = materialized(members.groupBy("key", "stock").agg(shortest))
+    index = materialized(
+        singles.select("key", F.inline("own")).union(formulas.select("key", F.inline("stock")))
+    )
+    shared = lookup(materialized(_sieved_seeds(docs, index, min_match)), index, ["seed"], "inner")
+    pairs = shared.groupBy("row_key", "key").agg(F.collect_set("start").alias("starts"))
+
+    by_own = joined(pairs, singles, "item", "stock_starts")
+    by_own = by_own.where(reaches(F.concat("starts", "stock_starts"))).select("row_key", "item")
+    if formulas.isEmpty():
+        return by_own
+    quoted = joined(pairs, formulas).where(reaches("starts"))
+    by_stock = joined(quoted, members, "item").where(reaches("starts"))
+    return by_own.union(by_stock.select("row_key", "item")).distinct()
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     items = materialized(_describe_items(benchmark, min_match))
-    index = materialized(items.select("item", F.inline("telling")))
-    shared = lookup(materialized(_sieved_seeds(docs, index, min_match)), index, ["seed"], "inner")
-    pairs = shared.groupBy("row_key", "item").agg(F.collect_set("start").alias("starts"))
-    most = _covered(F.concat("starts", "stock_starts"), min_match) / F.col("n_tokens")
-    candidates = lookup(pairs, items.drop("telling"), ["item"], "inner").where(most >= min_coverage)
+    pairs = materialized(_candidates(docs, items, min_match, min_coverage))
+    candidates = lookup(pairs, items.drop("n_tokens", "own", "stock"), ["item"], "inner")
     listed = F.collect_list(F.struct("item_id", "text", "stock_starts")).alias("items")
     per_document = side_table(materialized(candidates.groupBy("row_key").agg(listed)))
 
@@ -154,7 +185,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     returns = f"row_key {kinds['row_key']}, item_id {kinds['item_id']}, coverage double"
     kind = to_arrow_type(DataType.fromDDL(_TILES))
     tile = partial(_tile_documents, min_match=min_match, min_coverage=min_coverage, kind=kind)
-    return per_partition(both, tile, f"{returns}, tiles {_TILES}").distinct()
+    leaks = per_partition(both, tile, f"{returns}, tiles {_TILES}, rests_on_stock boolean")
+    return leaks.distinct()
 
 
 def find_leaks(
@@ -165,8 +197,10 @@ def find_leaks(
 ) -> DataFrame:
     """Each document and item where tiles cover ``min_coverage`` or more of the item's tokens.
 
-    Stock wording alone is no leak. The tiles must also cover that share, or else half, of the
-    item's own tokens, and ``min_match`` of them. An item with fewer counts only if it occurs whole.
+    Stock wording counts like any other: many questions may be about one passage. For a caller whose
+    stock wording is harmless, ``rests_on_stock`` marks the leaks to pass over. It is false if the
+    tiles also cover that share, or else half, of the item's own tokens, and ``min_match`` of them,
+    or if an item with fewer occurs whole.
 
     Returns the document's ``row_key``, the ``item_id``, the ``coverage`` and the ``tiles``, whose
     places count tokens. Repeated rows of either table count once, and null ids are ids like any

@@ -91,7 +91,28 @@ def test_an_instruction_alone_flags_nothing_but_a_dump_flags_every_item(spark):
     texts = [f"{prose(3)} {instruction} why {prose(4)}", "\n".join(text for _, text in items)]
     docs = documents(spark, enumerate([*texts, " ".join(words(100, 9)), prose(2, 7)]))
     leaks = decontamination.find_leaks(docs, benchmark(spark, items), 5, min_coverage=0.3)
-    assert dict(leaks.groupBy("row_key.doc_id").count().collect()) == {1: len(items), 2: 1, 3: 40}
+    telling = {1: len(items), 2: 1, 3: 40}
+    assert dict(leaks.groupBy("row_key.doc_id").count().collect()) == {0: 201, **telling}
+    unmarked = leaks.where("NOT rests_on_stock")
+    assert dict(unmarked.groupBy("row_key.doc_id").count().collect()) == telling
+
+
+def test_a_passage_that_many_items_share_leaks_each_item_that_it_covers_enough_of(spark):
+    passage = words(1, 16)
+    items = [passage + words(n, n % 20) for n in range(100, 140)]
+    items += [words(n, n % 5) + passage[n % 3 :] for n in range(200, 215)]
+    texts = [passage, passage[:9], passage[7:], passage[8:] + passage[:8], passage[:5], items[19]]
+    expected = [
+        (doc_id, item_id, coverage, tiles)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (tiles := plain_tiles(item, text, 4))
+        if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.5
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = decontamination.find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = leaks.select("row_key.doc_id", "item_id", "coverage", "tiles").collect()
+    assert len(expected) > 100 and sorted(found) == expected
 
 
 def test_exactly_the_sample_documents_with_an_item_are_flagged(spark, sample_dir):
