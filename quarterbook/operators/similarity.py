@@ -5,26 +5,35 @@ similar sets meet their first shared token within their first few, because each
 many tokens that the other lacks. So a set enters one *bucket* per early token, and is compared
 only with that bucket's members. The same argument holds for the second shared token, and so on,
 which lets a crowded bucket be split without losing a pair.
+
+Each split multiplies the entries, so only a bucket that is too large for one task is split by a
+shuffle. All others cross the network once, and are split further within their task.
 """
 
 from fractions import Fraction
-from functools import reduce
-from operator import add
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import divide_up
+from quarterbook.operators import bucket_pairs
 from quarterbook.operators.joins import lookup
-from quarterbook.operators.sizing import spread
+from quarterbook.operators.sizing import spread, task_count
 from quarterbook.storage.workspace import materialized, materialized_alone
 
-BUCKET_MEMBERS = 1_024
+# The most members of one bucket that a task takes, at a few hundred bytes each.
+BUCKET_MEMBERS = 1 << 17
+_TASK_ENTRIES = 1 << 19
 
 # 512 bits still tell sets of many hundred tokens apart.
 _BITMAP_WORDS = tuple(f"bits_{number}" for number in range(8))
 _MEMBER = ("id", "size", *_BITMAP_WORDS)
 
+# The task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(bucket_pairs)
+
 
 def _rarest_first(items: DataFrame, item: str, tokens: Column) -> DataFrame:
     """Each item with an ``id``, its ``tokens`` as sorted codes, their number, and their bitmap."""
@@ -50,23 +59,31 @@ def _rarest_first(items: DataFrame, item: str, tokens: Column) -> DataFrame:
 def _next_buckets(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Enter each set under every token that could be the next one it shares with a partner.
 
-    An entry's bucket stands for ``shared`` tokens, the last of which is at ``position``.
+    An entry's bucket stands for ``shared`` tokens, the last of which is at ``position``. The tokens
+    ``ahead`` of it are those by which a task can split that bucket further.
     """
     size = F.col("size")
     affordable_misses = size - divide_up(size * threshold.numerator, threshold.denominator)
     choices = (affordable_misses - (F.col("position") - F.col("shared")) + 1).cast("int")
-    options = F.slice("tokens", F.col("position") + 1, choices)
-    return entries.select("*", F.posexplode(options).alias("skipped", "token")).select(
+    reach = choices + bucket_pairs.SPLITS
+    # The same negative codes follow every set, so two that have run out of tokens stay together.
+    ends = F.sequence(F.lit(-1).cast("bigint"), -reach.cast("bigint"))
+    rest = F.concat(F.slice("tokens", F.col("position") + 1, reach), ends)
+    options = F.slice("rest", 1, F.least(choices, F.size("rest") - reach + 1))
+    ahead = F.slice("rest", F.col("skipped") + 2, reach - F.col("skipped") - 1)
+    with_rest = entries.withColumn("rest", rest)
+    return with_rest.select("*", F.posexplode(options).alias("skipped", "token")).select(
         *_MEMBER,
         F.col("bucket").alias("parent"),
         F.xxhash64("bucket", "token").alias("bucket"),
         (F.col("shared") + 1).alias("shared"),
         (F.col("position") + F.col("skipped") + 1).alias("position"),
+        ahead.alias("ahead"),
     )
 
 
 def _buckets(sets: DataFrame, threshold: Fraction, bucket_members: int) -> DataFrame:
-    """The entries of the final buckets, with their bucket's number of ``members``.
+    """The entries of the final buckets, with the number of ``members`` of those that are crowded.
 
     A crowded bucket is split for as long as that halves its comparisons. One that resists holds
     sets that really are alike.
@@ -76,11 +93,12 @@ def _buckets(sets: DataFrame, threshold: Fraction, bucket_members: int) -> DataF
     members = F.col("members").cast("double")
     while True:
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
-        sizes = materialized(sizes.where(members > 1))
-        sized = lookup(entries.drop("parent"), sizes, ["bucket"], "inner")
-        if sizes.where(members > bucket_members).isEmpty():
-            return reduce(DataFrame.unionByName, final, sized)
+        sizes = materialized(sizes.where(members > bucket_members))
+        if sizes.isEmpty():
+            roomy = entries.drop("parent").withColumn("members", F.lit(None).cast("bigint"))
+            return reduce(DataFrame.unionByName, final, roomy)
 
+        sized = lookup(entries.drop("parent"), sizes, ["bucket"], "left")
         crowded = sized.where(members > bucket_members).join(sets.select("id", "tokens"), "id")
         children = materialized(_next_buckets(crowded, threshold))
         worth_splitting = materialized(
@@ -99,39 +117,21 @@ def _buckets(sets: DataFrame, threshold: Fraction, bucket_members: int) -> DataF
 def _candidates(entries: DataFrame, threshold: Fraction, bucket_members: int) -> DataFrame:
     """The id pairs that share a bucket and that neither positions nor bitmaps rule out.
 
-    A bucket that is still crowded is cut into tiles, and each pair of tiles is a join key of its
-    own, so no task compares more than about ``bucket_members`` squared entries for one key.
+    A bucket that is still crowded is cut into tiles, and each pair of tiles is a key of its own, so
+    no task holds more than about twice ``bucket_members`` entries for one key.
     """
-    tiles = divide_up("members", bucket_members)
-    # The optimizer can't see how far the entries have multiplied, and might broadcast them.
-    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)).hint("merge")
-    first = tiled.withColumn("other", F.explode(F.sequence("tile", tiles - 1))).alias("a")
-    second = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), "tile"))).alias("b")
-
-    def a(name: str) -> Column:
-        return F.col(f"a.{name}")
-
-    def b(name: str) -> Column:
-        return F.col(f"b.{name}")
-
-    sizes = a("size") + b("size")
-    needed = divide_up(sizes * threshold.numerator, threshold.numerator + threshold.denominator)
-    possible = a("shared") + F.least(a("size") - a("position"), b("size") - b("position"))
-    # Every bit on which the bitmaps differ stands for a token that only one of the sets has.
-    unshared = reduce(add, (F.bit_count(a(word).bitwiseXOR(b(word))) for word in _BITMAP_WORDS))
-    return (
-        first.join(
-            second,
-            (a("bucket") == b("bucket"))
-            & (a("tile") == b("other"))
-            & (a("other") == b("tile"))
-            & ((a("tile") < b("tile")) | (a("id") < b("id")))
-            & (unshared <= sizes - 2 * needed)
-            & (possible >= needed),
-        )
-        .select(F.least(a("id"), b("id")).alias("id_a"), F.greatest(a("id"), b("id")).alias("id_b"))
-        .distinct()
+    tiles = divide_up(F.coalesce("members", F.lit(1)), bucket_members)
+    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    keyed = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))).select(
+        F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other")).alias("key"),
+        *("tile", "other", "id", "size", "ahead"),
+        (F.col("position") - F.col("shared")).alias("misses"),
+        F.array(*_BITMAP_WORDS).alias("bits"),
     )
+    dealt = keyed.repartition(task_count(keyed, keyed.count(), _TASK_ENTRIES), "key")
+    search = partial(bucket_pairs.candidate_pairs, threshold=threshold)
+    pairs = dealt.sortWithinPartitions("key").mapInArrow(search, "id_a bigint, id_b bigint")
+    return pairs.where(F.col("id_a") != F.col("id_b")).distinct()
 
 
 def similar_pairs(

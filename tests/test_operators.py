@@ -16,6 +16,7 @@ from quarterbook.operators.quantiles import lower_medians
 from quarterbook.operators.sampling import stratified_sample
 from quarterbook.operators.similarity import similar_pairs
 from quarterbook.operators.substrings import find_needles
+from tests.helpers import executed_plans
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -155,3 +156,22 @@ def test_splitting_and_tiling_buckets_loses_no_similar_pair(spark, at_least, buc
     scored = ((a, b, len({*a} & {*b}) / len({*a, *b})) for a, b in combinations(items, 2))
     expected = [pair for pair in scored if pair[2] >= at_least]
     assert sorted(similar_pairs(table, tokens, at_least, bucket_members).collect()) == expected
+
+
+def test_buckets_that_fit_a_task_are_split_without_further_shuffles(spark):
+    draw, alphabet = random.Random(5), "abcdefghijklmnopqrstuvwx"
+    items = sorted({"".join(draw.sample(alphabet, draw.randint(2, 11))) for _ in range(6_000)})
+    tokens, steps = F.regexp_extract_all("item", F.lit("."), 0), []
+    for some in (items[:50], items):
+        with executed_plans(spark) as plans:
+            table = spark.createDataFrame(zip(some), "item string")
+            found = similar_pairs(table, tokens, 0.8).collect()
+        steps.append(len(plans))
+
+    masks = [(item, sum(1 << alphabet.index(letter) for letter in item)) for item in items]
+    expected = [
+        (a, b, similarity)
+        for (a, x), (b, y) in combinations(masks, 2)
+        if (similarity := (x & y).bit_count() / (x | y).bit_count()) >= 0.8
+    ]
+    assert sorted(found) == expected and steps[0] == steps[1]
