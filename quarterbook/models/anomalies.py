@@ -17,6 +17,7 @@ from quarterbook.functions.text import cleaned, empty_if_null, registration_key
 from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_serial
+from quarterbook.operators.sizing import dealt, fits_broadcast, tasks_for_rows
 from quarterbook.rules.ledger import FILING, trial_balances
 from quarterbook.rules.quarters import with_named_quarter
 from quarterbook.schemas import QUARTER
@@ -52,7 +53,7 @@ def _categories(registry: DataFrame) -> DataFrame:
     return keep_first(rows.dropna(subset="reg_ans"), ["reg_ans"], "row_id").drop("row_id")
 
 
-def _describe_filings(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _describe_filings(ledger: DataFrame, tasks: int | None) -> tuple[DataFrame, DataFrame]:
     """The trial balances, and per filing its ``size`` and its missing and unreadable shares."""
     balances = checkpointed(trial_balances(ledger).drop("line_id"))
     level = _signed_log("closing")
@@ -62,7 +63,7 @@ def _describe_filings(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.count("*").alias("filings"),
         )
     )
-    described = lookup(balances, chart, _SEASONAL_ACCOUNT, "inner")
+    described = dealt(lookup(balances, chart, _SEASONAL_ACCOUNT, "inner", tasks), tasks, *FILING)
     # A filing's size is how far its accounts typically exceed their usual levels.
     filings = materialized(
         described.groupBy(*FILING).agg(
@@ -94,18 +95,21 @@ def _measure_wholes(ledger: DataFrame, filings: DataFrame) -> DataFrame:
 
 def measure_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """One ``value`` per filing, account and ``measure``, with the filer's category."""
-    balances, filings = _describe_filings(ledger)
+    tasks, categories = tasks_for_rows(ledger), materialized(_categories(registry))
+    balances, filings = _describe_filings(ledger, tasks)
     level = _signed_log("closing")
-    sized = lookup(balances, filings.select(*FILING, "size"), FILING, "inner").withColumns(
+    profiles = materialized(filings.select(*FILING, "size").join(categories, "reg_ans", "left"))
+    sized = lookup(balances, profiles, FILING, "inner", tasks).withColumns(
         {
             "proportion": level - F.col("size"),
             "movement": F.when(F.col("opening") != 0, level - _signed_log("opening")),
         }
     )
-    lines = sized.unpivot([*FILING, "account"], list(LINE_MEASURES), "measure", "value")
-    measured = lines.unionByName(_measure_wholes(ledger, filings)).dropna(subset="value")
-    categorized = measured.join(materialized(_categories(registry)), "reg_ans", "left")
-    return checkpointed(categorized.withColumn("modalidade", empty_if_null("modalidade")))
+    identity = [*FILING, "account", "modalidade"]
+    lines = sized.unpivot(identity, list(LINE_MEASURES), "measure", "value")
+    wholes = _measure_wholes(ledger, filings).join(categories, "reg_ans", "left")
+    measured = lines.select(*wholes.columns).union(wholes).dropna(subset="value")
+    return checkpointed(measured.withColumn("modalidade", empty_if_null("modalidade")))
 
 
 def learn_norms(measured: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def score_filings(measured: DataFrame, norms: DataFrame) -> DataFrame:
     Its square is the mean squared deviation of the lines, plus those of the filing as a whole.
     ``top_account``, ``top_measure`` and ``top_deviation`` tell an auditor where to look first.
     """
-    deviation = (F.col("value") - F.col("usual")) / F.col("spread")
+    distance, deviation = (F.col("value") - F.col("usual")) / F.col("spread"), F.col("deviation")
     is_whole = F.col("measure").isin(*FILING_MEASURES)
     of_lines = F.zeroifnull(F.avg(F.when(~is_whole, deviation * deviation)))
     of_whole = F.sum(F.when(is_whole, deviation * deviation))
@@ -138,8 +142,11 @@ def score_filings(measured: DataFrame, norms: DataFrame) -> DataFrame:
         F.col("measure").alias("top_measure"),
         F.round(deviation, 4).alias("top_deviation"),
     )
+    # A broadcast leaves each filing's measures together, so they needn't be dealt out again.
+    tasks = None if fits_broadcast(norms) else tasks_for_rows(measured)
+    compared = lookup(measured, norms, _PEERS, "inner", tasks).withColumn("deviation", distance)
     scores = (
-        lookup(measured, norms, _PEERS, "inner")
+        dealt(compared.drop("value", "usual", "spread"), tasks, *FILING)
         .groupBy(*FILING, "modalidade")
         .agg(
             F.count_if(F.col("measure") == "proportion").alias("account_count"),

@@ -7,6 +7,7 @@ from quarterbook.functions.numbers import parse_amount
 from quarterbook.functions.text import cleaned, registration_key, trimmed
 from quarterbook.operators.dedup import keep_first
 from quarterbook.operators.projection import computed_once
+from quarterbook.operators.sizing import dealt, tasks_for_rows
 from quarterbook.rules.quarters import with_named_quarter
 from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 
@@ -51,4 +52,5 @@ def account_lines(ledger: DataFrame) -> DataFrame:
 
 def trial_balances(ledger: DataFrame) -> DataFrame:
     """One line per filing and account: the first, whatever its balances."""
-    return keep_first(account_lines(ledger), [*FILING, "account"], "line_id")
+    keys = [*FILING, "account"]
+    return keep_first(dealt(account_lines(ledger), tasks_for_rows(ledger), *keys), keys, "line_id")

@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
-from quarterbook.models import forecast
+from quarterbook.models import anomalies, forecast
 from quarterbook.models.account_codes import AccountModel, run_recover_account_codes
 from quarterbook.models.anomalies import run_score_filing_anomalies
 from quarterbook.models.categories import category_examples, run_classify_operator_category
 from quarterbook.models.imputation import run_impute_missing_quarters
 from quarterbook.models.peer_groups import cluster_operators, run_cluster_operators
 from quarterbook.models.token_classifier import TokenClassifier
+from quarterbook.operators import sizing
 from quarterbook.rules.sql import QUARTER_TOTALS
 from quarterbook.rules.totals import latest_index, quarter_totals
 from quarterbook.sources.tables import read_table
@@ -271,3 +272,23 @@ def test_every_filing_gets_one_finite_anomaly_score(spark, awkward_dir):
     assert len({(row.reg_ans, row.ano, row.trimestre) for row in ranked}) == len(ranked) > 100
     scores = [row.score for row in ranked]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_long_ledger_takes_more_tasks_and_scores_the_same(spark, tmp_path, monkeypatch):
+    draw = random.Random(3)
+    lines = [
+        {"line_id": at, "archive_path": "2025/1T2025.zip", "reg_ans": str(filer)}
+        | {"cd_conta_contabil": str(account % 19), "vl_saldo_final": str(draw.randrange(10**6))}
+        for at, (filer, account) in enumerate(product(range(1, 151), range(20)))
+    ]
+    data_dir = write_tables(tmp_path, ledger_lines=lines, registry_rows=[])
+    expected = sorted(run_score_filing_anomalies(spark, data_dir).collect())
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 150)
+    tables = (read_table(spark, data_dir, name) for name in ("ledger_lines", "registry_rows"))
+    measured = anomalies.measure_filings(*tables)
+    rows_per_task = Counter(measured.selectExpr("spark_partition_id()").collect())
+    assert max(rows_per_task.values()) < 400
+    scores = anomalies.score_filings(measured, anomalies.learn_norms(measured))
+    assert sorted(scores.collect()) == expected
