Find sub-accounts after one shuffle in account_rollup_check

Symptom: account_rollup_check shuffled about 15 times the bytes of the ledger that it read.
Evidence: On 4.6 million lines it wrote and read 799 MB of shuffle. Only 114 MB served to drop repeated lines; the rest moved accounts and their prefixes through two joins and three groupings, each on another key.
Fix: Deal the distinct accounts once by filing and first character, which parents and children share, and find the children in one sorted pass there. Code lengths are kept per quarter, so the calendar bounds their broadcast, and the number of tasks follows the number of prefixes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1410 -> 996 s, shuffle 8.88 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 6305 -> 4473 s, shuffle 54.83 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1206 -> 852 s, shuffle 7.29 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -8,10 +8,11 @@ from quarterbook.functions.periods import parse_date, quarter_or_zero
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
+from quarterbook.operators.sizing import TASK_ROWS, dealt, task_count
 from quarterbook.rules.ledger import FILING, trial_balances
 from quarterbook.schemas import AMOUNT, QUARTER, TOTAL
 from quarterbook.sources.tables import read_table
-from quarterbook.storage.workspace import checkpointed
+from quarterbook.storage.workspace import checkpointed, materialized
 
 
 def ledger_date_audit(ledger: DataFrame) -> DataFrame:
@@ -67,30 +68,52 @@ def balance_continuity(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _listed_under_prefixes(accounts: DataFrame) -> DataFrame:
+    """Each account once per ``prefix`` that may be a filed code, its own code included.
+
+    Related codes share their first character, the ``root``. The accounts are dealt by filing and
+    root before they are multiplied, so that nothing done per prefix needs another shuffle.
+    """
+    length, root = F.length("account"), F.substring("account", 1, 1)
+    # Only a prefix as long as one of the quarter's codes can be such a code.
+    quarters = materialized(
+        accounts.groupBy(*QUARTER).agg(
+            F.collect_set(length).alias("width"), F.sum(length).alias("prefix_count")
+        )
+    )
+    tasks = task_count(accounts, quarters.agg(F.sum("prefix_count")).first()[0] or 0, TASK_ROWS)
+    by_root = dealt(accounts, tasks, *FILING, root)
+    return (
+        lookup(by_root, quarters.drop("prefix_count"), QUARTER, "inner")
+        .withColumn("width", F.explode("width"))
+        .where(F.col("width") <= length)
+        .withColumns({"root": root, "prefix": F.left("account", "width")})
+    )
+
+
 def account_rollup_check(ledger: DataFrame) -> DataFrame:
     """Accounts whose closing balance isn't the sum of their direct sub-accounts' in that filing.
 
-    An account's parent is the longest other filed code that it starts with. Each account looks up
-    its own prefixes by an equi-join, so a filing's accounts are never paired with each other.
+    An account's parent is the longest other filed code that it starts with. So of the accounts
+    listed under a filed code, its children are those that start with no other one of them. One
+    pass in the order of the codes finds them, and never pairs a filing's accounts with each other.
     """
-    key = [*FILING, "account"]
     closing = F.coalesce("closing", F.lit(0)).cast(AMOUNT).alias("closing")
-    accounts = checkpointed(trial_balances(ledger).select(*key, closing))
-    # Only a prefix as long as one of the filing's own codes can be such a code.
-    widths = accounts.groupBy(*FILING).agg(F.collect_set(F.length("account")).alias("width"))
-    with_parent = (
-        lookup(accounts, widths, FILING, "inner")
-        .withColumnsRenamed({"account": "child", "closing": "child_closing"})
-        .withColumn("width", F.explode("width"))
-        .where(F.col("width") < F.length("child"))
-        .withColumn("account", F.left("child", "width"))
-        .join(accounts, key)
-        .groupBy(*FILING, "child", "child_closing")
-        .agg(F.max("width").alias("width"), F.max_by("closing", "width").alias("closing"))
-    )
+    accounts = checkpointed(trial_balances(ledger).select(*FILING, "account", closing))
+    same_prefix = Window.partitionBy(*FILING, "root", "prefix")
+    earlier = same_prefix.orderBy("account").rowsBetween(Window.unboundedPreceding, -1)
+    is_below = F.col("account") != F.col("prefix")
+    # In hex, exactly the codes that start with a code sort between that code and its end.
+    code, end = F.hex("account"), F.concat(F.hex("account"), F.lit("Z"))
+    child_closing = F.when(is_below, F.col("closing"))
+    children = {"children_total": F.sum(child_closing), "child_count": F.count(child_closing)}
     return (
-        with_parent.groupBy(*FILING, F.left("child", "width").alias("account"), "closing")
-        .agg(F.sum("child_closing").alias("children_total"), F.count("*").alias("child_count"))
+        _listed_under_prefixes(accounts)
+        .withColumn("nested_until", F.max(F.when(is_below, end)).over(earlier))
+        .where(F.isnull("nested_until") | (code > F.col("nested_until")))
+        .withColumns({name: total.over(same_prefix) for name, total in children.items()})
+        .where(~is_below)
+        .select(*FILING, "account", "closing", *children)
         .withColumn("difference", (F.col("closing") - F.col("children_total")).cast(TOTAL))
         .where(F.col("difference") != 0)
     )

@@ -1,6 +1,6 @@
 """Choices of plan that depend on how large a table is. None of them changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_ROWS = 500_000
@@ -85,6 +85,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, F.xxhash64(key))
 
 
-def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+def dealt(rows: DataFrame, tasks: int | None, *keys: Column | str) -> DataFrame:
     """The rows dealt by ``keys`` to exactly so many tasks. Without a number, Spark decides."""
     return rows if tasks is None else rows.repartition(tasks, *keys)
