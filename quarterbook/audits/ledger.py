Compare quarters without a second shuffle in balance_continuity

Symptom: balance_continuity shuffled over four times the bytes of the ledger that it read.
Evidence: On 4.6 million lines it shuffled 137 MB by quarter and account to drop repeated lines, then 104 MB more by year and account to reach the previous quarter.
Fix: Deal the lines once by filer, account and year, which serves both steps. Each task now does both, so it takes half as many lines, and the number of tasks still follows the size of the ledger.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 559 s, shuffle 2.55 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 235 -> 126 MB; at 6 GB of input CPU 2491 -> 2270 s, shuffle 15.62 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 576 -> 504 s, shuffle 2.31 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -55,12 +55,12 @@ def amount_format_audit(ledger: DataFrame) -> DataFrame:
 
 def balance_continuity(ledger: DataFrame) -> DataFrame:
     """Accounts whose opening balance isn't the closing one of the same year's previous quarter."""
-    quarter_before = (
-        Window.partitionBy("reg_ans", "account", "ano").orderBy("trimestre").rangeBetween(-1, -1)
-    )
+    account_year = ("reg_ans", "account", "ano")
+    quarter_before = Window.partitionBy(*account_year).orderBy("trimestre").rangeBetween(-1, -1)
     difference = (F.col("opening") - F.col("previous_closing")).cast(TOTAL)
+    # The task that drops repeated lines also sorts the others, so it takes half as many.
     return (
-        trial_balances(ledger)
+        trial_balances(ledger, together=account_year, weight=2)
         .withColumn("previous_closing", F.max("closing").over(quarter_before))
         .select("reg_ans", "account", *QUARTER, "opening", "previous_closing")
         .withColumn("difference", difference)

@@ -31,13 +31,13 @@ def task_count(rows: DataFrame, total: int, share: int) -> int:
     return max(-(-total // share), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def tasks_for_rows(rows: DataFrame) -> int | None:
+def tasks_for_rows(rows: DataFrame, weight: int = 1) -> int | None:
     """How many tasks hold a table at :data:`TASK_ROWS` each; none are asked for if one does.
 
     Spark sizes tasks by compressed bytes, which narrow rows exceed many times over once they lie
-    in a sort or a hash table.
+    in a sort or a hash table. Each row counts ``weight`` times.
     """
-    count = rows.count()
+    count = rows.count() * weight
     return task_count(rows, count, TASK_ROWS) if count > TASK_ROWS else None
 
 

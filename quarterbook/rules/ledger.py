@@ -1,5 +1,7 @@
 """Reading ledger lines: the quarter, filer, account and balances of each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from quarterbook.schemas import CLAIMS_ACCOUNT, QUARTER
 FILING = ("reg_ans", *QUARTER)
 """The columns that identify one filer's trial balance of one quarter."""
 
+FILED_ACCOUNT = (*FILING, "account")
+"""The columns that identify one line of a trial balance."""
+
 
 def is_account(account: str) -> Column:
     """Whether a line is of exactly this account, and not of a sub-account that it already sums."""
@@ -50,7 +55,14 @@ def account_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
-def trial_balances(ledger: DataFrame) -> DataFrame:
-    """One line per filing and account: the first, whatever its balances."""
-    keys = [*FILING, "account"]
-    return keep_first(dealt(account_lines(ledger), tasks_for_rows(ledger), *keys), keys, "line_id")
+def trial_balances(
+    ledger: DataFrame, together: Sequence[str] = FILED_ACCOUNT, weight: int = 1
+) -> DataFrame:
+    """One line per filing and account: the first, whatever its balances.
+
+    A large ledger is dealt by ``together``, which is all or part of that key. A caller that then
+    groups by those columns needs no shuffle of its own. Its work runs in the same tasks, and a
+    ``weight`` above 1 makes room for it with so many times the tasks.
+    """
+    lines = dealt(account_lines(ledger), tasks_for_rows(ledger, weight), *together)
+    return keep_first(lines, FILED_ACCOUNT, "line_id")

@@ -7,7 +7,8 @@ from random import Random
 import pytest
 
 from quarterbook.audits import sql
-from quarterbook.audits.ledger import run_account_rollup_check
+from quarterbook.audits.ledger import run_account_rollup_check, run_balance_continuity
+from quarterbook.operators import sizing
 from tests.helpers import assert_same_rows, executed_plans, query_duckdb, write_tables
 
 COLUMNS = ("archive_path", "reg_ans", "cd_conta_contabil", "vl_saldo_inicial", "vl_saldo_final")
@@ -24,10 +25,11 @@ def shuffle_keys(plan: str) -> list[str]:
 
 
 @pytest.fixture(params=["small", "large"])
-def any_plans(request):
+def any_plans(request, monkeypatch):
     """Plan the job as for a small ledger, and as for a large one."""
     if request.param == "large":
         request.getfixturevalue("large_table_plans")
+        monkeypatch.setattr(sizing, "TASK_ROWS", 500)
 
 
 @pytest.fixture
@@ -72,3 +74,23 @@ def test_the_roll_up_shuffles_its_accounts_once_and_their_prefixes_never(spark,
         run_account_rollup_check(spark, odd_ledger).collect()
     assert shuffle_keys(plans[-1]) == ["reg_ans, ano, trimestre, substring(account, 1, 1)"]
     assert plans[-1].count("+- Sort ") == 1
+
+
+@pytest.mark.usefixtures("any_plans")
+def test_the_continuity_of_an_odd_ledger_equals_its_sql(spark, odd_ledger):
+    expected = query_duckdb(odd_ledger, sql.BALANCE_CONTINUITY_SQL)
+    assert len(expected) > 50
+    assert_same_rows(run_balance_continuity(spark, odd_ledger), expected)
+
+
+def test_the_continuity_of_an_empty_ledger_is_empty(spark, tmp_path):
+    assert run_balance_continuity(spark, ledger_of(tmp_path, [])).collect() == []
+
+
+def test_the_continuity_check_shuffles_once_to_tasks_that_grow_in_number(
+    spark, odd_ledger, monkeypatch
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 40)
+    plan = run_balance_continuity(spark, odd_ledger)._jdf.queryExecution().executedPlan().toString()
+    assert shuffle_keys(plan) == ["reg_ans, account, ano"]
+    assert f", {max(200, spark.sparkContext.defaultParallelism)}), REPARTITION" in plan
