Score documents on the query's own terms in ranked search

Symptom: op12 (rank_documents) took 252 CPU seconds a GB, 172 of them in Python.
Evidence: The search stage took 57 of 131 task seconds. In a profile of one segment, two thirds of the search went into scoring, which walked a document's entries for every query of the block and then discarded most of them.
Fix: The Best Position Algorithm makes the same accesses and stops at the same point, but looks up common terms in a table per segment, adds up the query's short lists once, and marks documents as seen instead of each of their positions.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 326 -> 320 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1253 -> 999 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.65 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 304 -> 287 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,12 +7,15 @@ accesses go on from there, so no position is read twice, and no unseen document
 the impacts that follow the best positions.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 # Direct accesses per list in the first step. Each step makes half as many again.
 _FIRST_STEP = 4
+# A term is common if one in so many documents has it, which bounds their table's cells per entry.
+_COMMON_SHARE = 8
 
 
 class Found(NamedTuple):
@@ -23,15 +26,15 @@ class Found(NamedTuple):
     n_scored: int
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges in turn, and where among them each range begins."""
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges in turn."""
     sizes = stops - starts
-    firsts = np.cumsum(sizes) - sizes
-    return np.repeat(starts - firsts, sizes) + np.arange(sizes.sum()), firsts
+    numbers = (stops - sizes.cumsum()).repeat(sizes)
+    return numbers + np.arange(len(numbers))
 
 
 class ImpactLists:
-    """Per term, its documents by falling impact; per document, its positions in those lists.
+    """Per term, its documents by falling impact; for a common term, also each document's impact.
 
     Built from one entry per term and document. Both are numbered from 0, and no term is skipped.
     """
@@ -39,30 +42,33 @@ class ImpactLists:
     def __init__(self, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
         by_impact = np.argsort(terms * (int(impacts.max()) + 1) - impacts)
         self._docs, self._impacts = docs[by_impact], impacts[by_impact]
-        self._list_bounds = np.r_[0, np.cumsum(np.bincount(terms))]
-        self._positions = np.argsort(self._docs, kind="stable")
-        self._terms = terms[by_impact][self._positions]
-        self._doc_bounds = np.r_[0, np.cumsum(np.bincount(docs))]
-        # A position is seen if it bears the current search's number, so none needs clearing.
-        self._seen_in, self._search = np.zeros(len(docs), np.int32), 0
-
-    def _score(self, docs: np.ndarray, weight_of: np.ndarray) -> np.ndarray:
-        """Random access: the documents' whole scores. Marks their positions as seen."""
-        entries, firsts = _ranges(self._doc_bounds[docs], self._doc_bounds[docs + 1])
-        weights = weight_of[self._terms[entries]]
-        asked = np.flatnonzero(weights > 0)
-        positions = self._positions[entries[asked]]
-        self._seen_in[positions] = self._search
-        parts = weights[asked] * self._impacts[positions]
-        return np.add.reduceat(parts, np.searchsorted(asked, firsts))
-
-    def _skip_seen(self, heads: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sizes, self._n_docs = np.bincount(terms), int(docs.max()) + 1
+        self._list_bounds = np.r_[0, np.cumsum(sizes)]
+        self._is_common = sizes * _COMMON_SHARE >= self._n_docs
+        self._row_of = np.cumsum(self._is_common) - 1
+        self._common = np.zeros((self._row_of[-1] + 1, self._n_docs), impacts.dtype)
+        common = self._is_common[terms]
+        self._common[self._row_of[terms[common]], docs[common]] = impacts[common]
+
+    def _scorer(self, terms: np.ndarray, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Random access: a function that gives documents' whole scores for one query.
+
+        Common terms are looked up per document. The short lists of the others are added up once.
+        """
+        common = self._is_common[terms]
+        rows, row_weights = self._row_of[terms[common], None], weights[common]
+        starts, stops = self._list_bounds[terms[~common]], self._list_bounds[terms[~common] + 1]
+        positions, rare_part = _ranges(starts, stops), np.zeros(self._n_docs, np.int64)
+        parts = weights[~common].repeat(stops - starts) * self._impacts[positions]
+        np.add.at(rare_part, self._docs[positions], parts)
+        return lambda docs: rare_part[docs] + row_weights @ self._common[rows, docs]
+
+    def _skip_seen(self, heads: np.ndarray, ends: np.ndarray, unseen: np.ndarray) -> np.ndarray:
         """Move each list's head to its first unseen position, just after its best position."""
         heads, moving, reach = heads.copy(), np.arange(len(heads)), 16
         while len(moving):
             ahead = heads[moving, None] + np.arange(reach)
-            unseen = self._seen_in.take(ahead, mode="clip") != self._search
-            stops = unseen | (ahead >= ends[moving, None])
+            stops = unseen.take(self._docs.take(ahead, mode="clip")) | (ahead >= ends[moving, None])
             arrived = stops.any(axis=1)
             heads[moving] += np.where(arrived, stops.argmax(axis=1), reach)
             moving, reach = moving[~arrived], reach * 4
@@ -74,25 +80,24 @@ class ImpactLists:
         Weights are above 0. The search stops only once the threshold is strictly below the kth
         score, as an unseen document that merely equals it could still win the tie.
         """
-        self._search += 1
-        weight_of = np.zeros(len(self._list_bounds), np.int64)
-        weight_of[terms] = weights
+        score, unseen = self._scorer(terms, weights), np.ones(self._n_docs, bool)
         heads, ends = self._list_bounds[terms], self._list_bounds[terms + 1]
         docs, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         step, n_scored = _FIRST_STEP, 0
         while len(heads) and weights @ self._impacts[heads] >= floor:
             stops = np.minimum(heads + step, ends)
-            positions, _ = _ranges(heads, stops)
-            unseen = positions[self._seen_in[positions] != self._search]
-            new = np.flatnonzero(np.bincount(self._docs[unseen]))
-            docs = np.concatenate([docs, new])
-            scores = np.concatenate([scores, self._score(new, weight_of)])
+            met = np.zeros(self._n_docs, bool)
+            met[self._docs[_ranges(heads, stops)]] = True
+            new = np.flatnonzero(met & unseen)
+            unseen[new] = False
+            docs, scores = np.concatenate([docs, new]), np.concatenate([scores, score(new)])
             fit = np.flatnonzero(scores >= floor)
             best = fit[np.lexsort((docs[fit], -scores[fit]))[:k]]
             docs, scores = docs[best], scores[best]
             if len(docs) == k:
                 floor = scores[-1]
-            heads = self._skip_seen(stops, ends)
-            heads, ends, weights = (values[heads < ends] for values in (heads, ends, weights))
+            heads = self._skip_seen(stops, ends, unseen)
+            unfinished = heads < ends
+            heads, ends, weights = heads[unfinished], ends[unfinished], weights[unfinished]
             step, n_scored = step + step // 2, n_scored + len(new)
         return Found(docs, scores, n_scored)

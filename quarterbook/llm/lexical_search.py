@@ -128,12 +128,12 @@ class _Corpus:
     n_terms: int
 
     def impacts(self, lengths: list[int], entries: np.ndarray) -> np.ndarray:
-        """What each posting adds to a score, per unit of its term's weight."""
+        """What each posting adds to a score, per unit of its term's weight: under a million."""
         # Python's integers, since a length times the number of documents may pass 64 bits.
         norms = [100 - B_PERCENT + B_PERCENT * n * self.n_docs // self.n_terms for n in lengths]
         counts = entries["count"].astype(np.int64)
         damping = K1_TENTHS * np.array(norms, np.int64)[entries["doc"]]
-        return IMPACT_SCALE * counts // (1000 * counts + damping)
+        return (IMPACT_SCALE * counts // (1000 * counts + damping)).astype(np.int32)
 
     def search_segment(self, rows: pa.Table, k: int) -> pa.Table:
         """The best documents of one segment for each query of one block."""

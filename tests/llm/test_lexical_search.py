@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -85,6 +86,32 @@ def test_a_threshold_that_equals_the_kth_score_does_not_stop_the_search():
     assert (found.docs.tolist(), found.n_scored) == ([0, 1], 5_000)
 
 
+@pytest.mark.parametrize("asked", [range(3), range(40, 60), range(0, 60, 3)])
+def test_common_terms_rare_terms_and_both_together_score_like_adding_up_all_lists(asked):
+    draw, asked = np.random.default_rng(1), np.array(asked)
+    holds = draw.random((60, 3_000)) < 1 / np.arange(1, 61)[:, None]
+    matrix = (draw.integers(1, 10**6, holds.shape) * holds).astype(np.int32)
+    weights = draw.integers(1, 30_000, len(asked))
+    scores = weights @ matrix[asked]
+    found = lists_of(matrix).top(asked, weights, 20)
+    assert found.docs.tolist() == np.argsort(-scores, kind="stable")[:20].tolist()
+    assert found.scores.tolist() == scores[found.docs].tolist()
+    assert found.n_scored < np.count_nonzero(scores)
+
+
+def test_scoring_a_document_does_not_gather_the_terms_of_other_queries():
+    def bytes_to_search(n_terms):
+        index = lists_of(np.ones((n_terms, 2_000), np.int64))
+        tracemalloc.start()
+        try:
+            assert index.top(np.arange(1), np.ones(1, np.int64), 2).n_scored == 2_000
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert bytes_to_search(300) < 2 * bytes_to_search(1)
+
+
 @pytest.mark.usefixtures("large_table_plans")
 def test_many_segments_and_blocks_with_odd_rows_and_copies_equal_brute_force(spark, output):
     rows = [(n, prose(n % 90 if n % 3 else 7, 30 + n % 2 * 40)) for n in range(400)]
