Drop unasked index lists before writing them in ranked search

Symptom: op12 (rank_documents) took 78 JVM seconds a GB, and about as much scratch disk as its input.
Evidence: On 0.51 GB it wrote 13.7 million index rows to a temporary table and read them back to keep 0.24 million; those two stages took 25 of 40 JVM seconds.
Fix: The index is still built for all terms. When the queries' terms fit a broadcast, one pass now keeps their lists and the segments' listings before anything is written. Larger query tables keep the written index and the shuffled join.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 326 -> 320 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1253 -> 999 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.65 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 304 -> 287 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,7 +23,7 @@ from quarterbook.llm.inputs import read_corpus
 from quarterbook.llm.terms import LETTERS_AND_DIGITS, SEGMENT_BYTES, Postings, boundaries, terms_of
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import top_k_per_group
-from quarterbook.operators.sizing import shuffle_partitions
+from quarterbook.operators.sizing import fits_broadcast, shuffle_partitions
 from quarterbook.storage.workspace import materialized, materialized_alone
 
 TOP_DOCUMENTS = 50
@@ -188,18 +188,37 @@ def _search_segments(
     )
 
 
-def _rank(index: DataFrame, queries: DataFrame, k: int, block_terms: int) -> DataFrame:
+def _lists_and_listings(
+    index: DataFrame, terms: DataFrame, is_written: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The index's lists of the ``terms``, and its segments' listings, both from written tables.
+
+    If the terms can be broadcast, one pass picks both, and no other list needs to be written.
+    """
+    is_listing, columns = F.isnull("term"), ("segment", "term", "n_docs", "postings")
+    marks = terms.withColumn("is_asked", F.lit(True))
+    if fits_broadcast(marks):
+        marked = lookup(index, marks, ["term"])
+        picked = materialized(marked.where(F.col("is_asked") | is_listing).drop("is_asked"))
+        return picked.where(~is_listing).select(*columns), picked.where(is_listing)
+    # From here on the index is read several times.
+    index = index if is_written else materialized(index)
+    lists = materialized(lookup(index.select(*columns), terms, ["term"], "left_semi"))
+    return lists, index.where(is_listing)
+
+
+def _rank(
+    index: DataFrame, queries: DataFrame, k: int, block_terms: int, is_written: bool
+) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
-    listings = index.where(F.isnull("term"))
+    items = materialized(_distinct_terms(queries))
+    uses = items.select("query", F.explode("terms").alias("term"))
+    lists, listings = _lists_and_listings(index, uses.select("term").distinct(), is_written)
+
     length = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)
     corpus = _Corpus(*listings.agg(F.sum("n_docs"), F.sum(length)).fillna(0).first())
     listings = listings.select("segment", "doc_ids", "lengths")
-
-    items = materialized(_distinct_terms(queries))
-    uses = items.select("query", F.explode("terms").alias("term"))
-    lists = index.select("segment", "term", "n_docs", "postings")
-    lists = materialized(lookup(lists, uses.select("term").distinct(), ["term"], "left_semi"))
     rarity = F.ln(F.lit(2 * corpus.n_docs + 2) / (2 * F.sum("n_docs") + 1))
     weights = lists.groupBy("term").agg(F.floor(WEIGHT_SCALE * rarity).alias("weight"))
     block = F.pmod(F.xxhash64("query"), uses.count() // block_terms + 1)
@@ -224,7 +243,7 @@ def search_index(
     index: DataFrame, queries: DataFrame, k: int = TOP_DOCUMENTS, block_terms: int = BLOCK_TERMS
 ) -> DataFrame:
     """The result of :func:`rank_documents`, from a written table of :func:`build_index`."""
-    return materialized_alone(lambda: _rank(index, queries, k, block_terms))
+    return materialized_alone(lambda: _rank(index, queries, k, block_terms, is_written=True))
 
 
 def rank_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_DOCUMENTS) -> DataFrame:
@@ -236,9 +255,8 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_DOCUMENTS)
     or empty one has no terms, and other columns are ignored. If either table is empty, so is the
     result.
     """
-    return materialized_alone(
-        lambda: _rank(materialized(build_index(docs, first_segment=0)), queries, k, BLOCK_TERMS)
-    )
+    index = build_index(docs, first_segment=0)
+    return materialized_alone(lambda: _rank(index, queries, k, BLOCK_TERMS, is_written=False))
 
 
 def run_rank_documents(spark: SparkSession, data_dir: str, k: int = TOP_DOCUMENTS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 
 from quarterbook.llm import lexical_search
 from quarterbook.llm.best_position import ImpactLists
-from tests.helpers import assert_same_rows, query_duckdb
+from tests.helpers import assert_same_rows, executed_plans, query_duckdb
 from tests.llm.corpus import documents, hostile, prose
 
 
@@ -142,6 +142,30 @@ def test_an_index_that_was_added_to_ranks_like_one_of_all_its_documents(spark, o
         lexical_search.search_index(index.union(index), queries)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_odd_rows_are_indexed_once_and_all_lists_written_only_for_large_query_tables(
+    spark, request, monkeypatch, is_large
+):
+    if is_large:
+        request.getfixturevalue("large_table_plans")
+    written, write = set(), lexical_search.materialized
+
+    def noting_terms(rows):
+        table = write(rows)
+        if "postings" in table.columns:
+            written.update(row.term for row in table.select("term").distinct().collect())
+        return table
+
+    monkeypatch.setattr(lexical_search, "materialized", noting_terms)
+    docs = hostile(spark, [(1, "asked unasked"), (2, "unasked"), (3, "asked asked one")])
+    items = [(1, "asked one"), (1, "absent"), (2, None), (3, ""), (None, prose(9006, 20))]
+    with executed_plans(spark) as plans:
+        found = lexical_search.rank_documents(docs, queries_of(spark, items), k=5)
+    assert Counter(map(tuple, found.collect())) == brute_force(docs.collect(), items, 5)
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+    assert "asked" in written and ("unasked" in written) == is_large
+
+
 def test_more_short_texts_than_a_segment_can_number_are_all_found(spark):
     docs = spark.range(0, 70_000, 1, 1).selectExpr("id AS doc_id", "'w' || id AS text")
     found = lexical_search.rank_documents(docs, queries_of(spark, [(1, "w65535 w65536 w69999")]))
