Split filings of very many codes in account_rollup_check

Symptom: account_rollup_check sorted all of a filing's codes under one first character in one task, however many there were.
Fix: A probe finds the branches that are too large for a task, and only those go through a salted join on their prefixes. Every account is still compared, whichever way it takes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1410 -> 996 s, shuffle 8.88 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 6305 -> 4473 s, shuffle 54.83 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1206 -> 852 s, shuffle 7.29 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -1,6 +1,6 @@
 """Whether the ledger is readable and adds up: its dates, amounts, carry-overs and subtotals."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import parse_amount, parse_grouped_amount
@@ -9,11 +9,15 @@ from quarterbook.functions.text import is_blank
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.projection import computed_once
 from quarterbook.operators.sizing import TASK_ROWS, dealt, task_count
-from quarterbook.rules.ledger import FILING, trial_balances
+from quarterbook.rules.ledger import FILED_ACCOUNT, FILING, trial_balances
 from quarterbook.schemas import AMOUNT, QUARTER, TOTAL
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.workspace import checkpointed, materialized
 
+# A branch of accounts with more prefixes than this isn't left to one task.
+BRANCH_PREFIXES = TASK_ROWS // 4
+_PROBE_FRACTION = 0.01
+
 
 def ledger_date_audit(ledger: DataFrame) -> DataFrame:
     """Lines per quarter of their archive and quarter of their own date; 0 where it is unknown.
@@ -68,38 +72,25 @@ def balance_continuity(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _listed_under_prefixes(accounts: DataFrame) -> DataFrame:
-    """Each account once per ``prefix`` that may be a filed code, its own code included.
+def _root() -> Column:
+    return F.substring("account", 1, 1)
 
-    Related codes share their first character, the ``root``. The accounts are dealt by filing and
-    root before they are multiplied, so that nothing done per prefix needs another shuffle.
-    """
-    length, root = F.length("account"), F.substring("account", 1, 1)
-    # Only a prefix as long as one of the quarter's codes can be such a code.
-    quarters = materialized(
-        accounts.groupBy(*QUARTER).agg(
-            F.collect_set(length).alias("width"), F.sum(length).alias("prefix_count")
-        )
-    )
-    tasks = task_count(accounts, quarters.agg(F.sum("prefix_count")).first()[0] or 0, TASK_ROWS)
-    by_root = dealt(accounts, tasks, *FILING, root)
+
+def _under_prefixes(accounts: DataFrame, widths: DataFrame) -> DataFrame:
+    """Each account once per ``prefix`` that may be a filed code, its own code included."""
     return (
-        lookup(by_root, quarters.drop("prefix_count"), QUARTER, "inner")
+        lookup(accounts, widths, QUARTER, "inner")
         .withColumn("width", F.explode("width"))
-        .where(F.col("width") <= length)
-        .withColumns({"root": root, "prefix": F.left("account", "width")})
+        .where(F.col("width") <= F.length("account"))
+        .withColumn("prefix", F.left("account", "width"))
     )
 
 
-def account_rollup_check(ledger: DataFrame) -> DataFrame:
-    """Accounts whose closing balance isn't the sum of their direct sub-accounts' in that filing.
+def _children_by_sorting(accounts: DataFrame, widths: DataFrame, tasks: int) -> DataFrame:
+    """Total each account's children after one shuffle, which gives each branch to one task.
 
-    An account's parent is the longest other filed code that it starts with. So of the accounts
-    listed under a filed code, its children are those that start with no other one of them. One
-    pass in the order of the codes finds them, and never pairs a filing's accounts with each other.
+    Of the accounts listed under a code, its children are those that start with no other of them.
     """
-    closing = F.coalesce("closing", F.lit(0)).cast(AMOUNT).alias("closing")
-    accounts = checkpointed(trial_balances(ledger).select(*FILING, "account", closing))
     same_prefix = Window.partitionBy(*FILING, "root", "prefix")
     earlier = same_prefix.orderBy("account").rowsBetween(Window.unboundedPreceding, -1)
     is_below = F.col("account") != F.col("prefix")
@@ -108,17 +99,64 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
     child_closing = F.when(is_below, F.col("closing"))
     children = {"children_total": F.sum(child_closing), "child_count": F.count(child_closing)}
     return (
-        _listed_under_prefixes(accounts)
+        _under_prefixes(dealt(accounts, tasks, *FILING, _root()), widths)
+        .withColumn("root", _root())
         .withColumn("nested_until", F.max(F.when(is_below, end)).over(earlier))
         .where(F.isnull("nested_until") | (code > F.col("nested_until")))
         .withColumns({name: total.over(same_prefix) for name, total in children.items()})
         .where(~is_below)
-        .select(*FILING, "account", "closing", *children)
-        .withColumn("difference", (F.col("closing") - F.col("children_total")).cast(TOTAL))
-        .where(F.col("difference") != 0)
+        .select(*FILED_ACCOUNT, "closing", *children)
     )
 
 
+def _children_by_joining(accounts: DataFrame, widths: DataFrame, tasks: int) -> DataFrame:
+    """Total each account's children by a join, which shuffles more but splits any branch."""
+    candidates = (
+        _under_prefixes(accounts, widths)
+        .where(F.col("account") != F.col("prefix"))
+        .withColumnsRenamed({"account": "child", "closing": "child_closing"})
+        .withColumnRenamed("prefix", "account")
+    )
+    with_parent = (
+        lookup(candidates, accounts, FILED_ACCOUNT, "inner", tasks)
+        .groupBy(*FILING, "child", "child_closing")
+        .agg(F.max("width").alias("width"), F.max_by("closing", "width").alias("closing"))
+    )
+    return with_parent.groupBy(*FILING, F.left("child", "width").alias("account"), "closing").agg(
+        F.sum("child_closing").alias("children_total"), F.count("*").alias("child_count")
+    )
+
+
+def account_rollup_check(ledger: DataFrame) -> DataFrame:
+    """Accounts whose closing balance isn't the sum of their direct sub-accounts' in that filing.
+
+    An account's parent is the longest other filed code that it starts with, so both lie in one
+    branch: a filing's codes with the same first character. Each account is matched by its own
+    prefixes, so a filing's accounts are never paired with each other.
+    """
+    closing = F.coalesce("closing", F.lit(0)).cast(AMOUNT).alias("closing")
+    accounts = checkpointed(trial_balances(ledger).select(*FILED_ACCOUNT, closing))
+    length = F.length("account")
+    prefixes = F.sum(length).alias("prefixes")
+    # Only a prefix as long as one of the quarter's codes can be such a code.
+    quarters = accounts.groupBy(*QUARTER).agg(F.collect_set(length).alias("width"), prefixes)
+    quarters = materialized(quarters)
+    widths = quarters.drop("prefixes")
+    tasks = task_count(accounts, quarters.agg(F.sum("prefixes")).first()[0] or 0, TASK_ROWS)
+
+    # The probe only decides how a branch is totalled. Every account is checked, whatever it finds.
+    branch = F.xxhash64(*FILING, _root())
+    probe = accounts.sample(_PROBE_FRACTION, seed=0).groupBy(branch).agg(prefixes)
+    too_large = probe.where(F.col("prefixes") > _PROBE_FRACTION * BRANCH_PREFIXES)
+    crowded = [row[0] for row in too_large.collect()]
+    totals = _children_by_sorting(accounts.where(~branch.isin(crowded)), widths, tasks)
+    if crowded:
+        joined = _children_by_joining(accounts.where(branch.isin(crowded)), widths, tasks)
+        totals = totals.unionByName(joined)
+    difference = (F.col("closing") - F.col("children_total")).cast(TOTAL)
+    return totals.withColumn("difference", difference).where(F.col("difference") != 0)
+
+
 def run_ledger_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the quarter in each ledger line's date with that of the archive it came in."""
     return ledger_date_audit(read_table(spark, data_dir, "ledger_lines"))

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from quarterbook.audits import sql
+from quarterbook.audits import ledger, sql
 from quarterbook.audits.ledger import run_account_rollup_check, run_balance_continuity
 from quarterbook.operators import sizing
 from tests.helpers import assert_same_rows, executed_plans, query_duckdb, write_tables
@@ -20,6 +20,10 @@ def ledger_of(folder, lines) -> str:
     return write_tables(folder, ledger_lines=rows)
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
 
@@ -54,6 +58,34 @@ def test_the_roll_up_of_an_odd_ledger_equals_its_sql(spark, odd_ledger):
     assert_same_rows(run_account_rollup_check(spark, odd_ledger), expected)
 
 
+@pytest.mark.usefixtures("any_plans")
+def test_odd_branches_that_are_joined_give_the_same_roll_up(spark, odd_ledger, monkeypatch):
+    monkeypatch.setattr(ledger, "BRANCH_PREFIXES", 0)
+    found = run_account_rollup_check(spark, odd_ledger)
+    assert "Union" in plan_of(found)
+    assert_same_rows(found, query_duckdb(odd_ledger, sql.ACCOUNT_ROLLUP_CHECK_SQL))
+
+
+def test_a_branch_of_very_many_codes_is_not_left_to_one_task(spark, tmp_path, monkeypatch):
+    sorted_filers, by_sorting = set(), ledger._children_by_sorting
+
+    def noting_filers(accounts, *others):
+        sorted_filers.update(row.reg_ans for row in accounts.collect())
+        return by_sorting(accounts, *others)
+
+    monkeypatch.setattr(ledger, "_children_by_sorting", noting_filers)
+    codes = ["4", "40", *(f"4{n:06d}" for n in range(80_000, 130_000))]
+    lines = [(Q1, "7", code, None, "1") for code in codes]
+    lines += [(Q1, "8", "4", None, "3"), (Q1, "8", "41", None, "1")]
+    found = run_account_rollup_check(spark, ledger_of(tmp_path, lines))
+    assert sorted_filers == {"8"}
+    assert sorted(map(tuple, found.collect())) == [
+        ("7", 2025, 1, "4", 1, 30_001, 30_001, -30_000),
+        ("7", 2025, 1, "40", 1, 20_000, 20_000, -19_999),
+        ("8", 2025, 1, "4", 3, 1, 1, 2),
+    ]
+
+
 def test_a_parent_is_the_longest_code_of_the_same_filing(spark, tmp_path):
     filed = [("4", "9"), ("41", None), ("4111", "2"), ("4111", "7"), ("412", "3"), ("421", "5")]
     lines = [(Q1, "7", code, None, closing) for code, closing in filed]
@@ -91,6 +123,6 @@ def test_the_continuity_check_shuffles_once_to_tasks_that_grow_in_number(
     spark, odd_ledger, monkeypatch
 ):
     monkeypatch.setattr(sizing, "TASK_ROWS", 40)
-    plan = run_balance_continuity(spark, odd_ledger)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(run_balance_continuity(spark, odd_ledger))
     assert shuffle_keys(plan) == ["reg_ans, account, ano"]
     assert f", {max(200, spark.sparkContext.defaultParallelism)}), REPARTITION" in plan
