Fill ranked search's look-up table without copying its entries

Symptom: In op12 (rank_documents), a segment whose terms are all only just common could take more memory to search than it did without the look-up table.
Evidence: Filling the table copied the common terms' entries several times while the sort order was still held, and scoring made a 64-bit copy of what it looked up.
Fix: Fill the table straight from the entries once the sort order is released, and add up scores without that copy. A test bounds the bytes per entry.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 326 -> 320 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1253 -> 999 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.65 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 304 -> 287 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,6 +33,13 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return numbers + np.arange(len(numbers))
 
 
+def _by_falling_impact(
+    terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(terms * (int(impacts.max()) + 1) - impacts)
+    return docs[order], impacts[order]
+
+
 class ImpactLists:
     """Per term, its documents by falling impact; for a common term, also each document's impact.
 
@@ -40,28 +47,32 @@ class ImpactLists:
     """
 
     def __init__(self, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        by_impact = np.argsort(terms * (int(impacts.max()) + 1) - impacts)
-        self._docs, self._impacts = docs[by_impact], impacts[by_impact]
+        self._docs, self._impacts = _by_falling_impact(terms, docs, impacts)
         sizes, self._n_docs = np.bincount(terms), int(docs.max()) + 1
         self._list_bounds = np.r_[0, np.cumsum(sizes)]
-        self._is_common = sizes * _COMMON_SHARE >= self._n_docs
-        self._row_of = np.cumsum(self._is_common) - 1
-        self._common = np.zeros((self._row_of[-1] + 1, self._n_docs), impacts.dtype)
-        common = self._is_common[terms]
-        self._common[self._row_of[terms[common]], docs[common]] = impacts[common]
+        is_common = sizes * _COMMON_SHARE >= self._n_docs
+        # All other terms share row 0, which is never read, so no entries need to be picked out.
+        self._row_of = np.cumsum(is_common, dtype=np.int32) * is_common
+        self._common = np.zeros((self._row_of.max() + 1, self._n_docs), impacts.dtype)
+        self._common[self._row_of[terms], docs] = impacts
 
     def _scorer(self, terms: np.ndarray, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         """Random access: a function that gives documents' whole scores for one query.
 
         Common terms are looked up per document. The short lists of the others are added up once.
         """
-        common = self._is_common[terms]
+        common = self._row_of[terms] > 0
         rows, row_weights = self._row_of[terms[common], None], weights[common]
         starts, stops = self._list_bounds[terms[~common]], self._list_bounds[terms[~common] + 1]
         positions, rare_part = _ranges(starts, stops), np.zeros(self._n_docs, np.int64)
         parts = weights[~common].repeat(stops - starts) * self._impacts[positions]
         np.add.at(rare_part, self._docs[positions], parts)
-        return lambda docs: rare_part[docs] + row_weights @ self._common[rows, docs]
+
+        def score(docs: np.ndarray) -> np.ndarray:
+            # Unlike a matrix product, einsum makes no 64-bit copy of the impacts.
+            return rare_part[docs] + np.einsum("t,td->d", row_weights, self._common[rows, docs])
+
+        return score
 
     def _skip_seen(self, heads: np.ndarray, ends: np.ndarray, unseen: np.ndarray) -> np.ndarray:
         """Move each list's head to its first unseen position, just after its best position."""

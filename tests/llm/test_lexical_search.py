@@ -49,6 +49,15 @@ def lists_of(matrix):
     return ImpactLists(term_numbers, docs, matrix[term_numbers, docs])
 
 
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_sample_equals_its_sql(spark, sample_dir):
     expected = query_duckdb(sample_dir, lexical_search.RANKED_DOCUMENTS_SQL)
     assert expected
@@ -100,16 +109,16 @@ def test_common_terms_rare_terms_and_both_together_score_like_adding_up_all_list
 
 
 def test_scoring_a_document_does_not_gather_the_terms_of_other_queries():
-    def bytes_to_search(n_terms):
-        index = lists_of(np.ones((n_terms, 2_000), np.int64))
-        tracemalloc.start()
-        try:
-            assert index.top(np.arange(1), np.ones(1, np.int64), 2).n_scored == 2_000
-            return tracemalloc.get_traced_memory()[1]
-        finally:
-            tracemalloc.stop()
-
-    assert bytes_to_search(300) < 2 * bytes_to_search(1)
+    few, many = (lists_of(np.ones((n_terms, 2_000), np.int64)) for n_terms in (1, 300))
+    query = np.arange(1), np.ones(1, np.int64), 2
+    assert many.top(*query).n_scored == 2_000
+    assert peak_bytes(many.top, *query) < 2 * peak_bytes(few.top, *query)
+
+
+def test_terms_that_are_only_just_common_take_bounded_memory_per_entry():
+    term_numbers, docs = np.nonzero((np.arange(400)[:, None] + np.arange(4_000)) % 8 == 0)
+    impacts = np.ones(len(docs), np.int32)
+    assert peak_bytes(ImpactLists, term_numbers, docs, impacts) < 50 * len(docs)
 
 
 @pytest.mark.usefixtures("large_table_plans")
